@@ -128,4 +128,4 @@ def not_yet_loaded(late: DataFrame, stored: DataFrame) -> DataFrame:
     The stored table is first cut down to the late keys, so a small delivery never shuffles it.
     """
     known = stored.select(*TRANSACTION_KEY).join(late, TRANSACTION_KEY, "left_semi")
-    return late.join(known, TRANSACTION_KEY, "left_anti")
+    return late.join(known, TRANSACTION_KEY, "left_anti").select(*late.columns)

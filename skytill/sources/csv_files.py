@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,8 +20,9 @@ from skytill.operators.relational import union_all
 from skytill.sources.files import Files
 from skytill.sources.tables import no_rows
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 _HEADER_READERS = 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def _by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, line in zip(paths, pool.map(Files(spark).first_line, paths)):
             if header := tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))):
-                groups[header].append(file)
+                groups[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
     return [(list(header), files if len(groups) > 1 else [path]) for header, files in groups.items()]
 
 

@@ -34,13 +34,6 @@ def run_sql(folder: str, name: str, select: str = "SELECT * FROM result") -> duc
     return connection.sql(f"WITH result AS ({plain_sql(name)}) {select}")
 
 
-def sql_records(folder: str, name: str, select: str = "SELECT * FROM result") -> list[dict]:
-    """The rows of ``run_sql`` as dictionaries."""
-    result = run_sql(folder, name, select)
-    columns = result.columns
-    return [dict(zip(columns, row)) for row in result.fetchall()]
-
-
 def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
     """A result has the columns and rows of the named statement."""
     expected = run_sql(folder, name)
@@ -48,6 +41,16 @@ def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def data_files(folder: str | Path) -> list[Path]:
+    """The part files below a folder. Every write gives them new names."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def folder_text(folder: str | Path) -> str:
+    """The text of a folder's part files, in order."""
+    return "".join(path.read_text(encoding="utf-8") for path in data_files(folder))
+
+
 def _ordered(rows: Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
