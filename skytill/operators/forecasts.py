@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytill.functions import json_values as json
+from skytill.functions import once
 from skytill.functions.money import exact_mean
 from skytill.functions.parsing import strict_time
 from skytill.functions.text import digest_of, fill, or_none
@@ -117,13 +118,15 @@ def forecast_accuracy(points: DataFrame, forecasts: DataFrame, locations: DataFr
 
     period = F.col("period")
     day = F.to_date(strict_time(json.json_printed(period, "$.startTime"), "T"))
+    prediction = F.struct(day.alias("date"), _daytime_celsius(period).alias("predicted"))
     predictions = (
         _with_periods(forecasts)
         .select("forecast_url", "fetched_at", F.explode_outer("periods").alias("period"))
-        .select("forecast_url", "fetched_at", day.alias("date"), _daytime_celsius(period).alias("predicted"))
+        .withColumn("prediction", once(prediction))
+        .select("forecast_url", "fetched_at", "prediction.*")
+        .dropna(subset=["date", "predicted"])
         .groupBy("forecast_url", "date", F.datediff("date", F.to_date("fetched_at")).alias("lead_days"), "predicted")
         .agg(F.count("*").alias("periods"))
-        .dropna(subset=["date", "predicted"])
     )
     located = join_lookup(
         predictions, served.select("forecast_url", "city"), ["forecast_url"], spread_by=["date", "lead_days"]

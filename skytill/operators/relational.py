@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill.functions import ColumnOrName
@@ -45,24 +45,22 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row with the least ``order_by`` for each key, reduced before the shuffle."""
-    return _extreme_per_key(rows, keys, order_by, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row in ``order_by`` for each key.
 
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order_by`` for each key, reduced before the shuffle."""
-    return _extreme_per_key(rows, keys, order_by, F.max_by)
+    Spark plans this as a group limit on both sides of the shuffle: each task sends only its own
+    first row of a key, so a hot key arrives as one row per task. Unlike an aggregate over a
+    struct of the row, it also lets Spark prune the columns that nobody reads.
+    """
+    # A leading hash settles most comparisons of the sort on eight bytes, which keys with a long
+    # common prefix, such as invoice ids and addresses, would not.
+    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    return rows.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    # Spark sorts for this aggregate. A leading hash settles most comparisons on eight bytes,
-    # which keys with a long common prefix, such as invoice ids and addresses, would not.
-    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(pick(F.struct(*values), F.struct(*order_by)).alias("_row"))
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order_by`` for each key, as safe on hot keys as ``first_per_key``."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order_by])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -57,9 +57,11 @@ class LineCheck:
     @cached_property
     def _annotated(self) -> DataFrame:
         lines = self.lines
+        # Copies of one line differ only in the partition that holds them, which a retry does not change.
+        spread_by = ["invoice_id", "customer_id", F.spark_partition_id()]
         for key, table in (("product_id", self.products), ("store_id", self.stores)):
             known = table.select(key, F.lit(True).alias(f"_known_{key}"))
-            lines = join_lookup(lines, known, [key], "left", spread_by=["invoice_id", "sold_at"])
+            lines = join_lookup(lines, known, [key], "left", spread_by=spread_by)
         return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
 
     @property

@@ -40,27 +40,29 @@ def product_lists(product_days: DataFrame) -> Lists:
     return {"temperature_sensitive_products": temperature, "rainfall_sensitive_products": rainfall}
 
 
-def analyse_regions(warehouse: Warehouse, store_days: DataFrame) -> None:
+def analyse_regions(warehouse: Warehouse) -> None:
     """Write the regional statistics and findings."""
+    days, root = warehouse.fact_by_store.read(), warehouse.root
     side_by_side(
         warehouse.spark,
-        lambda: reports.REGION_RAIN_STATS.write(regions.region_rain_stats(regions.region_days(store_days)), warehouse.root),
-        lambda: REGION_DOCUMENT.write(region_lists(store_days), warehouse.root),
+        lambda: reports.REGION_RAIN_STATS.write(regions.region_rain_stats(regions.region_days(days)), root),
+        lambda: REGION_DOCUMENT.write(region_lists(days), root),
     )
 
 
-def analyse_sizes(warehouse: Warehouse, store_days: DataFrame) -> None:
+def analyse_sizes(warehouse: Warehouse) -> None:
     """Write the store size statistics and findings."""
+    days, root = warehouse.fact_by_store.read(), warehouse.root
     side_by_side(
         warehouse.spark,
-        lambda: reports.SIZE_RAIN_STATS.write(sizes.size_rain_stats(store_days), warehouse.root),
-        lambda: SIZE_DOCUMENT.write(size_lists(store_days), warehouse.root),
+        lambda: reports.SIZE_RAIN_STATS.write(sizes.size_rain_stats(days), root),
+        lambda: SIZE_DOCUMENT.write(size_lists(days), root),
     )
 
 
-def analyse_products(warehouse: Warehouse, sales_fact: DataFrame) -> None:
+def analyse_products(warehouse: Warehouse) -> None:
     """Write the two product statistics and the product findings."""
-    days, root = materialize(fact.product_days(sales_fact, warehouse.products.read())), warehouse.root
+    days, root = warehouse.fact_by_product.read(), warehouse.root
     side_by_side(
         warehouse.spark,
         lambda: reports.PRODUCT_TEMPERATURE_STATS.write(products.product_temperature_stats(days), root),
@@ -102,14 +104,17 @@ def write_final_report(warehouse: Warehouse, report_date: dt.date) -> None:
 
 
 def run_insight_stages(journal: Journal, warehouse: Warehouse, report_date: dt.date) -> None:
-    """The three analyses side by side, and the report once all have succeeded."""
+    """Two passes over the fact table, the three analyses, and the report once all have succeeded."""
     warehouse.require("sales_fact", "products")
-    sales_fact = warehouse.sales_fact.read()
-    store_days = fact.store_days_from_fact(sales_fact)
+    sales_fact, catalogue = warehouse.sales_fact.read(), warehouse.products.read()
     journal.run(
-        analyse_regions=lambda: analyse_regions(warehouse, store_days),
-        analyse_products=lambda: analyse_products(warehouse, sales_fact),
-        analyse_sizes=lambda: analyse_sizes(warehouse, store_days),
+        fact_by_store=lambda: warehouse.fact_by_store.replace(fact.store_days_from_fact(sales_fact)),
+        fact_by_product=lambda: warehouse.fact_by_product.replace(fact.product_days(sales_fact, catalogue)),
+    )
+    journal.run(
+        analyse_regions=lambda: analyse_regions(warehouse),
+        analyse_products=lambda: analyse_products(warehouse),
+        analyse_sizes=lambda: analyse_sizes(warehouse),
     )
     journal.run(final_report=lambda: write_final_report(warehouse, report_date))
 

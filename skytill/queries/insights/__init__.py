@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytill import schemas
@@ -102,22 +102,30 @@ def size_conclusion(spark: SparkSession, folder: str) -> DataFrame:
 def final_report_text(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """The numbered lines of the final report, which is also written as a text file."""
     data = SalesData(spark, folder)
-    sales_fact = materialize(data.fact)
-    store_days = fact.store_days_from_fact(sales_fact)
+    sales = materialize(data.transactions.select("date", "store_id", "product_id", "quantity", "total_amount"))
+    sensitive = data.products.where(_highly_sensitive(*schemas.SENSITIVITIES))
+    store_days, product_days = side_by_side(
+        spark,
+        lambda: materialize(fact.store_days(sales, data.stores, data.weather)),
+        lambda: materialize(fact.product_days(fact.sales_fact(sales, data.stores, sensitive, data.weather), sensitive)),
+    )
     by_region, by_product, by_size = side_by_side(
         spark,
         lambda: insights.region_lists(store_days),
-        lambda: insights.product_lists(fact.product_days(sales_fact, data.products)),
+        lambda: insights.product_lists(product_days),
         lambda: insights.size_lists(store_days),
     )
     lists = final_report.report_lists({**by_region, **by_product, **by_size})
     return insights.write_report_text(Warehouse.scratch(spark), lists, report_date)
 
 
+def _highly_sensitive(*sensitivities: str) -> Column:
+    return any_of(F.col(name) == HIGH_SENSITIVITY for name in sensitivities)
+
+
 def _sensitive_days(spark: SparkSession, folder: str, *sensitivities: str) -> DataFrame:
     """Product-days of just the products declared highly sensitive in one of the given ways."""
-    sensitive = any_of(F.col(name) == HIGH_SENSITIVITY for name in sensitivities)
-    return SalesData(spark, folder, only_products=sensitive).product_days
+    return SalesData(spark, folder, only_products=_highly_sensitive(*sensitivities)).product_days
 
 
 def _product_lists(spark: SparkSession, folder: str) -> Lists:

@@ -75,6 +75,11 @@ STORE_DAYS = schema(
     schema(store_id=LONG, location=TEXT, region=TEXT, store_size=TEXT, date=DATE),
     schema(is_rainy=BOOLEAN, temperature_max=DOUBLE, daily_sales=DOUBLE, daily_units=LONG),
 )
+PRODUCT_DAYS = schema(
+    schema(product_id=LONG, product_name=TEXT, category=TEXT),
+    _SENSITIVITIES,
+    schema(date=DATE, is_rainy=BOOLEAN, temperature_max=DOUBLE, total_quantity=LONG, total_sales=DOUBLE),
+)
 STORE_HOURS = schema(
     store_id=LONG, hour_start=TIME, is_rainy=BOOLEAN, line_count=LONG, quantity=LONG, total_sales=DOUBLE, date=DATE
 )

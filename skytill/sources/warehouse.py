@@ -51,6 +51,16 @@ class Warehouse:
         """Sales per date, store and product with that day's weather."""
         return Table(self.spark, f"{self.root}/tables/sales_fact", schemas.SALES_FACT, "date")
 
+    @cached_property
+    def fact_by_store(self) -> Table:
+        """The fact table rolled up to store-days, as of the last insights run."""
+        return Table(self.spark, f"{self.root}/insights/fact_by_store", schemas.STORE_DAYS)
+
+    @cached_property
+    def fact_by_product(self) -> Table:
+        """The fact table rolled up to product-days, as of the last insights run."""
+        return Table(self.spark, f"{self.root}/insights/fact_by_product", schemas.PRODUCT_DAYS)
+
     @cached_property
     def store_days(self) -> Table:
         """Sales per store and date, kept current by a stream."""

@@ -18,7 +18,6 @@ def spark():
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     }

@@ -19,7 +19,8 @@ def plan_of(rows) -> str:
 def test_the_fact_table_without_broadcasts_salts_every_join(spark, small_inputs, cluster_sized):
     fact = SalesData(spark, small_inputs).fact
     plan = plan_of(fact)
-    assert not re.search("Cartesian|NestedLoop|Python|Window|SinglePartition", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    assert plan.count("Window [") == len(re.findall("WindowGroupLimit.* 1, Partial", plan))
     assert all("_salt" in join for join in re.findall("SortMergeJoin.*", plan))
     assert all("file_date" in join for join in re.findall("BroadcastHashJoin.*", plan))
     assert_matches_sql(fact, small_inputs, "build_sales_fact")
