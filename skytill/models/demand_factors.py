@@ -93,7 +93,7 @@ def _sum_over_stores(design: np.ndarray, logs: np.ndarray, batches: Iterator[pd.
     for batch in batches:
         weights = np.zeros((len(batch), len(design)))
         store = np.repeat(np.arange(len(batch)), batch["cell"].map(len))
-        cell, store_days, cell_units = (np.concatenate(batch[name].to_list()) for name in ("cell", "store_days", "units"))
+        cell, store_days, cell_units = (np.concatenate(arrays.to_list()) for _, arrays in batch.items())
         weights[store, cell] = store_days * np.exp(design @ logs)[cell]
         units, scale = np.bincount(store, cell_units), weights.sum(axis=1)
         shares = weights / scale[:, None]

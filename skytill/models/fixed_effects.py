@@ -35,8 +35,9 @@ def net_rain_effects(store_days: DataFrame) -> DataFrame:
         .groupBy("region", "store_id")
         .agg(F.collect_list(day).alias("history"))
     )
+    arrays = [f"history.{name}" for name in ("days", "rain", "daily_sales")]
     # Sorting keeps a small region in one task and spreads a large one over many.
-    spread = histories.orderBy("region", "store_id").select("region", "history.days", "history.rain", "history.daily_sales")
+    spread = histories.orderBy("region", "store_id").select("region", *arrays)
     return spread.mapInPandas(_sum_over_stores, _PARTIAL).groupBy("region").applyInPandas(_solve_region, _RESULT)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytill.functions.money import exact_sum
+from skytill.functions.text import fill
 from skytill.functions.weather import BAND_LIMITS, analysis_band
 from skytill.operators.relational import union_all
 from skytill.session import materialize
@@ -17,23 +18,28 @@ from skytill.session import materialize
 _LEVELS = "store_id long, total_sales double, days long"
 # Regions and sizes grow with the chain, so their responses to rain share this many coefficients.
 _RAIN_RESPONSES = 512
+# Each coefficient is pulled towards zero as if by about this many store-days without its effect.
+_SHRINKAGE_DAYS = 50
 
 
 def train(store_days: DataFrame, path: str) -> None:
-    """Fit the model and store it below ``path``: each store's level, and the shared factor."""
+    """Fit the model and store it in the new folder ``path``: each store's level, and the shared factor."""
     spark = store_days.sparkSession
-    levels = store_days.groupBy("store_id").agg(exact_sum("daily_sales").alias("total_sales"), F.count("*").alias("days"))
-    levels.write.parquet(f"{path}/levels", mode="overwrite")
+    levels = store_days.groupBy("store_id").agg(
+        exact_sum("daily_sales").alias("total_sales"), F.count("*").alias("days")
+    )
+    levels.write.parquet(f"{path}/levels")
 
     # The larger a store, the steadier its ratio, so each day is weighted by its store's level.
     ratios = _with_baseline(store_days, path).where(F.col("baseline_sales") > 0)
     ratios = ratios.withColumn("ratio", F.col("daily_sales") / F.col("baseline_sales"))
     # One ordinary day as a prior keeps the fit defined when there is nothing to learn from.
     prior = spark.range(1, numPartitions=1).select(F.lit(1.0).alias("ratio"), F.lit(1.0).alias("baseline_sales"))
+    penalty = _SHRINKAGE_DAYS / (store_days.count() + 1)
     regression = LinearRegression(
-        labelCol="ratio", weightCol="baseline_sales", regParam=1e-3, standardization=False, solver="normal"
+        labelCol="ratio", weightCol="baseline_sales", regParam=penalty, standardization=False, solver="normal"
     )
-    regression.fit(_with_features(union_all([ratios, prior]))).write().overwrite().save(f"{path}/factor")
+    regression.fit(_with_features(union_all([ratios, prior]))).save(f"{path}/factor")
 
 
 def predict(days: DataFrame, path: str) -> DataFrame:
@@ -70,7 +76,7 @@ def _with_features(days: DataFrame) -> DataFrame:
         "dry": ~F.col("is_rainy"),
     }
     flags = {name: F.when(condition, 1.0).otherwise(0.0) for name, condition in conditions.items()}
-    responses = {f"{trait}_in_rain": F.concat(trait, F.col("is_rainy").cast("string")) for trait in ("region", "store_size")}
+    responses = {"region_in_rain": fill("{region} {is_rainy}"), "size_in_rain": fill("{store_size} {is_rainy}")}
     hasher = FeatureHasher(inputCols=list(responses), outputCol="responses", numFeatures=_RAIN_RESPONSES)
     assembler = VectorAssembler(inputCols=[*flags, "responses"], outputCol="features")
     return assembler.transform(hasher.transform(days.withColumns({**flags, **responses})))

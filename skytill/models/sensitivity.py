@@ -15,7 +15,7 @@ from skytill.session import materialize
 TEST_EVERY = 5
 # A product's share of rainy sales starts at the chain's, with the weight of this many sales.
 _PRIOR_SALES = 10
-_WORD_BUCKETS = 1 << 14
+_WORD_BUCKETS = 1 << 10
 
 
 def rainfall_sensitivity_scores(products: DataFrame, fact: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def rainfall_sensitivity_scores(products: DataFrame, fact: DataFrame) -> DataFra
     odds of selling in rain are from the chain's, in either direction. It sees training labels only.
     """
     is_high = F.col("rainfall_sensitivity").rlike(r"(?i)^high\z")
-    split = F.when(is_high.isNull(), "unlabelled").when(F.col("product_id") % TEST_EVERY == 0, "test").otherwise("train")
+    held_out = F.col("product_id") % TEST_EVERY == 0
+    split = F.when(is_high.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     words = F.coalesce(F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}+"), 0), F.array())
     sales = fact.groupBy("product_id").agg(
         F.count_if("is_rainy").alias("rainy"), F.count_if(~F.col("is_rainy")).alias("dry")
@@ -47,7 +48,7 @@ def rainfall_sensitivity_scores(products: DataFrame, fact: DataFrame) -> DataFra
     prior = products.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("is_high"))
     training = union_all([described.where(F.col("split") == "train"), prior])
     examples = _with_features(training, chain_share).withColumn("label", F.col("is_high").cast("double"))
-    model = LogisticRegression(regParam=0.01, standardization=False, maxIter=40).fit(examples)
+    model = LogisticRegression(regParam=0.05, elasticNetParam=0.5, tol=1e-4).fit(examples)
     score = vector_to_array("probability")[1].alias("score")
     return model.transform(_with_features(described, chain_share)).select("product_id", "split", "is_high", score)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +142,7 @@ def sales_under_alerts(store_days: DataFrame, history: DataFrame, locations: Dat
             "store_id", "date", "state_code", "daily_sales"
         )
     )
-    alert_days = materialize(_alert_days(history, *sales.agg(F.min("date"), F.max("date")).first()))
+    alert_days = materialize(_alert_days(history, sales))
 
     place_and_day = ["state_code", "date"]
     alerted = alert_days.select(*place_and_day, F.lit(True).alias("alerted")).distinct()
@@ -172,10 +170,11 @@ def sales_under_alerts(store_days: DataFrame, history: DataFrame, locations: Dat
     return means.withColumn("change_pct", change)
 
 
-def _alert_days(history: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
-    """The distinct states, events and days from ``first`` to ``last`` that an alert touches."""
-    start = F.greatest(F.to_date("onset"), F.lit(first or dt.date.max))
-    end = F.least(F.to_date(F.col("expires") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last or dt.date.min))
+def _alert_days(history: DataFrame, sales: DataFrame) -> DataFrame:
+    """The distinct states, events and days that an alert touches, cut to the span of the sales."""
+    first, last = (day or 0 for day in sales.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first())
+    start = F.greatest(F.to_date("onset"), F.date_from_unix_date(F.lit(first)))
+    end = F.least(F.to_date(F.col("expires") - F.expr("INTERVAL 1 MICROSECOND")), F.date_from_unix_date(F.lit(last)))
     spans = (
         history.where(F.col("event").isNotNull() & (F.col("onset") < F.col("expires")) & (start <= end))
         .select("state_code", "event", start.alias("start"), end.alias("end"))

@@ -84,7 +84,8 @@ def _count_meetings(items: DataFrame, block_size: int) -> DataFrame:
     tiles = (
         items.withColumn("block", F.pmod(F.hash("product_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("is_rainy", "basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("is_rainy", "basket", "low", "high")
         .agg(F.sort_array(F.collect_list(F.struct("product_id", "block"))).alias("members"))
     )
     later_members = F.slice("members", F.col("index") + 2, F.size("members"))
@@ -108,7 +109,8 @@ def _add_held_back(meetings: DataFrame, held_back: DataFrame, in_large: DataFram
     held_by_either = F.explode(F.array_union("product_a_held", "product_b_held")).alias("basket")
     missed = hopeful.select("is_rainy", *_ENDS, held_by_either, F.lit(1).alias("baskets"))
     for end in _ENDS:
-        missed = _look_up(missed, in_large.select("basket", F.col("product_id").alias(end)), ["basket", end], "left_semi")
+        contents = in_large.select("basket", F.col("product_id").alias(end))
+        missed = _look_up(missed, contents, ["basket", end], "left_semi")
     counts = union_all([hopeful, missed]).groupBy("is_rainy", *_ENDS).agg(F.sum("baskets").alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytill.functions.parsing import blank_to_null, finite_or_null
-from skytill.operators.relational import FEW_COPIES, join_lookup
+from skytill.operators.relational import hash_first, join_lookup, source_partition
 
 # Maps a reason to the condition under which it refuses a row. Earlier reasons take precedence.
 Rules = Mapping[str, Column]
@@ -78,9 +78,9 @@ class KeyedCheck:
         """The distinct rows that did not pass, with a ``reason``."""
         contested = self._extremes().where(F.col("_least") != F.col("_greatest"))
         marks = contested.select(*self.keys, F.lit(True).alias("_contested"))
-        marked = join_lookup(self.rows.distinct(), marks, self.keys, "left", spread_by=self._values, copies=FEW_COPIES)
+        marked = join_lookup(self.rows, marks, self.keys, "left", spread_by=[source_partition()])
         reason = first_reason({**self.before, "conflicting_key": F.col("_contested"), **self.after})
-        return marked.select(*self.rows.columns, reason.alias("reason")).dropna(subset="reason")
+        return marked.select(*self.rows.columns, reason.alias("reason")).dropna(subset="reason").distinct()
 
     @property
     def _values(self) -> list[str]:
@@ -90,5 +90,5 @@ class KeyedCheck:
         # The least and greatest row of a key are equal exactly if all its rows are, and unlike
         # a count of distinct rows they shrink a hot key to two rows before the shuffle.
         row = F.struct(*self._values)
-        candidates = passing(self.rows, self.before)
-        return candidates.groupBy(*self.keys).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+        candidates = passing(self.rows, self.before).groupBy(*hash_first(self.keys))
+        return candidates.agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))

@@ -40,8 +40,10 @@ def weather_requests(
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}")
     constants = {"base": F.lit(base_url), "arrays": F.lit(",".join(DAILY_ARRAYS.values())), "zone": F.lit(zone)}
+    # Each location becomes many rows, so even a small file of them is spread over all cores first.
     return (
-        locations.withColumns({"city_slug": slug("city"), **_printed_coordinates()})
+        locations.repartition(locations.sparkSession.sparkContext.defaultParallelism, "city")
+        .withColumns({"city_slug": slug("city"), **_printed_coordinates()})
         .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .select("city", "date", "city_slug", fill(DAILY_URL, **constants).alias("url"))
     )
@@ -65,7 +67,8 @@ def _printed_coordinates() -> dict[str, Column]:
 def judge_answers(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Each daily weather answer with its region, its measures and the ``reason`` it is unusable, if any."""
     cities = locations.select("city", "region", F.lit(True).alias("_listed"))
-    parsed = responses.withColumn("_body", json_document(F.when(F.col("http_status") == 200, F.col("body")), _DAILY_BODY))
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    parsed = responses.withColumn("_body", json_document(body, _DAILY_BODY))
     arrays = {measure: F.col(f"_body.daily.{name}") for measure, name in DAILY_ARRAYS.items()}
     reason = first_reason(
         {

@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the groups. That shrinks it by a constant share whatever its shape, so even one long chain
     needs only a logarithmic number of passes. A component is named after one of its nodes.
     """
-    graph = materialize(edges.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour")))
+    graph = materialize(edges.toDF("node", "neighbour").where("node != neighbour"))
     merges = []
     while not graph.isEmpty():
         ends = F.array("node", "neighbour")
@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = graph.select(F.least(*lots).alias("offer"), F.explode(ends).alias("node"))
         merge = materialize(offers.groupBy("node").agg(F.min("offer")["end"].alias("component")))
         merges.append(merge)
-        redrawn = _renamed(_renamed(graph, "node", merge), "neighbour", merge).where(F.col("node") != F.col("neighbour"))
-        graph = materialize(redrawn.select(F.array_min(ends).alias("node"), F.array_max(ends).alias("neighbour")).distinct())
+        redrawn = _renamed(_renamed(graph, "node", merge), "neighbour", merge).where("node != neighbour")
+        graph = materialize(redrawn.select(F.array_min(ends), F.array_max(ends)).toDF(*graph.columns).distinct())
 
     # Going backwards, each table is joined to a smaller one.
     components = merges.pop() if merges else graph.toDF("node", "component")

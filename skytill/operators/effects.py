@@ -31,6 +31,31 @@ def rain_impact_by_weekday(store_days: DataFrame) -> DataFrame:
     return totals.withColumn("change_pct", money.percent_of(F.col("actual_sales") - expected, expected))
 
 
+def idle_days(store_days: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per store and rain flag: its city's days with that weather, those without a sale, and mean sales over all.
+
+    A store that rain keeps shut has no store-day then, so means over store-days miss that loss.
+    """
+    days = weather.groupBy(F.col("city").alias("location"), is_rainy().alias("is_rainy")).agg(
+        F.count("*").alias("days")
+    )
+    trading = store_days.groupBy("store_id", "is_rainy").agg(
+        F.count("*").alias("trading_days"), money.exact_sum("daily_sales").alias("total_sales")
+    )
+    return (
+        join_lookup(stores, days, ["location"], spread_by=["store_id"], copies=FEW_COPIES)
+        .join(trading, ["store_id", "is_rainy"], "left")
+        .fillna({"trading_days": 0, "total_sales": 0.0})
+        .select(
+            "store_id",
+            "is_rainy",
+            "days",
+            (F.col("days") - F.col("trading_days")).alias("idle_days"),
+            (F.col("total_sales") / F.col("days")).alias("average_daily_sales"),
+        )
+    )
+
+
 def rain_significance(category_days: DataFrame) -> DataFrame:
     """Welch's test of rainy against dry store-days, for each region and category."""
 
@@ -49,6 +74,7 @@ def rain_significance(category_days: DataFrame) -> DataFrame:
     )
     n_rainy, n_dry, rainy_error, dry_error = map(F.col, ("rainy.rows", "dry.rows", "rainy_error", "dry_error"))
     difference, variance = money.mean_difference("rainy", "dry"), rainy_error + dry_error
+    freedom = F.try_divide(variance**2, rainy_error**2 / (n_rainy - 1) + dry_error**2 / (n_dry - 1))
     return groups.where((n_rainy >= 2) & (n_dry >= 2)).select(
         "region",
         "category",
@@ -57,7 +83,7 @@ def rain_significance(category_days: DataFrame) -> DataFrame:
         difference.alias("mean_difference"),
         F.sqrt(variance).alias("std_error"),
         F.try_divide(difference, F.sqrt(variance)).alias("t_statistic"),
-        F.try_divide(variance**2, rainy_error**2 / (n_rainy - 1) + dry_error**2 / (n_dry - 1)).alias("degrees_of_freedom"),
+        freedom.alias("degrees_of_freedom"),
     )
 
 
@@ -123,7 +149,8 @@ def weather_correlations(store_days: DataFrame) -> DataFrame:
     groups, sides = ["region", "measure"], ["daily_sales", "reading"]
     ranks = _mean_ranks(pairs.unpivot(groups, sides, "side", "value"), [*groups, "side"])
     for side in sides:
-        side_ranks = ranks.where(F.col("side") == side).select(*groups, "value", "rank").toDF(*groups, side, f"{side}_rank")
+        named = F.col("value").alias(side), F.col("rank").alias(f"{side}_rank")
+        side_ranks = ranks.where(F.col("side") == side).select(*groups, *named)
         pairs = join_lookup(pairs, side_ranks, [*groups, side], spread_by=identity, copies=FEW_COPIES)
     return pairs.groupBy(*groups).agg(
         F.count("*").alias("store_days"),

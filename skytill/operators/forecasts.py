@@ -132,7 +132,7 @@ def forecast_accuracy(points: DataFrame, forecasts: DataFrame, locations: DataFr
         predictions, served.select("forecast_url", "city"), ["forecast_url"], spread_by=["date", "lead_days"]
     )
     recorded = weather.select("date", "city", "temperature_max").dropna()
-    scored = join_lookup(located, recorded, ["date", "city"], spread_by=["forecast_url", "lead_days"], copies=FEW_COPIES)
+    scored = join_lookup(located, recorded, ["date", "city"], spread_by=["forecast_url"], copies=FEW_COPIES)
 
     def mean(value: Column) -> Column:
         return F.sum(value * F.col("periods")) / F.sum("periods")

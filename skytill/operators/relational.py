@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill.functions import ColumnOrName
 
 # How often a lookup table is copied for a salted join: many times if it is much shorter than
-# the rows joined to it, and only twice if it may be nearly as long.
+# the rows joined to it, and only a few times if it may be nearly as long.
 MANY_COPIES = 16
-FEW_COPIES = 2
+FEW_COPIES = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -45,6 +45,23 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def source_partition() -> Column:
+    """A ``spread_by`` for raw rows, whose exact copies differ only in the partition that holds them.
+
+    Unlike a random salt it is the same when a task is retried, so no row is lost or doubled.
+    """
+    return F.spark_partition_id()
+
+
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+    """The same grouping as ``keys``, but cheaper to sort by.
+
+    Spark sorts on an eight-byte prefix of the first key and compares whole rows on a tie. A
+    hash rarely ties, whereas dates and the beginnings of invoice ids nearly always do.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first row in ``order_by`` for each key.
 
@@ -52,9 +69,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     first row of a key, so a hot key arrives as one row per task. Unlike an aggregate over a
     struct of the row, it also lets Spark prune the columns that nobody reads.
     """
-    # A leading hash settles most comparisons of the sort on eight bytes, which keys with a long
-    # common prefix, such as invoice ids and addresses, would not.
-    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    in_order = Window.partitionBy(*hash_first(keys)).orderBy(*order_by)
     return rows.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 

@@ -35,7 +35,8 @@ def daily_sales_quantiles(store_days: DataFrame, percents: Sequence[int] = (10,
     """Store-day sales at the given percentiles, per store size and rain flag. Each is an actual value."""
     keys = ["store_size", "is_rainy"]
     quantiles = F.percentile_approx("daily_sales", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    groups = store_days.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("store_days"), quantiles.alias("values"))
+    known = store_days.dropna(subset=keys)
+    groups = known.groupBy(*keys).agg(F.count("*").alias("store_days"), quantiles.alias("values"))
     rows = F.inline(F.arrays_zip(F.lit(list(percents)), "values")).alias("percent", "daily_sales")
     return groups.select("*", rows).select(*keys, "percent", "store_days", "daily_sales")
 

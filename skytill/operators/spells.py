@@ -65,7 +65,8 @@ def rain_systems(
     for end in ("one", "other"):
         edges = edges.join(runs.select("date", "area.cell", "node").toDF("date", end, f"{end}_node"), ["date", end])
     components = connected_components(edges.select("one_node", "other_node").distinct())
-    systems = runs.join(components, "node", "left").select("date", "area", F.coalesce("component", "node").alias("system"))
+    system = F.coalesce("component", "node").alias("system")
+    systems = runs.join(components, "node", "left").select("date", "area", system)
     members = join_lookup(wet, systems, ["date", "area"], spread_by=["city"], copies=FEW_COPIES)
     return members.select("date", "city", "rain_sum", "system")
 

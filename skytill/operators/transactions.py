@@ -14,7 +14,7 @@ from skytill.functions.money import exact_sum, sum_or_zero
 from skytill.functions.parsing import blank_to_null, strict_time
 from skytill.operators.checks import Rules, any_of, first_reason, passing, too_long, unreadable
 from skytill.operators.ordering import number_rows
-from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup
+from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup, source_partition
 from skytill.session import materialize
 
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -57,11 +57,9 @@ class LineCheck:
     @cached_property
     def _annotated(self) -> DataFrame:
         lines = self.lines
-        # Copies of one line differ only in the partition that holds them, which a retry does not change.
-        spread_by = ["invoice_id", "customer_id", F.spark_partition_id()]
         for key, table in (("product_id", self.products), ("store_id", self.stores)):
             known = table.select(key, F.lit(True).alias(f"_known_{key}"))
-            lines = join_lookup(lines, known, [key], "left", spread_by=spread_by)
+            lines = join_lookup(lines, known, [key], "left", spread_by=["customer_id", source_partition()])
         return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
 
     @property
@@ -106,7 +104,7 @@ def dropped_sales(accepted: DataFrame) -> DataFrame:
     disagree = any_of(F.min(name) != F.max(name) for name in PRECEDENCE)
     keys = accepted.groupBy(*TRANSACTION_KEY).agg(disagree.alias("contested"))
     contested = materialize(keys.where("contested").drop("contested"))
-    rivals = join_lookup(accepted, contested, TRANSACTION_KEY, "left_semi", spread_by=PRECEDENCE)
+    rivals = join_lookup(accepted, contested, TRANSACTION_KEY, "left_semi", spread_by=[source_partition()])
 
     numbered = number_rows(merge_lines(rivals), [*TRANSACTION_KEY, *PRECEDENCE], "place")
     starts = numbered.groupBy(*TRANSACTION_KEY).agg(
@@ -124,10 +122,16 @@ def dropped_sales(accepted: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_loaded(late: DataFrame, stored: DataFrame) -> DataFrame:
-    """The late transactions whose invoice and product the stored table lacks.
+def stored_rivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored transactions that share an invoice and product with arrived ones, under any date.
 
-    The stored table is first cut down to the late keys, so a small delivery never shuffles it.
+    Invoice ids usually grow with time. Their range in the delivery is pushed down to the scan,
+    which then drops most of the table before the join. ``arrived`` is read twice.
     """
-    known = stored.select(*TRANSACTION_KEY).join(late, TRANSACTION_KEY, "left_semi")
-    return late.join(known, TRANSACTION_KEY, "left_anti").select(*late.columns)
+    least, greatest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    return stored.where(F.col("transaction_id").between(least, greatest)).join(arrived, TRANSACTION_KEY, "left_semi")
+
+
+def not_yet_loaded(late: DataFrame, stored: DataFrame) -> DataFrame:
+    """The late transactions whose invoice and product the stored table lacks."""
+    return late.join(stored_rivals(stored, late), TRANSACTION_KEY, "left_anti").select(*late.columns)

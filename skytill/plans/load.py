@@ -135,7 +135,10 @@ def run_load_stages(
         load_stores=lambda: load_stores(warehouse, inputs.raw_stores),
         load_products=lambda: load_products(warehouse, inputs.raw_products),
     )
-    journal.run(load_transactions=lambda: load_transactions(warehouse, inputs.invoice_lines), load_weather=weather_stage)
+    journal.run(
+        load_transactions=lambda: load_transactions(warehouse, inputs.invoice_lines),
+        load_weather=weather_stage,
+    )
     journal.run(build_fact=lambda: build_fact(warehouse))
     fact = warehouse.sales_fact.read()
     journal.run(**{name: partial(export_report, warehouse, fact, name) for name in SALES_REPORTS})

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from skytill.plans.collect import collect_weather
 from skytill.plans.insights import run_insight_stages
 from skytill.plans.journal import resumable_run
 from skytill.plans.load import load_weather, run_load_stages
 from skytill.sources.inputs import RawInputs
-from skytill.sources.tables import days_of
+from skytill.sources.tables import among_days, days_of
 from skytill.sources.warehouse import Warehouse
 
 
@@ -27,5 +25,5 @@ def _load_all_weather(inputs: RawInputs, warehouse: Warehouse) -> None:
     """Take each day whole from the collector's file if it has one, else from the delivered records."""
     collected = warehouse.daily_weather_files.read()
     if inputs.has("weather_records"):
-        load_weather(warehouse, inputs.weather_records.where(~F.col("file_date").isin(days_of(collected))))
+        load_weather(warehouse, inputs.weather_records.where(~among_days("file_date", days_of(collected))))
     warehouse.weather.replace_days(collected)

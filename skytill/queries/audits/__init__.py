@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytill.operators import audits
+from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.relational import union_all
 from skytill.operators.transactions import dropped_sales
-from skytill.operators.weather import newest_versions
+from skytill.operators.weather import check_weather, newest_versions
 from skytill.plans.sales_data import SalesData
 from skytill.sources.inputs import RawInputs
 
@@ -27,6 +28,19 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refusals_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each of the four loads quarantines, and why."""
+    data = SalesData(spark, folder)
+    refused = {
+        "raw_stores": check_stores(data.inputs.raw_stores).refused,
+        "raw_products": check_products(data.inputs.raw_products).refused,
+        "weather_records": check_weather(data.inputs.weather_records).refused,
+        "invoice_lines": data.lines.refused,
+    }
+    reasons = union_all(rows.select(F.lit(name).alias("table_name"), "reason") for name, rows in refused.items())
+    return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def transaction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that the load drops because their invoice already has that product."""
     return dropped_sales(SalesData(spark, folder).lines.accepted)

@@ -14,6 +14,12 @@ def store_rain_impact_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return effects.rain_impact_by_weekday(SalesData(spark, folder).store_days)
 
 
+def idle_days_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each store sold nothing in rain and in dry weather, which the other means leave out."""
+    data = SalesData(spark, folder)
+    return effects.idle_days(data.store_days, data.stores, data.weather)
+
+
 def rain_effect_significance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether rainy and dry days differ by more than chance, for each region and category."""
     return effects.rain_significance(SalesData(spark, folder).category_days)

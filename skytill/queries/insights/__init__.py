@@ -75,7 +75,8 @@ def rainfall_sensitive_products(spark: SparkSession, folder: str) -> DataFrame:
 def product_conclusion(spark: SparkSession, folder: str) -> DataFrame:
     """The final report's conclusion on weather-sensitive products."""
     lists = _product_lists(spark, folder)
-    return final_report.product_conclusion(lists["temperature_sensitive_products"], lists["rainfall_sensitive_products"])
+    temperature, rainfall = lists["temperature_sensitive_products"], lists["rainfall_sensitive_products"]
+    return final_report.product_conclusion(temperature, rainfall)
 
 
 def size_rain_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytill import schemas
 from skytill.operators.fact import daily_sales
 from skytill.operators.ordering import number_rows
+from skytill.operators.weather import WEATHER_KEY
 from skytill.plans import load
 from skytill.plans.sales_data import SalesData
 from skytill.session import materialize
@@ -61,6 +62,12 @@ def fact_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return number_rows(rows, key, "id").select("id", *key)
 
 
+def weather_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """A gapless id for each weather row in key order, the same on every run."""
+    rows = SalesData(spark, folder).weather.select(*WEATHER_KEY)
+    return number_rows(rows, WEATHER_KEY, "id").select("id", *WEATHER_KEY)
+
+
 def publish_fact_to_database(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Daily control totals, read back after reloading the fact table into a relational database."""
     database = database or Database.for_session(spark)

@@ -1,13 +1,4 @@
 -- The one sound row of each date and city.
-WITH sound_rows AS (
-    SELECT DISTINCT file_date AS date, city, nullif(region, '') AS region,
-           CASE WHEN isfinite(temperature_max) THEN temperature_max END AS temperature_max,
-           CASE WHEN isfinite(temperature_min) THEN temperature_min END AS temperature_min,
-           CASE WHEN isfinite(rain_sum) THEN rain_sum END AS rain_sum,
-           CASE WHEN isfinite(precipitation_hours) THEN precipitation_hours END AS precipitation_hours
-    FROM newest_weather_records
-    WHERE weather_date = file_date AND length(city) BETWEEN 1 AND 100 AND coalesce(length(region), 0) <= 50
-)
-SELECT *
-FROM sound_rows
-QUALIFY count(*) OVER (PARTITION BY date, city) = 1
+SELECT * EXCLUDE (reason)
+FROM judged_weather
+WHERE reason IS NULL

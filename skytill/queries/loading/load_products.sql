@@ -1,14 +1,4 @@
 -- Products whose id is on one distinct row and whose texts fit.
-WITH distinct_products AS (
-    SELECT DISTINCT product_id, nullif(description_en, '') AS product_name, nullif(category, '') AS category,
-           CASE WHEN NOT isnan(production_cost) THEN production_cost END AS price,
-           nullif(temperature_sensitivity, '') AS temperature_sensitivity,
-           nullif(rainfall_sensitivity, '') AS rainfall_sensitivity
-    FROM raw_products
-    WHERE product_id IS NOT NULL
-)
-SELECT *
-FROM distinct_products
-QUALIFY count(*) OVER (PARTITION BY product_id) = 1
-    AND (length(product_name) > 100 OR length(category) > 50
-         OR length(temperature_sensitivity) > 20 OR length(rainfall_sensitivity) > 20) IS NOT TRUE
+SELECT * EXCLUDE (reason)
+FROM judged_products
+WHERE reason IS NULL

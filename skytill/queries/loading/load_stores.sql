@@ -1,13 +1,4 @@
 -- Stores whose id is on one distinct row and whose texts fit.
-WITH distinct_stores AS (
-    SELECT DISTINCT store_id, nullif(store_name, '') AS store_name, nullif(city, '') AS location,
-           nullif(country, '') AS region, nullif(number_of_employees, '') AS size,
-           nullif(zip_code, '') AS opening_date
-    FROM raw_stores
-    WHERE store_id IS NOT NULL
-)
-SELECT *
-FROM distinct_stores
-QUALIFY count(*) OVER (PARTITION BY store_id) = 1
-    AND (length(store_name) > 100 OR length(location) > 100 OR length(region) > 50
-         OR length(size) > 20 OR length(opening_date) > 20) IS NOT TRUE
+SELECT * EXCLUDE (reason)
+FROM judged_stores
+WHERE reason IS NULL

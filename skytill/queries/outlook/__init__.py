@@ -54,7 +54,9 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How far daytime forecasts miss the recorded maximum, by days of lead."""
     data = SalesData(spark, folder)
     inputs = data.inputs
-    return forecasts.forecast_accuracy(inputs.point_responses, inputs.forecast_responses, inputs.locations, data.weather)
+    return forecasts.forecast_accuracy(
+        inputs.point_responses, inputs.forecast_responses, inputs.locations, data.weather
+    )
 
 
 def sales_outlook_from_forecasts(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,5 +69,6 @@ def stream_sales_with_late_weather(spark: SparkSession, folder: str) -> DataFram
 def stream_alert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The log of alerts that appeared, changed severity or ended, kept current as answers land."""
     inputs, warehouse = RawInputs(spark, folder), Warehouse.scratch(spark)
-    catch_up(replay(inputs.alert_responses), partial(alerts.log_alert_changes, warehouse), warehouse.checkpoint("alerts"))
+    handle = partial(alerts.log_alert_changes, warehouse)
+    catch_up(replay(inputs.alert_responses), handle, warehouse.checkpoint("alerts"))
     return warehouse.alert_changes.read().drop("date")

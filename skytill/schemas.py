@@ -63,6 +63,7 @@ TRANSACTIONS = schema(
 )
 TIMED_TRANSACTIONS = schema(TRANSACTIONS, sold_at=TIME)
 WEATHER = schema(schema(date=DATE, city=TEXT, region=TEXT), _MEASURES)
+REFUSED_WEATHER = schema(WEATHER_FILE_ROWS, raw_values=TEXT, reason=TEXT, date=DATE)
 SALES_FACT = schema(
     schema(date=DATE, store_id=LONG, location=TEXT, region=TEXT, store_size=TEXT),
     schema(product_id=LONG, product_name=TEXT, category=TEXT, quantity=LONG, total_sales=DOUBLE),
@@ -86,6 +87,7 @@ STORE_HOURS = schema(
 CUSTOMER_SKETCHES = schema(date=DATE, region=TEXT, is_rainy=BOOLEAN, sketch=T.BinaryType())
 _SNAPSHOT_KEY = schema(response_id=LONG, state_code=TEXT, fetched_at=TIME)
 ALERT_SNAPSHOTS = schema(_SNAPSHOT_KEY, severities=T.MapType(TEXT, TEXT), date=DATE)
+SNAPSHOT_DAYS = schema(state_code=TEXT, date=DATE)
 ALERT_CHANGES = schema(_SNAPSHOT_KEY, alert_id=TEXT, change_type=TEXT, severity=TEXT, date=DATE)
 
 # Entries of the findings documents.

@@ -87,18 +87,22 @@ def read_csv(
     header and ``raw_values`` keeps the record. An optional column that a file lacks takes its
     value from ``defaults``. A missing required column is an error.
     """
-    texts = [_read_text_columns(spark, files, header, layout, defaults or {}) for header, files in _by_header(spark, path)]
+    groups = _by_header(spark, path)
+    texts = [_read_text_columns(spark, files, header, layout, defaults or {}) for header, files in groups]
     text = union_all(texts or [no_rows(spark, schemas.schema(**dict.fromkeys(layout.schema.names, schemas.TEXT)))])
-    typed = {column.name: _typed(column) for column in layout.schema}
-    return text.select(*[value.alias(name) for name, value in typed.items()], *unreadable_marks(typed, layout))
+    return with_types(text, {column.name: _typed(column) for column in layout.schema}, layout)
 
 
-def unreadable_marks(typed: Mapping[str, Column], layout: CsvLayout) -> list[Column]:
-    """``bad_field`` and ``raw_values``, given how each text column is typed. Both are null for a sound row."""
-    lost = [F.when(F.col(name).isNotNull() & value.isNull(), layout.header(name)) for name, value in typed.items()]
-    bad_field = F.coalesce(*lost)
+def with_types(texts: DataFrame, typed: Mapping[str, Column], layout: CsvLayout) -> DataFrame:
+    """Replace text columns by their ``typed`` values, adding ``bad_field`` and ``raw_values`` where one is lost."""
+    both = texts.withColumns({f"_{name}": value for name, value in typed.items()})
+    lost = [F.when(F.col(name).isNotNull() & F.col(f"_{name}").isNull(), layout.header(name)) for name in typed]
     raw_values = F.to_json(F.struct(*[F.col(name).alias(layout.header(name)) for name in typed]))
-    return [bad_field.alias("bad_field"), F.when(bad_field.isNotNull(), raw_values).alias("raw_values")]
+    return both.withColumn("bad_field", F.coalesce(*lost)).select(
+        *[F.col(f"_{name}").alias(name) if name in typed else name for name in texts.columns],
+        "bad_field",
+        F.when(F.col("bad_field").isNotNull(), raw_values).alias("raw_values"),
+    )
 
 
 def _typed(column: T.StructField) -> Column:

@@ -7,10 +7,10 @@ its first entry. Up to that size it is a single JSON object.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,14 @@ from skytill.operators.final_report import TITLE, Lists
 from skytill.operators.relational import union_all
 
 PAGE_SIZE = 50_000
+# Each list that a document can hold, and the fields of its entries.
+ENTRIES = {
+    "regional_findings": schemas.REGION_FINDING,
+    "temperature_sensitive_products": schemas.TEMPERATURE_FINDING,
+    "rainfall_sensitive_products": schemas.RAINFALL_FINDING,
+    "store_size_findings": schemas.SIZE_FINDING,
+    "conclusions": schemas.CONCLUSION,
+}
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,7 @@ class Document:
         }
 
 
-def _nest(members: Mapping, combine) -> dict:
+def _nest(members: Mapping, combine: Callable) -> dict:
     """Gather members named ``outer.inner`` into one member ``outer``, made by ``combine``."""
     nested: dict = {}
     for place, member in members.items():
@@ -73,14 +81,6 @@ def _struct_column(members: Mapping[str, Column]) -> Column:
     return F.struct(*[member.alias(name) for name, member in members.items()])
 
 
-ENTRIES = {
-    "regional_findings": schemas.REGION_FINDING,
-    "temperature_sensitive_products": schemas.TEMPERATURE_FINDING,
-    "rainfall_sensitive_products": schemas.RAINFALL_FINDING,
-    "store_size_findings": schemas.SIZE_FINDING,
-    "conclusions": schemas.CONCLUSION,
-}
-
 REGION_DOCUMENT = Document(
     "insights/region_findings", "Weather Impact on Sales by Region", {"regional_findings": "findings"}
 )

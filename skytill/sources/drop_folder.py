@@ -1,7 +1,7 @@
 """The drop folder: many small till exports, catalogue updates and weather records.
 
 Each file is one row of ``file_path``, ``landed_at`` and ``file_text``, so it is matched to its
-own header where it is read, with no shuffle and no Python.
+own header where it is read. No Python runs, and only the records of large files are shuffled.
 """
 
 from __future__ import annotations
@@ -12,14 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytill import schemas
+from skytill.functions import once
 from skytill.functions.json_values import json_document, json_printed, json_text
 from skytill.functions.parsing import blank_to_null, strict_date, strict_decimal, strict_integer, strict_time
 from skytill.operators.checks import any_of
 from skytill.operators.dimensions import DEFAULT_SENSITIVITIES, PRODUCT_NAMES
-from skytill.sources.csv_files import BYTE_ORDER_MARK, INVOICES_CSV, PRODUCTS_CSV, CsvLayout, unreadable_marks
+from skytill.sources.csv_files import BYTE_ORDER_MARK, INVOICES_CSV, PRODUCTS_CSV, CsvLayout, with_types
 from skytill.sources.files import Files
 from skytill.sources.tables import no_rows
 
+# The records of a larger file are shared out among tasks before they are parsed.
+LARGE_FILE_BYTES = 1 << 20
+
+_ORIGIN = ("file_path", "landed_at")
 # A CSV field, quoted or not. Possessive quantifiers keep matching linear on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -86,27 +91,33 @@ def weather_file_records(files: DataFrame) -> DataFrame:
 def _csv_records(
     files: DataFrame, subfolder: str, layout: CsvLayout, typed: Mapping[str, Column], defaults: Mapping[str, str]
 ) -> DataFrame:
-    origin = ["file_path", "landed_at"]
-    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
-    lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda line: ~line.isin("", "\r"))
-    header = F.transform(_fields(F.get("lines", 0)), _unquoted)
-    places = F.struct(*[F.array_position("header", layout.header(name)).cast("int").alias(name) for name in typed])
-    records = (
-        files.where(F.col("file_path").rlike(rf"^{subfolder}/[^/]+\.csv\z"))
-        .select(*origin, lines.alias("lines"))
-        .withColumn("header", header)
-        .withColumn("places", places)
-        .select(*origin, "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-        .select(*origin, "places", _fields(F.col("line")).alias("fields"))
+    headers = [layout.header(name) for name in typed]
+    fallbacks = F.lit([defaults.get(name) for name in typed])
+    files = files.where(F.col("file_path").rlike(rf"^{subfolder}/[^/]+\.csv\z"))
+    large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    records = _lines(files.where(~large), headers).union(_lines(files.where(large), headers).hint("rebalance"))
+
+    def field(place: Column, fallback: Column) -> Column:
+        return F.when(place == 0, fallback).otherwise(_unquoted(F.get("fields", place - 1)))
+
+    texts = (
+        records.withColumn("fields", _fields(F.col("line")))
+        .select(*_ORIGIN, once(F.zip_with("places", fallbacks, field)).alias("texts"))
+        .select(*_ORIGIN, *[blank_to_null(F.get("texts", index)).alias(name) for index, name in enumerate(typed)])
     )
+    return with_types(texts, typed, layout)
 
-    def field(name: str) -> Column:
-        place = F.col("places")[name]
-        return F.when(place == 0, defaults.get(name)).otherwise(blank_to_null(_unquoted(F.get("fields", place - 1))))
 
-    # The generator keeps later filters from splitting each record again.
-    texts = records.select(*origin, F.inline(F.array(F.struct(*[field(name).alias(name) for name in typed]))))
-    return texts.select(*origin, *[value.alias(name) for name, value in typed.items()], *unreadable_marks(typed, layout))
+def _lines(files: DataFrame, headers: list[str]) -> DataFrame:
+    """One row per record: its ``line``, and the ``places`` of the headers in its file, from 1 or 0 if absent."""
+    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
+    lines = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda line: ~line.isin("", "\r"))
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+        .withColumn("places", F.array(*[F.array_position("header", header).cast("int") for header in headers]))
+        .select(*_ORIGIN, "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    )
 
 
 def _fields(line: Column) -> Column:

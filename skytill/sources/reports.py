@@ -85,7 +85,9 @@ PRODUCT_RAIN_STATS = CsvReport(
 SIZE_RAIN_STATS = CsvReport(
     "insights/size_rain_stats",
     schema(store_size=TEXT, is_rainy=BOOLEAN),
-    schema(average_daily_sales=DOUBLE, total_sales=DOUBLE, store_days=LONG, average_daily_units=DOUBLE, total_units=LONG),
+    schema(
+        average_daily_sales=DOUBLE, total_sales=DOUBLE, store_days=LONG, average_daily_units=DOUBLE, total_units=LONG
+    ),
     title_case=True,
     renamed={"store_days": "Count"},
 )

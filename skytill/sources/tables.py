@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +58,12 @@ def days_of(rows: DataFrame, column: str = "date") -> list[dt.date]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
+def among_days(column: str, days: Collection[dt.date]) -> Column:
+    """Whether a date column holds one of the days. Unlike ``isin``, it takes one call to the JVM."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+
+
 class Table:
     """A folder of files with a declared schema, split into one subfolder per day if asked.
 
@@ -105,7 +112,8 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Collection[dt.date] = ()) -> None:
         """Replace each day that has ``rows``, and empty those of ``days`` that have none."""
         self.recover()
-        with cached(rows):
+        # The rows are read twice if there are stored days that they might leave empty.
+        with cached(rows) if self._stored(days) else nullcontext():
             self._overwrite_days(rows, days)
 
     def append(self, rows: DataFrame) -> None:

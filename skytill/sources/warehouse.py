@@ -81,6 +81,11 @@ class Warehouse:
         """The alerts that each answer listed."""
         return Table(self.spark, f"{self.root}/tables/alert_snapshots", schemas.ALERT_SNAPSHOTS, "date")
 
+    @cached_property
+    def snapshot_days(self) -> Table:
+        """The days on which each state has alert snapshots, so that a stream need not scan for them."""
+        return Table(self.spark, f"{self.root}/tables/snapshot_days", schemas.SNAPSHOT_DAYS)
+
     @cached_property
     def alert_changes(self) -> Table:
         """The log of alerts that appeared, changed or ended."""
@@ -104,10 +109,7 @@ class Warehouse:
     @cached_property
     def refused_weather(self) -> Table:
         """The rows refused from each day's weather file; reloading a day replaces them."""
-        layout = schemas.schema(
-            schemas.WEATHER_FILE_ROWS, raw_values=schemas.TEXT, reason=schemas.TEXT, date=schemas.DATE
-        )
-        return Table(self.spark, f"{self.root}/quarantine/weather", layout, "date")
+        return Table(self.spark, f"{self.root}/quarantine/weather", schemas.REFUSED_WEATHER, "date")
 
     def quarantine(self, name: str, rows: DataFrame, delivery: str = "latest") -> None:
         """Set refused rows aside, replacing those of an earlier run over the same delivery."""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill.operators.alerts import alert_changes, alert_snapshots
-from skytill.session import cached
-from skytill.sources.tables import days_of
+from skytill.session import cached, side_by_side
+from skytill.sources.tables import among_days, days_of
 from skytill.sources.warehouse import Warehouse
 
 
@@ -19,17 +19,21 @@ def log_alert_changes(warehouse: Warehouse, responses: DataFrame, tag: str) -> l
     A late snapshot also changes what the next one of its state is compared with. The log is
     rewritten for the days that hold either, and reads no further back than their predecessors.
     """
-    snapshots = warehouse.alert_snapshots
+    snapshots, calendar = warehouse.alert_snapshots, warehouse.snapshot_days
     with cached(alert_snapshots(responses)) as arrived:
-        snapshots.upsert(arrived, ["response_id"], tag)
         arrival_days = days_of(arrived)
+        side_by_side(
+            warehouse.spark,
+            lambda: snapshots.upsert(arrived, ["response_id"], tag),
+            lambda: calendar.upsert(arrived.select(*calendar.schema.names).distinct(), calendar.schema.names, tag),
+        )
 
+    # A state has at most one row per calendar day.
     by_day = Window.partitionBy("state_code").orderBy("date")
-    neighbours = {"previous": F.lag("date").over(by_day), "next": F.lead("date").over(by_day)}
-    with cached(snapshots.read().select("state_code", "date").distinct().withColumns(neighbours)) as calendar:
-        stale = sorted({*arrival_days, *days_of(calendar.where(F.col("date").isin(arrival_days)), "next")})
-        context = days_of(calendar.where(F.col("date").isin(stale)), "previous")
+    steps = calendar.read().withColumn("previous", F.lag("date").over(by_day))
+    stale = sorted({*arrival_days, *days_of(steps.where(among_days("previous", arrival_days)))})
+    context = days_of(steps.where(among_days("date", stale)), "previous")
 
     changes = alert_changes(snapshots.read([*stale, *context]))
-    warehouse.alert_changes.replace_days(changes.where(F.col("date").isin(stale)), stale)
+    warehouse.alert_changes.replace_days(changes.where(among_days("date", stale)), stale)
     return stale

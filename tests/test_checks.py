@@ -33,7 +33,8 @@ def test_stores(spark):
 
 
 def test_a_sensitivity_is_defaulted_only_if_its_column_is_absent(spark):
-    raw = frame(spark, schemas.RAW_PRODUCTS, [(1, "Fan", "Home", math.nan, "", "High"), (1, "Fan", "Home", None, None, "High")])
+    twice = [(1, "Fan", "Home", math.nan, "", "High"), (1, "Fan", "Home", None, None, "High")]
+    raw = frame(spark, schemas.RAW_PRODUCTS, twice)
     assert_rows(check_products(raw).accepted, [(1, "Fan", "Home", None, None, "High")])
     assert_rows(check_products(raw.drop("rainfall_sensitivity")).accepted, [(1, "Fan", "Home", None, None, "medium")])
 
@@ -52,7 +53,8 @@ def test_weather_comes_from_the_newest_file_only(spark):
     ]
     check = check_weather(frame(spark, schemas.WEATHER_RECORDS, raw))
     assert rows_of(check.accepted, "city", "temperature_max") == [("Repeated", None), ("Stray", 101.0)]
-    reasons = [("Disputed", "conflicting_key")] * 2 + [("Stray", "wrong_day"), (None, "missing_key"), ("Wordy", "too_long")]
+    reasons = [("Stray", "wrong_day"), (None, "missing_key"), ("Wordy", "too_long")]
+    reasons += [("Disputed", "conflicting_key")] * 2
     assert_rows(check.refused.select("city", "reason"), reasons)
 
 
@@ -92,7 +94,8 @@ def test_the_first_sale_wins_and_the_others_are_listed(check_lines, cluster_size
             line("A", at(2), product=11, total="32"),
         ]
     ).accepted
-    assert_rows(to_transactions(accepted).drop("sold_at"), [("A", day(1), 1, 10, -1, 0.3, 7), ("A", day(2), 1, 11, 1, 32.0, 100)])
+    loaded = [("A", day(1), 1, 10, -1, 0.3, 7), ("A", day(2), 1, 11, 1, 32.0, 100)]
+    assert_rows(to_transactions(accepted).drop("sold_at"), loaded)
     dropped = dropped_sales(accepted).select("position", "line_count", "total_amount", "kept_sold_at")
     assert_rows(dropped, [(2, 1, 4.0, at(1, 9)), (3, 1, 2.0, at(1, 9)), (4, 2, 16.0, at(1, 9))])
 

@@ -55,7 +55,7 @@ def test_the_latest_usable_answer_wins_and_a_rerun_replaces_one_record(spark, lo
 
     collect.collect_weather(warehouse, responses, locations)
     refused = rows_of(warehouse.quarantined("weather_responses"), "http_status", "reason")
-    assert refused == [(200, "bad_body"), (200, "bad_body"), (200, "unlisted_city"), (201, "http_error"), (None, "no_answer")]
+    assert refused == [*[(200, "bad_body")] * 2, (200, "unlisted_city"), (201, "http_error"), (None, "no_answer")]
     daily = warehouse.daily_weather_files
     assert not Path(f"{daily.path}/file_date={day(3)}").exists()
     second_day = data_files(f"{daily.path}/file_date={day(2)}")

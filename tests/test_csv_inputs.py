@@ -40,7 +40,8 @@ def test_products_with_odd_names_costs_and_no_sensitivities(spark, warehouse, tm
     rows = [["1", 'A "tall",\nthin fan', "Home", "NaN"], ["2.0", " NA ", "", "1e-2"], ["3", "Cap", "Gear", "4,20"]]
     write_csv(tmp_path / "raw_products.csv", [["Product ID", "Description EN", "Category", "Production Cost"], *rows])
     load.load_products(warehouse, RawInputs(spark, tmp_path).raw_products)
-    expected = [(1, 'A "tall",\nthin fan', "Home", None, "medium", "medium"), (2, " NA ", None, 0.01, "medium", "medium")]
+    defaults = ("medium", "medium")
+    expected = [(1, 'A "tall",\nthin fan', "Home", None, *defaults), (2, " NA ", None, 0.01, *defaults)]
     assert_rows(warehouse.products.read(), expected)
     [refused] = warehouse.quarantined("products").collect()
     assert (refused.reason, json.loads(refused.raw_values)[refused.bad_field]) == ("unreadable_field", "4,20")

@@ -24,7 +24,9 @@ def pairs_by_hand(items):
             contents[rainy, invoice, store, date].append(product)
     totals = Counter(key[0] for key in contents)
     support = Counter((key[0], product) for key, products in contents.items() for product in products)
-    shared = Counter((key[0], *pair) for key, products in contents.items() for pair in itertools.combinations(sorted(products), 2))
+    shared = Counter(
+        (key[0], *pair) for key, products in contents.items() for pair in itertools.combinations(sorted(products), 2)
+    )
     return [(r, a, b, n, n * totals[r] / support[r, a] / support[r, b]) for (r, a, b), n in shared.items() if n >= 5]
 
 
@@ -32,7 +34,8 @@ def test_pairs_stay_exact_when_large_baskets_are_held_back(spark):
     draw, items = random.Random(2), []
     for number in range(150):
         basket = (f"I{number // 2}", number % 2, day(number % 3), [True, False, None][number % 3])
-        items += [(*basket, product, draw.choice([1, 1, 1, 2, 0, -1])) for product in draw.sample(range(30), draw.choice([1, 2, 4, 4, 9, 25]))]
+        products = draw.sample(range(30), draw.choice([1, 2, 4, 4, 9, 25]))
+        items += [(*basket, product, draw.choice([1, 1, 1, 2, 0, -1])) for product in products]
     expected = pairs_by_hand(items)
     assert 100 < len(expected) < 800
     assert_rows(baskets.product_pairs(frame(spark, ITEMS, items), large_basket=4), expected)
@@ -66,7 +69,8 @@ def test_distinct_customers_are_within_five_percent(spark, medium_inputs):
 
 def test_quantiles_are_actual_values_near_their_rank(spark, medium_inputs):
     listing = "SELECT store_size, is_rainy, list(daily_sales ORDER BY daily_sales) FROM result GROUP BY ALL"
-    groups = {row[:2]: row[2] for row in run_sql(medium_inputs, "store_daily_sales", listing).fetchall() if None not in row}
+    listed = run_sql(medium_inputs, "store_daily_sales", listing).fetchall()
+    groups = {row[:2]: row[2] for row in listed if None not in row}
     estimates = customers.approx_daily_sales_quantiles(spark, medium_inputs).collect()
     assert {row[:3] for row in estimates} == {(*key, percent) for key in groups for percent in (10, 50, 90, 99)}
     for size, rainy, percent, count, sales in estimates:
@@ -79,7 +83,8 @@ def assert_frequent(estimates, counts):
     for rainy in {flag for flag, _ in counts}:
         exact = {product: count for (flag, product), count in counts.items() if flag == rainy}
         total, reported = sum(exact.values()), [row for row in estimates if row.is_rainy == rainy]
-        assert {product for product, count in exact.items() if count >= total * 0.005} <= {row.product_id for row in reported}
+        required = {product for product, count in exact.items() if count >= total * 0.005}
+        assert required <= {row.product_id for row in reported}
         for _, product, estimate, all_transactions in reported:
             assert all_transactions == total and exact[product] >= total * 0.004
             assert abs(estimate - exact[product]) <= total * 0.001

@@ -15,7 +15,7 @@ from skytill import schemas
 from skytill.plans import collect, load, updates
 from skytill.queries import loading
 from skytill.queries import updates as update_queries
-from skytill.sources.drop_folder import invoice_records, product_records, read_drop_folder
+from skytill.sources.drop_folder import LARGE_FILE_BYTES, invoice_records, product_records, read_drop_folder
 from skytill.sources.inputs import RawInputs
 from tests.builders import at, day, frame
 from tests.compare import assert_rows, rows_of, run_sql
@@ -34,7 +34,12 @@ def matching(pattern, convert):
 
 
 def integer(size):
-    return matching(r"-?\d+", lambda text: int.from_bytes(int(text).to_bytes(size, "big", signed=True), "big", signed=True))
+    def fitting(text):
+        if not -(2 ** (size * 8 - 1)) <= int(text) < 2 ** (size * 8 - 1):
+            raise OverflowError(text)
+        return int(text)
+
+    return matching(r"-?\d+", fitting)
 
 
 INVOICE_READERS = {
@@ -91,6 +96,8 @@ def test_any_text_survives_quoting(spark):
             writer.writerow(["".join(draw.choices('1234,"\n\r é\\.-', k=draw.randint(0, 4))) for _ in range(width)])
         files.append({"file_path": f"products/{number}.csv", "file_text": "\ufeff" * (number % 2) + text.getvalue()})
     files.append({"file_path": "products/long.csv", "file_text": 'Description EN\n"' + 'a,""\n' * 25_000 + '"'})
+    files.append({"file_path": "products/large.csv", "file_text": "Category\n" + ("x" * 999 + "\n") * 2000})
+    assert len(files[-1]["file_text"]) > LARGE_FILE_BYTES
     records = product_records(frame(spark, schemas.LANDED_FILES, files)).drop("landed_at", "raw_values")
     assert_rows(records, read_by_hand(files, "products", PRODUCT_READERS))
 
@@ -142,16 +149,20 @@ def test_late_invoices_never_change_a_stored_row(spark, tiny_chain, warehouse):
 
 
 def test_merging_late_invoices_by_hand(spark, small_inputs):
-    stores, products = ({row[0] for row in run_sql(small_inputs, name).fetchall()} for name in ("load_stores", "load_products"))
+    stores = {row[0] for row in run_sql(small_inputs, "load_stores").fetchall()}
+    products = {row[0] for row in run_sql(small_inputs, "load_products").fetchall()}
     sales = {}
-    for _, invoice, time, store, product, units, total, customer, bad in read_by_hand(landed(small_inputs), "invoices", INVOICE_READERS):
-        if not bad and invoice and len(invoice) <= 100 and time and customer is not None and store in stores and product in products:
+    records = read_by_hand(landed(small_inputs), "invoices", INVOICE_READERS)
+    for _, invoice, time, store, product, units, total, customer, bad in records:
+        complete = invoice and len(invoice) <= 100 and time and customer is not None
+        if complete and not bad and store in stores and product in products:
             sums = sales.setdefault((invoice, product, time, store, customer), [0, 0])
             sums[0] += units or 0
             sums[1] += round((total or 0) * 100)
     table = {(row[0], row[3]): (*row, "stored") for row in run_sql(small_inputs, "load_transactions").fetchall()}
     for (invoice, product, time, store, customer), (units, cents) in sorted(sales.items()):
-        table.setdefault((invoice, product), (invoice, time.date(), store, product, units, cents / 100, customer, "late"))
+        late = (invoice, time.date(), store, product, units, cents / 100, customer, "late")
+        table.setdefault((invoice, product), late)
     assert_rows(update_queries.merge_late_invoices(spark, small_inputs), table.values())
 
 
@@ -161,7 +172,8 @@ def test_the_newest_catalogue_file_wins_unless_it_contradicts_itself(spark, ware
     files = [
         ("products/z.csv", at(1), PRODUCT_HEADER + "1,Oldest,Home,1\n2,Oldest,Home,1\n3,Sound,Home,1\n"),
         ("products/a.csv", at(2), PRODUCT_HEADER + "1,Older,Home,1\n"),
-        ("products/b.csv", at(2), PRODUCT_HEADER + "1,New,,\n1,New,,\n2,A,,\n2,B,,\n3,Bad,,x\n4,Old,Home,1\n5,Added,,\n"),
+        ("products/b.csv", at(2), PRODUCT_HEADER + "1,New,,\n1,New,,\n2,A,,\n2,B,,\n3,Bad,,x\n"),
+        ("products/c.csv", at(2), PRODUCT_HEADER + "4,Old,Home,1\n5,Added,,\n"),
     ]
     files = frame(spark, schemas.LANDED_FILES, files)
     changes = rows_of(updates.update_catalog(warehouse, files), "product_id", "action")

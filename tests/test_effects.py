@@ -31,15 +31,21 @@ def test_expected_sales_that_cancel_give_no_percentage(spark):
 
 def test_welch_on_constant_and_short_samples(spark):
     samples = {"constant": ([0.7] * 3, [0.1] * 7), "varied": ([1.0, 3.0], [1.0, 1.0]), "short": ([1.0], [1.0, 2.0])}
-    rows = [("N", name, rainy, x) for name, sides in samples.items() for rainy, side in zip((True, False), sides) for x in side]
+    rows = [("N", name, True, sales) for name, (rainy, _) in samples.items() for sales in rainy]
+    rows += [("N", name, False, sales) for name, (_, dry) in samples.items() for sales in dry]
     days = frame(spark, "region string, category string, is_rainy boolean, total_sales double", rows).repartition(3)
     expected = [("N", "constant", 3, 7, 0.6, 0.0, None, None), ("N", "varied", 2, 2, 1.0, 1.0, 1.0, 1.0)]
     assert_rows(effects.rain_significance(days), expected)
 
 
 def test_correlations_with_ties_constants_and_nulls(spark, cluster_sized):
-    rows = [store_day(1, n, sales, high=high) for n, (sales, high) in enumerate([(1, 1.0), (2, 1.0), (9, 2.0), (5, None)])]
-    others = {"temperature_min": F.lit(None).cast("double"), "rain_sum": F.lit(0.1), "precipitation_hours": -F.col("daily_sales")}
+    sales_and_highs = [(1, 1.0), (2, 1.0), (9, 2.0), (5, None)]
+    rows = [store_day(1, n, sales, high=high) for n, (sales, high) in enumerate(sales_and_highs)]
+    others = {
+        "temperature_min": F.lit(None).cast("double"),
+        "rain_sum": F.lit(0.1),
+        "precipitation_hours": -F.col("daily_sales"),
+    }
     result = effects.weather_correlations(frame(spark, schemas.STORE_DAYS, rows).withColumns(others))
     expected = [
         ("temperature_max", 3, 5 / math.sqrt(38 * 2 / 3), math.sqrt(3) / 2),

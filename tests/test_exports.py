@@ -13,7 +13,8 @@ from tests.compare import assert_rows, folder_text
 
 def test_a_report_is_in_key_order_with_nulls_last(spark, tmp_path):
     report = reports.PRODUCT_SALES_BY_TEMPERATURE
-    rows = [(None, "a", "Hot", 1.5, 1), ("Toys, Games", 'The "big"\nkite ', "Hot", 0.1, 2), ("Home", None, "Hot", 3.0, 3)]
+    kite = ("Toys, Games", 'The "big"\nkite ', "Hot", 0.1, 2)
+    rows = [(None, "a", "Hot", 1.5, 1), kite, ("Home", None, "Hot", 3.0, 3)]
     report.write(frame(spark, report.columns, [("Stale",)]), tmp_path)
     report.write(frame(spark, report.columns, rows).repartition(3), tmp_path)
     assert folder_text(tmp_path / report.folder) == (
@@ -28,8 +29,14 @@ def test_statistics_have_display_headers_even_without_rows(spark, tmp_path):
     cases = [
         (reports.REGION_RAIN_STATS, "Region,Had Rain,Average Daily Sales,Total Sales,Number of Days"),
         (reports.PRODUCT_RAIN_STATS, f"Product,Category,Rainfall Sensitivity,Is Rainy,{product_figures}"),
-        (reports.PRODUCT_TEMPERATURE_STATS, f"Product,Category,Temperature Sensitivity,Temperature Range,{product_figures}"),
-        (reports.SIZE_RAIN_STATS, "Store Size,Is Rainy,Average Daily Sales,Total Sales,Count,Average Daily Units,Total Units"),
+        (
+            reports.PRODUCT_TEMPERATURE_STATS,
+            f"Product,Category,Temperature Sensitivity,Temperature Range,{product_figures}",
+        ),
+        (
+            reports.SIZE_RAIN_STATS,
+            "Store Size,Is Rainy,Average Daily Sales,Total Sales,Count,Average Daily Units,Total Units",
+        ),
     ]
     for report, header in cases:
         report.write(frame(spark, report.columns, []), tmp_path)

@@ -63,8 +63,10 @@ def test_means_per_calendar_day_and_per_store_day_differ(tiny_fact):
 
 def test_region_findings_with_zero_negative_and_missing_means(spark):
     sales = {"Flat": (30, 30), "Free": (0, 5), "Refunds": (-10, -5), "Halfway": (8, 8.01), None: (1, 2)}
-    rows = [store_day(1, 1 + rainy, pair[rainy], bool(rainy), region=name) for name, pair in sales.items() for rainy in (0, 1)]
-    rows += [store_day(1, 1, 5, region="Arid"), store_day(1, 1, 5, True, region="Wet"), store_day(1, 1, 5, None, region="Unseen")]
+    rows = [store_day(1, 1, dry, False, region=name) for name, (dry, _) in sales.items()]
+    rows += [store_day(1, 2, rainy, True, region=name) for name, (_, rainy) in sales.items()]
+    one_sided = {"Arid": False, "Wet": True, "Unseen": None}
+    rows += [store_day(1, 1, 5, rainy, region=name) for name, rainy in one_sided.items()]
     findings = regions.region_findings(regions.region_days(frame(spark, schemas.STORE_DAYS, rows)))
     expected = [
         ("Flat", "Sales decrease by 0.00% on rainy days", 0.0, 30.0, 30.0, None),
@@ -84,11 +86,13 @@ def test_size_bands_tie_towards_cool_and_may_be_missing(spark):
 
 
 def test_temperature_leaders_are_chosen_before_non_positive_means_are_dropped(spark):
-    cool_and_hot = {"A": (0, 90), "B": (10, 60), "C": (50, 10), "D": (10, 40), "f": (0.1, 0.3), "F": (0.2, 0.4), "G": (1, 1)}
+    cool_and_hot = {"A": (0, 90), "B": (10, 60), "C": (50, 10), "D": (10, 40), "G": (1, 1)}
+    # These two tie for fifth place, although their differences are unequal as doubles.
+    cool_and_hot.update({"f": (0.2, 0.4), "F": (0.1, 0.3)})
     rows = [(name, high, False, sales) for name, pair in cool_and_hot.items() for high, sales in zip((20, 35), pair)]
     rows += [("D", 28, False, 40), ("D", None, None, 10), ("D", 101, False, 999)]
     expected = [(2, "B", HOT, COOL, "500.00%"), (3, "C", COOL, HOT, "400.00%"), (4, "D", HOT, COOL, "300.00%")]
-    assert_rows(products.temperature_findings(product_days(spark, rows)), [*expected, (5, "F", HOT, COOL, "100.00%")])
+    assert_rows(products.temperature_findings(product_days(spark, rows)), [*expected, (5, "F", HOT, COOL, "200.00%")])
 
 
 def test_two_bands_must_occur_but_not_for_each_product(spark):
@@ -99,7 +103,8 @@ def test_two_bands_must_occur_but_not_for_each_product(spark):
 
 def test_a_change_of_exactly_ten_percent_is_not_notable(spark):
     dry_and_rainy = {"A": (0.7, 0.77), "b": (100, 110.01), "C": (100, 50), "D": (-10, 50), "E": (0, 50)}
-    rows = [(name, 20 + 15 * rainy, bool(rainy), pair[rainy]) for name, pair in dry_and_rainy.items() for rainy in (0, 1)]
+    rows = [(name, 20, False, dry) for name, (dry, _) in dry_and_rainy.items()]
+    rows += [(name, 35, True, rainy) for name, (_, rainy) in dry_and_rainy.items()]
     days = product_days(spark, [*rows, ("F", 20, False, 5)])
     expected = [(1, "C", "non-rainy days", -50.0, "50.00%"), (2, "b", "rainy days", 10.01, "10.01%")]
     assert_rows(products.rainfall_findings(days), expected)

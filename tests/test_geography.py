@@ -35,7 +35,8 @@ def fill_by_hand(sites, weather):
         if (date, city) not in measures:
             donors = [(kilometres(sites[city], sites[donor]), donor) for donor in sites if (date, donor) in measures]
             distance, donor = min(donors, default=(math.inf, None))
-            yield (date, city, donor, distance, *measures[date, donor]) if distance <= 100 else (date, city, *[None] * 6)
+            filling = (donor, distance, *measures[date, donor]) if distance <= 100 else [None] * 6
+            yield date, city, *filling
 
 
 def systems_by_hand(sites, weather, sales):
@@ -58,7 +59,7 @@ def awkward_map():
     """Clusters about one radius apart, a pile of twins, the date line, a pole and broken coordinates."""
     draw = random.Random(5)
     clusters = [(10, 20, 0.05), (10.5, 20, 0.05), (11.4, 20, 0.03), (0, 180, 0.6), (89.7, 0, 0.3), (30, 30, 0)]
-    sites = {"Adrift": (math.nan, 0.0), "Astray": (0.0, math.inf), "Alone": (-40.0, 0.0), "Over the pole": (89.9, 180.0)}
+    sites = {"Adrift": (math.nan, 0.0), "Astray": (0.0, math.inf), "Alone": (-40.0, 0.0), "Polar": (89.9, 180.0)}
     for number in range(120):
         latitude, longitude, spread = clusters[number % len(clusters)]
         east = (longitude + draw.uniform(-spread, spread) + 180) % 360 - 180
@@ -73,7 +74,8 @@ def awkward_map():
 
 
 def tables(spark, sites, weather):
-    return frame(spark, schemas.WEATHER, weather), frame(spark, schemas.LOCATIONS, [(c, *at) for c, at in sites.items()])
+    locations = [(city, *coordinates) for city, coordinates in sites.items()]
+    return frame(spark, schemas.WEATHER, weather), frame(spark, schemas.LOCATIONS, locations)
 
 
 def test_nearest_city_when_cells_must_be_divided(spark, awkward_map):
@@ -84,7 +86,8 @@ def test_nearest_city_when_cells_must_be_divided(spark, awkward_map):
 def test_rain_systems_when_cells_must_be_divided(spark, awkward_map):
     sales = {(row[0], row[1]): 1.25 for row in awkward_map[1][::2]}
     systems = spells.rain_systems(*tables(spark, *awkward_map), direct_comparisons=4)
-    totals = spells.rain_system_sales(systems, frame(spark, CITY_DAYS, [(*key, 1, total) for key, total in sales.items()]))
+    city_days = frame(spark, CITY_DAYS, [(*key, 1, total) for key, total in sales.items()])
+    totals = spells.rain_system_sales(systems, city_days)
     assert_rows(totals, systems_by_hand(*awkward_map, sales))
 
 
@@ -92,7 +95,8 @@ def test_half_a_year_of_weather(spark, medium_inputs):
     sites = {row.city: (row.latitude, row.longitude) for row in RawInputs(spark, medium_inputs).locations.collect()}
     weather = run_sql(medium_inputs, "load_daily_weather").fetchall()
     sales = defaultdict(float)
-    for date, city, total in run_sql(medium_inputs, "store_daily_sales").select("date, location, daily_sales").fetchall():
+    store_days = run_sql(medium_inputs, "store_daily_sales").select("date, location, daily_sales")
+    for date, city, total in store_days.fetchall():
         sales[date, city] += total
     assert_rows(coverage_queries.fill_weather_from_nearest_city(spark, medium_inputs), fill_by_hand(sites, weather))
     assert_rows(effect_queries.rain_system_sales(spark, medium_inputs), systems_by_hand(sites, weather, sales))
@@ -107,7 +111,8 @@ def test_gaps_touch_the_ends_of_the_span(spark):
 
 
 def test_a_heat_spell_ends_at_a_gap_a_null_or_an_implausible_day(spark):
-    highs = {1: 31.0, 2: 100.0, 3: 30.1, 4: 30.0, 5: 35.0, 6: 35.0, 7: None, 8: 35.0, 9: 35.0, 11: 35.0, 12: 35.0, 13: 101.0}
+    highs = dict(enumerate([31.0, 100.0, 30.1, 30.0, 35.0, 35.0, None, 35.0, 35.0], 1))
+    highs.update({11: 35.0, 12: 35.0, 13: 101.0})
     weather = frame(spark, schemas.WEATHER, [(day(n), city, None, high) for n, high in highs.items() for city in "AB"])
     sales = frame(spark, CITY_DAYS, [(day(2), "A", 2, 9.0), (day(4), "A", 1, 50.0)])
     expected = [("A", day(1), day(3), 3, 100.0, 2, 9.0, 4.5), ("B", day(1), day(3), 3, 100.0, 0, 0.0, None)]
@@ -130,7 +135,8 @@ def suggest_by_hand(stores, cities):
     for store, _, location, *_ in stores:
         if location is not None and location not in cities:
             distance, city = min((edit_distance(fold(location), fold(city)), city) for city in cities)
-            yield (store, location, city, distance) if distance <= 1 and fold(location) else (store, location, None, None)
+            suggestion = (city, distance) if distance <= 1 and fold(location) else (None, None)
+            yield store, location, *suggestion
 
 
 def test_city_suggestions(spark, medium_inputs):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -31,8 +32,11 @@ def as_pandas(rows) -> pd.DataFrame:
 def test_net_rain_effects_equal_least_squares_with_indicators(spark, store_days):
     draw = random.Random(6)
     # Two groups of stores that share no date, a long staircase, one city's weather and a single row.
-    odd = [store_day(s, n + 50 * (s % 2), draw.randint(1, 99), draw.random() < 0.4, region="Split") for s in range(6) for n in range(5)]
-    odd += [store_day(s, (s + n) % 40, draw.randint(1, 99), s + n == 0, region="Ring") for s in range(40) for n in (0, 1)]
+    odd = []
+    for s, n in itertools.product(range(6), range(5)):
+        odd.append(store_day(s, n + 50 * (s % 2), draw.randint(1, 99), draw.random() < 0.4, region="Split"))
+    for s, n in itertools.product(range(40), range(2)):
+        odd.append(store_day(s, (s + n) % 40, draw.randint(1, 99), s + n == 0, region="Ring"))
     odd += [store_day(s, n, draw.randint(1, 99), n % 3 == 0, region="One city") for s in range(4) for n in range(s, 20)]
     days = store_days.unionByName(frame(spark, schemas.STORE_DAYS, [*odd, store_day(1, 1, 5, region="Lone")]))
 
@@ -64,7 +68,8 @@ def test_demand_factors_equal_proportional_fitting(store_days):
     factors = pd.DataFrame(1.0, rows.index, list(levels))
     for _ in range(150):
         for name, level in levels.items():
-            factors[name] *= rows.daily_units.groupby(level).transform("sum") / factors.prod(axis=1).groupby(level).transform("sum")
+            fitted = factors.prod(axis=1).groupby(level).transform("sum")
+            factors[name] *= rows.daily_units.groupby(level).transform("sum") / fitted
     expected = []
     for name, base in {"weekday": "1", "rain": "dry", "band": "cool"}.items():
         factor = factors[name].groupby(levels[name]).first()
@@ -74,7 +79,8 @@ def test_demand_factors_equal_proportional_fitting(store_days):
 
 
 def test_demand_factors_with_absent_levels_and_a_huge_effect(spark):
-    rows = [store_day(s, 2 + 7 * rainy, 0, bool(rainy), high=35.0, units=s * (1 + 499 * rainy)) for s in (1, 2) for rainy in (0, 1)]
+    rows = [store_day(store, 2, 0, False, high=35.0, units=store) for store in (1, 2)]
+    rows += [store_day(store, 9, 0, True, high=35.0, units=store * 500) for store in (1, 2)]
     factors = demand_factors.demand_factors(frame(spark, schemas.STORE_DAYS, rows)).select("level", "multiplier")
     assert_rows(factors, [("2", 1.0), ("dry", 1.0), ("rainy", 500.0), ("hot", 1.0)])
     assert demand_factors.demand_factors(frame(spark, schemas.STORE_DAYS, [])).isEmpty()
@@ -114,7 +120,8 @@ def test_category_fits_with_dependent_predictors_or_constant_sales(spark):
 
 def test_bootstrap_intervals_repeat_and_match_many_more_resamples(store_days):
     days, draw = materialize(region_days(store_days)), np.random.default_rng(0)
-    intervals, sales = bootstrap.rain_effect_intervals(days).collect(), as_pandas(days).groupby(["region", "had_rain"]).daily_sales
+    intervals = bootstrap.rain_effect_intervals(days).collect()
+    sales = as_pandas(days).groupby(["region", "had_rain"]).daily_sales
     counts = sales.size().unstack(fill_value=0)
     assert {row.region for row in intervals} == set(counts.index[counts.min(axis=1) >= 10])
     for row in intervals:
@@ -136,7 +143,9 @@ def test_the_forecast_beats_the_baseline_without_seeing_holdout_sales(store_days
     assert_rows(again.drop("actual_sales"), result.drop(columns="actual_sales").itertuples(index=False))
 
 
-@pytest.mark.parametrize("training, baseline", [([], 0.0), ([store_day(1, 1, 10), store_day(1, 2, 20), store_day(2, 1, -6)], 8.0)])
+@pytest.mark.parametrize(
+    "training, baseline", [([], 0.0), ([store_day(1, 1, 10), store_day(1, 2, 20), store_day(2, 1, -6)], 8.0)]
+)
 def test_the_forecast_covers_new_stores_without_weather(spark, tmp_path, training, baseline):
     days = frame(spark, schemas.STORE_DAYS, [*training, store_day(9, 60, 5, None, None, None, None)])
     [row] = sales_forecast.backtest(days, str(tmp_path)).collect()

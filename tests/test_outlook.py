@@ -57,7 +57,8 @@ def test_an_alert_covers_its_days_but_not_the_midnight_it_expires_at(spark):
     ]
     history = frame(spark, "state_code string, event string, onset timestamp_ntz, expires timestamp_ntz", history)
     locations = frame(spark, "city string, state_code string", [("City 1", "QA"), ("City 2", "QB")])
-    days = [store_day(1, n, sales) for n, sales in enumerate([10, 5, 35, 30], 1)] + [store_day(2, 1, 9), store_day(3, 2, 9)]
+    days = [store_day(1, n, sales) for n, sales in enumerate([10, 5, 35, 30], 1)]
+    days += [store_day(2, 1, 9), store_day(3, 2, 9)]
     result = alerts.sales_under_alerts(frame(spark, schemas.STORE_DAYS, days), history, locations)
     assert_rows(result, [("Gale", 1, 5.0, 20.0, -75.0), ("Heat", 2, 20.0, 20.0, 0.0)])
 

@@ -7,29 +7,50 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skytill.queries import catalog, has_plain_sql
+from tests.builders import write_inputs
 from tests.compare import assert_rows, run_sql
+from tests.hostile import hostile_inputs
 
 QUERIES = {name: query for name, query in catalog().items() if has_plain_sql(name)}
+# These need a longer history or a larger catalogue than the hostile inputs have to show all they do.
+ON_HALF_A_YEAR = (
+    "alert_history",
+    "build_sales_fact",
+    "final_report_text",
+    "forecast_accuracy",
+    "heat_spell_sales",
+    "rain_effect_significance",
+    "sales_under_alerts",
+    "store_rain_impact_by_weekday",
+    "store_sales_anomalies",
+    "weather_gap_runs",
+)
+CASES = [(name, "hostile") for name in QUERIES] + [(name, "half a year") for name in ON_HALF_A_YEAR]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_inputs):
-    """Runs the selected queries a few at a time, since each mostly waits for planning."""
+def folders(small_inputs, tmp_path_factory):
+    return {"hostile": write_inputs(tmp_path_factory.mktemp("odd"), **hostile_inputs(1)), "half a year": small_inputs}
 
-    def run(name):
-        result = QUERIES[name](spark, small_inputs)
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases a few at a time, since each mostly waits for planning."""
+
+    def run(name, inputs):
+        result = QUERIES[name](spark, folders[inputs])
         return result.columns, result.collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(run, name) for name in reversed(selected)}
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {item: pool.submit(run, **item.callspec.params) for item in reversed(selected)}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(results, small_inputs, name):
-    columns, rows = results[name].result()
-    expected = run_sql(small_inputs, name)
+@pytest.mark.parametrize("name, inputs", CASES)
+def test_query_matches_its_sql(request, results, folders, name, inputs):
+    columns, rows = results[request.node].result()
+    expected = run_sql(folders[inputs], name)
     assert columns == expected.columns
     assert rows
     assert_rows(rows, expected.fetchall())

@@ -39,7 +39,9 @@ def test_unused_columns_are_not_read(spark, small_inputs):
     assert "line_total" in columns and "quantity" not in columns
 
 
-@pytest.mark.parametrize("name, tables", [("alert_digest", 1), ("alert_history", 1), ("fetch_health_by_day", 1), ("forecast_digest", 2)])
+@pytest.mark.parametrize(
+    "name, tables", [("alert_digest", 1), ("alert_history", 1), ("fetch_health_by_day", 1), ("forecast_digest", 2)]
+)
 def test_each_body_is_parsed_once(spark, small_inputs, name, tables):
     assert plan_of(catalog()[name](spark, small_inputs)).count("from_json(") == tables
 

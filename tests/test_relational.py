@@ -43,7 +43,8 @@ def test_positions_run_across_partitions(spark, cluster_sized):
 def test_changed_rows_treat_null_as_a_value(spark):
     target = frame(spark, "key int, value double", [(1, None), (2, None), (3, 1.0), (4, 1.0), (6, 0.0)])
     source = frame(spark, "key int, value double", [(1, None), (2, 2.0), (3, None), (5, None), (6, -0.0)])
-    assert_rows(changed_rows(target, source, ["key"]), [(2, 2.0, "updated"), (3, None, "updated"), (5, None, "inserted")])
+    expected = [(2, 2.0, "updated"), (3, None, "updated"), (5, None, "inserted")]
+    assert_rows(changed_rows(target, source, ["key"]), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -55,7 +55,8 @@ def test_an_older_or_failed_answer_never_replaces_a_record(spark, tiny_chain, wa
         [(2, "Cedar", day(1), at(3).replace(microsecond=2), 200, daily_body(22.0))],
         [(3, "Cedar", day(1), at(3).replace(microsecond=1), 200, daily_body(11.0)), (4, "Cedar", day(1), at(4), 500)],
     )
-    run_with_restart(stream, partial(weather.collect_answers, warehouse, RawInputs(spark, tiny_chain).locations), warehouse)
+    locations = RawInputs(spark, tiny_chain).locations
+    run_with_restart(stream, partial(weather.collect_answers, warehouse, locations), warehouse)
     assert rows_of(warehouse.collected_weather.read(), "temperature_max") == [(22.0,)]
     assert rows_of(warehouse.quarantined("weather_responses"), "http_status") == [(500,)]
 
@@ -82,7 +83,10 @@ def test_lines_add_displace_and_gain_weather_in_any_order(spark, tiny_chain, war
         [line("A", at(1), total="1"), line("B", at(1), store=2, total="8"), line("C", at(3)), line("D", "n/a")],
     )
     records = arriving(
-        "weather_records", [reading(2, "Ash Ford")], [], [reading(1, "Ash Ford", rain=1.0), reading(2, "Cedar", written=1)]
+        "weather_records",
+        [reading(2, "Ash Ford")],
+        [],
+        [reading(1, "Ash Ford", rain=1.0), reading(2, "Cedar", written=1)],
     )
     run_with_restart(sales.lines_and_weather(lines, records), partial(sales.update_store_days, warehouse), warehouse)
     transactions = rows_of(warehouse.transactions.read(), "transaction_id", "date", "total_amount")
@@ -109,7 +113,8 @@ def test_hourly_takings_count_each_line_once(spark, tiny_chain, warehouse, arriv
 
 
 def test_a_late_snapshot_takes_its_place_in_the_log(warehouse, arriving):
-    minor, severe, other = {"id": "a", "severity": "Minor"}, {"id": "a", "severity": "Severe"}, {"id": "b", "severity": None}
+    minor, severe = {"id": "a", "severity": "Minor"}, {"id": "a", "severity": "Severe"}
+    other = {"id": "b", "severity": None}
     stream = arriving(
         "alert_responses",
         [
