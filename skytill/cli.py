@@ -53,8 +53,7 @@ def collect_weather(options: Options) -> None:
 
 def combine_weather(options: Options) -> None:
     """Combine one day's per-city JSON files from the drop folder into its CSV."""
-    files = options.inputs.landed_files(f"weather/{options.date}")
-    collect.combine_weather_files(options.warehouse, files, delivery=str(options.date))
+    collect.combine_weather_files(options.warehouse, options.inputs.landed_files(f"weather/{options.date}"))
 
 
 def load_weather(options: Options) -> None:
@@ -111,6 +110,14 @@ def stream(options: Options) -> None:
     arrivals.start(source, handle, warehouse.checkpoint(options.name), options.every).awaitTermination()
 
 
+def follow_weather(options: Options) -> None:
+    """Keep the daily CSVs and the weather table current as per-city JSON files land in the drop folder."""
+    warehouse, drop_folder = options.warehouse, options.inputs.drop_folder
+    paths = arrivals.arriving_paths(warehouse.spark, f"{drop_folder}/weather")
+    handle = partial(weather.reload_city_files, warehouse, drop_folder)
+    arrivals.start(paths, handle, warehouse.checkpoint("city-files"), options.every).awaitTermination()
+
+
 def query(options: Options) -> None:
     """Run one of the ready-made queries on the raw inputs."""
     result = queries.catalog()[options.name](options.inputs.spark, options.inputs.folder)
@@ -144,6 +151,7 @@ _COMMANDS = {
     "merge-files": (merge_files, "inputs warehouse"),
     "publish": (publish, "warehouse jdbc-url table"),
     "stream": (stream, "inputs warehouse every"),
+    "follow-weather": (follow_weather, "inputs warehouse every"),
     "query": (query, "inputs output"),
 }
 

@@ -14,6 +14,7 @@ from skytill.operators.relational import FEW_COPIES, join_lookup
 
 STORE_COLUMNS = ["location", "region", "store_size"]
 WEATHER_COLUMNS = [*schemas.MEASURES, "is_rainy"]
+_WEATHER_MET = ["date", "is_rainy", "temperature_max"]
 _STORE_DAY_NAMES = {"total_sales": "daily_sales", "quantity": "daily_units"}
 
 
@@ -52,9 +53,14 @@ def with_store_and_weather(
     return with_weather(join_lookup(sales, traits, ["store_id"], spread_by=["date", *detail]), weather, detail)
 
 
+def unnamed_fact(transactions: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
+    """The fact rows without product name and category. Sales are added up before anything is joined."""
+    return with_store_and_weather(daily_sales(transactions, "product_id"), stores, weather, ["product_id"])
+
+
 def sales_fact(transactions: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per date, store and product. Sales are added up before anything is joined."""
-    located = with_store_and_weather(daily_sales(transactions, "product_id"), stores, weather, ["product_id"])
+    """One row per date, store and product, with the store's traits, the product's and the weather."""
+    located = unnamed_fact(transactions, stores, weather)
     names = products.select("product_id", "product_name", "category")
     return join_lookup(located, names, ["product_id"], spread_by=["date", "store_id"]).select(*schemas.SALES_FACT.names)
 
@@ -79,15 +85,18 @@ def category_days(transactions: DataFrame, stores: DataFrame, products: DataFram
     return with_store_and_weather(daily_sales(sales, "category"), stores, weather, ["category"])
 
 
-def product_days(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per product, date and weather met, from fact rows or any finer ones."""
-    keys = ["date", "is_rainy", "temperature_max"]
-    totals = sales.groupBy("product_id", *keys).agg(
+def product_totals(sales: DataFrame) -> DataFrame:
+    """Units and sales per product, date and weather met, from fact rows or any finer ones."""
+    return sales.groupBy("product_id", *_WEATHER_MET).agg(
         sum_or_zero("quantity").alias("total_quantity"), exact_sum("total_sales").alias("total_sales")
     )
+
+
+def product_days(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``product_totals`` with each product's name, category and sensitivities."""
     labels = products.select("product_id", "product_name", "category", *schemas.SENSITIVITIES)
-    labelled = join_lookup(totals, labels, ["product_id"], spread_by=keys, copies=FEW_COPIES)
-    return labelled.select(*labels.columns, *keys, "total_quantity", "total_sales")
+    labelled = join_lookup(product_totals(sales), labels, ["product_id"], spread_by=_WEATHER_MET)
+    return labelled.select(*schemas.PRODUCT_DAYS.names)
 
 
 def hourly_sales(accepted_lines: DataFrame) -> DataFrame:

@@ -56,10 +56,10 @@ class LineCheck:
 
     @cached_property
     def _annotated(self) -> DataFrame:
-        lines = self.lines
+        lines = self.lines.withColumn("_source", source_partition())
         for key, table in (("product_id", self.products), ("store_id", self.stores)):
             known = table.select(key, F.lit(True).alias(f"_known_{key}"))
-            lines = join_lookup(lines, known, [key], "left", spread_by=["customer_id", source_partition()])
+            lines = join_lookup(lines, known, [key], "left", spread_by=["customer_id", "_source"])
         return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
 
     @property

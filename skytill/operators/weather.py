@@ -31,6 +31,11 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return records.join(F.broadcast(newest), ["file_date", "written_at"], "left_semi")
 
 
+def as_only_version(rows: DataFrame) -> DataFrame:
+    """Give rows that come from one file per ``file_date`` the ``written_at`` that versioned rows have."""
+    return rows.withColumn("written_at", F.col("file_date").cast("timestamp_ntz"))
+
+
 def check_weather(records: DataFrame) -> KeyedCheck:
     """Check each day's newest file. ``date`` is the file's day and ``weather_date`` the row's claim."""
     rows = with_finite_numbers(with_missing_as_null(newest_versions(records)), schemas.MEASURES)

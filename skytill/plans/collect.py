@@ -61,12 +61,12 @@ def fetch_payloads(
 
     def land(name: str, requests: DataFrame) -> None:
         table = response_table(landing, name)
+        table.recover()
         next_id = (table.read().agg(F.max("response_id")).first()[0] or 0) + 1
         answers = fetch(requests, services.transport, services.policy)
         stamps = {"response_id": F.monotonically_increasing_id() + next_id, "run_date": F.lit(run_date)}
         # A rewrite saves each task's answers in the same step that fetches them, so a lost
         # executor repeats only its own requests, and one version of them is kept.
-        table.recover()
         table.rewrite(answers.withColumns(stamps), [run_date])
 
     def forecast_requests() -> DataFrame:
@@ -126,14 +126,14 @@ def collect_weather(
     warehouse.daily_weather_files.replace_days(warehouse.collected_weather.read(days))
 
 
-def combine_weather_files(warehouse: Warehouse, files: DataFrame, delivery: str = "latest") -> DataFrame:
+def combine_weather_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the daily CSV of each day that has readable per-city JSON files, and return the rows written."""
     records = weather_file_records(files)
     combined = records.where("readable").select(*schemas.DAILY_WEATHER_FILES.names)
-    unreadable = records.where(~F.col("readable")).select(*files.columns, F.lit("unreadable_file").alias("reason"))
+    unreadable = records.where(~F.col("readable"))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.daily_weather_files.replace_days(combined),
-        lambda: warehouse.quarantine("weather_files", unreadable, delivery),
+        lambda: warehouse.unreadable_weather_files.replace_days(unreadable, days_of(records, "file_date")),
     )
     return combined

@@ -15,7 +15,7 @@ from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.fact import sales_fact
 from skytill.operators.relational import union_all
 from skytill.operators.transactions import LineCheck, to_transactions
-from skytill.operators.weather import check_weather, placeholder_weather
+from skytill.operators.weather import as_only_version, check_weather, placeholder_weather
 from skytill.plans.journal import Journal, resumable_run
 from skytill.session import materialize, side_by_side
 from skytill.sources import reports as report_files
@@ -108,8 +108,8 @@ def load_weather_file(warehouse: Warehouse, path: str, day: dt.date) -> None:
     """
     spark = warehouse.spark
     if Files(spark).exists(path):
-        version = {"file_date": F.lit(day), "written_at": F.lit(day).cast("timestamp_ntz")}
-        load_weather(warehouse, read_csv(spark, path, WEATHER_CSV).withColumns(version), [day])
+        rows = read_csv(spark, path, WEATHER_CSV).withColumn("file_date", F.lit(day))
+        load_weather(warehouse, as_only_version(rows), [day])
     elif warehouse.weather.read().isEmpty():
         warehouse.weather.replace_days(placeholder_weather(spark, day))
 

@@ -66,6 +66,11 @@ class SalesData:
         """One row per date, store and product."""
         return fact.sales_fact(self.transactions, self.stores, self.products, self.weather)
 
+    @cached_property
+    def unnamed_fact(self) -> DataFrame:
+        """The fact rows without the join that names their products."""
+        return fact.unnamed_fact(self.transactions, self.stores, self.weather)
+
     @cached_property
     def store_days(self) -> DataFrame:
         """One row per store and date."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytill.operators import audits
 from skytill.operators.dimensions import check_products, check_stores
+from skytill.operators.fact import product_totals
 from skytill.operators.relational import union_all
 from skytill.operators.transactions import dropped_sales
 from skytill.operators.weather import check_weather, newest_versions
@@ -55,9 +56,9 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def product_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, spread and exact quartiles of the temperature, units and sales in the product analysis."""
     columns = ["temperature_max", "total_quantity", "total_sales"]
-    return audits.profile_columns(SalesData(spark, folder).product_days, columns)
+    return audits.profile_columns(product_totals(SalesData(spark, folder).located_transactions), columns)
 
 
 def fact_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """The regions, store sizes and rain flags in the fact table, which decide what findings are possible."""
-    return audits.distinct_values(SalesData(spark, folder).fact, ["region", "store_size", "is_rainy"])
+    return audits.distinct_values(SalesData(spark, folder).unnamed_fact, ["region", "store_size", "is_rainy"])

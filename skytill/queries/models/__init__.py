@@ -38,7 +38,7 @@ def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def predict_rainfall_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each product is to be highly sensitive to rain, learned from the labelled ones."""
     data = SalesData(spark, folder)
-    return sensitivity.rainfall_sensitivity_scores(data.products, data.fact)
+    return sensitivity.rainfall_sensitivity_scores(data.products, data.unnamed_fact)
 
 
 def city_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:

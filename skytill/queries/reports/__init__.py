@@ -13,7 +13,8 @@ from skytill.sources import reports as files
 
 def report_sales_by_region_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by region and rain, exported as CSV."""
-    return exported(reports.sales_by_region_weather(SalesData(spark, folder).fact), files.SALES_BY_REGION_WEATHER)
+    rows = reports.sales_by_region_weather(SalesData(spark, folder).unnamed_fact)
+    return exported(rows, files.SALES_BY_REGION_WEATHER)
 
 
 def report_product_sales_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def report_store_sales_by_size_weather(spark: SparkSession, folder: str) -> Data
 
 def region_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's daily sales with its mean weather and whether it rained."""
-    return regions.region_weather_days(SalesData(spark, folder).fact)
+    return regions.region_weather_days(SalesData(spark, folder).unnamed_fact)
 
 
 def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ TRANSACTIONS = schema(
 TIMED_TRANSACTIONS = schema(TRANSACTIONS, sold_at=TIME)
 WEATHER = schema(schema(date=DATE, city=TEXT, region=TEXT), _MEASURES)
 REFUSED_WEATHER = schema(WEATHER_FILE_ROWS, raw_values=TEXT, reason=TEXT, date=DATE)
+UNREADABLE_FILES = schema(LANDED_FILES, file_date=DATE)
 SALES_FACT = schema(
     schema(date=DATE, store_id=LONG, location=TEXT, region=TEXT, store_size=TEXT),
     schema(product_id=LONG, product_name=TEXT, category=TEXT, quantity=LONG, total_sales=DOUBLE),

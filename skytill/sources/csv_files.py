@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill import schemas
+from skytill.functions import once
 from skytill.functions.parsing import strict_date
 from skytill.operators.relational import union_all
 from skytill.sources.files import Files
@@ -98,7 +99,7 @@ def with_types(texts: DataFrame, typed: Mapping[str, Column], layout: CsvLayout)
     both = texts.withColumns({f"_{name}": value for name, value in typed.items()})
     lost = [F.when(F.col(name).isNotNull() & F.col(f"_{name}").isNull(), layout.header(name)) for name in typed]
     raw_values = F.to_json(F.struct(*[F.col(name).alias(layout.header(name)) for name in typed]))
-    return both.withColumn("bad_field", F.coalesce(*lost)).select(
+    return both.withColumn("bad_field", once(F.coalesce(*lost))).select(
         *[F.col(f"_{name}").alias(name) if name in typed else name for name in texts.columns],
         "bad_field",
         F.when(F.col("bad_field").isNotNull(), raw_values).alias("raw_values"),

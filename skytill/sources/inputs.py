@@ -33,6 +33,7 @@ class RawInputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.drop_folder = f"{self.folder}/landed_files"
         self._files = Files(spark)
 
     def has(self, name: str) -> bool:
@@ -96,7 +97,7 @@ class RawInputs:
     def landed_files(self, subfolder: str) -> DataFrame:
         """The files waiting in one part of the drop folder, such as ``invoices`` or ``weather/2024-07-01``."""
         if not self.has("landed_files"):
-            return read_drop_folder(self.spark, f"{self.folder}/landed_files", subfolder)
+            return read_drop_folder(self.spark, self.drop_folder, subfolder)
         return self._parquet("landed_files", schemas.LANDED_FILES).where(F.col("file_path").startswith(f"{subfolder}/"))
 
     def _is_csv(self, name: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
@@ -119,7 +120,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        # Hadoop commits all task output under the attempt's number, even that of a killed earlier job.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).mode("append").options(**attempt).save(self.path)
         self._files.mark(f"{self.path}/_READY")
 
     def rewrite(self, rows: DataFrame, days: Collection[dt.date] | None = None, tag: str | None = None) -> None:

@@ -111,6 +111,11 @@ class Warehouse:
         """The rows refused from each day's weather file; reloading a day replaces them."""
         return Table(self.spark, f"{self.root}/quarantine/weather", schemas.REFUSED_WEATHER, "date")
 
+    @cached_property
+    def unreadable_weather_files(self) -> Table:
+        """The per-city files of each day that are not sound JSON; combining a day replaces them."""
+        return Table(self.spark, f"{self.root}/quarantine/weather_files", schemas.UNREADABLE_FILES, "file_date")
+
     def quarantine(self, name: str, rows: DataFrame, delivery: str = "latest") -> None:
         """Set refused rows aside, replacing those of an earlier run over the same delivery."""
         rows.write.parquet(f"{self.root}/quarantine/{name}/{delivery}", mode="overwrite")

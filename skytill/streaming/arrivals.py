@@ -29,6 +29,12 @@ def arriving_files(
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
+def arriving_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that lands anywhere below a folder, as a stream. No content is read."""
+    schema = T.DataType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    return arriving_files(spark, folder, schema, "binaryFile", 1_000_000, recursiveFileLookup="true").select("path")
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Stored rows, unchanged and in about their stored order, as a stream of several batches.
 

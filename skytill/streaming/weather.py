@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skytill.operators.weather import newest_versions
-from skytill.plans.collect import store_answers
+from skytill.functions.parsing import strict_date
+from skytill.operators.relational import union_all
+from skytill.operators.weather import as_only_version, newest_versions
+from skytill.plans.collect import combine_weather_files, store_answers
 from skytill.plans.load import load_weather
+from skytill.sources.drop_folder import read_drop_folder
 from skytill.sources.tables import days_of
 from skytill.sources.warehouse import Warehouse
 
@@ -30,3 +34,18 @@ def reload_days(warehouse: Warehouse, records: DataFrame, tag: str) -> list[dt.d
     versions.rewrite(newest_versions(versions.read(days).unionByName(records)).distinct(), days, tag)
     load_weather(warehouse, versions.read(days), days)
     return days
+
+
+def reload_city_files(warehouse: Warehouse, drop_folder: str, paths: DataFrame, tag: str) -> list[dt.date]:
+    """Combine and reload every day whose folder got a new per-city JSON file, and return those days.
+
+    A batch may hold only some of a day's cities, so the day's whole folder is read again.
+    """
+    folder_day = strict_date(F.regexp_extract("path", r"/weather/([^/]+)/[^/]+\.json\z", 1))
+    days = days_of(paths.select(folder_day.alias("date")))
+    if days:
+        files = union_all(read_drop_folder(warehouse.spark, drop_folder, f"weather/{day}") for day in days)
+        combine_weather_files(warehouse, files)
+        rows = warehouse.daily_weather_files.read(days).withColumnRenamed("date", "weather_date")
+        load_weather(warehouse, as_only_version(rows))
+    return days

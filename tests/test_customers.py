@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from skytill import schemas
 from skytill.operators import baskets, sketches
 from skytill.queries import customers
-from tests.builders import day, frame
+from tests.builders import day, frame, store_day
 from tests.compare import assert_rows, run_sql
 
 ITEMS = "transaction_id string, store_id long, date date, is_rainy boolean, product_id long, quantity long"
@@ -79,6 +80,18 @@ def test_quantiles_are_actual_values_near_their_rank(spark, medium_inputs):
         assert bisect.bisect_left(values, sales) + 1 - slack <= target <= bisect.bisect_right(values, sales) + slack
 
 
+def test_sketches_of_a_few_odd_rows_are_exact(spark):
+    visits = [(day(n), None, None, customer) for n, customer in [(1, 2**40), (2, 2**40), (2, 0), (31, 0)]]
+    visits = frame(spark, "date date, region string, is_rainy boolean, customer_id long", visits)
+    counts = sketches.customers_by_period(sketches.customer_sketches(visits))
+    assert_rows(counts, [(None, None, "2024-04", 2), (None, None, "2024-05", 1), (None, None, "all", 2)])
+
+    days = [store_day(1, n, sales) for n, sales in enumerate([-5, 0, 0, 0, 0, 7, 7])]
+    days += [store_day(2, 1, 99, rainy=None), store_day(3, 1, 99, size=None)]
+    quantiles = sketches.daily_sales_quantiles(frame(spark, schemas.STORE_DAYS, days)).drop("store_size", "is_rainy")
+    assert_rows(quantiles, [(10, 7, -5.0), (50, 7, 0.0), (90, 7, 7.0), (99, 7, 7.0)])
+
+
 def assert_frequent(estimates, counts):
     for rainy in {flag for flag, _ in counts}:
         exact = {product: count for (flag, product), count in counts.items() if flag == rainy}

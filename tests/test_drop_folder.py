@@ -127,9 +127,9 @@ def test_real_folders(spark, warehouse, tmp_path):
     assert json.loads(invoice.raw_values)["Quantity"] == "many"
 
     collect.combine_weather_files(warehouse, read_drop_folder(spark, str(root), "weather"))
-    collect.combine_weather_files(warehouse, read_drop_folder(spark, str(root), f"weather/{day(9)}"), "missing")
+    collect.combine_weather_files(warehouse, read_drop_folder(spark, str(root), f"weather/{day(9)}"))
     assert_rows(warehouse.daily_weather_files.read(), [(day(1), day(1), "Dún Eo", None, None, None, 2.0, None)] * 2)
-    assert warehouse.quarantined("weather_files").count() == 4
+    assert warehouse.unreadable_weather_files.read().count() == 4
 
 
 def test_late_invoices_never_change_a_stored_row(spark, tiny_chain, warehouse):

@@ -133,6 +133,16 @@ def test_bootstrap_intervals_repeat_and_match_many_more_resamples(store_days):
     assert_rows(bootstrap.rain_effect_intervals(days.repartition(5)), intervals, tolerance=0)
 
 
+def test_bootstrap_needs_enough_days_and_skips_resamples_without_dry_sales(spark):
+    dry_days = {"Steady": [2.0] * 10, "Mostly shut": [0.0] * 9 + [10.0], "Short": [2.0] * 9, "Refunds": [-1.0] * 10}
+    rows = [(name, False, sales) for name, days in dry_days.items() for sales in days]
+    rows += [(name, True, 3.0) for name in dry_days] * 10
+    days = frame(spark, "region string, had_rain boolean, daily_sales double", rows)
+    # The open day is drawn once in most usable resamples, and more than three times in under 2%.
+    expected = [("Steady", 10, 10, 50.0, 50.0, 50.0), ("Mostly shut", 10, 10, 200.0, 0.0, 200.0)]
+    assert_rows(bootstrap.rain_effect_intervals(days, resamples=40_000), expected)
+
+
 def test_the_forecast_beats_the_baseline_without_seeing_holdout_sales(store_days, tmp_path):
     result = as_pandas(sales_forecast.backtest(store_days, f"{tmp_path}/first"))
     errors = {name: ((result[name] - result.actual_sales) ** 2).sum() for name in ("predicted_sales", "baseline_sales")}

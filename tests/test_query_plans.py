@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from skytill import schemas
 from skytill.operators import reports
+from skytill.operators.transactions import LineCheck
 from skytill.plans.sales_data import SalesData
 from skytill.queries import catalog
+from skytill.session import checkpoint
+from tests.builders import at, frame, line
 from tests.compare import assert_matches_sql
 
 
@@ -26,6 +31,15 @@ def test_the_fact_table_without_broadcasts_salts_every_join(spark, small_inputs,
     assert_matches_sql(fact, small_inputs, "build_sales_fact")
 
 
+def test_copies_of_one_line_are_spread_over_the_lookup_tasks(spark, cluster_sized):
+    values = dict(zip(schemas.INVOICE_LINES.names, line("A", at(1))))
+    copies = spark.range(6400, numPartitions=64).select(*[F.lit(value).alias(name) for name, value in values.items()])
+    stores, products = frame(spark, schemas.STORES, [(1,), (2,)]), frame(spark, schemas.PRODUCTS, [(10,), (11,)])
+    accepted = LineCheck(checkpoint(copies), stores, products).accepted
+    per_task = [count for _, count in accepted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6400 and max(per_task) < 6400 / 2
+
+
 def test_invoice_lines_are_scanned_once_and_their_times_parsed_once(spark, small_inputs):
     plan = plan_of(SalesData(spark, small_inputs).store_days)
     [scan] = re.findall(r"FileScan parquet \[invoice_id.*", plan)

@@ -30,6 +30,19 @@ def test_salted_join_spreads_a_hot_key(spark, cluster_sized):
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_adaptive_execution_splits_a_salted_join_further(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for limit in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{limit}", "1k")
+    rows = session.range(80_000, numPartitions=8).withColumn("key", F.when(F.col("id") > 10, 0).otherwise(F.col("id")))
+    # Grouping on the key on either side of a plain join would keep Spark from splitting it.
+    table = session.range(10).groupBy(F.col("id").alias("key")).count()
+    totals = join_lookup(rows, table, ["key"], spread_by=["id"], copies=2).groupBy("key").sum("id")
+    assert len(totals.collect()) == 10
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_positions_run_across_partitions(spark, cluster_sized):
     words = sorted({f"{random.Random(n).choice('aZé9😀～')}{n}" for n in range(500)})
     rows = frame(spark, "word string, weight long", [(word, len(word)) for word in words]).repartition(5)

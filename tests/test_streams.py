@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from functools import partial
 
@@ -75,6 +76,20 @@ def test_a_day_follows_its_newest_version_across_batches_and_runs(warehouse, arr
     assert data_files(f"{warehouse.weather.path}/date={day(3)}") == untouched
 
 
+def test_a_city_file_that_lands_later_joins_the_rest_of_its_day(warehouse, tmp_path):
+    folder = tmp_path / f"landed_files/weather/{day(1)}"
+    folder.mkdir(parents=True)
+
+    def deliver(name, city):
+        (folder / name).write_text(json.dumps({"date": str(day(1)), "city": city}))
+        cli.main(["follow-weather", "--inputs", str(tmp_path), "--warehouse", warehouse.root])
+        return [city for (city,) in rows_of(warehouse.weather.read(), "city")]
+
+    assert deliver("a.json", "A") == ["A"]
+    assert deliver("stray.json.tmp", "Stray") == ["A"]
+    assert deliver("b.json", "B") == ["A", "B"]
+
+
 def test_lines_add_displace_and_gain_weather_in_any_order(spark, tiny_chain, warehouse, arriving):
     load_dimensions(warehouse, RawInputs(spark, tiny_chain))
     lines = arriving(

@@ -60,6 +60,15 @@ def test_a_rewrite_stopped_after_it_destroyed_a_day_is_finished_by_the_next_writ
     assert_rows(table.read(), [ROWS[0], (day(2), "a", 4.0), (day(2), "b", 7.0), ROWS[3]])
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, table):
+    [stored] = data_files(f"{table.path}/date={day(1)}")
+    orphan = Path(table.path, f"_temporary/0/task_202404010000_0001_m_000000/date={day(1)}/part-orphan.parquet")
+    orphan.parent.mkdir(parents=True)
+    orphan.write_bytes(stored.read_bytes())
+    table.append(frame(spark, LAYOUT, [(day(1), "b", 5.0)]))
+    assert_rows(table.read(), [*ROWS, (day(1), "b", 5.0)])
+
+
 def test_one_error_names_every_missing_table(spark, warehouse, tmp_path):
     warehouse.stores.replace(frame(spark, schemas.STORES, []))
     with pytest.raises(MissingTablesError, match="transactions, products, weather"):
