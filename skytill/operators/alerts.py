@@ -59,54 +59,52 @@ def alert_digests(responses: DataFrame) -> DataFrame:
 def listed_alerts(responses: DataFrame) -> DataFrame:
     """One row per alert that an answer lists, repeats kept, with its ``position`` from 1."""
     listed = _with_features(responses).select("*", F.posexplode(json_array("features")).alias("index", "feature"))
-    feature = F.col("feature")
-    return listed.select(
-        "response_id",
-        "state_code",
-        (F.col("index") + 1).alias("position"),
-        *[_field(feature, name).alias(name) for name in ALERT_FIELDS],
-        _alert_id(feature).alias("alert_id"),
-        *[strict_time(json_printed(feature, f"$.properties.{name}"), "T").alias(name) for name in ("onset", "expires")],
-        "fetched_at",
+    fields = [_field(F.col("feature"), name).alias(name) for name in ALERT_FIELDS]
+    return listed.select("response_id", "state_code", (F.col("index") + 1).alias("position"), *fields)
+
+
+def _with_last_listings(responses: DataFrame) -> DataFrame:
+    """The answers that hold an array of features, with ``alerts``: the last feature for each alert id."""
+
+    def is_last_listing(_: Column, index: Column) -> Column:
+        return F.array_position("ids", F.get("ids", index)) == index + 1
+
+    return (
+        _with_features(responses)
+        .where(json_array("features").isNotNull())
+        .withColumn("last_first", F.reverse(json_array("features")))
+        .withColumn("ids", F.transform("last_first", _alert_id))
+        .select("response_id", "state_code", "fetched_at", F.filter("last_first", is_last_listing).alias("alerts"))
     )
 
 
 def alert_history(responses: DataFrame) -> DataFrame:
     """One row per state and alert: when it was seen, how often, and what it last said."""
-    keys = ["state_code", "alert_id"]
-    sightings = (
-        listed_alerts(responses)
-        .dropna(subset="alert_id")
-        .groupBy(*keys, "fetched_at", "response_id")
-        .agg(F.max_by(F.struct("event", "severity", "onset", "expires"), "position").alias("state"))
+    alert = F.col("alert")
+    state = F.struct(
+        *[_field(alert, name).alias(name) for name in ("event", "severity")],
+        *[strict_time(json_printed(alert, f"$.properties.{name}"), "T").alias(name) for name in ("onset", "expires")],
     )
-    history = sightings.groupBy(*keys).agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("responses"),
-        F.max_by("state", F.struct("fetched_at", "response_id")).alias("state"),
+    # An inner explode would make Spark compute the array again, to filter out the empty ones first.
+    sightings = _with_last_listings(responses).withColumn("alert", F.explode_outer("alerts")).where(alert.isNotNull())
+    history = (
+        sightings.withColumns({"alert_id": _alert_id(alert), "state": state})
+        .groupBy("state_code", "alert_id")
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("responses"),
+            F.max_by("state", F.struct("fetched_at", "response_id")).alias("state"),
+        )
     )
-    return history.select(*keys, "first_seen", "last_seen", "responses", "state.*")
+    return history.select("*", "state.*").drop("state")
 
 
 def alert_snapshots(responses: DataFrame) -> DataFrame:
     """Each readable answer with ``severities``, a map from alert id to its last listed severity."""
-
-    def identified(feature: Column) -> Column:
-        return F.struct(_alert_id(feature).alias("id"), _field(feature, "severity").alias("severity"))
-
-    def is_last_listing(alert: Column, index: Column) -> Column:
-        return F.array_position("ids", alert["id"]) == index + 1
-
-    return (
-        _with_features(responses)
-        .where(json_array("features").isNotNull())
-        .withColumn("last_first", F.reverse(F.transform(json_array("features"), identified)))
-        .withColumn("ids", F.col("last_first.id"))
-        .withColumn("severities", F.map_from_entries(F.filter("last_first", is_last_listing)))
-        .withColumn("date", F.to_date("fetched_at"))
-        .select(*schemas.ALERT_SNAPSHOTS.names)
-    )
+    entries = F.transform("alerts", lambda alert: F.struct(_alert_id(alert), _field(alert, "severity")))
+    columns = {"severities": F.map_from_entries(entries), "date": F.to_date("fetched_at")}
+    return _with_last_listings(responses).withColumns(columns).select(*schemas.ALERT_SNAPSHOTS.names)
 
 
 def alert_changes(snapshots: DataFrame) -> DataFrame:

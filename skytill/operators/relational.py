@@ -59,7 +59,7 @@ def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
     Spark sorts on an eight-byte prefix of the first key and compares whole rows on a tie. A
     hash rarely ties, whereas dates and the beginnings of invoice ids nearly always do.
     """
-    return [F.xxhash64(*keys), *keys]
+    return [F.hash(*keys), *keys]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:

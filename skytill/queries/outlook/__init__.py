@@ -16,8 +16,7 @@ def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per alert listed in an answer."""
-    listed = alerts.listed_alerts(RawInputs(spark, folder).alert_responses)
-    return listed.select("response_id", "state_code", "position", *alerts.ALERT_FIELDS)
+    return alerts.listed_alerts(RawInputs(spark, folder).alert_responses)
 
 
 def alert_history(spark: SparkSession, folder: str) -> DataFrame:

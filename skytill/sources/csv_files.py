@@ -90,7 +90,7 @@ def read_csv(
     """
     groups = _by_header(spark, path)
     texts = [_read_text_columns(spark, files, header, layout, defaults or {}) for header, files in groups]
-    text = union_all(texts or [no_rows(spark, schemas.schema(**dict.fromkeys(layout.schema.names, schemas.TEXT)))])
+    text = union_all(texts or [no_rows(spark, _all_text(layout.schema.names))])
     return with_types(text, {column.name: _typed(column) for column in layout.schema}, layout)
 
 
@@ -106,6 +106,10 @@ def with_types(texts: DataFrame, typed: Mapping[str, Column], layout: CsvLayout)
     )
 
 
+def _all_text(names: list[str]) -> T.StructType:
+    return schemas.schema(**dict.fromkeys(names, schemas.TEXT))
+
+
 def _typed(column: T.StructField) -> Column:
     if column.dataType == schemas.DATE:
         return strict_date(column.name)
@@ -136,8 +140,11 @@ def _read_text_columns(
     absent = [name for name in layout.schema.names if layout.header(name) not in header]
     if missing := [layout.header(name) for name in absent if name not in layout.optional]:
         raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
-    positional = schemas.schema(**{f"_{index}": schemas.TEXT for index in range(len(header))})
-    rows = spark.read.schema(positional).csv(files, header=True, escape='"', multiLine=layout.multi_line)
+    positions = [f"_{index}" for index in range(len(header))]
+    # Spark warns about every file whose header differs from the schema, but rejects repeated names.
+    names = header if len({name.lower() for name in header}) == len(header) else positions
+    reader = spark.read.schema(_all_text(names))
+    rows = reader.csv(files, header=True, escape='"', multiLine=layout.multi_line).toDF(*positions)
 
     def text(name: str) -> Column:
         if name in absent:
