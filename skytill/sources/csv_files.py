@@ -125,7 +125,7 @@ def _by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str
     Spark binds CSV columns by position, so only files with the same header can be read together.
     Just the first line of each file is fetched for this.
     """
-    paths = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    paths = [unquote(file) for file in spark.read.text(path, recursiveFileLookup=True).inputFiles()]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, line in zip(paths, pool.map(Files(spark).first_line, paths)):
@@ -143,7 +143,7 @@ def _read_text_columns(
     positions = [f"_{index}" for index in range(len(header))]
     # Spark warns about every file whose header differs from the schema, but rejects repeated names.
     names = header if len({name.lower() for name in header}) == len(header) else positions
-    reader = spark.read.schema(_all_text(names))
+    reader = spark.read.schema(_all_text(names)).option("recursiveFileLookup", True)
     rows = reader.csv(files, header=True, escape='"', multiLine=layout.multi_line).toDF(*positions)
 
     def text(name: str) -> Column:

@@ -19,7 +19,7 @@ class MissingTablesError(ValueError):
     """A job was started without some of the tables that it reads."""
 
     def __init__(self, names: list[str], folder: str):
-        super().__init__(f"Missing tables in {folder}: {', '.join(names)}")
+        super().__init__(f"Missing or unfinished tables in {folder}: {', '.join(names)}")
         self.names = names
 
 

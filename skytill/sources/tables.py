@@ -91,8 +91,8 @@ class Table:
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        """Whether the table was written to the end, with or without rows."""
-        return self._files.exists(f"{self.path}/_READY")
+        """Whether the table is whole, with or without rows: written to the end, and not in mid-rewrite."""
+        return self._files.exists(f"{self.path}/_READY") and self._is_applied(self._last_change())
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
         """All rows, or those of the given days without listing the others; none if there is no table."""
@@ -128,9 +128,8 @@ class Table:
     def rewrite(self, rows: DataFrame, days: Collection[dt.date] | None = None, tag: str | None = None) -> None:
         """Replace the table, or some days, by rows derived from it. Call ``recover`` before deriving them."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self._changes}/rows")
-        number = self._files.last_number(f"{self._changes}/saved") + 1
         note = {"tag": tag, "days": None if days is None else sorted(map(str, days))}
-        self._files.mark(f"{self._changes}/saved/{number}", json.dumps(note))
+        self._files.mark(f"{self._changes}/saved/{self._last_change() + 1}", json.dumps(note))
         self.recover()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
@@ -141,12 +140,12 @@ class Table:
 
     def recover(self) -> Change | None:
         """Finish the latest rewrite if it was stopped, and say which one it was."""
-        last = self._files.last_number(f"{self._changes}/saved")
+        last = self._last_change()
         if not last:
             return None
         note = json.loads(self._files.first_line(f"{self._changes}/saved/{last}"))
         change = Change(note["tag"], None if note["days"] is None else list(map(dt.date.fromisoformat, note["days"])))
-        if not self._files.exists(f"{self._changes}/applied/{last}"):
+        if not self._is_applied(last):
             rows = self.spark.read.schema(self.schema).parquet(f"{self._changes}/rows")
             if change.days is None:
                 self._overwrite(rows)
@@ -155,6 +154,12 @@ class Table:
             self._files.mark(f"{self._changes}/applied/{last}")
         return change
 
+    def _last_change(self) -> int:
+        return self._files.last_number(f"{self._changes}/saved")
+
+    def _is_applied(self, change: int) -> bool:
+        return not change or self._files.exists(f"{self._changes}/applied/{change}")
+
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         self._files.mark(f"{self.path}/_READY")

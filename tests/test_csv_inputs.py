@@ -26,8 +26,8 @@ def write_csv(path, rows):
 
 def test_files_with_differing_column_orders_load_as_the_typed_rows_do(spark, tiny_chain, tmp_path):
     for name, layout in {"raw_stores": STORES_CSV, "raw_products": PRODUCTS_CSV, "invoice_lines": INVOICES_CSV}.items():
-        folder = tmp_path / f"{name}.csv"
-        folder.mkdir()
+        folder = tmp_path / f"{name}.csv/delivery=1"
+        folder.mkdir(parents=True)
         header, (first, *rest) = [layout.header(column) for column in layout.schema.names], TINY_CHAIN[name]
         write_csv(folder / "plain 100%.csv", [header, first])
         write_csv(folder / "reversed [2].csv", [[*reversed(row), "extra, unused"] for row in [header, *rest]])

@@ -53,9 +53,9 @@ def test_a_rewrite_stopped_after_it_destroyed_a_day_is_finished_by_the_next_writ
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_overwrite_days", empty_the_day_and_stop)
         table.rewrite(doubled, [day(2)], tag="double")
-    assert table.read([day(2)]).isEmpty()
+    assert table.read([day(2)]).isEmpty() and not table.exists()
 
-    assert table.recover() == Change("double", [day(2)])
+    assert table.recover() == Change("double", [day(2)]) and table.exists()
     table.upsert(frame(spark, LAYOUT, [(day(2), "b", 7.0)]), ["date", "name"])
     assert_rows(table.read(), [ROWS[0], (day(2), "a", 4.0), (day(2), "b", 7.0), ROWS[3]])
 
