@@ -15,6 +15,11 @@ from skytill.functions import ColumnOrName
 MANY_COPIES = 16
 FEW_COPIES = 4
 
+# The look for hot keys: the share of rows it sees, its fewest buckets, and the excess that chance explains.
+_PROBE_SHARE = 0.01
+_PROBE_BUCKETS = 1000
+_PROBE_NOISE = 15
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts a table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -45,6 +50,18 @@ def join_lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether shuffling by ``keys`` would give some task over twice its share, judged from a sample.
+
+    The answer only chooses between plans; no result depends on it.
+    """
+    buckets = max(_PROBE_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sample = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
+    counts = sample.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
+    fullest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and fullest > 2 * total / buckets + _PROBE_NOISE
+
+
 def source_partition() -> Column:
     """A ``spread_by`` for raw rows, whose exact copies differ only in the partition that holds them.
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.functions import once
-from skytill.functions.money import exact_sum, sum_or_zero
+from skytill.functions.money import cents, exact_sum, sum_or_zero
 from skytill.functions.parsing import blank_to_null, strict_time
 from skytill.operators.checks import Rules, any_of, first_reason, passing, too_long, unreadable
 from skytill.operators.ordering import number_rows
-from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup, source_partition
+from skytill.operators.relational import (
+    FEW_COPIES,
+    first_per_key,
+    has_hot_key,
+    hash_first,
+    join_lookup,
+    source_partition,
+)
 from skytill.session import materialize
 
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -44,6 +51,13 @@ class LineCheck:
             "customer_id",
         )
 
+    @property
+    def transactions(self) -> DataFrame:
+        """The accepted lines as one row per invoice and product, by the cheapest plan that is safe for them."""
+        # A look at two Parquet columns costs far less than the shuffle it may save; parsing CSV again does not.
+        parsed_from_text = "bad_field" in self.lines.columns
+        return to_transactions(self.accepted, parsed_from_text or has_hot_key(self.lines, ["invoice_id", "product_id"]))
+
     @property
     def judged(self) -> DataFrame:
         """Every line unchanged, with the ``reason`` for refusing it or null."""
@@ -85,14 +99,26 @@ def merge_lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def to_transactions(accepted: DataFrame) -> DataFrame:
+def to_transactions(accepted: DataFrame, hot_keys: bool = True) -> DataFrame:
     """Merge accepted lines and keep the first sale of each invoice and product.
 
-    Both steps reduce rows before they shuffle, so neither a line repeated without end nor an
-    invoice id that everyone shares can overload a task. Transactions may be fed back in
-    together with new lines, which gives the same result as loading all lines at once.
+    With ``hot_keys`` these are two steps that each reduce rows before they shuffle, so neither a
+    line repeated without end nor an invoice id that everyone shares can overload a task. Without,
+    one shuffle does both. Transactions may be fed back in together with new lines, which gives
+    the same result as loading all lines at once.
     """
-    first = first_per_key(merge_lines(accepted).drop("line_count"), TRANSACTION_KEY, PRECEDENCE)
+    if hot_keys:
+        first = first_per_key(merge_lines(accepted), TRANSACTION_KEY, PRECEDENCE)
+    else:
+        # A running sum takes in the rows that tie with the current one: at a key's first line,
+        # exactly the lines that merge with it.
+        in_order = Window.partitionBy(*hash_first(TRANSACTION_KEY)).orderBy(*PRECEDENCE)
+        merged = {
+            "place": F.row_number().over(in_order),
+            "quantity": F.coalesce(F.sum("quantity").over(in_order), F.lit(0)),
+            "total_amount": F.coalesce(F.sum(cents("total_amount")).over(in_order), F.lit(0)) / 100,
+        }
+        first = accepted.withColumns(merged).where("place = 1")
     return first.withColumn("date", F.to_date("sold_at")).select(*schemas.TIMED_TRANSACTIONS.names)
 
 

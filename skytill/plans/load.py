@@ -14,7 +14,7 @@ from skytill.operators.audits import control_totals, output_summary
 from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.fact import sales_fact
 from skytill.operators.relational import union_all
-from skytill.operators.transactions import LineCheck, to_transactions
+from skytill.operators.transactions import LineCheck
 from skytill.operators.weather import as_only_version, check_weather, placeholder_weather
 from skytill.plans.journal import Journal, resumable_run
 from skytill.session import materialize, side_by_side
@@ -80,7 +80,7 @@ def load_transactions(warehouse: Warehouse, lines: DataFrame) -> None:
     check = check_lines(warehouse, lines)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.transactions.replace(to_transactions(check.accepted)),
+        lambda: warehouse.transactions.replace(check.transactions),
         lambda: warehouse.quarantine("invoice_lines", check.refused),
     )
 

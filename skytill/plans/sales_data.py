@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skytill import schemas
 from skytill.operators import fact
 from skytill.operators.dimensions import check_products, check_stores
-from skytill.operators.transactions import LineCheck, to_transactions
+from skytill.operators.transactions import LineCheck
 from skytill.operators.weather import check_weather
 from skytill.sources.inputs import RawInputs
 
@@ -53,7 +53,7 @@ class SalesData:
     @cached_property
     def transactions(self) -> DataFrame:
         """One row per invoice and product."""
-        return to_transactions(self.lines.accepted)
+        return self.lines.transactions
 
     @cached_property
     def located_transactions(self) -> DataFrame:

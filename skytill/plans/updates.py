@@ -11,7 +11,7 @@ from skytill.operators import fact
 from skytill.operators.dimensions import split_catalog_updates
 from skytill.operators.products import with_derived_sensitivity
 from skytill.operators.relational import changed_rows
-from skytill.operators.transactions import not_yet_loaded, to_transactions
+from skytill.operators.transactions import not_yet_loaded
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans.load import check_lines
 from skytill.session import materialize, side_by_side
@@ -53,7 +53,7 @@ def merge_late_invoices(warehouse: Warehouse, files: DataFrame, delivery: str =
     table = warehouse.transactions
     table.recover()
     check = check_lines(warehouse, materialize(invoice_records(files)))
-    late = materialize(to_transactions(check.accepted))
+    late = materialize(check.transactions)
     added = materialize(not_yet_loaded(late, table.read()))
     side_by_side(
         warehouse.spark,

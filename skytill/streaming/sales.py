@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytill.operators import fact
-from skytill.operators.relational import union_all
-from skytill.operators.transactions import merge_lines, stored_rivals, to_transactions
+from skytill.operators.relational import has_hot_key, union_all
+from skytill.operators.transactions import TRANSACTION_KEY, merge_lines, stored_rivals, to_transactions
 from skytill.plans.load import check_lines
 from skytill.session import cached, side_by_side
 from skytill.sources.tables import Table, days_of
@@ -30,7 +30,8 @@ def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
         with cached(merge_lines(accepted).withColumn("date", F.to_date("sold_at"))) as arrived:
             # A line may displace a sale that is stored under another date.
             days = days_of(union_all([arrived, stored_rivals(table.read(), arrived)]))
-            table.rewrite(to_transactions(union_all([table.read(days), arrived])), days, tag)
+            contenders = union_all([table.read(days), arrived])
+            table.rewrite(to_transactions(contenders, has_hot_key(arrived, TRANSACTION_KEY)), days, tag)
 
     return _apply_once(warehouse, table, lines, tag, fold_in)
 

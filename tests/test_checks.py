@@ -77,7 +77,8 @@ def test_a_line_gets_the_first_reason_that_applies(check_lines):
     ]
     check = check_lines([row for row, _ in cases] + [line("x" * 100, at(1), quantity=None, total=None)])
     assert_rows(check.refused, [(*row, reason) for row, reason in cases])
-    assert rows_of(to_transactions(check.accepted), "quantity", "total_amount") == [(0, 0.0)]
+    for hot_keys in (True, False):
+        assert rows_of(to_transactions(check.accepted, hot_keys), "quantity", "total_amount") == [(0, 0.0)]
 
 
 def test_the_first_sale_wins_and_the_others_are_listed(check_lines, cluster_sized):
@@ -95,7 +96,8 @@ def test_the_first_sale_wins_and_the_others_are_listed(check_lines, cluster_size
         ]
     ).accepted
     loaded = [("A", day(1), 1, 10, -1, 0.3, 7), ("A", day(2), 1, 11, 1, 32.0, 100)]
-    assert_rows(to_transactions(accepted).drop("sold_at"), loaded)
+    for hot_keys in (True, False):
+        assert_rows(to_transactions(accepted, hot_keys).drop("sold_at"), loaded)
     dropped = dropped_sales(accepted).select("position", "line_count", "total_amount", "kept_sold_at")
     assert_rows(dropped, [(2, 1, 4.0, at(1, 9)), (3, 1, 2.0, at(1, 9)), (4, 2, 16.0, at(1, 9))])
 

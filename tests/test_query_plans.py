@@ -13,7 +13,7 @@ from skytill.operators.transactions import LineCheck
 from skytill.plans.sales_data import SalesData
 from skytill.queries import catalog
 from skytill.session import checkpoint
-from tests.builders import at, frame, line
+from tests.builders import TINY_CHAIN, at, frame, line, write_inputs
 from tests.compare import assert_matches_sql
 
 
@@ -25,12 +25,24 @@ def test_the_fact_table_without_broadcasts_salts_every_join(spark, small_inputs,
     fact = SalesData(spark, small_inputs).fact
     plan = plan_of(fact)
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
-    assert plan.count("Window [") == len(re.findall("WindowGroupLimit.* 1, Partial", plan))
+    assert len(re.findall("Exchange hashpartitioning.*transaction_id", plan)) == 1
     assert all("_salt" in join for join in re.findall("SortMergeJoin.*", plan))
     assert all("file_date" in join for join in re.findall("BroadcastHashJoin.*", plan))
     assert_matches_sql(fact, small_inputs, "build_sales_fact")
 
 
+@pytest.mark.parametrize("customers", [1, 5000], ids=["copies of a line", "a shared invoice id"])
+def test_a_hot_invoice_is_reduced_before_each_shuffle(spark, tmp_path, customers):
+    lines = [line(f"I{n}", at(1)) for n in range(10_000)]
+    lines += [line("HOT", at(1), customer=n % customers) for n in range(5000)]
+    folder = write_inputs(tmp_path, **{**TINY_CHAIN, "invoice_lines": lines})
+    transactions = SalesData(spark, folder).transactions.drop("sold_at")
+    plan = plan_of(transactions)
+    assert plan.count("Window [") == len(re.findall("WindowGroupLimit.* 1, Partial", plan)) == 1
+    assert re.search(r"HashAggregate\(keys=\[transaction_id.*partial_sum", plan)
+    assert_matches_sql(transactions, folder, "load_transactions")
+
+
 def test_copies_of_one_line_are_spread_over_the_lookup_tasks(spark, cluster_sized):
     values = dict(zip(schemas.INVOICE_LINES.names, line("A", at(1))))
     copies = spark.range(6400, numPartitions=64).select(*[F.lit(value).alias(name) for name, value in values.items()])
@@ -40,7 +52,7 @@ def test_copies_of_one_line_are_spread_over_the_lookup_tasks(spark, cluster_size
     assert sum(per_task) == 6400 and max(per_task) < 6400 / 2
 
 
-def test_invoice_lines_are_scanned_once_and_their_times_parsed_once(spark, small_inputs):
+def test_a_plan_scans_invoice_lines_once_and_parses_their_times_once(spark, small_inputs):
     plan = plan_of(SalesData(spark, small_inputs).store_days)
     [scan] = re.findall(r"FileScan parquet \[invoice_id.*", plan)
     assert "IsNotNull(" in scan
