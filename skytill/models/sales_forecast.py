@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytill.functions.money import exact_sum
+from skytill.functions.money import cents, exact_sum
 from skytill.functions.text import fill
 from skytill.functions.weather import BAND_LIMITS, analysis_band
 from skytill.operators.relational import union_all
@@ -45,7 +45,7 @@ def train(store_days: DataFrame, path: str) -> None:
 def predict(days: DataFrame, path: str) -> DataFrame:
     """Add ``baseline_sales`` and ``predicted_sales`` from the stored model. Actual sales are not read."""
     scored = LinearRegressionModel.load(f"{path}/factor").transform(_with_features(_with_baseline(days, path)))
-    predicted = F.col("baseline_sales") * F.col("prediction")
+    predicted = cents(F.col("baseline_sales") * F.col("prediction")) / 100
     return scored.select(*days.columns, "baseline_sales", predicted.alias("predicted_sales"))
 
 

@@ -49,7 +49,8 @@ def rainfall_sensitivity_scores(products: DataFrame, fact: DataFrame) -> DataFra
     training = union_all([described.where(F.col("split") == "train"), prior])
     examples = _with_features(training, chain_share).withColumn("label", F.col("is_high").cast("double"))
     model = LogisticRegression(regParam=0.05, elasticNetParam=0.5, tol=1e-4).fit(examples)
-    score = vector_to_array("probability")[1].alias("score")
+    # Later digits depend on the order in which tasks finish.
+    score = F.round(vector_to_array("probability")[1], 6).alias("score")
     return model.transform(_with_features(described, chain_share)).select("product_id", "split", "is_high", score)
 
 

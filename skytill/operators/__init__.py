@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None reads or writes a user's files."""
+"""Transformations from DataFrames to DataFrames.
+
+None touches a user's files. Those that iterate, or read an intermediate result more than once,
+compute it when they are called and keep it in the shared scratch folder.
+"""

@@ -118,11 +118,12 @@ def add_up_hours(hours: DataFrame) -> DataFrame:
     return totals.withColumn("date", F.to_date("hour_start"))
 
 
-def city_days(days_of_stores: DataFrame) -> DataFrame:
-    """``store_days`` and ``total_sales`` per ``city`` and date, from store-days."""
-    located = days_of_stores.dropna(subset="location")
-    return located.groupBy("date", F.col("location").alias("city")).agg(
-        F.count("*").alias("store_days"), exact_sum("daily_sales").alias("total_sales")
+def city_days(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """``store_days`` and ``total_sales`` per date and ``city``."""
+    cities = stores.select("store_id", F.col("location").alias("city")).dropna(subset="city")
+    located = join_lookup(daily_sales(transactions), cities, ["store_id"], spread_by=["date"])
+    return located.groupBy("date", "city").agg(
+        F.count("*").alias("store_days"), exact_sum("total_sales").alias("total_sales")
     )
 
 

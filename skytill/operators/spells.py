@@ -14,14 +14,14 @@ from skytill.operators.relational import FEW_COPIES, join_lookup
 from skytill.session import materialize
 
 
-def run_of_days() -> Column:
+def _run_of_days() -> Column:
     """A value shared by exactly the consecutive dates of a ``city``, which has one row per date."""
     return F.unix_date("date") - F.row_number().over(Window.partitionBy("city").orderBy("date"))
 
 
 def heat_spells(weather: DataFrame, city_days: DataFrame, min_days: int = 3) -> DataFrame:
     """Each city's maximal runs of hot days, with the sales that its stores made during them."""
-    hot = weather.where(analysis_band() == "hot").withColumn("run", run_of_days())
+    hot = weather.where(analysis_band() == "hot").withColumn("run", _run_of_days())
     spells = (
         hot.join(city_days, ["date", "city"], "left")
         .groupBy("city", "run")

@@ -52,7 +52,7 @@ class SalesData:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        """One row per invoice and product."""
+        """One row per invoice and product. Planning it runs one small job that looks for hot keys."""
         return self.lines.transactions
 
     @cached_property
@@ -76,6 +76,11 @@ class SalesData:
         """One row per store and date."""
         return fact.store_days(self.transactions, self.stores, self.weather)
 
+    @cached_property
+    def city_days(self) -> DataFrame:
+        """One row per city and date."""
+        return fact.city_days(self.transactions, self.stores)
+
     @cached_property
     def category_days(self) -> DataFrame:
         """One row per store, date and category."""

@@ -22,7 +22,7 @@ def product_pairs_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 def approx_customers_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per month and overall, answered from stored daily sketches."""
     table = Warehouse.scratch(spark).customer_sketches
-    table.replace(sketches.customer_sketches(SalesData(spark, folder).located_transactions))
+    table.replace_days(sketches.customer_sketches(SalesData(spark, folder).located_transactions))
     return sketches.customers_by_period(table.read())
 
 

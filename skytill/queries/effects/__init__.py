@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytill.operators import effects, spells
-from skytill.operators.fact import city_days
 from skytill.plans.sales_data import SalesData
+from skytill.session import materialize, side_by_side
 
 
 def store_rain_impact_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,11 +44,13 @@ def store_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def heat_spell_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's runs of three or more hot days, and the sales made during them."""
     data = SalesData(spark, folder)
-    return spells.heat_spells(data.weather, city_days(data.store_days))
+    return spells.heat_spells(data.weather, data.city_days)
 
 
 def rain_system_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Rain systems connected across cities and days, and the sales made under each."""
     data = SalesData(spark, folder)
-    systems = spells.rain_systems(data.weather, data.inputs.locations)
-    return spells.rain_system_sales(systems, city_days(data.store_days))
+    systems, sales = side_by_side(
+        spark, lambda: spells.rain_systems(data.weather, data.inputs.locations), lambda: materialize(data.city_days)
+    )
+    return spells.rain_system_sales(systems, sales)

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill.operators.relational import fits_broadcast, overlay
-from skytill.session import cached
 from skytill.sources.files import Files
 
 
@@ -68,9 +66,9 @@ def among_days(column: str, days: Collection[dt.date]) -> Column:
 class Table:
     """A folder of files with a declared schema, split into one subfolder per day if asked.
 
-    A table has one writer at a time. Every write can be repeated after a stop: ``replace`` and
-    ``replace_days`` because their rows come from elsewhere, and ``rewrite`` and ``upsert``
-    because they save their rows before they touch the files those rows were derived from.
+    A table has one writer at a time, and a stop loses nothing. ``replace`` can simply be repeated,
+    because its rows come from elsewhere. The writes that change part of a table first save their
+    rows beside it, and the next writer finishes whichever one was cut short.
     """
 
     def __init__(
@@ -113,9 +111,7 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Collection[dt.date] = ()) -> None:
         """Replace each day that has ``rows``, and empty those of ``days`` that have none."""
         self.recover()
-        # The rows are read twice if there are stored days that they might leave empty.
-        with cached(rows) if self._stored(days) else nullcontext():
-            self._overwrite_days(rows, days)
+        self.rewrite(rows, days)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
