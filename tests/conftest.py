@@ -17,9 +17,14 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # The rest only shortens the fixed cost of many tiny jobs.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
