@@ -21,10 +21,15 @@ _PROBE_BUCKETS = 1000
 _PROBE_NOISE = 15
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes: from the files for a scan, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts a table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_lookup(

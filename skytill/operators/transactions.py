@@ -155,7 +155,8 @@ def stored_rivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     which then drops most of the table before the join. ``arrived`` is read twice.
     """
     least, greatest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    return stored.where(F.col("transaction_id").between(least, greatest)).join(arrived, TRANSACTION_KEY, "left_semi")
+    keys = arrived.select(*TRANSACTION_KEY).distinct()
+    return stored.where(F.col("transaction_id").between(least, greatest)).join(keys, TRANSACTION_KEY, "left_semi")
 
 
 def not_yet_loaded(late: DataFrame, stored: DataFrame) -> DataFrame:

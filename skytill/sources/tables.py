@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytill.operators.relational import fits_broadcast, overlay
+from skytill.operators.relational import estimated_bytes, overlay
 from skytill.sources.files import Files
 
+_SMALL_TABLE_BYTES = 10 << 20
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -176,7 +178,7 @@ class Table:
             return self._formatted(rows.write)
         # Rebalancing gives each day few files and splits a large day among tasks. On a small
         # table it would leave a single task to create the files of all days, one by one.
-        if fits_broadcast(rows):
+        if estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
             by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
         else:
             by_day = rows.hint("rebalance", self.day_column)
