@@ -13,6 +13,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skytill.sources.files import Files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -64,11 +66,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, and gives later joins its real size.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    return store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a path that does not exist yet, and return a scan of them."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block. The new folder that holds the copy is removed afterwards."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield store(rows, path)
+    finally:
+        system, location = Files(rows.sparkSession).locate(path)
+        system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
@@ -85,6 +102,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together; wait for all, then raise the first failure."""
     inherit_job_properties = inheritable_thread_target(spark)
@@ -94,5 +122,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's task functions by value, so that executors need not install the package."""
+    """Send the task functions of a module or package by value, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -18,12 +18,12 @@ class Files:
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -35,14 +35,19 @@ class Files:
             limit *= 2
         return bisect.bisect_left(range(1, limit), True, key=lambda number: not self.exists(f"{folder}/{number}"))
 
+    def uri(self, path: str) -> str:
+        """The absolute form of ``path``, with the scheme of its file system."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def depth(self, path: str) -> int:
         """The number of components in the absolute form of ``path``."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).depth()
 
     def first_line(self, path: str) -> str:
         """The first non-blank line of a UTF-8 file, which may be compressed; empty if it has none."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
@@ -55,7 +60,7 @@ class Files:
 
     def mark(self, path: str, line: str = "") -> None:
         """Create a one-line file unless it exists. It appears whole or not at all."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if system.exists(location):
             return
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}") if line else location
@@ -67,6 +72,7 @@ class Files:
         if line and not system.rename(draft, location):
             raise OSError(f"Could not create {path}")
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system and path objects for ``path``."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
