@@ -68,9 +68,9 @@ def decode(
             for some in portions(list_lengths(batch[ids_col]), _DECODED_AT_ONCE):
                 lists = batch[ids_col][some]
                 ids = lists.flatten()
-                known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+                known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
                 offsets = offsets_of(list_lengths(lists)).astype(np.int32)
-                pieces = pa.ListArray.from_arrays(offsets, tokens.take(pc.if_else(known, ids, None)), mask=lists.is_null())
+                pieces = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null())
                 yield batch[some].append_column(bytes_col, pc.binary_join(pieces, b""))
 
     return rows.mapInArrow(decode_batches, T.StructType([*rows.schema, T.StructField(bytes_col, T.BinaryType())]))

@@ -66,7 +66,8 @@ class Fingerprinter:
         """Whether two chunks differ. They may end inside a character, so case is folded byte by byte."""
         if not self.ignore_case:
             return left != right
-        return (left != right) & (lower_ascii(F.decode(left, "ISO-8859-1")) != lower_ascii(F.decode(right, "ISO-8859-1")))
+        folded_left, folded_right = (lower_ascii(F.decode(chunk, "ISO-8859-1")) for chunk in (left, right))
+        return (left != right) & (folded_left != folded_right)
 
     def _terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each chunk's fingerprint, shifted by the length of what comes before it."""
@@ -130,6 +131,7 @@ def _strangers(texts: DataFrame, members: DataFrame, method: Fingerprinter) -> D
     located = texts.join(members.select("id", "keep_id", pieces.alias("pieces")), "id")
     theirs = method.chunks(located.where("id != keep_id")).withColumn("piece", F.pmod(F.xxhash64("id"), "pieces"))
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-    kept = method.chunks(located.where("id = keep_id")).select("keep_id", "index", F.col("chunk").alias("kept"), every_piece)
+    kept = method.chunks(located.where("id = keep_id"))
+    kept = kept.select("keep_id", "index", F.col("chunk").alias("kept"), every_piece)
     side_by_side = theirs.join(kept.hint("merge"), ["keep_id", "index", "piece"])
     return side_by_side.where(method.differ(F.col("chunk"), F.col("kept"))).select("id").distinct()

@@ -41,11 +41,12 @@ def remove_repeated_lines(
 
     marked = texts.join(spans, "id", "left").withColumn("lines", _lines(F.col("text")))
     removed = F.coalesce("spans", F.array())
+    n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return marked.select(
         F.col("id").alias(id_col),
         F.when(F.col("spans").isNull(), F.col("text")).otherwise(_outside(F.col("lines"), removed)).alias(text_col),
         F.size("lines").cast("long").alias("n_lines"),
-        F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         removed.alias("removed_spans"),
     )
 

@@ -72,7 +72,8 @@ def plan_mix(
     middles = F.transform(epochs, lambda epoch: middle + epoch * F.col("source_size"))
     taken = F.filter(middles, lambda words: (words < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(taken, lambda words: _time_of(words / F.col("target") * F.col("weight")))
-    return placed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", positions.alias("positions"))
+    plan = placed.select("id", "source", "size", "source_size", "target", positions.alias("positions"))
+    return plan.withColumnRenamed("id", id_col)
 
 
 def training_order(

@@ -68,8 +68,9 @@ def train_quality_model(
     texts = identified(docs.select(id_col, text_col).toDF("id", "text"), "id", "text")
     votes = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label").where("label IN (0, 1)")
     agreed = votes.groupBy("id").agg(F.avg("label").alias("label")).join(texts, "id", "left_semi")
-    bad, good = (agreed.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(max_examples) for label in (0, 1))
-    sample = texts.join(F.broadcast(bad.union(good)), "id").select(F.xxhash64("id").alias("lot"), "label", "text")
+    lot = F.xxhash64("id").alias("lot")
+    bad, good = (agreed.where(F.col("label") == label).orderBy(lot).limit(max_examples) for label in (0, 1))
+    sample = texts.join(F.broadcast(bad.union(good)), "id").select(lot, "label", "text")
     examples = sample.mapInArrow(_describe, "lot long, label double, features array<float>").toArrow().sort_by("lot")
     width = text_features(pa.array([""])).shape[1]
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -119,13 +120,14 @@ def score_quality(
     """
     strengths = materialize(docs.select(id_col, model.strength(F.col(text_col))).toDF("id", "strength"))
     score = 1 / (1 + F.exp(quantile_threshold(strengths, model, reject_share) - F.col("strength")))
-    return strengths.select("id", score, (score >= 0.5).cast("int"), "strength").toDF(id_col, "score", "predicted", "strength")
+    scored = strengths.select("id", score, (score >= 0.5).cast("int"), "strength")
+    return scored.toDF(id_col, "score", "predicted", "strength")
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, *, text_col: str = "text", reject_share: float | None = None
 ) -> DataFrame:
-    """The rows that ``score_quality`` predicts as 1, with all their columns. Texts are read twice and never shuffled."""
+    """The rows that ``score_quality`` predicts as 1, with all their columns. No text is shuffled."""
     strength = model.strength(F.col(text_col))
     return docs.where(strength >= quantile_threshold(docs.select(strength.alias("strength")), model, reject_share))
 
@@ -145,7 +147,8 @@ def quantile_threshold(strengths: DataFrame, model: QualityModel, reject_share:
         reject_share = counts[ceilings <= model.boundary].sum() / total
     rejected = np.cumsum(counts) / total <= reject_share
     # Any value between the two sides is such a quantile; the one nearest to the boundary keeps scores comparable.
-    return float(np.clip(model.boundary, ceilings[rejected].max(initial=-np.inf), floors[~rejected].min(initial=np.inf)))
+    lowest, highest = ceilings[rejected].max(initial=-np.inf), floors[~rejected].min(initial=np.inf)
+    return float(np.clip(model.boundary, lowest, highest))
 
 
 def _scaled(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ WORD_BUCKETS = 256
 # Kinds of bytes, besides lower-case and non-ASCII letters. A byte counts as the last kind that lists it.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,;:'\"()-", "!?", string.whitespace, "\n")
 _KIND_OF_BYTE = np.array(
-    [max((kind for kind, members in enumerate(_BYTE_KINDS, 1) if chr(byte) in members), default=0) for byte in range(256)]
+    [max((n for n, kind in enumerate(_BYTE_KINDS, 1) if chr(byte) in kind), default=0) for byte in range(256)]
 )
 _SHORT_WORD_BYTES = 3
 

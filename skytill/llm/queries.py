@@ -58,8 +58,8 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector, with components floored to multiples of 1/1024."""
-    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", F.when(is_finite(F.col("embedding")), scaled))
+    scaled = F.when(is_finite(F.col("embedding")), F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))))
+    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", scaled)
     return search_top_k(vectors.where("vec_id % 100 = 0"), vectors, 10).withColumnRenamed("candidate_id", "vec_id")
 
 
@@ -78,10 +78,10 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of all but the ``held_out`` seventh of them."""
-    held_out = _fold(7) == 2
+    held_out = (_fold(7) == 2).alias("held_out")
     model, scores = train_and_score(read_table(spark, folder, "documents"), ~held_out, order=3)
     train_tokens = F.lit(model.shape.train_tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to passages of 13 or more words that an earlier document holds."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), window_words=13)
     kept_sha256 = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", kept_sha256, "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def library_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def assert_encodes_as_the_library(texts: list[str], vocabulary: Vocabulary) -> None:

@@ -6,7 +6,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 
 from skytill.llm.mixing import cycled_schedules, plan_mix, training_order
 from tests.llm.corpora import by_id, documents

@@ -23,7 +23,8 @@ def brute_force(texts: dict, size: int) -> dict:
 
 def test_a_passage_goes_from_later_documents_only_and_the_layout_stays(spark):
     texts = {1: "a b c d a b c d", 2: " x\ta b  c\nd y\n\nz b c d", 3: "A b c", 4: "c d", 5: "a b c d", 6: None}
-    assert by_id(remove_repeated_passages(documents(spark, texts.items()), window_words=3), "text", "removed_spans") == {
+    cut = remove_repeated_passages(documents(spark, texts.items()), window_words=3)
+    assert by_id(cut, "text", "removed_spans") == {
         1: ("a b c d a b c d", []),
         2: (" x\ty\n\nz ", [(1, 5), (7, 10)]),
         3: ("A b c", []),
