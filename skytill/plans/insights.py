@@ -81,8 +81,7 @@ def stored_findings(warehouse: Warehouse) -> Lists:
 
 def write_report_json(warehouse: Warehouse, lists: Lists, report_date: dt.date) -> None:
     """Replace the final report's JSON form."""
-    summary = F.struct(*[F.lit(text).alias(topic) for topic, text in final_report.SUMMARY.items()])
-    FINAL_REPORT.write(lists, warehouse.root, date_generated=F.lit(str(report_date)), summary=summary)
+    FINAL_REPORT.write(lists, warehouse.root, date_generated=str(report_date), summary=final_report.SUMMARY)
 
 
 def write_report_text(warehouse: Warehouse, lists: Lists, report_date: dt.date) -> DataFrame:

@@ -1,24 +1,25 @@
 """JSON documents that hold ordered lists of findings.
 
-Lists grow with the number of regions, sizes and products, so no task builds one whole. A
-document whose lists exceed a page continues on further JSON lines, each with the ``offset`` of
-its first entry. Up to that size it is a single JSON object.
+Lists grow with the number of regions, sizes and products, so no task builds one whole. Each entry
+is a line of text, and the part files in order are one JSON document, however long its lists are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skytill import schemas
 from skytill.operators.final_report import TITLE, Lists
+from skytill.operators.ordering import number_rows
 from skytill.operators.relational import union_all
 
-PAGE_SIZE = 50_000
+# Entries are indented, which tells their lines from those around the lists.
+_INDENT = "  "
 # Each list that a document can hold, and the fields of its entries.
 ENTRIES = {
     "regional_findings": schemas.REGION_FINDING,
@@ -37,48 +38,44 @@ class Document:
     title: str
     fields: Mapping[str, str]
 
-    def write(self, lists: Lists, root: str, page_size: int = PAGE_SIZE, **header: Column) -> None:
+    def write(self, lists: Lists, root: str, **header: object) -> None:
         """Replace the document below ``root``. Null fields are left out; empty lists are not."""
         spark = next(iter(lists.values())).sparkSession
-        entries = [lists[name].select("position", F.struct(*ENTRIES[name].names).alias(name)) for name in self.fields]
-        first_page = spark.range(1, 2, numPartitions=1).toDF("position")
-        offset = F.col("position") - 1 - (F.col("position") - 1) % page_size
-
-        def in_order(name: str) -> Column:
-            entry = F.when(F.col(name).isNotNull(), F.struct("position", name))
-            return F.sort_array(F.collect_list(entry))[name].alias(name)
-
-        pages = union_all([first_page, *entries]).groupBy(offset.alias("offset")).agg(*map(in_order, self.fields))
-        body = _nest({place: F.col(name) for name, place in self.fields.items()}, _struct_column)
-        pages.orderBy("offset").select(
-            F.lit(self.title).alias("title"),
-            F.nullif(F.col("offset"), F.lit(0)).alias("offset"),
-            *[value.alias(name) for name, value in {**header, **body}.items()],
-        ).write.json(f"{root}/{self.folder}", mode="overwrite", ignoreNullFields=True)
+        around = F.posexplode(F.lit(self._around_lists(header))).alias("part", "line")
+        parts = [spark.range(1, numPartitions=1).select(around)]
+        for part, name in enumerate(self.fields):
+            comma = F.when(F.col("position") < lists[name].agg(F.max("position")).scalar(), ",").otherwise("")
+            entry = F.to_json(F.struct(*ENTRIES[name].names), {"ignoreNullFields": "true"})
+            line = F.concat(F.lit(_INDENT), entry, comma).alias("line")
+            parts.append(lists[name].select(F.lit(part).alias("part"), "position", line))
+        lines = union_all(parts).orderBy("part", F.asc_nulls_first("position")).select("line")
+        lines.write.mode("overwrite").text(f"{root}/{self.folder}")
 
     def read(self, spark: SparkSession, root: str) -> Lists:
         """The stored lists, each entry with its gapless ``position`` from 1."""
-        arrays = {place: T.ArrayType(ENTRIES[name]) for name, place in self.fields.items()}
-        layout = schemas.schema(offset=schemas.LONG, **_nest(arrays, lambda members: schemas.schema(**members)))
-        pages = spark.read.schema(layout).json(f"{root}/{self.folder}", mode="FAILFAST")
-        position = (F.coalesce("offset", F.lit(0)) + F.col("pos") + 1).alias("position")
+        origin = ["_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("index")]
+        lines = spark.read.text(f"{root}/{self.folder}").select("value", *origin)
+        lines = number_rows(lines, ["file_name", "file_block_start", "index"], "number")
+        number = F.col("number")
+        # One line before each list, and one after the last.
+        fences = sorted(lines.where(~F.col("value").startswith(_INDENT)).agg(F.collect_list(number)).first()[0])
+        if len(fences) != len(self.fields) + 1:
+            raise ValueError(f"{root}/{self.folder} does not hold a whole document")
         return {
-            name: pages.select("offset", F.posexplode(place)).select(position, "col.*")
-            for name, place in self.fields.items()
+            name: lines.where(number.between(start + 1, end - 1)).select(
+                (number - start).alias("position"),
+                F.inline(F.array(F.from_json(F.rtrim("value", F.lit(",")), ENTRIES[name], {"mode": "FAILFAST"}))),
+            )
+            for name, start, end in zip(self.fields, fences, fences[1:])
         }
 
-
-def _nest(members: Mapping, combine: Callable) -> dict:
-    """Gather members named ``outer.inner`` into one member ``outer``, made by ``combine``."""
-    nested: dict = {}
-    for place, member in members.items():
-        outer, _, inner = place.partition(".")
-        nested[outer] = {**nested.get(outer, {}), inner: member} if inner else member
-    return {name: combine(member) if isinstance(member, dict) else member for name, member in nested.items()}
-
-
-def _struct_column(members: Mapping[str, Column]) -> Column:
-    return F.struct(*[member.alias(name) for name, member in members.items()])
+    def _around_lists(self, header: Mapping[str, object]) -> list[str]:
+        """The document's text before, between and after its lists' entries."""
+        outline, gap = {"title": self.title, **header}, "\0"
+        for place in self.fields.values():
+            outer, _, inner = place.rpartition(".")
+            (outline.setdefault(outer, {}) if outer else outline)[inner] = [gap]
+        return json.dumps(outline, ensure_ascii=False).split(json.dumps(gap))
 
 
 REGION_DOCUMENT = Document(

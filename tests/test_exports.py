@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from skytill import schemas
+from skytill.operators.relational import union_all
 from skytill.sources import reports
-from skytill.sources.documents import REGION_DOCUMENT
+from skytill.sources.documents import PRODUCT_DOCUMENT
 from tests.builders import frame
-from tests.compare import assert_rows, folder_text
+from tests.compare import assert_rows, data_files, folder_text, rows_of
 
 
 def test_a_report_is_in_key_order_with_nulls_last(spark, tmp_path):
@@ -43,11 +47,26 @@ def test_statistics_have_display_headers_even_without_rows(spark, tmp_path):
         assert folder_text(tmp_path / report.folder) == header + "\n"
 
 
-def test_a_long_list_continues_on_further_pages(spark, tmp_path):
-    layout = schemas.schema(schemas.schema(position=schemas.LONG), schemas.REGION_FINDING)
-    findings = frame(spark, layout, [(n, name, "text") for n, name in enumerate("edcba", 1)])
-    REGION_DOCUMENT.write({"regional_findings": findings.repartition(3)}, tmp_path, page_size=2)
-    pages = [json.loads(page) for page in folder_text(tmp_path / REGION_DOCUMENT.folder).splitlines()]
-    assert [page.get("offset") for page in pages] == [None, 2, 4]
-    assert pages[0]["findings"] == [{"region": "e", "impact": "text"}, {"region": "d", "impact": "text"}]
-    assert_rows(REGION_DOCUMENT.read(spark, tmp_path)["regional_findings"], findings)
+@pytest.mark.parametrize("count", [0, 1, 120_000])
+def test_a_document_is_one_json_value_at_any_length(spark, tmp_path, cluster_sized, count):
+    def entries(layout, rows):
+        named = rows.select(F.col("id").alias("position"), F.format_string('"%d",\n]é', "id").alias("product"))
+        return union_all([named, frame(spark, layout, [])])
+
+    lists = {
+        "temperature_sensitive_products": entries(schemas.TEMPERATURE_FINDING, spark.range(2, 5, 2)),
+        "rainfall_sensitive_products": entries(schemas.RAINFALL_FINDING, spark.range(1, count + 1).repartition(3)),
+    }
+    PRODUCT_DOCUMENT.write(lists, tmp_path)
+    folder, names = tmp_path / PRODUCT_DOCUMENT.folder, [f'"{n}",\n]é' for n in range(1, count + 1)]
+    assert json.loads(folder_text(folder)) == {
+        "title": "Product Weather Sensitivity Insights",
+        "temperature_sensitive_products": [{"product": '"2",\n]é'}, {"product": '"4",\n]é'}],
+        "rainfall_sensitive_products": [{"product": name} for name in names],
+    }
+    assert max(path.read_text().count("\n") for path in data_files(folder)) <= 6 + count / 4
+
+    stored = PRODUCT_DOCUMENT.read(spark, tmp_path)
+    assert rows_of(stored["temperature_sensitive_products"], "position") == [(1,), (2,)]
+    long_list = stored["rainfall_sensitive_products"].select("position", "product")
+    assert sorted(long_list.collect()) == list(enumerate(names, 1))
