@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from skytill import queries, schemas
+from skytill.functions.days import days_from, days_of
 from skytill.operators.collection import DEFAULT_ZONE
-from skytill.plans import collect, insights, load, nightly, updates
+from skytill.plans import collect, insights, load, nightly, reload, updates
+from skytill.plans.sales_data import SalesData
 from skytill.session import create_session
 from skytill.sources.database import Database
-from skytill.sources.http import urllib_transport
+from skytill.sources.http import one_by_one, urllib_transport
 from skytill.sources.inputs import RawInputs
-from skytill.sources.tables import days_of
 from skytill.sources.warehouse import Warehouse
 from skytill.streaming import alerts, arrivals, sales, weather
 
@@ -26,6 +27,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder for tables, quarantine and reports"},
     "date": {"type": dt.date.fromisoformat, "required": True, "help": "the run date, as yyyy-mm-dd"},
     "since": {"type": dt.date.fromisoformat, "help": "first day of a range that ends on the run date"},
+    "all-days": {"action": "store_true", "help": "take in all landed answers and delivered weather files"},
+    "fetch-from": {"help": "address of the daily weather service; by default landed answers are used"},
     "file": {"required": True, "help": "the day's weather CSV"},
     "daily-url": {"required": True, "help": "address of the daily weather service"},
     "outlook-url": {"required": True, "help": "address of the alerts and forecasts service"},
@@ -47,8 +50,8 @@ def fetch(options: Options) -> None:
 
 def collect_weather(options: Options) -> None:
     """Turn the weather answers for a day or a range into records and daily CSVs."""
-    inputs, first = options.inputs, options.since or options.date
-    collect.collect_weather(options.warehouse, inputs.weather_responses, inputs.locations, first, options.date)
+    inputs, days = options.inputs, days_from(options.since or options.date, options.date)
+    collect.collect_weather(options.warehouse, inputs.weather_responses, inputs.locations, days)
 
 
 def combine_weather(options: Options) -> None:
@@ -72,8 +75,22 @@ def analyse(options: Options) -> None:
 
 
 def run_nightly(options: Options) -> None:
-    """Collect, load and analyse as one job that resumes after a stop."""
-    nightly.run_nightly(options.inputs, options.warehouse, options.date)
+    """Collect the weather of a day or a range, then load and analyse, as one job that resumes after a stop."""
+    days = None if options.all_days else days_from(options.since or options.date, options.date)
+    service = collect.DailyService(options.fetch_from, one_by_one(), options.zone) if options.fetch_from else None
+    nightly.run_nightly(options.inputs, options.warehouse, options.date, days, service)
+
+
+def reload_tables(options: Options) -> None:
+    """Reload the five core tables whole, with catalogue updates, late till exports and refetched weather."""
+    reload.reload_all(SalesData(options.inputs.spark, options.inputs.folder), options.warehouse)
+
+
+def list_unused(options: Options) -> None:
+    """Print the folders of replaced or failed writes. They can go once no job that began earlier is running."""
+    for table in options.warehouse.tables():
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def correct_weather(options: Options) -> None:
@@ -146,7 +163,9 @@ _COMMANDS = {
     "load-weather": (load_weather, "warehouse file date"),
     "load": (load_all, "inputs warehouse date"),
     "insights": (analyse, "warehouse date"),
-    "nightly": (run_nightly, "inputs warehouse date"),
+    "nightly": (run_nightly, "inputs warehouse date since all-days fetch-from zone"),
+    "reload": (reload_tables, "inputs warehouse"),
+    "unused-folders": (list_unused, "warehouse"),
     "correct-weather": (correct_weather, "warehouse"),
     "merge-files": (merge_files, "inputs warehouse"),
     "publish": (publish, "warehouse jdbc-url table"),

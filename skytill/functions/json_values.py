@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytill.functions import ColumnOrName, as_column
@@ -12,22 +14,35 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A key that no answer can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+
+def with_json_document(rows: DataFrame, name: str, text: ColumnOrName, fields: str) -> DataFrame:
+    """Add the ``json_document`` of a text. Where an object repeats a key, the last one counts.
+
+    Spark takes that rule from the session when a plan runs, so it is switched on there and stays on.
+    """
+    for session in {rows.sparkSession, SparkSession.active()}:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, json_document(text, fields))
 
 
-def json_document(text: ColumnOrName, schema: str) -> Column:
-    """Parse text that is exactly one JSON object fitting ``schema``; anything else gives null.
+def json_document(text: ColumnOrName, fields: str) -> Column:
+    """Parse text that is exactly one JSON object fitting ``fields``; anything else gives null.
 
-    ``from_json`` alone accepts trailing garbage and partly fitting objects. Placing the text
-    in an envelope whose last field must be reached exposes both. The result is a generator, to
-    be used on its own in ``select`` or ``withColumn``; that keeps the text from being parsed
-    again for each filter on it.
+    ``from_json`` alone accepts trailing garbage and partly fitting objects. So the text is placed
+    in a list before a seal, which is the list's second element only if the text is one whole value.
+    The result is a generator, to be used on its own in ``select`` or ``withColumn``; that keeps the
+    text from being parsed again for each filter on it.
     """
-    envelope = F.concat(F.lit('{"documents":['), as_column(text), F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"documents array<{schema}>, complete boolean, corrupt string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, corrupt string", _STRICT)
 
     def only_document(result: Column) -> Column:
-        sound = result["complete"] & result["corrupt"].isNull() & (F.size(result["documents"]) == 1)
-        return F.when(sound, F.get(result["documents"], 0))
+        listed = result[_SEAL]
+        sound = result["corrupt"].isNull() & F.get(listed, 1)[_SEAL]
+        return F.when(sound, F.get(listed, 0).dropFields(_SEAL))
 
     return F.explode(F.transform(F.array(parsed), only_document))
 

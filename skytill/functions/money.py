@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from skytill.functions import ColumnOrName, as_column
 
+# From this size on a double cannot be trusted to the cent, and loads refuse the amount.
+AMOUNT_LIMIT = 1e13
+
 
 def cents(amount: ColumnOrName) -> Column:
     """An amount as integer cents."""
@@ -36,6 +39,11 @@ def sum_of_means(mean: ColumnOrName) -> Column:
     return F.when(F.abs(total) <= F.sum(F.abs(mean)) * 1e-13, 0.0).otherwise(total)
 
 
+def zero_if_tiny(value: Column) -> Column:
+    """A computed figure, or exactly 0 if it is within a millionth of it and so only rounding error."""
+    return F.when(F.abs(value) <= 1e-6, 0.0).otherwise(value)
+
+
 def mean_fraction(amount: ColumnOrName, where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function with ``over``: the mean of the amounts that satisfy ``where``."""
     counted = cents(amount) if where is None else F.when(where, cents(amount))

@@ -37,9 +37,14 @@ def strict_integer(text: ColumnOrName, kind: str = "bigint") -> Column:
     return _cast_if_matching(text, r"-?\d+", kind)
 
 
-def strict_decimal(text: ColumnOrName, max_decimals: int | None = None) -> Column:
+def strict_decimal(text: ColumnOrName) -> Column:
     """A plain decimal number as a double: no exponent, no grouping, a point before the fraction."""
-    return _cast_if_matching(text, rf"-?\d+(\.\d{{1,{max_decimals or ''}}})?", "double")
+    return _cast_if_matching(text, r"-?\d+(\.\d+)?", "double")
+
+
+def strict_money(text: ColumnOrName, kind: str = "double") -> Column:
+    """A plain decimal number of whole cents that fits the type ``kind``. Nothing is rounded to a cent."""
+    return _cast_if_matching(text, r"-?\d+(\.\d\d?)?", kind)
 
 
 def _cast_if_matching(text: ColumnOrName, pattern: str, kind: str) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill import schemas
-from skytill.functions.json_values import json_array, json_at, json_document, json_printed, json_text, successful_body
+from skytill.functions.json_values import (
+    json_array,
+    json_at,
+    json_printed,
+    json_text,
+    successful_body,
+    with_json_document,
+)
 from skytill.functions.money import exact_sum, mean_fraction, mean_value, percent_of, sum_of_means
 from skytill.functions.parsing import strict_time
 from skytill.functions.text import digest_of, fill, or_none
@@ -32,7 +39,7 @@ NO_ALERTS = "No active alerts for this state."
 
 def _with_features(responses: DataFrame) -> DataFrame:
     """Add ``features``, the JSON value under that key of a successful answer."""
-    parsed = responses.withColumn("_body", json_document(successful_body(), "struct<features: variant>"))
+    parsed = with_json_document(responses, "_body", successful_body(), "features: variant")
     return parsed.select("response_id", "state_code", "fetched_at", "_body.features")
 
 
@@ -66,15 +73,19 @@ def listed_alerts(responses: DataFrame) -> DataFrame:
 def _with_last_listings(responses: DataFrame) -> DataFrame:
     """The answers that hold an array of features, with ``alerts``: the last feature for each alert id."""
 
-    def is_last_listing(_: Column, index: Column) -> Column:
-        return F.array_position("ids", F.get("ids", index)) == index + 1
+    def listing(feature: Column, index: Column) -> Column:
+        return F.struct(_alert_id(feature).alias("id"), index.alias("index"))
+
+    def is_last(listed: Column, place: Column) -> Column:
+        return listed["id"].isNotNull() & ~listed["id"].eqNullSafe(F.get("by_id", place + 1)["id"])
 
+    alerts = F.transform(F.filter("by_id", is_last), lambda listed: F.get("listed", listed["index"]))
     return (
         _with_features(responses)
         .where(json_array("features").isNotNull())
-        .withColumn("last_first", F.reverse(json_array("features")))
-        .withColumn("ids", F.transform("last_first", _alert_id))
-        .select("response_id", "state_code", "fetched_at", F.filter("last_first", is_last_listing).alias("alerts"))
+        .withColumn("listed", json_array("features"))
+        .withColumn("by_id", F.sort_array(F.transform("listed", listing)))
+        .select("response_id", "state_code", "fetched_at", alerts.alias("alerts"))
     )
 
 

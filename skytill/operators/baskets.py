@@ -1,4 +1,4 @@
-"""Baskets: what one invoice bought in one store on one day. Inputs are located transactions."""
+"""Baskets: what one invoice bought in one store on one day."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytill.functions.money import exact_sum, sum_or_zero
+from skytill.operators.fact import with_store_and_weather
 from skytill.operators.relational import FEW_COPIES, join_lookup, union_all
 from skytill.session import materialize, side_by_side
 
@@ -15,26 +16,36 @@ LARGE_BASKET = 64
 _ENDS = ("product_a", "product_b")
 
 
-def basket_metrics(transactions: DataFrame) -> DataFrame:
-    """Visits and basket sizes by region and rain."""
-    totals = transactions.groupBy("region", "is_rainy").agg(
-        F.count_distinct(*BASKET_KEY).alias("baskets"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("store_id", "date").alias("store_days"),
-        exact_sum("total_sales").alias("sales"),
-        sum_or_zero("quantity").alias("units"),
+def basket_metrics(transactions: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
+    """Visits and basket sizes by region and rain. Store and weather are joined after each count is reduced."""
+    totals = exact_sum("total_amount").alias("total_amount"), sum_or_zero("quantity").alias("quantity")
+    visits = materialize(transactions.groupBy(*BASKET_KEY, "customer_id").agg(*totals))
+    store_days = visits.groupBy("date", "store_id").agg(F.count_distinct("transaction_id").alias("baskets"), *totals)
+    shoppers = with_store_and_weather(visits, stores, weather, ["customer_id"])
+    counted = [
+        with_store_and_weather(store_days, stores, weather),
+        shoppers.select("region", "is_rainy", "customer_id").distinct(),
+    ]
+    groups = union_all(counted).groupBy("region", "is_rainy")
+    counts = groups.agg(
+        F.sum("baskets").alias("baskets"),
+        F.count("customer_id").alias("customers"),
+        F.count("baskets").alias("store_days"),
+        *totals,
     )
     ratios = {
         "baskets_per_store_day": F.col("baskets") / F.col("store_days"),
-        "average_basket_value": F.col("sales") / F.col("baskets"),
-        "average_basket_units": F.col("units") / F.col("baskets"),
+        "average_basket_value": F.col("total_amount") / F.col("baskets"),
+        "average_basket_units": F.col("quantity") / F.col("baskets"),
     }
-    return totals.withColumns(ratios).drop("sales", "units")
+    return counts.withColumns(ratios).drop("total_amount", "quantity")
 
 
 def product_pairs(transactions: DataFrame, min_baskets: int = 5, large_basket: int = LARGE_BASKET) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` rainy or dry baskets, with their lift.
 
+    ``transactions`` carry their rain flag.
+
     The result is exact, yet most possible pairs are never formed. Products in too few baskets
     go first. Then each product holds back its ``min_baskets - 1`` largest large baskets: a pair
     that qualifies must still meet in some other basket (the prefix filter of Chaudhuri, Ganti

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytill import schemas
+from skytill.functions.days import day_array
 from skytill.functions.json_values import json_document
 from skytill.functions.text import fill, slug
 from skytill.operators.checks import any_of, first_reason
@@ -30,21 +32,19 @@ DAILY_URL = (
 ALERTS_URL = "{base}/alerts/active/area/{state_code}"
 POINT_URL = "{base}/points/{latitude},{longitude}"
 
-_DAILY_BODY = "struct<daily: struct<{}>>".format(", ".join(f"{name}: array<double>" for name in DAILY_ARRAYS.values()))
+_DAILY_BODY = "daily: struct<{}>".format(", ".join(f"{name}: array<double>" for name in DAILY_ARRAYS.values()))
 
 
 def weather_requests(
-    locations: DataFrame, first: dt.date, last: dt.date, base_url: str, zone: str = DEFAULT_ZONE
+    locations: DataFrame, days: Collection[dt.date], base_url: str, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """One daily weather request per location and day from ``first`` to ``last`` inclusive."""
-    if first > last:
-        raise ValueError(f"The range starts on {first}, after its end on {last}")
+    """One daily weather request per location and day."""
     constants = {"base": F.lit(base_url), "arrays": F.lit(",".join(DAILY_ARRAYS.values())), "zone": F.lit(zone)}
     # Each location becomes many rows, so even a small file of them is spread over all cores first.
     return (
         locations.repartition(locations.sparkSession.sparkContext.defaultParallelism, "city")
         .withColumns({"city_slug": slug("city"), **_printed_coordinates()})
-        .withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("date", F.explode(day_array(days)))
         .select("city", "date", "city_slug", fill(DAILY_URL, **constants).alias("url"))
     )
 
@@ -97,6 +97,21 @@ def latest_records(records: DataFrame) -> DataFrame:
     return last_per_key(records, ["date", "city"], ["fetched_at", "response_id"])
 
 
+def request_outcomes(judged: DataFrame) -> DataFrame:
+    """How each request ended, from its judged attempts: ``collected``, ``http_error`` or ``gave_up``."""
+    collected = F.col("reason").isNull()
+    outcome = F.when(collected, "collected").when(F.col("reason") == "http_error", "http_error").otherwise("gave_up")
+    return last_per_key(judged, ["request_date", "city"], ["attempt"]).select(
+        F.col("request_date").alias("date"),
+        "city",
+        "region",
+        outcome.alias("outcome"),
+        F.col("attempt").alias("attempts"),
+        "http_status",
+        *[F.when(collected, F.col(measure)).alias(measure) for measure in schemas.MEASURES],
+    )
+
+
 def fetch_health(judged: DataFrame, locations: DataFrame) -> DataFrame:
     """Per requested day, how the answers for listed cities fared and how many cities got no weather."""
     outcomes = {"no_answer": "no_answer", "http_errors": "http_error", "bad_bodies": "bad_body", "usable": None}

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytill import schemas
+from skytill.functions.days import among_days, day_array, days_of
 from skytill.functions.money import exact_sum, sum_or_zero
 from skytill.functions.weather import is_rainy
-from skytill.operators.relational import FEW_COPIES, join_lookup
+from skytill.operators.relational import FEW_COPIES, fits_broadcast, join_lookup
 
 STORE_COLUMNS = ["location", "region", "store_size"]
 WEATHER_COLUMNS = [*schemas.MEASURES, "is_rainy"]
@@ -48,9 +49,21 @@ def with_weather(sales: DataFrame, weather: DataFrame, detail: Sequence[str] = (
 def with_store_and_weather(
     sales: DataFrame, stores: DataFrame, weather: DataFrame, detail: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the store's location, region and size, and then its weather."""
+    """Add the store's location, region and size, and its weather.
+
+    Rows with ``detail`` far outnumber the store-days, so they are shuffled once at most: stores that
+    are too many to broadcast first get their weather, and both then come in one join.
+    """
     traits = stores.select("store_id", "location", "region", F.col("size").alias("store_size"))
-    return with_weather(join_lookup(sales, traits, ["store_id"], spread_by=["date", *detail]), weather, detail)
+    if not detail or fits_broadcast(traits):
+        return with_weather(join_lookup(sales, traits, ["store_id"], spread_by=["date"]), weather, detail)
+
+    # Each store has a row for every day with weather, and one without a date for all other days.
+    days = days_of(weather)
+    sites = with_weather(traits.withColumn("date", F.explode(day_array([*days, None]))), weather)
+    sites = sites.withColumn("_day", F.array("date")).drop("date")
+    dated = sales.withColumn("_day", F.array(F.when(among_days("date", days), F.col("date"))))
+    return join_lookup(dated, sites, ["_day", "store_id"], spread_by=["date", *detail], copies=FEW_COPIES).drop("_day")
 
 
 def unnamed_fact(transactions: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:

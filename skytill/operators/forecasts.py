@@ -32,22 +32,23 @@ POINT_FAILED = "Unable to fetch forecast data for this location."
 FORECAST_FAILED = "Unable to fetch detailed forecast."
 
 _COORDINATES = ["latitude", "longitude"]
+_EMPTY_OBJECT = r"^\s*\{\s*\}"
 
 
 def point_addresses(points: DataFrame) -> DataFrame:
     """Each point answer with whether it is ``readable`` and the ``forecast_url`` that it gives."""
-    parsed = points.withColumn("_body", json.json_document(json.successful_body(), "map<string, variant>"))
+    parsed = json.with_json_document(points, "_body", json.successful_body(), "properties: variant")
     return parsed.select(
         "response_id",
         *_COORDINATES,
-        F.coalesce(F.size("_body") > 0, F.lit(False)).alias("readable"),
-        json.json_text(F.col("_body")["properties"], "$.forecast").alias("forecast_url"),
+        (F.col("_body").isNotNull() & ~F.col("body").rlike(_EMPTY_OBJECT)).alias("readable"),
+        json.json_text("_body.properties", "$.forecast").alias("forecast_url"),
     )
 
 
 def _with_periods(forecasts: DataFrame) -> DataFrame:
     """Forecast answers with ``periods``, which is null unless the answer is sound."""
-    parsed = forecasts.withColumn("_body", json.json_document(json.successful_body(), "struct<properties: variant>"))
+    parsed = json.with_json_document(forecasts, "_body", json.successful_body(), "properties: variant")
     return parsed.select(
         F.col("url").alias("forecast_url"),
         F.col("response_id").alias("forecast_response_id"),

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytill.functions import ColumnOrName
 
@@ -15,10 +16,8 @@ from skytill.functions import ColumnOrName
 MANY_COPIES = 16
 FEW_COPIES = 4
 
-# The look for hot keys: the share of rows it sees, its fewest buckets, and the excess that chance explains.
-_PROBE_SHARE = 0.01
-_PROBE_BUCKETS = 1000
-_PROBE_NOISE = 15
+# Files seldom shrink by more than this factor, so a table this far below the broadcast limit is not measured.
+_MOST_COMPRESSION = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,10 +25,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """The size of the rows in memory, by counting: a word for each value, and its text if it has no fixed width."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
+    texts = [F.col(column.name).cast("string") for column in rows.schema if not isinstance(column.dataType, fixed)]
+    return rows.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1))).first()[0] or 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark puts a table's size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's own estimate rests on compressed files, so a table anywhere near the limit is measured.
+    """
+    estimate, limit = estimated_bytes(table), _broadcast_limit(table)
+    return estimate <= limit and (estimate * _MOST_COMPRESSION <= limit or decoded_bytes(table) <= limit)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_lookup(
@@ -52,21 +65,12 @@ def join_lookup(
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(copies)).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    if estimated_bytes(copied) <= _broadcast_limit(table):
+        # The table was measured as too large, but Spark would go by its estimate.
+        copied = copied.hint("merge")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether shuffling by ``keys`` would give some task over twice its share, judged from a sample.
-
-    The answer only chooses between plans; no result depends on it.
-    """
-    buckets = max(_PROBE_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sample = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
-    counts = sample.groupBy(F.pmod(F.hash(*keys), F.lit(buckets))).count()
-    fullest, total = counts.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and fullest > 2 * total / buckets + _PROBE_NOISE
-
-
 def source_partition() -> Column:
     """A ``spread_by`` for raw rows, whose exact copies differ only in the partition that holds them.
 

@@ -5,23 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.functions import once
-from skytill.functions.money import cents, exact_sum, sum_or_zero
+from skytill.functions.money import AMOUNT_LIMIT, exact_sum, sum_or_zero
 from skytill.functions.parsing import blank_to_null, strict_time
 from skytill.operators.checks import Rules, any_of, first_reason, passing, too_long, unreadable
 from skytill.operators.ordering import number_rows
-from skytill.operators.relational import (
-    FEW_COPIES,
-    first_per_key,
-    has_hot_key,
-    hash_first,
-    join_lookup,
-    source_partition,
-)
+from skytill.operators.references import ReferenceCheck
+from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup, source_partition
 from skytill.session import materialize
 
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -41,7 +35,8 @@ class LineCheck:
     @property
     def accepted(self) -> DataFrame:
         """The lines that pass, typed and named as transactions are."""
-        return passing(self._annotated, self._rules).select(
+        sound = passing(self._timed, self._field_rules)
+        return passing(self._references.mark(sound), self._reference_rules).select(
             F.col("invoice_id").alias("transaction_id"),
             F.col("_time").alias("sold_at"),
             "store_id",
@@ -53,15 +48,14 @@ class LineCheck:
 
     @property
     def transactions(self) -> DataFrame:
-        """The accepted lines as one row per invoice and product, by the cheapest plan that is safe for them."""
-        # A look at two Parquet columns costs far less than the shuffle it may save; parsing CSV again does not.
-        parsed_from_text = "bad_field" in self.lines.columns
-        return to_transactions(self.accepted, parsed_from_text or has_hot_key(self.lines, ["invoice_id", "product_id"]))
+        """The accepted lines as one row per invoice and product."""
+        return to_transactions(self.accepted)
 
     @property
     def judged(self) -> DataFrame:
         """Every line unchanged, with the ``reason`` for refusing it or null."""
-        return self._annotated.select(*self.lines.columns, first_reason(self._rules).alias("reason"))
+        reason = first_reason({**self._field_rules, **self._reference_rules})
+        return self._references.mark(self._timed).select(*self.lines.columns, reason.alias("reason"))
 
     @property
     def refused(self) -> DataFrame:
@@ -69,15 +63,15 @@ class LineCheck:
         return self.judged.dropna(subset="reason")
 
     @cached_property
-    def _annotated(self) -> DataFrame:
-        lines = self.lines.withColumn("_source", source_partition())
-        for key, table in (("product_id", self.products), ("store_id", self.stores)):
-            known = table.select(key, F.lit(True).alias(f"_known_{key}"))
-            lines = join_lookup(lines, known, [key], "left", spread_by=["customer_id", "_source"])
-        return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
+    def _references(self) -> ReferenceCheck:
+        return ReferenceCheck(self.lines, {"product_id": self.products, "store_id": self.stores})
 
     @property
-    def _rules(self) -> Rules:
+    def _timed(self) -> DataFrame:
+        return self.lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
+
+    @property
+    def _field_rules(self) -> Rules:
         texts = [blank_to_null(F.col(name).cast("string")) for name in ("invoice_id", "sold_at")]
         ids = [F.col(name) for name in ("store_id", "product_id", "customer_id")]
         return {
@@ -85,10 +79,13 @@ class LineCheck:
             "missing_key": any_of(key.isNull() for key in texts + ids),
             "too_long": too_long({"invoice_id": INVOICE_ID_LIMIT}),
             "bad_time": F.col("_time").isNull(),
-            "unknown_store": F.col("_known_store_id").isNull(),
-            "unknown_product": F.col("_known_product_id").isNull(),
+            "amount_too_large": F.abs(F.col("line_total").cast("double")) >= AMOUNT_LIMIT,
         }
 
+    @property
+    def _reference_rules(self) -> Rules:
+        return {f"unknown_{name}": ReferenceCheck.is_unknown(f"{name}_id") for name in ("store", "product")}
+
 
 def merge_lines(accepted: DataFrame) -> DataFrame:
     """Add up the accepted lines that agree in invoice, product, time, store and customer."""
@@ -99,26 +96,14 @@ def merge_lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def to_transactions(accepted: DataFrame, hot_keys: bool = True) -> DataFrame:
+def to_transactions(accepted: DataFrame) -> DataFrame:
     """Merge accepted lines and keep the first sale of each invoice and product.
 
-    With ``hot_keys`` these are two steps that each reduce rows before they shuffle, so neither a
-    line repeated without end nor an invoice id that everyone shares can overload a task. Without,
-    one shuffle does both. Transactions may be fed back in together with new lines, which gives
-    the same result as loading all lines at once.
+    Both steps reduce rows before they shuffle, so neither a line repeated without end nor an
+    invoice id that everyone shares can overload a task. Transactions may be fed back in together
+    with new lines, which gives the same result as loading all lines at once.
     """
-    if hot_keys:
-        first = first_per_key(merge_lines(accepted), TRANSACTION_KEY, PRECEDENCE)
-    else:
-        # A running sum takes in the rows that tie with the current one: at a key's first line,
-        # exactly the lines that merge with it.
-        in_order = Window.partitionBy(*hash_first(TRANSACTION_KEY)).orderBy(*PRECEDENCE)
-        merged = {
-            "place": F.row_number().over(in_order),
-            "quantity": F.coalesce(F.sum("quantity").over(in_order), F.lit(0)),
-            "total_amount": F.coalesce(F.sum(cents("total_amount")).over(in_order), F.lit(0)) / 100,
-        }
-        first = accepted.withColumns(merged).where("place = 1")
+    first = first_per_key(merge_lines(accepted), TRANSACTION_KEY, PRECEDENCE)
     return first.withColumn("date", F.to_date("sold_at")).select(*schemas.TIMED_TRANSACTIONS.names)
 
 
@@ -146,19 +131,3 @@ def dropped_sales(accepted: DataFrame) -> DataFrame:
         "total_amount",
         "kept_sold_at",
     )
-
-
-def stored_rivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored transactions that share an invoice and product with arrived ones, under any date.
-
-    Invoice ids usually grow with time. Their range in the delivery is pushed down to the scan,
-    which then drops most of the table before the join. ``arrived`` is read twice.
-    """
-    least, greatest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    keys = arrived.select(*TRANSACTION_KEY).distinct()
-    return stored.where(F.col("transaction_id").between(least, greatest)).join(keys, TRANSACTION_KEY, "left_semi")
-
-
-def not_yet_loaded(late: DataFrame, stored: DataFrame) -> DataFrame:
-    """The late transactions whose invoice and product the stored table lacks."""
-    return late.join(stored_rivals(stored, late), TRANSACTION_KEY, "left_anti").select(*late.columns)

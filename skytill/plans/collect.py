@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill import schemas
+from skytill.functions.days import among_days, days_from, days_of
 from skytill.operators import collection
 from skytill.operators.forecasts import point_addresses
 from skytill.operators.relational import union_all
 from skytill.plans.journal import resumable_run
-from skytill.session import cached, side_by_side
+from skytill.session import scratch_table, side_by_side
 from skytill.sources.drop_folder import weather_file_records
-from skytill.sources.http import FetchPolicy, Transport, fetch
-from skytill.sources.tables import Table, days_of
+from skytill.sources.formats import DayFolders
+from skytill.sources.http import BulkTransport, FetchPolicy, Transport, fetch
 from skytill.sources.warehouse import Warehouse
 
 RESPONSE_TABLES = {
@@ -39,11 +43,22 @@ class WeatherServices:
     policy: FetchPolicy = FetchPolicy()
 
 
-def response_table(landing: Warehouse, name: str) -> Table:
+@dataclass(frozen=True)
+class DailyService:
+    """Where and how to ask for daily weather, how often to try a request, and how long to wait between tries."""
+
+    url: str
+    transport: BulkTransport
+    zone: str = collection.DEFAULT_ZONE
+    attempts: int = 4
+    wait_seconds: float = 300.0
+
+
+def response_table(landing: Warehouse, name: str) -> DayFolders:
     """One of the ``RESPONSE_TABLES``, laid out so that ``RawInputs`` can read the landing folder."""
     extra = schemas.schema(url=schemas.TEXT, attempt=schemas.INT, error=schemas.TEXT, run_date=schemas.DATE)
     columns = {column.name: column for column in schemas.schema(RESPONSE_TABLES[name], extra)}
-    return Table(landing.spark, f"{landing.root}/{name}.parquet", T.StructType(list(columns.values())), "run_date")
+    return DayFolders(landing.spark, f"{landing.root}/{name}.parquet", T.StructType(list(columns.values())), "run_date")
 
 
 def fetch_payloads(
@@ -61,19 +76,20 @@ def fetch_payloads(
 
     def land(name: str, requests: DataFrame) -> None:
         table = response_table(landing, name)
-        table.recover()
         next_id = (table.read().agg(F.max("response_id")).first()[0] or 0) + 1
         answers = fetch(requests, services.transport, services.policy)
         stamps = {"response_id": F.monotonically_increasing_id() + next_id, "run_date": F.lit(run_date)}
-        # A rewrite saves each task's answers in the same step that fetches them, so a lost
+        # Each task's answers are saved in the same step that fetches them, so a lost
         # executor repeats only its own requests, and one version of them is kept.
-        table.rewrite(answers.withColumns(stamps), [run_date])
+        with scratch_table(answers.withColumns(stamps)) as saved:
+            table.replace_days(saved)
 
     def forecast_requests() -> DataFrame:
         addresses = point_addresses(response_table(landing, "point_responses").read([run_date]))
         return addresses.select(F.col("forecast_url").alias("url")).dropna().distinct()
 
-    daily = collection.weather_requests(locations, since or run_date, run_date, services.daily_url, services.zone)
+    days = days_from(since or run_date, run_date)
+    daily = collection.weather_requests(locations, days, services.daily_url, services.zone)
     with resumable_run(landing, f"fetch-{run_date}") as journal:
         journal.run(weather=lambda: land("weather_responses", daily.withColumnRenamed("date", "request_date")))
         journal.run(alerts=lambda: land("alert_responses", collection.alert_requests(locations, services.outlook_url)))
@@ -90,40 +106,69 @@ def landed_answers(landing: Warehouse) -> DataFrame:
     )
 
 
+def fetch_daily_weather(
+    warehouse: Warehouse, locations: DataFrame, days: Collection[dt.date], service: DailyService
+) -> None:
+    """Ask for each location's weather on each day, and replace those days' attempts in the warehouse.
+
+    The requests that time out or get an unusable body are tried again together, so no task
+    waits. Any status other than 200 ends a request.
+    """
+    requests = collection.weather_requests(locations, days, service.url, service.zone)
+    pending, landed = requests.select("city", F.col("date").alias("request_date"), "url"), []
+    with ExitStack() as saved:
+        for attempt in range(1, service.attempts + 1):
+            if landed:
+                time.sleep(service.wait_seconds)
+            stamps = {
+                "attempt": F.lit(attempt),
+                "response_id": F.xxhash64("city", "request_date", F.lit(attempt)),
+                "fetched_at": F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).cast("timestamp_ntz"),
+            }
+            answers = service.transport(pending, attempt).withColumns(stamps)
+            landed.append(saved.enter_context(scratch_table(answers)))
+            judged = collection.judge_answers(landed[-1], locations)
+            pending = judged.where("reason IN ('no_answer', 'bad_body')").select(*pending.columns)
+            if pending.isEmpty():
+                break
+        warehouse.weather_attempts.replace_days(union_all(landed), days)
+
+
 def store_answers(warehouse: Warehouse, responses: DataFrame, locations: DataFrame, delivery: str) -> list[dt.date]:
     """Merge daily weather answers into the stored records and return the days that they touch.
 
     The most recently fetched usable answer wins whenever it arrives, so repeating a delivery
     changes nothing. Unusable answers are quarantined under ``delivery``.
     """
-    table = warehouse.collected_weather
-    table.recover()
-    judged = collection.judge_answers(responses, locations)
-    unusable = judged.dropna(subset="reason").select(*responses.columns, "reason")
-    with cached(collection.latest_records(collection.usable_records(judged))) as arrived:
-        days = days_of(arrived)
+    table, is_unusable = warehouse.collected_weather, F.col("reason").isNotNull()
+    parsed = collection.judge_answers(responses, locations).withColumn("body", F.when(is_unusable, F.col("body")))
+    with scratch_table(parsed) as judged:
+        arrived = collection.usable_records(judged)
+        days, unusable = days_of(arrived), judged.where(is_unusable).select(*responses.columns, "reason")
         side_by_side(
             warehouse.spark,
-            lambda: table.rewrite(collection.latest_records(table.read(days).unionByName(arrived)), days),
+            lambda: table.replace_days(collection.latest_records(table.rows_so_far(days).unionByName(arrived))),
             lambda: warehouse.quarantine("weather_responses", unusable, delivery),
         )
     return days
 
 
 def collect_weather(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    locations: DataFrame,
-    first: dt.date | None = None,
-    last: dt.date | None = None,
-) -> None:
-    """Store the answers for all days, for the day ``first``, or for a range, and combine each day's CSV."""
-    delivery = "all"
-    if first:
-        responses = responses.where(F.col("request_date").between(first, last or first))
-        delivery = f"{first}_{last or first}"
-    days = store_answers(warehouse, responses, locations, delivery)
-    warehouse.daily_weather_files.replace_days(warehouse.collected_weather.read(days))
+    warehouse: Warehouse, responses: DataFrame, locations: DataFrame, days: Collection[dt.date] | None = None
+) -> list[dt.date]:
+    """Store the answers for some days or for all, and combine and return the days that have usable ones."""
+    if days is not None:
+        responses = responses.where(among_days("request_date", days))
+    collected = store_answers(warehouse, responses, locations, span_name(days))
+    warehouse.daily_weather_files.replace_days(warehouse.collected_weather.read(collected))
+    return collected
+
+
+def span_name(days: Collection[dt.date] | None) -> str:
+    """A name for a run over some days, or over all."""
+    if days is None:
+        return "all"
+    return f"{min(days)}_{max(days)}" if days else "none"
 
 
 def combine_weather_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:

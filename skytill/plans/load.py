@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytill.functions.days import days_of
 from skytill.operators import reports
 from skytill.operators.audits import control_totals, output_summary
 from skytill.operators.dimensions import check_products, check_stores
@@ -22,8 +23,8 @@ from skytill.sources import reports as report_files
 from skytill.sources.csv_files import WEATHER_CSV, read_csv
 from skytill.sources.database import Database
 from skytill.sources.files import Files
+from skytill.sources.formats import no_rows
 from skytill.sources.inputs import RawInputs
-from skytill.sources.tables import days_of, no_rows
 from skytill.sources.warehouse import Warehouse
 
 # Each sales report: how it is computed from the fact table, and the file it goes to.
@@ -110,15 +111,20 @@ def load_weather_file(warehouse: Warehouse, path: str, day: dt.date) -> None:
     if Files(spark).exists(path):
         rows = read_csv(spark, path, WEATHER_CSV).withColumn("file_date", F.lit(day))
         load_weather(warehouse, as_only_version(rows), [day])
-    elif warehouse.weather.read().isEmpty():
+    elif warehouse.weather.rows_so_far().isEmpty():
         warehouse.weather.replace_days(placeholder_weather(spark, day))
 
 
-def build_fact(warehouse: Warehouse) -> None:
-    """Replace the fact table from the four stored tables, or name all that are missing."""
+def fact_of_stored_tables(warehouse: Warehouse) -> DataFrame:
+    """The fact rows that the four stored tables give. One error names all that are missing."""
     names = ("transactions", "stores", "products", "weather")
     warehouse.require(*names)
-    warehouse.sales_fact.replace(sales_fact(*[getattr(warehouse, name).read() for name in names]))
+    return sales_fact(*[getattr(warehouse, name).read() for name in names])
+
+
+def build_fact(warehouse: Warehouse) -> None:
+    """Replace the fact table from the four stored tables."""
+    warehouse.sales_fact.replace(fact_of_stored_tables(warehouse))
 
 
 def export_report(warehouse: Warehouse, fact: DataFrame, name: str) -> None:
@@ -172,10 +178,22 @@ def publish_fact(fact: DataFrame, database: Database, table: str = "sales_fact",
     """
     # One row per calendar day.
     expected = sorted(control_totals(fact).collect())
-    span = (expected[0].date, expected[-1].date) if expected else (dt.date.today(),) * 2
     for _ in range(attempts):
         database.replace(table, fact)
-        totals = materialize(control_totals(database.read_by_day(fact.sparkSession, table, "date", *span)))
+        totals = materialize(_totals_in_database(fact, database, table))
         if sorted(totals.collect()) == expected:
             return totals
     raise RuntimeError(f"The table {table} differs from the fact table after {attempts} loads")
+
+
+def _totals_in_database(fact: DataFrame, database: Database, table: str) -> DataFrame:
+    """The ``control_totals`` as the database itself adds them up, so that only a row per day comes back."""
+    spark = fact.sparkSession
+    date, is_rainy, quantity, sales = database.quoted(spark, "date", "is_rainy", "quantity", "total_sales")
+    sums = database.read(
+        spark,
+        f"(SELECT {date}, COUNT(*) AS all_rows, COUNT(*) - COUNT({is_rainy}) AS bare_rows, SUM({quantity}) AS units, "
+        f"SUM(CAST(FLOOR({sales} * 100 + 0.5) AS DECIMAL(25))) AS cents FROM {table} GROUP BY {date}) daily_sums",
+    )
+    all_rows, bare_rows, units, cents = (sums[name].cast("long") for name in sums.columns[1:])
+    return sums.select(sums[0], all_rows, bare_rows, units, cents / 100).toDF(*control_totals(fact).columns)

@@ -3,27 +3,43 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
-from skytill.plans.collect import collect_weather
+from skytill.functions.days import among_days
+from skytill.plans.collect import DailyService, collect_weather, fetch_daily_weather, span_name
 from skytill.plans.insights import run_insight_stages
 from skytill.plans.journal import resumable_run
 from skytill.plans.load import load_weather, run_load_stages
 from skytill.sources.inputs import RawInputs
-from skytill.sources.tables import among_days, days_of
 from skytill.sources.warehouse import Warehouse
 
 
-def run_nightly(inputs: RawInputs, warehouse: Warehouse, run_date: dt.date) -> None:
-    """Collect, load and analyse. A stopped run for the same date resumes at its first unfinished stage."""
-    with resumable_run(warehouse, f"nightly-{run_date}") as journal:
-        journal.run(collect_weather=lambda: collect_weather(warehouse, inputs.weather_responses, inputs.locations))
-        run_load_stages(journal, inputs, warehouse, lambda: _load_all_weather(inputs, warehouse))
-        run_insight_stages(journal, warehouse, run_date)
+def run_nightly(
+    inputs: RawInputs,
+    warehouse: Warehouse,
+    run_date: dt.date,
+    days: Collection[dt.date] | None = None,
+    service: DailyService | None = None,
+) -> None:
+    """Collect the weather of some days, reload all sales, and analyse them in a report dated ``run_date``.
+
+    With a ``service`` the weather is fetched first; without, it is taken from the landed answers.
+    A day's collected rows replace its weather whole, and no other day is touched. Without ``days``
+    the run takes in all history: every landed answer, and the delivered weather files for the
+    days that have none. A stopped run resumes at its first unfinished stage.
+    """
+    if service and days is None:
+        raise ValueError("Name the days whose weather is to be fetched")
 
+    def update_weather() -> None:
+        answers = warehouse.weather_attempts.read(days) if service else inputs.weather_responses
+        collected = collect_weather(warehouse, answers, inputs.locations, days)
+        if days is None and inputs.has("weather_records"):
+            load_weather(warehouse, inputs.weather_records.where(~among_days("file_date", collected)))
+        warehouse.weather.replace_days(warehouse.daily_weather_files.read(collected))
 
-def _load_all_weather(inputs: RawInputs, warehouse: Warehouse) -> None:
-    """Take each day whole from the collector's file if it has one, else from the delivered records."""
-    collected = warehouse.daily_weather_files.read()
-    if inputs.has("weather_records"):
-        load_weather(warehouse, inputs.weather_records.where(~among_days("file_date", days_of(collected))))
-    warehouse.weather.replace_days(collected)
+    with resumable_run(warehouse, f"nightly-{run_date}-{span_name(days)}") as journal:
+        if service:
+            journal.run(fetch_weather=lambda: fetch_daily_weather(warehouse, inputs.locations, days, service))
+        run_load_stages(journal, inputs, warehouse, update_weather)
+        run_insight_stages(journal, warehouse, run_date)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skytill import schemas
-from skytill.operators import fact
+from skytill.operators import collection, fact
 from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.transactions import LineCheck
 from skytill.operators.weather import check_weather
@@ -45,6 +45,12 @@ class SalesData:
         """One row per accepted date and city."""
         return check_weather(self.inputs.weather_records).accepted.select(*schemas.WEATHER.names)
 
+    @cached_property
+    def refetched_weather(self) -> DataFrame:
+        """One row per date and city with a usable landed answer, from the latest."""
+        judged = collection.judge_answers(self.inputs.weather_responses, self.inputs.locations)
+        return collection.latest_records(collection.usable_records(judged)).select(*schemas.WEATHER.names)
+
     @cached_property
     def lines(self) -> LineCheck:
         """The invoice lines, accepted and refused."""
@@ -52,7 +58,7 @@ class SalesData:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        """One row per invoice and product. Planning it runs one small job that looks for hot keys."""
+        """One row per invoice and product."""
         return self.lines.transactions
 
     @cached_property
@@ -89,4 +95,4 @@ class SalesData:
     @cached_property
     def product_days(self) -> DataFrame:
         """One row per product, date and weather met."""
-        return fact.product_days(self.located_transactions, self.products)
+        return fact.product_days(self.unnamed_fact, self.products)

@@ -7,16 +7,17 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from skytill.functions.days import days_of
 from skytill.operators import fact
 from skytill.operators.dimensions import split_catalog_updates
 from skytill.operators.products import with_derived_sensitivity
 from skytill.operators.relational import changed_rows
-from skytill.operators.transactions import not_yet_loaded
+from skytill.operators.transactions import TRANSACTION_KEY
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans.load import check_lines
 from skytill.session import materialize, side_by_side
 from skytill.sources.drop_folder import invoice_records, product_records
-from skytill.sources.tables import days_of
+from skytill.sources.key_summary import KeySummary
 from skytill.sources.warehouse import Warehouse
 
 
@@ -26,9 +27,8 @@ def correct_weather(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     Only the dates with such a row are rewritten.
     """
     table = warehouse.weather
-    table.recover()
     corrections = materialize(corrections)
-    changes = materialize(changed_rows(table.read(days_of(corrections)), corrections, WEATHER_KEY))
+    changes = materialize(changed_rows(table.rows_so_far(days_of(corrections)), corrections, WEATHER_KEY))
     table.upsert(changes, WEATHER_KEY)
     return changes
 
@@ -40,21 +40,20 @@ def refresh_fact(warehouse: Warehouse, days: Collection[dt.date] | None = None)
     so a stop between correcting the weather and refreshing loses nothing. Returns them.
     """
     table, weather = warehouse.sales_fact, warehouse.weather
-    table.recover()
     warehouse.require("sales_fact", "weather")
     outdated = days_of(fact.outdated_city_days(table.read(days), weather.read(days)))
     if outdated:
-        table.rewrite(fact.with_current_weather(table.read(outdated), weather.read(outdated)), outdated)
+        table.replace_days(fact.with_current_weather(table.read(outdated), weather.read(outdated)))
     return outdated
 
 
 def merge_late_invoices(warehouse: Warehouse, files: DataFrame, delivery: str = "latest") -> DataFrame:
     """Add the transactions of late till exports that the table lacks, and return them."""
     table = warehouse.transactions
-    table.recover()
     check = check_lines(warehouse, materialize(invoice_records(files)))
     late = materialize(check.transactions)
-    added = materialize(not_yet_loaded(late, table.read()))
+    stored = KeySummary(table, "transaction_id").rows_near(late)
+    added = materialize(late.join(stored, TRANSACTION_KEY, "left_anti").select(*late.columns))
     side_by_side(
         warehouse.spark,
         lambda: table.append(added),
@@ -66,9 +65,8 @@ def merge_late_invoices(warehouse: Warehouse, files: DataFrame, delivery: str =
 def update_catalog(warehouse: Warehouse, files: DataFrame, delivery: str = "latest") -> DataFrame:
     """Apply catalogue files to the products table and return the products inserted or updated."""
     table = warehouse.products
-    table.recover()
     updates, refused = split_catalog_updates(materialize(product_records(files)))
-    changes = materialize(changed_rows(table.read(), updates, ["product_id"]))
+    changes = materialize(changed_rows(table.rows_so_far(), updates, ["product_id"]))
     side_by_side(
         warehouse.spark,
         lambda: table.upsert(changes, ["product_id"]),
@@ -80,8 +78,7 @@ def update_catalog(warehouse: Warehouse, files: DataFrame, delivery: str = "late
 def relabel_products(warehouse: Warehouse, product_days: DataFrame) -> DataFrame:
     """Replace the stored products' sensitivity labels by derived ones, and return them with their evidence."""
     table = warehouse.products
-    table.recover()
     warehouse.require("products")
     relabelled = materialize(with_derived_sensitivity(table.read(), product_days))
-    table.rewrite(relabelled)
+    table.replace(relabelled)
     return relabelled

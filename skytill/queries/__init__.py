@@ -14,18 +14,24 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytill.functions.days import among_days
+from skytill.plans.collect import DailyService
 from skytill.session import materialize
+from skytill.sources.http import recorded
+from skytill.sources.inputs import RawInputs
 from skytill.sources.reports import CsvReport
 from skytill.sources.warehouse import Warehouse
 
 # The date that reports carry unless the caller gives another.
 REPORT_DATE = dt.date(2024, 7, 1)
+# The address of requests that are only planned or replayed.
+EXAMPLE_DAILY_URL = "https://weather.invalid/v1/forecast"
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -46,6 +52,12 @@ def exported(rows: DataFrame, report: CsvReport) -> DataFrame:
     return rows
 
 
+def replayed_service(inputs: RawInputs, days: Collection[dt.date]) -> DailyService:
+    """A weather service that answers requests for some days at once, as the real one did at the time."""
+    answers = inputs.weather_responses.where(among_days("request_date", days))
+    return DailyService(EXAMPLE_DAILY_URL, recorded(answers, ["city", "request_date"]), wait_seconds=0)
+
+
 def has_plain_sql(name: str) -> bool:
     """Whether a result is also stated in SQL."""
     return name in _statements()

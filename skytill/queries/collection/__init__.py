@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytill import schemas
+from skytill.functions.days import days_from, days_of
 from skytill.operators import collection
 from skytill.plans import collect
+from skytill.queries import EXAMPLE_DAILY_URL, replayed_service
 from skytill.sources.inputs import RawInputs
 from skytill.sources.warehouse import Warehouse
 
@@ -18,11 +21,29 @@ def weather_request_plan(
     folder: str,
     first: dt.date = dt.date(2024, 1, 1),
     last: dt.date = dt.date(2024, 6, 30),
-    base_url: str = "https://weather.invalid/v1/forecast",
+    base_url: str = EXAMPLE_DAILY_URL,
     zone: str = collection.DEFAULT_ZONE,
 ) -> DataFrame:
     """The requests that a backfill would send: one per location and day. Nothing is fetched."""
-    return collection.weather_requests(RawInputs(spark, folder).locations, first, last, base_url, zone)
+    return collection.weather_requests(RawInputs(spark, folder).locations, days_from(first, last), base_url, zone)
+
+
+def fetch_and_collect_weather(
+    spark: SparkSession,
+    folder: str,
+    service: collect.DailyService | None = None,
+    days: Collection[dt.date] | None = None,
+) -> DataFrame:
+    """How each request for a city's daily weather ended, with the measures that were stored.
+
+    By default the landed answers are replayed, for every day that has any.
+    """
+    inputs, warehouse = RawInputs(spark, folder), Warehouse.scratch(spark)
+    days = days_of(inputs.weather_responses, "request_date") if days is None else days
+    collect.fetch_daily_weather(warehouse, inputs.locations, days, service or replayed_service(inputs, days))
+    attempts = warehouse.weather_attempts.read()
+    collect.collect_weather(warehouse, attempts, inputs.locations)
+    return collection.request_outcomes(collection.judge_answers(attempts, inputs.locations))
 
 
 def collect_daily_weather(spark: SparkSession, folder: str) -> DataFrame:

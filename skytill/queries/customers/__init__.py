@@ -11,7 +11,8 @@ from skytill.sources.warehouse import Warehouse
 
 def basket_metrics_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The rain effect split into fewer visits and smaller baskets, by region."""
-    return baskets.basket_metrics(SalesData(spark, folder).located_transactions)
+    data = SalesData(spark, folder)
+    return baskets.basket_metrics(data.transactions, data.stores, data.weather)
 
 
 def product_pairs_by_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytill import schemas
+from skytill.functions.days import days_of
+from skytill.operators.audits import weather_and_sales_by_day
 from skytill.operators.final_report import report_entries
+from skytill.operators.relational import union_all
 from skytill.plans import insights, load, nightly
+from skytill.plans.collect import DailyService
 from skytill.plans.sales_data import SalesData
-from skytill.queries import REPORT_DATE
+from skytill.queries import REPORT_DATE, replayed_service
 from skytill.session import side_by_side
 from skytill.sources.documents import FINAL_REPORT, REGION_DOCUMENT
 from skytill.sources.inputs import RawInputs
@@ -39,3 +44,19 @@ def run_nightly_flows(spark: SparkSession, folder: str, run_date: dt.date = REPO
     warehouse = Warehouse.scratch(spark)
     nightly.run_nightly(RawInputs(spark, folder), warehouse, run_date)
     return REGION_DOCUMENT.read(spark, warehouse.root)["regional_findings"].select(*schemas.REGION_FINDING.names)
+
+
+def run_night_and_backfill(spark: SparkSession, folder: str, service: DailyService | None = None) -> DataFrame:
+    """Each day's attempts, weather and sales after two nightly runs over the delivered weather.
+
+    The ``night`` fetches the last day that has landed answers, and the ``backfill`` all others.
+    By default those answers are replayed.
+    """
+    inputs, warehouse = RawInputs(spark, folder), Warehouse.scratch(spark)
+    load.load_weather(warehouse, inputs.weather_records)
+    answered, summaries = days_of(inputs.weather_responses, "request_date"), []
+    for name, days in {"night": answered[-1:], "backfill": answered[:-1]}.items():
+        nightly.run_nightly(inputs, warehouse, REPORT_DATE, days, service or replayed_service(inputs, days))
+        stored = warehouse.weather_attempts.read(days), warehouse.weather.read(), warehouse.sales_fact.read()
+        summaries.append(weather_and_sales_by_day(*stored).select(F.lit(name).alias("run_name"), "*"))
+    return union_all(summaries)

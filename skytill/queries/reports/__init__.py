@@ -52,4 +52,4 @@ def sales_cube_by_weather(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_by_store_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's five best-selling products on rainy and on dry days, for stocking."""
     data = SalesData(spark, folder)
-    return reports.top_products_by_store(data.located_transactions, data.products)
+    return reports.top_products_by_store(data.unnamed_fact, data.products)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytill import schemas
-from skytill.operators import collection
+from skytill.functions.days import days_of
 from skytill.operators.relational import with_actions
 from skytill.operators.transactions import TRANSACTION_KEY
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans import updates
 from skytill.plans.sales_data import SalesData
 from skytill.session import side_by_side
-from skytill.sources.inputs import RawInputs
-from skytill.sources.tables import days_of
 from skytill.sources.warehouse import Warehouse
 
 
@@ -69,9 +67,4 @@ def derive_product_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_and_correct_weather(data: SalesData, warehouse: Warehouse) -> DataFrame:
     warehouse.weather.replace(data.weather)
-    return updates.correct_weather(warehouse, _fetched_again(data.inputs))
-
-
-def _fetched_again(inputs: RawInputs) -> DataFrame:
-    usable = collection.usable_records(collection.judge_answers(inputs.weather_responses, inputs.locations))
-    return collection.latest_records(usable.drop("city_slug")).select(*schemas.WEATHER.names)
+    return updates.correct_weather(warehouse, data.refetched_weather)

@@ -48,6 +48,7 @@ ALERT_RESPONSES = schema(schema(response_id=LONG, state_code=TEXT), _ANSWER)
 POINT_RESPONSES = schema(schema(response_id=LONG, latitude=DOUBLE, longitude=DOUBLE), _ANSWER)
 FORECAST_RESPONSES = schema(schema(response_id=LONG, url=TEXT), _ANSWER)
 LANDED_FILES = schema(file_path=TEXT, landed_at=TIME, file_text=TEXT)
+STORE_PERIODS = schema(store_id=LONG, opened_on=DATE, closed_on=DATE)
 
 # Stored tables.
 STORES = schema(store_id=LONG, store_name=TEXT, location=TEXT, region=TEXT, size=TEXT, opening_date=TEXT)
@@ -71,6 +72,7 @@ SALES_FACT = schema(
     _MEASURES,
     is_rainy=BOOLEAN,
 )
+WEATHER_ATTEMPTS = schema(WEATHER_RESPONSES, url=TEXT, attempt=INT)
 DAILY_WEATHER_FILES = schema(schema(file_date=DATE), WEATHER)
 COLLECTED_WEATHER = schema(DAILY_WEATHER_FILES, city_slug=TEXT, fetched_at=TIME, response_id=LONG)
 STORE_DAYS = schema(

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -16,13 +14,12 @@ from pyspark.sql import types as T
 
 from skytill import schemas
 from skytill.functions import once
-from skytill.functions.parsing import strict_date
+from skytill.functions.parsing import strict_date, strict_money
 from skytill.operators.relational import union_all
-from skytill.sources.files import Files
-from skytill.sources.tables import no_rows
+from skytill.session import cached
+from skytill.sources.formats import no_rows
 
 BYTE_ORDER_MARK = "\ufeff"
-_HEADER_READERS = 16
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
@@ -33,14 +30,21 @@ class CsvLayout:
     schema: T.StructType
     headers: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    # Files whose fields may hold line breaks cannot be split among tasks.
-    multi_line: bool = False
 
     def header(self, column: str) -> str:
         """The header under which files carry a column."""
         return self.headers.get(column, column)
 
 
+@dataclass(frozen=True)
+class _AlikeFiles:
+    """Files with one header. ``multi_line`` ones have line breaks inside fields, and cannot be split among tasks."""
+
+    paths: list[str]
+    header: list[str]
+    multi_line: bool
+
+
 STORES_CSV = CsvLayout(
     schemas.RAW_STORES,
     {
@@ -51,7 +55,6 @@ STORES_CSV = CsvLayout(
         "number_of_employees": "Number of Employees",
         "zip_code": "ZIP Code",
     },
-    multi_line=True,
 )
 PRODUCTS_CSV = CsvLayout(
     schemas.RAW_PRODUCTS,
@@ -62,7 +65,6 @@ PRODUCTS_CSV = CsvLayout(
         "production_cost": "Production Cost",
     },
     optional=schemas.SENSITIVITIES,
-    multi_line=True,
 )
 INVOICES_CSV = CsvLayout(
     schemas.INVOICE_LINES,
@@ -88,8 +90,7 @@ def read_csv(
     header and ``raw_values`` keeps the record. An optional column that a file lacks takes its
     value from ``defaults``. A missing required column is an error.
     """
-    groups = _by_header(spark, path)
-    texts = [_read_text_columns(spark, files, header, layout, defaults or {}) for header, files in groups]
+    texts = [_read_text_columns(spark, files, layout, defaults or {}) for files in _alike_files(spark, path)]
     text = union_all(texts or [no_rows(spark, _all_text(layout.schema.names))])
     return with_types(text, {column.name: _typed(column) for column in layout.schema}, layout)
 
@@ -113,38 +114,50 @@ def _all_text(names: list[str]) -> T.StructType:
 def _typed(column: T.StructField) -> Column:
     if column.dataType == schemas.DATE:
         return strict_date(column.name)
+    if isinstance(column.dataType, T.DecimalType):
+        return strict_money(column.name, column.dataType.simpleString())
     if isinstance(column.dataType, T.IntegralType):
         # Spreadsheets write a whole-number column that has blanks as 12.0.
         return F.regexp_replace(column.name, r"\.0+\z", "").try_cast(column.dataType)
     return F.col(column.name).try_cast(column.dataType)
 
 
-def _by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """The distinct headers under ``path`` with the paths to read for each.
+def _alike_files(spark: SparkSession, path: str) -> list[_AlikeFiles]:
+    """Sort the files under ``path`` into those that can be read together, in one pass on the executors.
 
-    Spark binds CSV columns by position, so only files with the same header can be read together.
-    Just the first line of each file is fetched for this.
+    Spark binds CSV columns by position, so they need the same header. A line with an odd number of
+    quotes shows that a field may run on. File names are listed only if the files are of several kinds.
     """
-    paths = [unquote(file) for file in spark.read.text(path, recursiveFileLookup=True).inputFiles()]
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(paths, pool.map(Files(spark).first_line, paths)):
-            if header := tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))):
-                groups[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
-    return [(list(header), files if len(groups) > 1 else [path]) for header, files in groups.items()]
+    line, place = F.col("value"), F.struct("file_block_start", "index")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        line, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("index")
+    )
+    odd_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    # With a collecting aggregate beside it, Spark finds the first line without sorting all of them.
+    traits = F.min_by(line, place).alias("header"), F.array_max(F.collect_set(odd_quotes)).alias("multi_line")
+    with cached(lines.where(line.rlike(rf"[^\s{BYTE_ORDER_MARK}]")).groupBy("file_path").agg(*traits)) as files:
+        kinds = [(*kind, [path]) for kind in files.select("header", "multi_line").distinct().take(2)]
+        if len(kinds) > 1:
+            listed = files.groupBy("header", "multi_line").agg(F.collect_list("file_path")).collect()
+            kinds = [(*kind, [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]) for *kind, uris in listed]
+    return [
+        _AlikeFiles(paths, next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)])), multi_line)
+        for header, multi_line, paths in kinds
+    ]
 
 
 def _read_text_columns(
-    spark: SparkSession, files: list[str], header: list[str], layout: CsvLayout, defaults: Mapping[str, str]
+    spark: SparkSession, files: _AlikeFiles, layout: CsvLayout, defaults: Mapping[str, str]
 ) -> DataFrame:
+    header = files.header
     absent = [name for name in layout.schema.names if layout.header(name) not in header]
     if missing := [layout.header(name) for name in absent if name not in layout.optional]:
-        raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        raise ValueError(f"{files.paths[0]} lacks the columns {', '.join(missing)}")
     positions = [f"_{index}" for index in range(len(header))]
     # Spark warns about every file whose header differs from the schema, but rejects repeated names.
     names = header if len({name.lower() for name in header}) == len(header) else positions
     reader = spark.read.schema(_all_text(names)).option("recursiveFileLookup", True)
-    rows = reader.csv(files, header=True, escape='"', multiLine=layout.multi_line).toDF(*positions)
+    rows = reader.csv(files.paths, header=True, escape='"', multiLine=files.multi_line).toDF(*positions)
 
     def text(name: str) -> Column:
         if name in absent:

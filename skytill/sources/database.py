@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -45,13 +44,7 @@ class Database:
         """A small table, or a parenthesised query with an alias, over one connection."""
         return spark.read.jdbc(self.url, table, properties=dict(self.options))
 
-    def read_by_day(self, spark: SparkSession, table: str, column: str, first: dt.date, last: dt.date) -> DataFrame:
-        """A whole table over parallel connections. The days only steer the split; they filter nothing."""
-        split = {
-            "partitionColumn": column,
-            "lowerBound": str(first),
-            "upperBound": str(last),
-            "numPartitions": str(self.connections),
-            "fetchsize": "10000",
-        }
-        return spark.read.jdbc(self.url, table, properties={**split, **self.options})
+    def quoted(self, spark: SparkSession, *columns: str) -> list[str]:
+        """Column names as Spark writes them for this kind of database."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return [dialect.quoteIdentifier(name) for name in columns]

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.functions import once
-from skytill.functions.json_values import json_document, json_printed, json_text
-from skytill.functions.parsing import blank_to_null, strict_date, strict_decimal, strict_integer, strict_time
+from skytill.functions.json_values import json_printed, json_text, with_json_document
+from skytill.functions.parsing import (
+    blank_to_null,
+    strict_date,
+    strict_decimal,
+    strict_integer,
+    strict_money,
+    strict_time,
+)
 from skytill.operators.checks import any_of
 from skytill.operators.dimensions import DEFAULT_SENSITIVITIES, PRODUCT_NAMES
 from skytill.sources.csv_files import BYTE_ORDER_MARK, INVOICES_CSV, PRODUCTS_CSV, CsvLayout, with_types
 from skytill.sources.files import Files
-from skytill.sources.tables import no_rows
+from skytill.sources.formats import no_rows
 
 # The records of a larger file are shared out among tasks before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
@@ -29,7 +36,7 @@ _ORIGIN = ("file_path", "landed_at")
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
-_WEATHER_RECORD = "struct<date: variant, city: variant, region: variant, {}>".format(
+_WEATHER_RECORD = "date: variant, city: variant, region: variant, {}".format(
     ", ".join(f"{measure}: double" for measure in schemas.MEASURES)
 )
 
@@ -55,7 +62,7 @@ def invoice_records(files: DataFrame) -> DataFrame:
         "store_id": strict_integer("store_id"),
         "product_id": strict_integer("product_id"),
         "quantity": strict_integer("quantity", "int"),
-        "line_total": strict_decimal("line_total", max_decimals=2),
+        "line_total": strict_money("line_total"),
         "customer_id": strict_integer("customer_id"),
     }
     return _csv_records(files, "invoices", INVOICES_CSV, typed, defaults={})
@@ -71,11 +78,8 @@ def product_records(files: DataFrame) -> DataFrame:
 def weather_file_records(files: DataFrame) -> DataFrame:
     """One row per ``weather/<day>/*.json``: the file, whether it is ``readable``, and its fields."""
     folder_day = strict_date(F.regexp_extract("file_path", r"^weather/([^/]+)/[^/]+\.json\z", 1))
-    parsed = (
-        files.withColumn("file_date", folder_day)
-        .dropna(subset="file_date")
-        .withColumn("record", json_document("file_text", _WEATHER_RECORD))
-    )
+    dated = files.withColumn("file_date", folder_day).dropna(subset="file_date")
+    parsed = with_json_document(dated, "record", "file_text", _WEATHER_RECORD)
     texts = {name: json_text(f"record.{name}") for name in ("date", "city", "region")}
     texts["date"] = strict_date(texts["date"])
     misshapen = any_of(json_printed(f"record.{name}").isNotNull() & value.isNull() for name, value in texts.items())

@@ -28,6 +28,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def count(self, folder: str) -> int:
+        """The number of files anywhere below a folder."""
+        system, location = self.locate(folder)
+        return system.getContentSummary(location).getFileCount()
+
     def last_number(self, folder: str) -> int:
         """The greatest name in a folder whose entries are numbered from 1 without gaps; 0 if it has none."""
         limit = 1
@@ -46,23 +51,19 @@ class Files:
         return system.makeQualified(location).depth()
 
     def first_line(self, path: str) -> str:
-        """The first non-blank line of a UTF-8 file, which may be compressed; empty if it has none."""
+        """The first line of a small UTF-8 file."""
         system, location = self.locate(path)
         stream = system.open(location)
         try:
-            codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
-            codec = codecs.getCodec(location)
-            content = codec.createInputStream(stream) if codec else stream
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(content, "UTF-8"))
-            return next((line for line in iter(reader.readLine, None) if line.strip()), "")
+            return self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
 
-    def mark(self, path: str, line: str = "") -> None:
-        """Create a one-line file unless it exists. It appears whole or not at all."""
+    def mark(self, path: str, line: str = "") -> bool:
+        """Create a one-line file and return true, unless it exists. It appears whole or not at all."""
         system, location = self.locate(path)
         if system.exists(location):
-            return
+            return False
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}") if line else location
         stream = system.create(draft, False)
         try:
@@ -71,6 +72,7 @@ class Files:
             stream.close()
         if line and not system.rename(draft, location):
             raise OSError(f"Could not create {path}")
+        return True
 
     def locate(self, path: str):
         """Hadoop's file system and path objects for ``path``."""

@@ -6,13 +6,14 @@ import datetime as dt
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytill import schemas
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 
 # Takes an address and a timeout in seconds; returns status and body, or raises if there is no answer.
 Transport = Callable[[str, float], tuple[int, str | None]]
+# Takes requests and the number of this attempt at them, from 1; returns each with an ``http_status`` and a
+# ``body``, both null after a timeout.
+BulkTransport = Callable[[DataFrame, int], DataFrame]
 
 ANSWER = schemas.schema(
     fetched_at=schemas.TIME, http_status=schemas.INT, body=schemas.TEXT, attempt=schemas.INT, error=schemas.TEXT
@@ -64,6 +68,26 @@ def fetch(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> Dat
     return spread.mapInArrow(partial(_fetch_batches, transport, policy), schemas.schema(requests.schema, ANSWER))
 
 
+def one_by_one(transport: Transport = urllib_transport, policy: FetchPolicy = FetchPolicy()) -> BulkTransport:
+    """Send each request's ``url`` through a transport once."""
+
+    def send(requests: DataFrame, attempt: int) -> DataFrame:
+        return fetch(requests, transport, replace(policy, attempts=1)).select(*requests.columns, "http_status", "body")
+
+    return send
+
+
+def recorded(responses: DataFrame, keys: Sequence[str]) -> BulkTransport:
+    """Replay landed answers: the nth attempt at a request gets the nth that was fetched for its ``keys``, if any."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("fetched_at", "response_id"))
+
+    def send(requests: DataFrame, attempt: int) -> DataFrame:
+        nth = responses.withColumn("place", place).where(F.col("place") == attempt).dropna(subset="http_status")
+        return requests.join(nth.select(*keys, "http_status", "body"), list(keys), "left")
+
+    return send
+
+
 def _fetch_batches(
     transport: Transport, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from skytill.operators.dimensions import DEFAULT_SENSITIVITIES
 from skytill.sources.csv_files import INVOICES_CSV, PRODUCTS_CSV, STORES_CSV, CsvLayout, read_csv
 from skytill.sources.drop_folder import read_drop_folder
 from skytill.sources.files import Files
+from skytill.sources.formats import no_rows
 
 
 class MissingTablesError(ValueError):
@@ -94,6 +95,13 @@ class RawInputs:
         """Landed answers from forecast addresses."""
         return self._parquet("forecast_responses", schemas.FORECAST_RESPONSES)
 
+    @cached_property
+    def store_periods(self) -> DataFrame:
+        """The register of when each store was open; empty if the chain keeps none."""
+        if not self.has("store_periods"):
+            return no_rows(self.spark, schemas.STORE_PERIODS)
+        return self._parquet("store_periods", schemas.STORE_PERIODS)
+
     def landed_files(self, subfolder: str) -> DataFrame:
         """The files waiting in one part of the drop folder, such as ``invoices`` or ``weather/2024-07-01``."""
         if not self.has("landed_files"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema
-from skytill.sources.tables import HEADED_CSV
+from skytill.sources.formats import HEADED_CSV
 
 
 @dataclass(frozen=True)

@@ -1,76 +1,57 @@
-"""Tables kept as folders of files, which can be replaced whole or day by day."""
+"""Tables kept as folders of files, in which every change is all or nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import secrets
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytill.operators.relational import estimated_bytes, overlay
+from skytill import schemas
+from skytill.functions.days import days_of
+from skytill.operators.relational import overlay
 from skytill.sources.files import Files
+from skytill.sources.formats import PARQUET, FileFormat
+from skytill.sources.inputs import MissingTablesError
 
-_SMALL_TABLE_BYTES = 10 << 20
 
+def day_of(segment: str) -> dt.date:
+    """The day of a segment of a table that is split by day."""
+    return dt.date.fromisoformat(segment.rpartition("=")[2])
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options under which values survive a write and a read."""
-
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
 
-
-PARQUET = FileFormat("parquet")
-JSON_LINES = FileFormat("json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-HEADED_CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
+def write_of(segment: str) -> str:
+    """The name that a segment shares with the others that were written with it."""
+    return segment.partition("/")[0]
 
 
 @dataclass(frozen=True)
-class Change:
-    """A rewrite of a table: the caller's tag for it, and its days or None for the whole table."""
-
-    tag: str | None
-    days: list[dt.date] | None
-
-
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
-
-
-def days_of(rows: DataFrame, column: str = "date") -> list[dt.date]:
-    """The distinct days in a column. The calendar bounds their number, whatever the row count."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+class Version:
+    """A state of a table: its segments, and the caller's tag for the change that added or dropped some."""
 
+    number: int = 0
+    segments: Sequence[str] = ()
+    changed: Sequence[str] = ()
+    tag: str | None = None
 
-def among_days(column: str, days: Collection[dt.date]) -> Column:
-    """Whether a date column holds one of the days. Unlike ``isin``, it takes one call to the JVM."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+    @property
+    def changed_days(self) -> list[dt.date]:
+        """The days on which this state differs from the one before."""
+        return sorted(set(map(day_of, self.changed)))
 
 
 class Table:
-    """A folder of files with a declared schema, split into one subfolder per day if asked.
+    """Rows with a declared schema, split by day if asked.
 
-    A table has one writer at a time, and a stop loses nothing. ``replace`` can simply be repeated,
-    because its rows come from elsewhere. The writes that change part of a table first save their
-    rows beside it, and the next writer finishes whichever one was cut short.
+    Stored files never change. Each write makes new segments, a folder for each of its days, and
+    then a numbered marker that lists the segments which now form the table. A reader goes by the
+    last marker, so it sees all of a change or none, and a failed write needs no cleaning. A table
+    takes one writer at a time.
     """
 
     def __init__(
@@ -86,110 +67,84 @@ class Table:
         self.schema = schema
         self.day_column = day_column
         self.file_format = file_format
-        parent, _, self.name = path.rpartition("/")
-        self._changes = f"{parent}/_changes/{self.name}"
+        self._parent, _, self.name = path.rpartition("/")
+        self._data, self._versions, self._started = f"{path}/_data", f"{path}/_versions", f"{path}/_STARTED"
         self._files = Files(spark)
 
+    def version(self) -> Version:
+        """The latest state; number 0 before any write has finished."""
+        number = self._files.last_number(self._versions)
+        return Version(**json.loads(self._files.first_line(f"{self._versions}/{number}"))) if number else Version()
+
     def exists(self) -> bool:
-        """Whether the table is whole, with or without rows: written to the end, and not in mid-rewrite."""
-        return self._files.exists(f"{self.path}/_READY") and self._is_applied(self._last_change())
+        """Whether a write has finished, with or without rows."""
+        return self._files.exists(f"{self._versions}/1")
 
     def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """All rows, or those of the given days without listing the others; none if there is no table."""
-        if days is None:
-            paths = [self.path] if self._files.exists(self.path) else []
-        else:
-            paths = [self._day_folder(day) for day in self._stored(days)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format.name).options(basePath=self.path, **self.file_format.options)
-        return reader.schema(self.schema).load(paths).select(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self.recover()
-        self._overwrite(rows)
-
-    def replace_days(self, rows: DataFrame, days: Collection[dt.date] = ()) -> None:
+        """All rows, or those of the given days. It is an error if a first write began and none has finished."""
+        if not self.exists() and self._files.exists(self._started):
+            raise MissingTablesError([self.name], self._parent)
+        return self.rows_so_far(days)
+
+    def rows_so_far(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """Like ``read``, for a writer that builds the table up and so may find none."""
+        return self.read_segments(self.segments(days)).drop("segment")
+
+    def segments(self, days: Collection[dt.date] | None = None) -> list[str]:
+        """The segments that hold all rows, or those of the given days."""
+        return [segment for segment in self.version().segments if days is None or day_of(segment) in days]
+
+    def read_segments(self, segments: Collection[str]) -> DataFrame:
+        """The rows of some segments, each with its ``segment``."""
+        layout = schemas.schema(self.schema, write=schemas.TEXT)
+        rows = self.file_format.read(self.spark, layout, self._data, sorted(segments))
+        levels = ["write", self.day_column] if self.day_column else ["write"]
+        folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in levels]
+        return rows.select(*self.schema.names, F.concat_ws("/", *folders).alias("segment"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that replaced, failed and running writes have made, and that the latest state does not read."""
+        used = set(self.segments())
+        writes, unused = set(map(write_of, used)), []
+        for write in self._files.names(self._data):
+            if write not in writes:
+                unused.append(write)
+            elif self.day_column:
+                unused += [f"{write}/{name}" for name in self._files.names(f"{self._data}/{write}") if "=" in name]
+        return [f"{self._data}/{folder}" for folder in unused if folder not in used]
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make ``rows`` the table's whole content."""
+        before = self.version()
+        self._commit(before, self._write(rows), before.segments, tag)
+
+    def replace_days(self, rows: DataFrame, days: Collection[dt.date] = (), tag: str | None = None) -> None:
         """Replace each day that has ``rows``, and empty those of ``days`` that have none."""
-        self.recover()
-        self.rewrite(rows, days)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored files."""
-        self.recover()
-        # Hadoop commits all task output under the attempt's number, even that of a killed earlier job.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).mode("append").options(**attempt).save(self.path)
-        self._files.mark(f"{self.path}/_READY")
-
-    def rewrite(self, rows: DataFrame, days: Collection[dt.date] | None = None, tag: str | None = None) -> None:
-        """Replace the table, or some days, by rows derived from it. Call ``recover`` before deriving them."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self._changes}/rows")
-        note = {"tag": tag, "days": None if days is None else sorted(map(str, days))}
-        self._files.mark(f"{self._changes}/saved/{self._last_change() + 1}", json.dumps(note))
-        self.recover()
+        before, added = self.version(), self._write(rows)
+        replaced = {*days, *map(day_of, added)}
+        self._commit(before, added, [segment for segment in before.segments if day_of(segment) in replaced], tag)
+
+    def append(self, rows: DataFrame, instead_of: Collection[str] = (), tag: str | None = None) -> None:
+        """Add rows, and in the same step drop the segments ``instead_of``."""
+        self._commit(self.version(), self._write(rows), instead_of, tag)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], tag: str | None = None) -> None:
         """Add ``rows`` or put them in place of stored rows with their key; only their days are rewritten."""
-        self.recover()
-        days = days_of(rows, self.day_column) if self.day_column else None
-        self.rewrite(overlay(self.read(days), rows, keys), days, tag)
-
-    def recover(self) -> Change | None:
-        """Finish the latest rewrite if it was stopped, and say which one it was."""
-        last = self._last_change()
-        if not last:
-            return None
-        note = json.loads(self._files.first_line(f"{self._changes}/saved/{last}"))
-        change = Change(note["tag"], None if note["days"] is None else list(map(dt.date.fromisoformat, note["days"])))
-        if not self._is_applied(last):
-            rows = self.spark.read.schema(self.schema).parquet(f"{self._changes}/rows")
-            if change.days is None:
-                self._overwrite(rows)
-            else:
-                self._overwrite_days(rows, change.days)
-            self._files.mark(f"{self._changes}/applied/{last}")
-        return change
-
-    def _last_change(self) -> int:
-        return self._files.last_number(f"{self._changes}/saved")
-
-    def _is_applied(self, change: int) -> bool:
-        return not change or self._files.exists(f"{self._changes}/applied/{change}")
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
-        self._files.mark(f"{self.path}/_READY")
-
-    def _overwrite_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
-        stored = self._stored(days)
-        emptied = set(stored) - set(days_of(rows, self.day_column)) if stored else ()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        # A dynamic overwrite leaves alone the days for which it gets no rows.
-        for day in emptied:
-            blank = no_rows(self.spark, self.schema).drop(self.day_column)
-            self._formatted(blank.write).mode("overwrite").save(self._day_folder(day))
-        self._files.mark(f"{self.path}/_READY")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
-        if not self.day_column:
-            return self._formatted(rows.write)
-        # Rebalancing gives each day few files and splits a large day among tasks. On a small
-        # table it would leave a single task to create the files of all days, one by one.
-        if estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
-            by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+        if self.day_column:
+            self.replace_days(overlay(self.rows_so_far(days_of(rows, self.day_column)), rows, keys), tag=tag)
         else:
-            by_day = rows.hint("rebalance", self.day_column)
-        return self._formatted(by_day.write).partitionBy(self.day_column)
+            self.replace(overlay(self.rows_so_far(), rows, keys), tag)
 
-    def _formatted(self, writer: DataFrameWriter) -> DataFrameWriter:
-        return writer.format(self.file_format.name).options(**self.file_format.options)
-
-    def _day_folder(self, day: dt.date) -> str:
-        return f"{self.path}/{self.day_column}={day}"
-
-    def _stored(self, days: Collection[dt.date]) -> list[dt.date]:
-        folders = set(self._files.names(self.path)) if days else ()
-        return [day for day in sorted(set(days)) if f"{self.day_column}={day}" in folders]
+    def _write(self, rows: DataFrame) -> list[str]:
+        self._files.mark(self._started)
+        write = f"write={uuid.uuid4().hex}"
+        self.file_format.writer(rows.select(*self.schema.names), self.day_column).save(f"{self._data}/{write}")
+        if not self.day_column:
+            return [write]
+        return [f"{write}/{name}" for name in self._files.names(f"{self._data}/{write}") if "=" in name]
+
+    def _commit(self, before: Version, added: Collection[str], dropped: Collection[str], tag: str | None) -> None:
+        segments = {*before.segments, *added}.difference(dropped)
+        after = Version(before.number + 1, sorted(segments), sorted({*added, *dropped}), tag)
+        if not self._files.mark(f"{self._versions}/{after.number}", json.dumps(asdict(after))):
+            raise RuntimeError(f"Another writer has changed {self.path} meanwhile")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytill import schemas
 from skytill.session import scratch_folder
+from skytill.sources.formats import HEADED_CSV, JSON_LINES, DayFolders
 from skytill.sources.inputs import MissingTablesError
-from skytill.sources.tables import HEADED_CSV, JSON_LINES, Table
+from skytill.sources.tables import Table
 
 CORE_TABLES = ("stores", "products", "transactions", "weather", "sales_fact")
 
@@ -97,9 +98,15 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/weather/records", schemas.COLLECTED_WEATHER, "file_date", JSON_LINES)
 
     @cached_property
-    def daily_weather_files(self) -> Table:
+    def daily_weather_files(self) -> DayFolders:
         """The combined weather CSV of each day."""
-        return Table(self.spark, f"{self.root}/weather/daily", schemas.DAILY_WEATHER_FILES, "file_date", HEADED_CSV)
+        path = f"{self.root}/weather/daily"
+        return DayFolders(self.spark, path, schemas.DAILY_WEATHER_FILES, "file_date", HEADED_CSV)
+
+    @cached_property
+    def weather_attempts(self) -> Table:
+        """The status and body of every attempt in the latest fetch of each day's weather."""
+        return Table(self.spark, f"{self.root}/weather/attempts", schemas.WEATHER_ATTEMPTS, "request_date")
 
     @cached_property
     def weather_versions(self) -> Table:
@@ -116,6 +123,11 @@ class Warehouse:
         """The per-city files of each day that are not sound JSON; combining a day replaces them."""
         return Table(self.spark, f"{self.root}/quarantine/weather_files", schemas.UNREADABLE_FILES, "file_date")
 
+    def tables(self) -> list[Table]:
+        """All tables, loaded or not."""
+        parts = [getattr(self, name) for name, member in vars(Warehouse).items() if isinstance(member, cached_property)]
+        return [part for part in parts if isinstance(part, Table)]
+
     def quarantine(self, name: str, rows: DataFrame, delivery: str = "latest") -> None:
         """Set refused rows aside, replacing those of an earlier run over the same delivery."""
         rows.write.parquet(f"{self.root}/quarantine/{name}/{delivery}", mode="overwrite")
@@ -134,6 +146,7 @@ class Warehouse:
             raise MissingTablesError(missing, self.root)
 
     def register_views(self) -> None:
-        """Make the five core tables, as they are now, available to ``spark.sql`` by name."""
+        """Make the five core tables, as they are now, available to ``spark.sql`` by name. All must be loaded."""
+        self.require(*CORE_TABLES)
         for name in CORE_TABLES:
             getattr(self, name).read().createOrReplaceTempView(name)

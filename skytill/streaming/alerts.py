@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytill.functions.days import among_days, days_of
 from skytill.operators.alerts import alert_changes, alert_snapshots
 from skytill.session import cached, side_by_side
-from skytill.sources.tables import among_days, days_of
 from skytill.sources.warehouse import Warehouse
 
 

@@ -42,7 +42,7 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    file_count = Files(spark).count(folder) - Files(spark).exists(f"{folder}/_SUCCESS")
     return arriving_files(spark, folder, rows.schema, files_per_batch=max(1, math.ceil(file_count / batches)))
 
 

@@ -1,41 +1,62 @@
 """Batch handlers for arriving invoice lines.
 
 Lines add to what is stored, so a batch must not be applied twice. Each table remembers the tag
-of its latest rewrite, and a batch that comes again after a restart is recognised by it.
+of its latest change, and a batch that comes again after a restart is recognised by it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytill.functions.days import days_of
 from skytill.operators import fact
-from skytill.operators.relational import has_hot_key, union_all
-from skytill.operators.transactions import TRANSACTION_KEY, merge_lines, stored_rivals, to_transactions
+from skytill.operators.relational import union_all
+from skytill.operators.transactions import TRANSACTION_KEY, to_transactions
 from skytill.plans.load import check_lines
-from skytill.session import cached, side_by_side
-from skytill.sources.tables import Table, days_of
+from skytill.session import cached, scratch_table, side_by_side
+from skytill.sources.key_summary import KeySummary
+from skytill.sources.tables import Table, day_of
 from skytill.sources.warehouse import Warehouse
 from skytill.streaming.weather import reload_days
 
+# A batch that adds to a day with so many segments joins them into one.
+MOST_SEGMENTS_PER_DAY = 16
+
 
 def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[dt.date]:
-    """Fold a batch of invoice lines into the transactions table, and return the days rewritten."""
+    """Fold a batch of invoice lines into the transactions table, and return the days that changed.
+
+    A line may add to or displace a sale of any date. Only the segments that may hold its invoice
+    are searched for one, and only those that do hold one are written again.
+    """
     table = warehouse.transactions
+    summary = KeySummary(table, "transaction_id")
 
     def fold_in(accepted: DataFrame) -> None:
-        with cached(merge_lines(accepted).withColumn("date", F.to_date("sold_at"))) as arrived:
-            # A line may displace a sale that is stored under another date.
-            days = days_of(union_all([arrived, stored_rivals(table.read(), arrived)]))
-            contenders = union_all([table.read(days), arrived])
-            table.rewrite(to_transactions(contenders, has_hot_key(arrived, TRANSACTION_KEY)), days, tag)
+        with (
+            scratch_table(to_transactions(accepted)) as arrived,
+            scratch_table(summary.rows_near(arrived).join(arrived, TRANSACTION_KEY, "left_semi")) as rivals,
+        ):
+            stale = {*rivals.agg(F.collect_set("segment")).first()[0], *_crowded_segments(table, arrived)}
+            bystanders = union_all([table.read_segments(stale), arrived]).join(rivals, TRANSACTION_KEY, "left_anti")
+            contenders = union_all([rivals, arrived.join(rivals, TRANSACTION_KEY, "left_semi")])
+            table.append(union_all([bystanders, to_transactions(contenders)]), instead_of=stale, tag=tag)
+        summary.update()
 
     return _apply_once(warehouse, table, lines, tag, fold_in)
 
 
+def _crowded_segments(table: Table, arrived: DataFrame) -> list[str]:
+    counts = Counter(map(day_of, table.segments()))
+    crowded = {day for day, count in counts.items() if count >= MOST_SEGMENTS_PER_DAY}
+    return table.segments(crowded.intersection(days_of(arrived))) if crowded else []
+
+
 def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[dt.date]:
     """Add a batch of invoice lines to the hourly takings, and return the days rewritten."""
     table = warehouse.store_hours
@@ -43,9 +64,9 @@ def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
     def fold_in(accepted: DataFrame) -> None:
         with cached(fact.hourly_sales(accepted)) as arrived:
             days = days_of(arrived)
-            totals = fact.add_up_hours(table.read(days).drop("is_rainy").unionByName(arrived))
+            totals = fact.add_up_hours(table.rows_so_far(days).drop("is_rainy").unionByName(arrived))
             stores, weather = warehouse.stores.read(), warehouse.weather.read(days)
-            table.rewrite(fact.with_store_and_weather(totals, stores, weather, ["hour_start"]), days, tag)
+            table.replace_days(fact.with_store_and_weather(totals, stores, weather, ["hour_start"]), tag=tag)
 
     return _apply_once(warehouse, table, lines, tag, fold_in)
 
@@ -53,13 +74,11 @@ def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
 def _apply_once(
     warehouse: Warehouse, table: Table, lines: DataFrame, tag: str, fold_in: Callable[[DataFrame], None]
 ) -> list[dt.date]:
-    latest = table.recover()
-    if latest is None or latest.tag != tag:
+    if table.version().tag != tag:
         check = check_lines(warehouse, lines)
         warehouse.quarantine(f"lines_for_{table.name}", check.refused, tag)
         fold_in(check.accepted)
-        latest = table.recover()
-    return latest.days
+    return table.version().changed_days
 
 
 def lines_and_weather(lines: DataFrame, records: DataFrame) -> DataFrame:

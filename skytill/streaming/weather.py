@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytill.functions.days import days_of
 from skytill.functions.parsing import strict_date
 from skytill.operators.relational import union_all
 from skytill.operators.weather import as_only_version, newest_versions
 from skytill.plans.collect import combine_weather_files, store_answers
 from skytill.plans.load import load_weather
 from skytill.sources.drop_folder import read_drop_folder
-from skytill.sources.tables import days_of
 from skytill.sources.warehouse import Warehouse
 
 
@@ -29,9 +29,8 @@ def reload_days(warehouse: Warehouse, records: DataFrame, tag: str) -> list[dt.d
     version are therefore kept unchecked, and the day is always loaded from all of them.
     """
     versions = warehouse.weather_versions
-    versions.recover()
     days = days_of(records, "file_date")
-    versions.rewrite(newest_versions(versions.read(days).unionByName(records)).distinct(), days, tag)
+    versions.replace_days(newest_versions(versions.rows_so_far(days).unionByName(records)).distinct(), tag=tag)
     load_weather(warehouse, versions.read(days), days)
     return days
 

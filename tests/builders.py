@@ -19,7 +19,7 @@ from skytill import schemas
 COOL, MODERATE, HOT = "Cool (< 25°C)", "Moderate (25-30°C)", "Hot (> 30°C)"
 INPUTS = (
     "locations raw_stores raw_products invoice_lines weather_records weather_responses "
-    "alert_responses point_responses forecast_responses landed_files"
+    "alert_responses point_responses forecast_responses landed_files store_periods"
 ).split()
 
 

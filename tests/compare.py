@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from skytill.queries import plain_sql
+from skytill.sources.tables import Table
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -25,13 +28,18 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def run_sql(folder: str, name: str, select: str = "SELECT * FROM result") -> duckdb.DuckDBPyRelation:
-    """``select`` over the ``result`` of the named statement on the inputs in a folder."""
+def with_views(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view of each table in a folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-    return connection.sql(f"WITH result AS ({plain_sql(name)}) {select}")
+    return connection
+
+
+def run_sql(folder: str, name: str, select: str = "SELECT * FROM result") -> duckdb.DuckDBPyRelation:
+    """``select`` over the ``result`` of the named statement on the inputs in a folder."""
+    return with_views(folder).sql(f"WITH result AS ({plain_sql(name)}) {select}")
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
@@ -46,6 +54,11 @@ def data_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def table_files(table: Table, *days: dt.date) -> list[Path]:
+    """The part files that now make up a table, or some of its days."""
+    return sorted(Path(unquote(urlparse(uri).path)) for uri in table.read(days or None).inputFiles())
+
+
 def folder_text(folder: str | Path) -> str:
     """The text of a folder's part files, in order."""
     return "".join(path.read_text(encoding="utf-8") for path in data_files(folder))

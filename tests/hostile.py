@@ -95,4 +95,7 @@ def hostile_inputs(seed: int) -> dict[str, list]:
             (n, pick("uvwxy"), *answer(properties=sparse(periods=some(period, 8)))) for n in range(30)
         ],
         "landed_files": [weather_file(number) for number in range(60)],
+        "store_periods": [
+            (n % 12, mostly(day(pick([-9, 3, 8])), None), pick([day(3), day(6), None])) for n in range(20)
+        ],
     }

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 
 from skytill import schemas
+from skytill.functions.days import days_from
 from skytill.operators import collection
 from skytill.operators.forecasts import resolve_forecasts
 from skytill.plans import collect, load
-from skytill.sources.http import FetchPolicy, urllib_transport
+from skytill.sources.http import FetchPolicy, recorded, urllib_transport
 from skytill.sources.inputs import RawInputs
 from tests.builders import TINY_CHAIN, at, daily_body, day, frame
-from tests.compare import assert_rows, data_files, folder_text, rows_of
+from tests.compare import assert_rows, data_files, rows_of, table_files
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def locations(spark):
 
 def test_requests_cover_each_city_and_day(spark):
     one = frame(spark, schemas.LOCATIONS, [("Dún Eo", 0.00012, -107.0)])
-    requests = collection.weather_requests(one, day(1), day(2), "https://weather.invalid", "UTC").collect()
+    requests = collection.weather_requests(one, days_from(day(1), day(2)), "https://weather.invalid", "UTC").collect()
     assert [request[:3] for request in requests] == [("Dún Eo", day(n), "dún_eo") for n in (1, 2)]
     assert requests[1].url == (
         "https://weather.invalid?latitude=0.0001&longitude=-107.0000"
@@ -33,7 +34,7 @@ def test_requests_cover_each_city_and_day(spark):
         "&timezone=UTC&start_date=2024-04-02&end_date=2024-04-02"
     )
     with pytest.raises(ValueError):
-        collection.weather_requests(one, day(2), day(1), "https://weather.invalid")
+        days_from(day(2), day(1))
 
 
 def test_the_latest_usable_answer_wins_and_a_rerun_replaces_one_record(spark, locations, warehouse):
@@ -61,11 +62,11 @@ def test_the_latest_usable_answer_wins_and_a_rerun_replaces_one_record(spark, lo
     second_day = data_files(f"{daily.path}/file_date={day(2)}")
 
     again = [(11, "Dún Eo", day(1), at(5), 200, daily_body(23.0)), (12, "Cedar", day(2), at(5), 200, daily_body())]
-    collect.collect_weather(warehouse, frame(spark, schemas.WEATHER_RESPONSES, again), locations, day(1))
+    collect.collect_weather(warehouse, frame(spark, schemas.WEATHER_RESPONSES, again), locations, [day(1)])
     expected = [(day(1), "Cedar", None), (day(1), "Dún Eo", 23.0), (day(2), "Cedar", 22.0)]
     assert_rows(daily.read().select("date", "city", "temperature_max"), expected)
     assert data_files(f"{daily.path}/file_date={day(2)}") == second_day
-    records = folder_text(f"{warehouse.collected_weather.path}/file_date={day(1)}").splitlines()
+    records = "".join(file.read_text() for file in table_files(warehouse.collected_weather, day(1))).splitlines()
     assert sorted(json.loads(record)["city_slug"] for record in records) == ["cedar", "dún_eo"]
 
     load.load_weather_file(warehouse, f"{daily.path}/file_date={day(1)}", day(1))
@@ -107,6 +108,21 @@ def test_fetching_retries_and_lands_every_attempt_once(spark, locations, warehou
     assert collection.usable_records(collection.judge_answers(inputs.weather_responses, locations)).count() == 8
 
 
+def test_timeouts_and_bad_bodies_are_tried_again_and_cities_that_share_a_slug_stay_apart(spark, warehouse):
+    twins = frame(spark, schemas.LOCATIONS, [(city, 1.0, 2.0, "North") for city in ("A b", "a b")])
+    answers = [(None, daily_body()), (200, "{}"), (200, daily_body(13.0)), (200, daily_body(14.0))]
+    rows = [(n, "A b", day(1), at(2), *answer) for n, answer in enumerate(answers)]
+    rows.append((9, "a b", day(1), at(2), 200, daily_body(14.0)))
+    replay = recorded(frame(spark, schemas.WEATHER_RESPONSES, rows), ["city", "request_date"])
+    for _ in range(2):
+        collect.fetch_daily_weather(warehouse, twins, [day(1)], collect.DailyService("", replay, wait_seconds=0))
+    attempts = warehouse.weather_attempts.read()
+    assert rows_of(attempts, "city", "attempt") == [("A b", 1), ("A b", 2), ("A b", 3), ("a b", 1)]
+    collect.collect_weather(warehouse, attempts, twins)
+    records = rows_of(warehouse.collected_weather.read(), "city", "city_slug", "temperature_max")
+    assert records == [("A b", "a_b", 13.0), ("a b", "a_b", 14.0)]
+
+
 def test_the_standard_transport_follows_only_http():
     with pytest.raises(ValueError):
         urllib_transport("file:///made/up", 1)

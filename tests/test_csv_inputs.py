@@ -7,13 +7,15 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.plans import load
 from skytill.plans.sales_data import SalesData
+from skytill.session import setting
 from skytill.sources.csv_files import INVOICES_CSV, PRODUCTS_CSV, STORES_CSV, read_csv
 from skytill.sources.inputs import RawInputs
-from tests.builders import TINY_CHAIN, day
+from tests.builders import TINY_CHAIN, at, day
 from tests.compare import assert_rows, rows_of
 
 WEATHER_HEADER = "date,city,region,temperature_max,temperature_min,rain_sum,precipitation_hours\n"
@@ -47,6 +49,34 @@ def test_products_with_odd_names_costs_and_no_sensitivities(spark, warehouse, tm
     assert (refused.reason, json.loads(refused.raw_values)[refused.bad_field]) == ("unreadable_field", "4,20")
 
 
+def test_quoted_line_breaks_and_odd_amounts_neither_lose_nor_invent_a_sale(spark, tiny_chain, warehouse, tmp_path):
+    header = ["Note", *(INVOICES_CSV.header(name) for name in INVOICES_CSV.schema.names)]
+
+    def record(invoice, total="10.50", note=""):
+        return [note, invoice, at(1), 1, 10, 1, total, 100]
+
+    folder = tmp_path / "invoice_lines.csv"
+    folder.mkdir()
+    write_csv(folder / "broken.csv", [header, record("C\nD"), record("E", note="one\r\n\ntwo"), record("F")])
+    write_csv(folder / "plain.csv", [header, record('"G",'), record("H", "1.005"), record("I", "1" + "0" * 17)])
+    (folder / "empty.csv").touch()
+    load.load_dimensions(warehouse, RawInputs(spark, tiny_chain))
+    load.load_transactions(warehouse, RawInputs(spark, tmp_path).invoice_lines)
+    loaded = warehouse.transactions.read().select("transaction_id", "total_amount")
+    assert_rows(loaded, [(invoice, 10.5) for invoice in ("C\nD", "E", "F", '"G",')])
+    refused = warehouse.quarantined("invoice_lines").select("invoice_id", "bad_field")
+    assert_rows(refused, [("H", "Line Total"), ("I", "Line Total")])
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_split_among_tasks(spark, tmp_path):
+    header = [STORES_CSV.header(name) for name in STORES_CSV.schema.names]
+    write_csv(tmp_path / "stores.csv", [header, *([n, 'The "Shop", Ltd', "", "", "", ""] for n in range(2000))])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10k"):
+        stores = read_csv(spark, f"{tmp_path}/stores.csv", STORES_CSV)
+        per_task = [count for _, count in stores.groupBy(F.spark_partition_id()).agg(F.count("store_id")).collect()]
+    assert len(per_task) > 3 and sum(per_task) == 2000
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "stores.csv.gz").write_bytes(gzip.compress(b"Store ID,Store Name,Country,Number of Employees\n"))
     with pytest.raises(ValueError, match="City, ZIP Code"):

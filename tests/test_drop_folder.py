@@ -139,13 +139,15 @@ def test_late_invoices_never_change_a_stored_row(spark, tiny_chain, warehouse):
     before = warehouse.transactions.read().collect()
     first = f"I2,{at(1)},1,10,1,1,1\nL1,{at(3)},1,10,1,2.50,1\nL1,{at(4)},1,10,1,9,1\nL2,,1,10,1,1,1\n"
     second = f"L1,{at(3)},1,10,1,2.50,1\nL3,{at(3)},1,10,1,1.999,1\n"
-    files = [(f"invoices/{n}.csv", at(9), INVOICE_HEADER + text) for n, text in enumerate([first, second])]
+    huge = f"L9,{at(3)},1,10,1,{10**17},1\n"
+    files = [(f"invoices/{n}.csv", at(9), INVOICE_HEADER + text) for n, text in enumerate([first, second, huge])]
     late = ("L1", day(3), 1, 10, 2, 5.0, 1, at(3))
 
     assert_rows(updates.merge_late_invoices(warehouse, frame(spark, schemas.LANDED_FILES, files)), [late])
     assert updates.merge_late_invoices(warehouse, frame(spark, schemas.LANDED_FILES, files)).isEmpty()
     assert_rows(warehouse.transactions.read(), [*before, late])
-    assert rows_of(warehouse.quarantined("late_invoice_lines"), "reason") == [("missing_key",), ("unreadable_field",)]
+    reasons = rows_of(warehouse.quarantined("late_invoice_lines"), "reason")
+    assert reasons == [("amount_too_large",), ("missing_key",), ("unreadable_field",)]
 
 
 def test_merging_late_invoices_by_hand(spark, small_inputs):

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from skytill import cli, schemas
 from skytill.operators.fact import sales_fact
 from skytill.plans import insights, load, nightly, updates
+from skytill.plans.collect import DailyService
 from skytill.plans.journal import resumable_run
 from skytill.plans.sales_data import SalesData
 from skytill.sources.database import Database
 from skytill.sources.documents import FINAL_REPORT, REGION_DOCUMENT
+from skytill.sources.http import FetchPolicy, one_by_one
 from skytill.sources.inputs import RawInputs
 from skytill.sources.warehouse import Warehouse
-from tests.builders import HOT, MODERATE, TINY_CHAIN, day, frame, write_inputs
-from tests.compare import assert_matches_sql, assert_rows, data_files, folder_text, rows_of
+from tests.builders import HOT, MODERATE, TINY_CHAIN, daily_body, day, frame, write_inputs
+from tests.compare import assert_matches_sql, assert_rows, data_files, folder_text, rows_of, table_files
 
 REPORT_WITHOUT_FINDINGS = (
     "# Weather and Sales Relationship Analysis\nDate generated: 2024-04-03\n\n"
@@ -91,21 +93,42 @@ def test_a_stopped_night_without_any_weather_resumes_and_reports_nothing(spark,
         patch.setattr(load, "build_fact", stop)
         nightly.run_nightly(RawInputs(spark, folder), warehouse, day(3))
     assert not Path(warehouse.root, "reports").exists()
-    transactions = data_files(warehouse.transactions.path)
+    transactions = table_files(warehouse.transactions)
 
-    cli.main(["nightly", "--inputs", folder, "--warehouse", warehouse.root, "--date", str(day(3))])
-    assert data_files(warehouse.transactions.path) == transactions
+    cli.main(["nightly", "--inputs", folder, "--warehouse", warehouse.root, "--date", str(day(3)), "--all-days"])
+    assert table_files(warehouse.transactions) == transactions
     assert folder_text(f"{warehouse.root}/{insights.REPORT_TEXT_FOLDER}") == REPORT_WITHOUT_FINDINGS
     document = json.loads(folder_text(f"{warehouse.root}/{REGION_DOCUMENT.folder}"))
     assert document == {"title": "Weather Impact on Sales by Region", "findings": []}
 
 
+def test_a_night_touches_only_its_own_weather(spark, tiny_chain, warehouse):
+    wet = daily_body(rain=9.0)
+
+    def made_up_service(url, timeout_seconds):
+        return (200, wet) if "latitude=21" in url and f"start_date={day(1)}" in url else (404, "unknown")
+
+    def files_of_second_day():
+        tables = warehouse.weather, warehouse.collected_weather
+        combined = data_files(f"{warehouse.daily_weather_files.path}/file_date={day(2)}")
+        return [combined, *(table_files(table, day(2)) for table in tables)]
+
+    cli.main(["nightly", "--inputs", tiny_chain, "--warehouse", warehouse.root, "--date", str(day(2))])
+    untouched = files_of_second_day()
+    service = DailyService("https://daily.invalid", one_by_one(made_up_service, FetchPolicy(tasks=1)), wait_seconds=0)
+    nightly.run_nightly(RawInputs(spark, tiny_chain), warehouse, day(3), [day(1)], service)
+
+    assert all(untouched) and files_of_second_day() == untouched
+    assert rows_of(warehouse.weather_attempts.read(), "request_date") == [(day(1),)] * 4
+    assert rows_of(warehouse.weather.read([day(1)]), "city", "rain_sum") == [("Ash Ford", 9.0), ("Birch Bay", 9.0)]
+    assert warehouse.sales_fact.read().where("is_rainy").agg(F.sum("total_sales")).first()[0] == 350
+
+
 def test_corrections_rewrite_only_the_dates_that_change(spark, tiny_chain, warehouse):
     data = SalesData(spark, tiny_chain)
     warehouse.weather.replace(data.weather)
     warehouse.sales_fact.replace(data.fact)
-    first_day = [f"{table.path}/date={day(1)}" for table in (warehouse.weather, warehouse.sales_fact)]
-    untouched = list(map(data_files, first_day))
+    untouched = [table_files(table, day(1)) for table in (warehouse.weather, warehouse.sales_fact)]
     corrections = [
         (day(1), "Ash Ford", "North", 25.0, 10.0, 0.0, 0.0),
         (day(2), "Ash Ford", "North", 31.0, 10.0, None, 0.0),
@@ -119,7 +142,7 @@ def test_corrections_rewrite_only_the_dates_that_change(spark, tiny_chain, wareh
     assert updates.correct_weather(warehouse, corrections).isEmpty()
     assert updates.refresh_fact(warehouse) == [day(2)]
     assert updates.refresh_fact(warehouse) == []
-    assert list(map(data_files, first_day)) == untouched
+    assert [table_files(table, day(1)) for table in (warehouse.weather, warehouse.sales_fact)] == untouched
     rebuilt = sales_fact(data.transactions, data.stores, data.products, warehouse.weather.read())
     assert_rows(warehouse.sales_fact.read(), rebuilt)
 

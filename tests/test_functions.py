@@ -62,7 +62,7 @@ def test_numbers_must_be_plain_and_fit(spark):
         "1.255": (None, None, 1.255),
         **dict.fromkeys(["+1", " 1", "1e3", "1,5", "NaN", "٣"], (None, None, None)),
     }
-    readers = parsing.strict_integer("x", "int"), parsing.strict_decimal("x", 2), parsing.strict_decimal("x")
+    readers = parsing.strict_integer("x", "int"), parsing.strict_money("x"), parsing.strict_decimal("x")
     check(spark, "string", cases, *readers)
 
 
@@ -71,7 +71,7 @@ def test_json_must_be_exactly_one_fitting_object(spark):
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1,"b":[}', '{"a"']
     other = ['[{"a":1}]', '{"a":"1"}', "null", "5", "", None]
     cases = {' {"b": {},\n "a": 1}\n': (1.0,), '{"A":1}': (None,), **dict.fromkeys(broken + other)}
-    check(spark, "string", cases, json_values.json_document("x", "struct<a: double>"))
+    check(spark, "string", cases, json_values.json_document("x", "a: double"))
 
 
 def test_json_values_keep_their_types(spark):

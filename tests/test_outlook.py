@@ -40,6 +40,26 @@ def test_alert_digests_tell_absent_from_null(spark):
     assert rows_of(alerts.listed_alerts(responses), "position", "severity") == [(1, None), (2, "Unknown")]
 
 
+def test_the_last_of_a_repeated_key_counts_in_a_session_with_default_settings(spark):
+    session = spark.newSession()
+    repeated = '{"features": 1, "features": [{"properties": {"event": "Calm", "x": 1, "event": "Gale", "x": 2}}]}'
+    assert rows_of(alerts.listed_alerts(alert_answers(session, (200, repeated))), "event") == [("Gale",)]
+
+    session = spark.newSession()
+    located = '{"geometry": {"x": 1, "x": 2}, "properties": 1, "properties": {"forecast": "old", "forecast": "new"}}'
+    foretold = '{"properties": {"periods": [], "periods": [{"name": "Then", "name": "Now"}]}}'
+    points = frame(session, schemas.POINT_RESPONSES, [point(1, body=located)])
+    answers = frame(session, schemas.FORECAST_RESPONSES, [(1, "new", at(1), 200, foretold)])
+    assert rows_of(forecasts.forecast_periods(points, answers), "name") == [("Now",)]
+
+
+def test_a_body_that_is_more_or_less_than_one_object_is_refused(spark):
+    quiet = '{"features":[]}'
+    bodies = [quiet + ending for ending in ('],"x":[', ',{}],"x":[', "]}", f",{quiet}", ",")] + ['{"x":[', ""]
+    digests = alerts.alert_digests(alert_answers(spark, *[(200, body) for body in bodies]))
+    assert rows_of(digests, "digest") == [(FAILED,)] * len(bodies)
+
+
 def test_history_takes_the_last_sighting_even_if_it_knows_less(spark):
     full = {"id": "a", "event": "Gale", "severity": "Minor", "onset": "2024-04-01T06:00:00"}
     sparse = {"id": "a", "severity": None, "onset": "2024-04-01 06:00:00", "expires": "2024-04-02T00:00:00"}

@@ -21,16 +21,47 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_fact_table_without_broadcasts_salts_every_join(spark, small_inputs, cluster_sized):
+def above_invoice_lines(plan: str) -> list[str]:
+    """The one scan of invoice lines and each step that its rows then pass."""
+    steps = [re.match(r"([ :+-]*)(.*)", text).groups() for text in plan.splitlines()]
+    [scan] = [number for number, (_, step) in enumerate(steps) if step.startswith("FileScan parquet [invoice_id")]
+    path = [steps[scan]]
+    for indent, step in reversed(steps[:scan]):
+        if len(indent) < len(path[-1][0]):
+            path.append((indent, step))
+    return [re.sub(r"#\d+L?", "", step) for _, step in path]
+
+
+def shuffle_keys(steps: list[str]) -> list[str]:
+    return [found[1] for step in steps if (found := re.match(r"Exchange hashpartitioning\((.*), \d+\)", step))]
+
+
+def test_a_large_fact_table_salts_every_join_and_shuffles_no_raw_lines(spark, small_inputs, cluster_sized):
     fact = SalesData(spark, small_inputs).fact
     plan = plan_of(fact)
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
-    assert len(re.findall("Exchange hashpartitioning.*transaction_id", plan)) == 1
     assert all("_salt" in join for join in re.findall("SortMergeJoin.*", plan))
-    assert all("file_date" in join for join in re.findall("BroadcastHashJoin.*", plan))
+    steps = above_invoice_lines(plan)
+    assert "PushedFilters: [IsNotNull(" in steps[0]
+    assert shuffle_keys(steps) == [
+        "transaction_id, product_id, sold_at, store_id, customer_id",
+        "_w0, transaction_id, product_id",
+        "date, store_id, product_id",
+        "_day, store_id, _salt",
+        "product_id, _salt",
+    ]
     assert_matches_sql(fact, small_inputs, "build_sales_fact")
 
 
+def test_product_days_are_added_up_before_anything_is_joined(spark, small_inputs, cluster_sized):
+    keys = shuffle_keys(above_invoice_lines(plan_of(SalesData(spark, small_inputs).product_days)))
+    assert keys[2:4] == ["date, store_id, product_id", "_day, store_id, _salt"]
+
+
+def test_basket_counts_do_not_copy_rows(spark, tiny_chain):
+    assert "Expand" not in plan_of(catalog()["basket_metrics_by_weather"](spark, tiny_chain))
+
+
 @pytest.mark.parametrize("customers", [1, 5000], ids=["copies of a line", "a shared invoice id"])
 def test_a_hot_invoice_is_reduced_before_each_shuffle(spark, tmp_path, customers):
     lines = [line(f"I{n}", at(1)) for n in range(10_000)]

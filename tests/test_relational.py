@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from skytill.operators.components import connected_components
 from skytill.operators.ordering import number_rows, running_total, top_ranked
+from skytill.operators.references import ReferenceCheck
 from skytill.operators.relational import changed_rows, fits_broadcast, join_lookup
+from skytill.session import materialize, setting
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
@@ -23,6 +25,22 @@ def test_salted_join_equals_plain_join(spark, cluster_sized, how):
     assert_rows(join_lookup(rows, table, ["key"], how, spread_by=["n"]), rows.join(table, "key", how))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(2000, numPartitions=1).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 500)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        assert fits_broadcast(table.select("key")) and not fits_broadcast(table)
+        joined = join_lookup(spark.range(10**6).toDF("key"), table, ["key"], spread_by=["key"])
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("most_orphans", [0, 100], ids=["many orphans", "few orphans"])
+def test_unknown_ids_are_found_in_large_tables(spark, cluster_sized, most_orphans):
+    rows = frame(spark, "a long, b long", [(1, 1), (1, 2), (2, 2), (None, 3)])
+    check = ReferenceCheck(rows, {"a": spark.range(2).toDF("a"), "b": spark.range(2, 4).toDF("b")}, most_orphans)
+    marked = check.mark(rows).select("a", "b", check.is_unknown("a"), check.is_unknown("b"))
+    assert_rows(marked, [(1, 1, False, True), (1, 2, False, False), (2, 2, True, False), (None, 3, True, False)])
+
+
 def test_salted_join_spreads_a_hot_key(spark, cluster_sized):
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") > 10, 0).otherwise(F.col("id")))
     joined = join_lookup(rows, spark.range(10).toDF("key"), ["key"], spread_by=["id"])

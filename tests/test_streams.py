@@ -16,8 +16,8 @@ from skytill.plans.load import load_dimensions, load_weather
 from skytill.sources.inputs import RawInputs
 from skytill.streaming import alerts, sales, weather
 from skytill.streaming.arrivals import arriving_files, catch_up
-from tests.builders import alerts_body, arrow_table, at, daily_body, day, line, reading
-from tests.compare import assert_rows, data_files, rows_of
+from tests.builders import alerts_body, arrow_table, at, daily_body, day, frame, line, reading
+from tests.compare import assert_rows, data_files, rows_of, table_files
 
 
 @pytest.fixture
@@ -69,11 +69,11 @@ def test_a_day_follows_its_newest_version_across_batches_and_runs(warehouse, arr
         return [city for _, city in rows_of(warehouse.weather.read(), "date", "city")]
 
     assert deliver(reading(1, "A", written=1), reading(2, "B"), reading(3, "C")) == ["A", "B", "C"]
-    untouched = data_files(f"{warehouse.weather.path}/date={day(3)}")
+    untouched = table_files(warehouse.weather, day(3))
     assert deliver(reading(1, "New", written=2), reading(2, "B", high=1.0)) == ["New", "C"]
     assert deliver(reading(1, "Old", written=0), reading(1, "Straggler", written=2)) == ["New", "Straggler", "C"]
     assert rows_of(warehouse.refused_weather.read(), "city", "reason") == [("B", "conflicting_key")] * 2
-    assert data_files(f"{warehouse.weather.path}/date={day(3)}") == untouched
+    assert table_files(warehouse.weather, day(3)) == untouched
 
 
 def test_a_city_file_that_lands_later_joins_the_rest_of_its_day(warehouse, tmp_path):
@@ -111,6 +111,37 @@ def test_lines_add_displace_and_gain_weather_in_any_order(spark, tiny_chain, war
     assert rows_of(warehouse.quarantined("lines_for_transactions"), "reason") == [("bad_time",)]
 
 
+def test_a_batch_opens_only_days_that_may_hold_its_invoices_and_writes_a_day_once(spark, tiny_chain, warehouse):
+    def deliver(tag, *lines):
+        return sales.add_transactions(warehouse, frame(spark, schemas.INVOICE_LINES, lines), tag)
+
+    load_dimensions(warehouse, RawInputs(spark, tiny_chain))
+    table = warehouse.transactions
+    deliver("history", *(line(f"{series}-{n * 1000:010d}", at(n)) for n in range(1, 9) for series in ("INV", "RET")))
+    before, newest = data_files(f"{table.path}/_data"), table_files(table, day(8))
+    # Deliberately corrupted for the length of one batch, so that opening any of them would fail it.
+    unrelated = {file: file.read_bytes() for file in table_files(table, *map(day, (1, 2, 4, 5, 6, 7)))}
+    for file in unrelated:
+        file.write_bytes(b"not parquet")
+    changed = deliver("small", line("INV-0000008001", at(8)), line("RET-0000003000", at(2), total="3"))
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+
+    assert changed == [day(2), day(3), day(8)] and set(newest) < set(table_files(table, day(8)))
+    written = set(data_files(f"{table.path}/_data")) - set(before)
+    assert sorted(file.parent.name for file in written) == [f"date={date}" for date in changed]
+    assert rows_of(table.read().where("total_amount = 3"), "date") == [(day(2),)] and table.read().count() == 17
+
+
+def test_a_day_that_many_batches_add_to_is_joined_up(spark, tiny_chain, warehouse, monkeypatch):
+    monkeypatch.setattr(sales, "MOST_SEGMENTS_PER_DAY", 2)
+    load_dimensions(warehouse, RawInputs(spark, tiny_chain))
+    for invoice in "ABC":
+        sales.add_transactions(warehouse, frame(spark, schemas.INVOICE_LINES, [line(invoice, at(1))]), invoice)
+    assert len(warehouse.transactions.segments()) == 1
+    assert rows_of(warehouse.transactions.read(), "transaction_id") == [("A",), ("B",), ("C",)]
+
+
 def test_hourly_takings_count_each_line_once(spark, tiny_chain, warehouse, arriving):
     inputs = RawInputs(spark, tiny_chain)
     load_dimensions(warehouse, inputs)

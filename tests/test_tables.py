@@ -1,4 +1,4 @@
-"""Stored tables: round trips, day-wise replacement and recovery after a stop."""
+"""Stored tables: round trips, day-wise replacement and changes that are all or nothing."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skytill import schemas
+from skytill import cli, schemas
+from skytill.operators.relational import union_all
 from skytill.plans import load
+from skytill.plans.reload import reload_table
+from skytill.plans.sales_data import SalesData
+from skytill.sources.formats import HEADED_CSV, JSON_LINES, PARQUET
 from skytill.sources.inputs import MissingTablesError, RawInputs
-from skytill.sources.tables import HEADED_CSV, JSON_LINES, PARQUET, Change, Table
-from tests.builders import day, frame
-from tests.compare import assert_rows, data_files
+from skytill.sources.tables import Table
+from tests.builders import TINY_CHAIN, at, day, frame, write_inputs
+from tests.compare import assert_rows, data_files, table_files
 
 LAYOUT = schemas.schema(date=schemas.DATE, name=schemas.TEXT, value=schemas.DOUBLE)
 ROWS = [(day(1), "a", 1.0), (day(2), "a", 2.0), (day(2), "b", 3.0), (day(3), "a", 4.0)]
@@ -37,36 +41,71 @@ def test_values_survive_each_format(spark, tmp_path, file_format):
 
 
 def test_replacing_days_leaves_other_days_and_clears_empty_ones(spark, table):
-    untouched = data_files(f"{table.path}/date={day(1)}")
+    untouched = table_files(table, day(1))
     table.replace_days(frame(spark, LAYOUT, [(day(2), "c", 5.0)]), [day(2), day(3), day(9)])
     assert_rows(table.read(), [(day(1), "a", 1.0), (day(2), "c", 5.0)])
     assert_rows(table.read([day(2), day(3), day(9)]), [(day(2), "c", 5.0)])
-    assert data_files(f"{table.path}/date={day(1)}") == untouched
+    assert table_files(table, day(1)) == untouched
 
 
-def test_a_rewrite_stopped_after_it_destroyed_a_day_is_finished_by_the_next_writer(spark, table, monkeypatch):
-    def empty_the_day_and_stop(self, rows, days):
-        self.read().drop("date").limit(0).write.parquet(f"{self.path}/date={day(2)}", mode="overwrite")
+def unwritable(rows):
+    """The rows and one more, whose write fails."""
+    failure = F.when(F.col("id") == 0, F.raise_error("made-up fault")).cast(rows.dtypes[0][1])
+    return union_all([rows, rows.sparkSession.range(1).select(failure.alias(rows.columns[0]))])
+
+
+@pytest.mark.parametrize("change", ["replace", "replace_days", "append"])
+def test_a_failed_change_leaves_the_old_rows_and_a_retry_shows_nothing_of_it(spark, table, change, monkeypatch):
+    def stop(*_):
         raise OSError("stopped")
 
-    doubled = table.read([day(2)]).withColumn("value", F.col("value") * 2)
+    doubled = table.read([day(1)]).withColumn("value", F.col("value") * 2)
+    with pytest.raises(Exception, match="made-up fault"):
+        getattr(table, change)(unwritable(doubled))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_overwrite_days", empty_the_day_and_stop)
-        table.rewrite(doubled, [day(2)], tag="double")
-    assert table.read([day(2)]).isEmpty() and not table.exists()
-
-    assert table.recover() == Change("double", [day(2)]) and table.exists()
-    table.upsert(frame(spark, LAYOUT, [(day(2), "b", 7.0)]), ["date", "name"])
-    assert_rows(table.read(), [ROWS[0], (day(2), "a", 4.0), (day(2), "b", 7.0), ROWS[3]])
-
-
-def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, table):
-    [stored] = data_files(f"{table.path}/date={day(1)}")
-    orphan = Path(table.path, f"_temporary/0/task_202404010000_0001_m_000000/date={day(1)}/part-orphan.parquet")
-    orphan.parent.mkdir(parents=True)
-    orphan.write_bytes(stored.read_bytes())
-    table.append(frame(spark, LAYOUT, [(day(1), "b", 5.0)]))
-    assert_rows(table.read(), [*ROWS, (day(1), "b", 5.0)])
+        patch.setattr(Table, "_commit", stop)
+        getattr(table, change)(doubled)
+    earlier_reader = Table(spark, table.path, LAYOUT, "date").read()
+
+    getattr(table, change)(doubled, tag="double")
+    kept = {"replace": [], "replace_days": ROWS[1:], "append": ROWS}[change]
+    assert_rows(table.read(), [*kept, (day(1), "a", 2.0)])
+    assert_rows(earlier_reader, ROWS)
+    assert (table.version().number, table.version().tag) == (2, "double")
+    unused = [file for folder in table.unused_folders() for file in data_files(folder)]
+    assert sorted([*unused, *table_files(table)]) == data_files(table.path)
+
+
+def test_an_upsert_changes_only_the_days_of_its_rows(spark, table):
+    table.upsert(frame(spark, LAYOUT, [(day(2), "b", 7.0), (day(4), "c", 8.0)]), ["date", "name"])
+    assert_rows(table.read(), [*ROWS[:2], (day(2), "b", 7.0), ROWS[3], (day(4), "c", 8.0)])
+    assert table.version().changed_days == [day(2), day(4)]
+
+
+def test_a_table_whose_first_load_failed_is_not_an_empty_one(spark, warehouse):
+    with pytest.raises(Exception, match="made-up fault"):
+        warehouse.stores.replace(unwritable(frame(spark, schemas.STORES, [(1, "One")])))
+    for read in (warehouse.stores.read, warehouse.register_views):
+        with pytest.raises(MissingTablesError, match="stores"):
+            read()
+
+
+def test_a_reload_takes_in_all_updates_and_a_failed_one_keeps_the_views_whole(spark, warehouse, tmp_path):
+    files = {
+        "products/new.csv": "Product ID,Description EN,Category,Production Cost\n10,Brolly,Gear,4\n",
+        "invoices/late.csv": "Invoice ID,Date,Store ID,Product ID,Quantity,Line Total,Customer ID\n"
+        f"I2,{at(1)},1,10,1,999,1\nL1,{at(2)},2,10,1,5,1\n",
+    }
+    landed = [(name, at(9), text) for name, text in files.items()]
+    folder = write_inputs(tmp_path / "inputs", **TINY_CHAIN, landed_files=landed)
+    cli.main(["reload", "--inputs", folder, "--warehouse", warehouse.root])
+    for name in ("products", "sales_fact"):
+        with pytest.raises(Exception, match="made-up fault"):
+            reload_table(SalesData(spark, folder), warehouse, name, through=unwritable)
+    warehouse.register_views()
+    brollies = "SELECT is_rainy, sum(total_sales) FROM sales_fact WHERE product_name = 'Brolly' GROUP BY ALL"
+    assert_rows(spark.sql(brollies), [(False, 40.0), (True, 55.0)])
+    assert spark.table("products").count() == 3
 
 
 def test_one_error_names_every_missing_table(spark, warehouse, tmp_path):
