@@ -1,16 +1,21 @@
-"""A least-squares fit of sales on temperature, rain and weekend for every region and category."""
+"""A least-squares fit of sales on temperature, rain and weekend for every region and category, and its use."""
 
 from __future__ import annotations
 
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytill.functions.money import exact_sum, zero_if_tiny
 from skytill.functions.statistics import varies
+from skytill.operators.relational import join_lookup
+from skytill.session import materialize
 
 _EFFECTS = ("per_degree", "rain_effect", "weekend_effect")
+# Each weather column that the fit observes, and its coefficient.
+_OBSERVED = {"temperature_max": "per_degree", "is_rainy": "rain_effect"}
 # Below this determinant of their correlation matrix, the predictors count as dependent.
 _SINGULAR = 1e-11
 
@@ -60,3 +65,41 @@ def category_weather_fits(category_days: DataFrame) -> DataFrame:
     return fitted.select(
         "region", "category", "observations", intercept.alias("intercept"), *_EFFECTS, r_squared.alias("r_squared")
     )
+
+
+def weather_adjusted_months(category_days: DataFrame) -> DataFrame:
+    """Each store's monthly sales and growth, as they were and as they would be in its usual weather.
+
+    The fits are linear, so a month's adjustment follows from its sums of temperature and rain.
+    """
+    days = materialize(category_days.select("store_id", "date", "region", "category", *_OBSERVED, "total_sales"))
+    is_observed = F.col("temperature_max").isNotNull()
+    months = days.groupBy("store_id", "region", "category", F.trunc("date", "month").alias("month")).agg(
+        F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("days_of_month"),
+        exact_sum("total_sales").alias("total_sales"),
+        F.count_if(is_observed).alias("observed"),
+        *[F.sum(F.when(is_observed, F.col(name).cast("double"))).alias(name) for name in _OBSERVED],
+    )
+    fits = materialize(category_weather_fits(days).select("region", "category", *_OBSERVED.values()))
+    fitted = join_lookup(months, fits, ["region", "category"], "left", spread_by=["store_id"])
+
+    # These windows hold one row per calendar month.
+    all_months, by_month = Window.partitionBy("store_id", "category"), Window.partitionBy("store_id").orderBy("month")
+    share = F.try_divide("observed", F.sum("observed").over(all_months))
+    unusual = {slope: F.col(name) - share * F.sum(name).over(all_months) for name, slope in _OBSERVED.items()}
+    effect = sum(F.col(slope) * amount for slope, amount in unusual.items())
+    totals = fitted.withColumn("effect", F.coalesce(effect, F.lit(0.0))).groupBy("store_id", "month")
+    totals = totals.agg(
+        F.bit_count(F.bit_or("days_of_month")).cast("long").alias("store_days"),
+        exact_sum("total_sales").alias("total_sales"),
+        zero_if_tiny(exact_sum("total_sales") - F.sum("effect")).alias("adjusted_sales"),
+    )
+
+    def growth(sales: str) -> Column:
+        per_day = F.col(sales) / F.col("store_days")
+        follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+        comparable = follows & (F.lag(sales).over(by_month) > 0.005)
+        return F.when(comparable, zero_if_tiny(per_day / F.lag(per_day).over(by_month)))
+
+    grown = totals.withColumns({"growth": growth("total_sales"), "adjusted_growth": growth("adjusted_sales")})
+    return grown.withColumn("month", F.date_format("month", "yyyy-MM"))

@@ -31,27 +31,29 @@ def rain_impact_by_weekday(store_days: DataFrame) -> DataFrame:
     return totals.withColumn("change_pct", money.percent_of(F.col("actual_sales") - expected, expected))
 
 
-def idle_days(store_days: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per store and rain flag: its city's days with that weather, those without a sale, and mean sales over all.
+def idle_days(store_days: DataFrame, stores: DataFrame, weather: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per store and rain flag: its open days with that weather, those without a sale, and mean sales over all.
 
     A store that rain keeps shut has no store-day then, so means over store-days miss that loss.
+    A store is open within its registered ``periods`` and whenever it sells; without a sound period, always.
     """
-    days = weather.groupBy(F.col("city").alias("location"), is_rainy().alias("is_rainy")).agg(
-        F.count("*").alias("days")
-    )
-    trading = store_days.groupBy("store_id", "is_rainy").agg(
-        F.count("*").alias("trading_days"), money.exact_sum("daily_sales").alias("total_sales")
-    )
+    sound = periods.where(F.col("opened_on") <= F.coalesce("closed_on", "opened_on"))
+    # A store's distinct periods are pairs of calendar days.
+    register = sound.groupBy("store_id").agg(F.collect_set(F.struct("opened_on", "closed_on")).alias("periods"))
+    sites = stores.select("store_id", "location").join(register, "store_id", "left")
+    city_days = weather.select("date", F.col("city").alias("location"), is_rainy().alias("is_rainy"))
+    date = F.col("date")
+    is_open = F.exists("periods", lambda period: date.between(period.opened_on, F.coalesce(period.closed_on, date)))
     return (
-        join_lookup(stores, days, ["location"], spread_by=["store_id"], copies=FEW_COPIES)
-        .join(trading, ["store_id", "is_rainy"], "left")
-        .fillna({"trading_days": 0, "total_sales": 0.0})
-        .select(
-            "store_id",
-            "is_rainy",
-            "days",
-            (F.col("days") - F.col("trading_days")).alias("idle_days"),
-            (F.col("total_sales") / F.col("days")).alias("average_daily_sales"),
+        join_lookup(sites, city_days, ["location"], spread_by=["store_id"], copies=FEW_COPIES)
+        .select("store_id", "date", "is_rainy", F.coalesce(is_open, F.lit(True)).alias("is_open"))
+        .join(store_days.select("store_id", "date", "daily_sales"), ["store_id", "date"], "left")
+        .where("is_open OR daily_sales IS NOT NULL")
+        .groupBy("store_id", "is_rainy")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.isnull("daily_sales")).alias("idle_days"),
+            (money.exact_sum("daily_sales") / F.count("*")).alias("average_daily_sales"),
         )
     )
 

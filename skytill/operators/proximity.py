@@ -64,15 +64,20 @@ def tight_cell(radius_km: float) -> Column:
     return geo.grid_cell("place", _tight_side(radius_km))
 
 
+def nearby_cells(cells: DataFrame) -> DataFrame:
+    """``one`` and ``other``: each of some tight cells with each of them, itself too, that its radius may reach."""
+    occupied = cells.toDF("one").distinct()
+    around = occupied.withColumn("other", F.explode(geo.cells_around("one", 2)))
+    return around.join(occupied.toDF("other"), "other", "left_semi").select("one", "other")
+
+
 def touching_cells(places: DataFrame, radius_km: float, direct_comparisons: int = DIRECT_COMPARISONS) -> DataFrame:
     """``date``, ``one`` and ``other``: the pairs of tight cells that hold two places within the radius."""
     side, link = _tight_side(radius_km), ["date", "one", "other"]
     members = places.select("date", "place").distinct().withColumn("cell", tight_cell(radius_km))
     members = materialize(members.withColumn("parent", F.col("cell")))
 
-    occupied = members.select(F.col("cell").alias("one")).distinct()
-    around = occupied.withColumn("other", F.explode(geo.cells_around("one", 2))).where(F.col("one") < F.col("other"))
-    neighbours = around.join(occupied.toDF("other"), "other", "left_semi")
+    neighbours = nearby_cells(members.select("cell")).where(F.col("one") < F.col("other"))
     undecided = members.select("date", F.col("cell").alias("one")).distinct().join(neighbours, "one")
     undecided = undecided.withColumns({"parent": F.col("one"), "other_parent": F.col("other")})
     links = []

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.operators.checks import KeyedCheck, too_long, unreadable, with_finite_numbers, with_missing_as_null
+from skytill.operators.relational import join_lookup
 
 WEATHER_KEY = ["date", "city"]
 # The longest text, in code points, that each column may hold.
@@ -38,10 +40,40 @@ def as_only_version(rows: DataFrame) -> DataFrame:
 
 def check_weather(records: DataFrame) -> KeyedCheck:
     """Check each day's newest file. ``date`` is the file's day and ``weather_date`` the row's claim."""
-    rows = with_finite_numbers(with_missing_as_null(newest_versions(records)), schemas.MEASURES)
+    return _check_rows(newest_versions(records).drop("written_at"), WEATHER_KEY)
+
+
+def weather_revisions(records: DataFrame) -> DataFrame:
+    """Every state that each city's weather of each day has had, with when it held and what ended it.
+
+    Each version of a day's file is checked on its own, and a state lasts while consecutive versions agree.
+    """
+    # Every window here holds one row per version of one day.
+    in_turn, per_city = (Window.partitionBy(*keys).orderBy("written_at") for keys in (["date"], WEATHER_KEY))
+    versions = records.select(F.col("file_date").alias("date"), "written_at").distinct()
+    versions = versions.withColumn("replaced_at", F.lead("written_at").over(in_turn))
+    accepted = _check_rows(records, [*WEATHER_KEY, "written_at"]).accepted
+    states = join_lookup(accepted, versions, ["date", "written_at"], spread_by=["city"])
+
+    values, replaced_at = ["region", *schemas.MEASURES], F.col("replaced_at")
+    follows = F.lag(replaced_at).over(per_city).eqNullSafe(F.col("written_at"))
+    is_new = ~(follows & F.lag(F.struct(*values)).over(per_city).eqNullSafe(F.struct(*values)))
+    is_in_next = F.lead("written_at").over(per_city) == replaced_at
+    fate = F.when(is_in_next, "changed").when(replaced_at.isNotNull(), "removed")
+    states = states.withColumns({"is_new": is_new.cast("int"), "fate": fate})
+    runs = states.withColumn("revision", F.sum("is_new").over(per_city).cast("int"))
+    return runs.groupBy(*WEATHER_KEY, "revision", *values).agg(
+        F.min("written_at").alias("valid_from"),
+        F.max_by(replaced_at, "written_at").alias("valid_to"),
+        F.max_by("fate", "written_at").alias("ended_by"),
+    )
+
+
+def _check_rows(records: DataFrame, keys: Sequence[str]) -> KeyedCheck:
+    rows = with_finite_numbers(with_missing_as_null(records), schemas.MEASURES)
     return KeyedCheck(
-        rows.drop("written_at").withColumnRenamed("file_date", "date"),
-        keys=WEATHER_KEY,
+        rows.withColumnRenamed("file_date", "date"),
+        keys=keys,
         before={
             "unreadable_field": unreadable(records),
             "wrong_day": ~F.col("weather_date").eqNullSafe(F.col("date")),

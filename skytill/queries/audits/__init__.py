@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytill.operators import audits
 from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.fact import product_totals
+from skytill.operators.plausibility import implausible_readings
 from skytill.operators.relational import union_all
 from skytill.operators.transactions import dropped_sales
-from skytill.operators.weather import check_weather, newest_versions
+from skytill.operators.weather import check_weather, newest_versions, weather_revisions
 from skytill.plans.sales_data import SalesData
 from skytill.sources.inputs import RawInputs
 
@@ -56,9 +57,20 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def product_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, spread and exact quartiles of the temperature, units and sales in the product analysis."""
     columns = ["temperature_max", "total_quantity", "total_sales"]
-    return audits.profile_columns(product_totals(SalesData(spark, folder).located_transactions), columns)
+    return audits.profile_columns(product_totals(SalesData(spark, folder).unnamed_fact), columns)
 
 
 def fact_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """The regions, store sizes and rain flags in the fact table, which decide what findings are possible."""
     return audits.distinct_values(SalesData(spark, folder).unnamed_fact, ["region", "store_size", "is_rainy"])
+
+
+def weather_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that a city's daily weather has had and when it held, to explain an earlier night's report."""
+    return weather_revisions(RawInputs(spark, folder).weather_records)
+
+
+def implausible_weather_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded weather that is impossible or unlike that of cities within 100 km, with the sales that rest on it."""
+    data = SalesData(spark, folder)
+    return implausible_readings(data.weather, data.inputs.locations, data.city_days)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytill.operators import effects, spells
+from skytill.operators import effects, margins, spells
 from skytill.plans.sales_data import SalesData
 from skytill.session import materialize, side_by_side
 
@@ -15,9 +15,9 @@ def store_rain_impact_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def idle_days_by_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each store sold nothing in rain and in dry weather, which the other means leave out."""
+    """How often each open store sold nothing in rain and in dry weather, which the other means leave out."""
     data = SalesData(spark, folder)
-    return effects.idle_days(data.store_days, data.stores, data.weather)
+    return effects.idle_days(data.store_days, data.stores, data.weather, data.inputs.store_periods)
 
 
 def rain_effect_significance(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,12 @@ def store_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return effects.sales_anomalies(SalesData(spark, folder).store_days)
 
 
+def rain_margin_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """What rain does to each region's gross margin, split into units sold, product mix and margin per unit."""
+    data = SalesData(spark, folder)
+    return margins.rain_margin_bridge(data.unnamed_fact, data.products)
+
+
 def heat_spell_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's runs of three or more hot days, and the sales made during them."""
     data = SalesData(spark, folder)

@@ -30,6 +30,11 @@ def category_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
     return regression.category_weather_fits(SalesData(spark, folder).category_days)
 
 
+def weather_adjusted_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's monthly sales and growth restated at its usual weather, to tell real change from a wet month."""
+    return regression.weather_adjusted_months(SalesData(spark, folder).category_days)
+
+
 def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against actual store-day sales for the last four weeks, from a stored model."""
     return sales_forecast.backtest(SalesData(spark, folder).store_days, scratch_folder(spark, "model"))
