@@ -28,24 +28,31 @@ def rain_margin_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     store_days = sales.select("region", "is_rainy", "store_id", "date").distinct()
     days = store_days.groupBy("region").agg(*[F.count(on(side, "date")).alias(f"{side}_days") for side in _SIDES])
-    units = {side: sum_or_zero(on(side, "quantity")) for side in _SIDES}
     by_product = sales.groupBy("region", "product_id", "price").agg(
-        *[units[side].alias(f"{side}_units") for side in _SIDES],
-        *[(exact_sum(on(side, "total_sales")) - units[side] * F.col("price")).alias(side) for side in _SIDES],
+        *[sum_or_zero(on(side, "quantity")).alias(f"{side}_units") for side in _SIDES],
+        *[exact_sum(on(side, "total_sales")).alias(f"{side}_sales") for side in _SIDES],
     )
     dry_units, rainy_units = F.col("dry_units"), F.col("rainy_units")
-    repriced = F.when((dry_units > 0) & (rainy_units > 0), F.col("rainy") - rainy_units * F.col("dry") / dry_units)
-    sums = by_product.withColumn("repriced", repriced.otherwise(0.0)).groupBy("region")
-    sums = sums.agg(*[F.sum(name).alias(name) for name in ("dry_units", "rainy_units", *_SIDES, "repriced")])
 
-    dry, rainy = (F.col(side) / F.col(f"{side}_days") for side in _SIDES)
-    volume = F.when(dry_units > 0, rainy_units / F.col("rainy_days") * F.col("dry") / dry_units - dry)
+    def beyond_volume(amount: str) -> Column:
+        """How far a rainy amount exceeds the rainy units at the dry amount per unit."""
+        return F.when(dry_units > 0, F.col(f"rainy_{amount}") - rainy_units * (F.col(f"dry_{amount}") / dry_units))
+
+    # Sales and costs are kept apart, since a product's cost cancels exactly and would only add rounding error.
+    sums = by_product.groupBy("region").agg(
+        *[F.sum(f"{side}_units").alias(f"{side}_units") for side in _SIDES],
+        *[exact_sum(f"{side}_sales").alias(f"{side}_sales") for side in _SIDES],
+        *[F.sum(F.col(f"{side}_units") * F.col("price")).alias(f"{side}_cost") for side in _SIDES],
+        F.coalesce(F.sum(F.when(rainy_units > 0, beyond_volume("sales"))), F.lit(0.0)).alias("repriced"),
+    )
+    dry, rainy = ((F.col(f"{side}_sales") - F.col(f"{side}_cost")) / F.col(f"{side}_days") for side in _SIDES)
+    mix_and_rate = (beyond_volume("sales") - beyond_volume("cost")) / F.col("rainy_days")
     rate = F.when(dry_units > 0, F.col("repriced") / F.col("rainy_days"))
     figures = {
         "dry_margin": dry,
         "rainy_margin": rainy,
-        "volume_effect": volume,
-        "mix_effect": rainy - dry - volume - rate,
+        "volume_effect": rainy - dry - mix_and_rate,
+        "mix_effect": mix_and_rate - rate,
         "rate_effect": rate,
     }
     compared = sums.join(days.where("dry_days > 0 AND rainy_days > 0"), "region")
