@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from skytill import schemas
 from skytill.llm.arrays import offsets_of, ranges
 from skytill.llm.merge_replay import Vocabulary, encode_words
 from skytill.llm.texts import as_bytes, byte_lengths, list_lengths, portions
@@ -30,27 +31,33 @@ def encode(
     *,
     text_col: str = "text",
     ids_col: str = "token_ids",
+    round_trip_col: str | None = None,
     pattern: str = SPLIT_PATTERN,
     replay_bytes: int = 1 << 23,
 ) -> DataFrame:
     """The rows with ``ids_col``, the token ids of the whole text, in place of ``text_col``.
 
     A task reduces each ``replay_bytes`` of its texts to their distinct words and replays the merges
-    once over all of those. Nothing is shuffled, and the vocabulary is all that tasks share.
+    once over all of those. Nothing is shuffled, and the vocabulary is all that tasks share. With a
+    ``round_trip_col`` the task also decodes the ids, and says there whether that gives the text.
 
     There are no special tokens. Null and empty texts have no ids, and bytes that are not UTF-8 count
-    as U+FFFD. Every row is encoded, however often it repeats. An existing ``ids_col`` is replaced.
+    as U+FFFD. Every row is encoded, however often it repeats, and no rows give none. Other columns
+    stay, unless they have the name of a new one.
     """
-    docs = docs if ids_col == text_col else docs.drop(ids_col)
+    added = {ids_col: T.ArrayType(T.IntegerType())} | ({round_trip_col: T.BooleanType()} if round_trip_col else {})
+    docs = docs.drop(*added.keys() - {text_col})
+    schema = schemas.schema(docs.drop(text_col).schema, **added)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = regex.compile(pattern)
         for batch in batches:
             for rows in portions(byte_lengths(batch[text_col]), replay_bytes):
-                ids = encode_texts(batch[text_col][rows], vocabulary, splitter)
-                yield batch[rows].append_column(f"{text_col} ids", ids).drop_columns(text_col)
+                texts = batch[text_col][rows].cast(pa.binary()).fill_null(b"")
+                ids = encode_texts(texts, vocabulary, splitter)
+                checks = [pc.equal(decode_lists(ids, vocabulary.tokens), texts)] if round_trip_col else []
+                yield pa.record_batch([*batch[rows].drop_columns(text_col).columns, ids, *checks], schema.names)
 
-    schema = T.StructType([*docs.drop(text_col).schema, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
     return docs.mapInArrow(encode_batches, schema)
 
 
@@ -66,14 +73,17 @@ def decode(
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in portions(list_lengths(batch[ids_col]), _DECODED_AT_ONCE):
-                lists = batch[ids_col][some]
-                ids = lists.flatten()
-                known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-                offsets = offsets_of(list_lengths(lists)).astype(np.int32)
-                pieces = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null())
-                yield batch[some].append_column(bytes_col, pc.binary_join(pieces, b""))
-
-    return rows.mapInArrow(decode_batches, T.StructType([*rows.schema, T.StructField(bytes_col, T.BinaryType())]))
+                yield batch[some].append_column(bytes_col, decode_lists(batch[ids_col][some], tokens))
+
+    return rows.mapInArrow(decode_batches, schemas.schema(rows.schema, **{bytes_col: T.BinaryType()}))
+
+
+def decode_lists(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    offsets = offsets_of(list_lengths(lists)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: regex.Pattern) -> pa.ListArray:

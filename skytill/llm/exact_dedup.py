@@ -93,7 +93,7 @@ def exact_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     text is compared with the one that would replace it, and those that differ are grouped again.
 
     A null text equals an empty one, and a text of any length counts in full. Null or repeated ids
-    are treated as in ``identified``; no documents give no rows.
+    are treated as in ``identified``; no documents give no rows. Other columns are ignored, whatever their names.
     """
     method = Fingerprinter(**options)
     texts = identified(docs.select(id_col, text_col).toDF("id", "text"), "id", "text")

@@ -44,7 +44,8 @@ class NgramModel:
         log10 probability under the unigram model alone and under the whole model.
 
         Every row is scored by its whole text, whatever its id and however often it repeats. A null
-        text counts as empty, and so has only its end token. No documents give no rows.
+        text counts as empty, and so has only its end token. No documents give no rows. Other
+        columns are ignored, whatever their names.
         """
         with _releasing_shuffles(self.spark), ExitStack() as tables:
             with scratch_table(_blocks(docs, id_col, text_col, F.lit(False), block_bytes)) as blocks:

@@ -27,7 +27,8 @@ def remove_repeated_lines(
     the merged ranges of line numbers from ``start``, counted from 0, to before ``end``.
 
     Null and empty texts have no lines, and come back unchanged like any text that loses nothing.
-    A long text counts in full. Null or repeated ids are treated as in ``identified``; no documents give no rows.
+    A long text counts in full. Null or repeated ids are treated as in ``identified``; no
+    documents give no rows. Other columns are ignored, whatever their names.
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")

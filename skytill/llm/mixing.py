@@ -48,7 +48,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a schedule gives nothing; of several the
     greatest counts, and a weight that is not a positive number counts as 0. Null and wordless texts
-    are never taken. Null or repeated ids are treated as in ``identified``; no documents give no rows.
+    are never taken. Null or repeated ids are treated as in ``identified``; no documents give no
+    rows. Other columns are ignored, whatever their names.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")

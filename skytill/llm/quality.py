@@ -116,7 +116,8 @@ def score_quality(
 
     ``score`` is the probability that the text is preferred to one at the ``quantile_threshold``,
     and ``predicted`` is 1 from 0.5 up. Every row is scored by its whole text, whatever its id and
-    however often it repeats; a null text counts as empty. No documents give no rows.
+    however often it repeats; a null text counts as empty. No documents give no rows. Other columns
+    are ignored, whatever their names.
     """
     strengths = materialize(docs.select(id_col, model.strength(F.col(text_col))).toDF("id", "strength"))
     score = 1 / (1 + F.exp(quantile_threshold(strengths, model, reject_share) - F.col("strength")))

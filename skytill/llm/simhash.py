@@ -44,6 +44,7 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint 0 and link like any other. A long text counts in
     full. Null or repeated ids are treated as in ``identified``; no documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")

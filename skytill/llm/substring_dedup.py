@@ -47,7 +47,7 @@ def remove_repeated_passages(
 
     Null and empty texts have no words, and come back unchanged like any text that loses nothing.
     Repeats within one document stay. A long text counts in full. Null or repeated ids are treated
-    as in ``identified``; no documents give no rows.
+    as in ``identified``; no documents give no rows. Other columns are ignored, whatever their names.
     """
     if min(window_words, first_length) < 1 or first_length.bit_count() != 1:
         raise ValueError("window_words must be at least 1, and first_length a power of two")

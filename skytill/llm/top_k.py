@@ -43,7 +43,8 @@ def search_top_k(
     Ties go to the smaller id. If both sides hold integers, scores are exact longs that stop at the
     type's limits; otherwise they are doubles. A shorter or empty vector counts as padded with zeros.
     Vectors that fail ``is_finite`` take no part, and null or repeated ids are treated as in
-    ``identified``. With fewer than ``k`` candidates a query gets all; with none, no row.
+    ``identified``. With fewer than ``k`` candidates a query gets all; with none, no row. Other
+    columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

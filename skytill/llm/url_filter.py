@@ -76,6 +76,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path; such pages form one site. Every
     row is judged and counted, whatever its id and however often it repeats. No pages give no rows.
+    Other columns are ignored, whatever their names.
     """
     url = F.col(url_col)
     parsed = pages.select(id_col, host_of(url), path_of(url), is_bad).toDF("id", "host", "path", "is_bad")

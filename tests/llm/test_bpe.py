@@ -59,6 +59,14 @@ def test_rows_keep_their_other_columns_and_decode_to_their_text(spark, vocabular
     assert_rows(decoded.select("doc_id", "token_ids", "decoded", "size"), expected)
 
 
+def test_the_round_trip_shows_a_text_that_is_not_utf8(spark, vocabulary):
+    # The last text is deliberately corrupted.
+    texts = spark.createDataFrame([(0, None), (1, b"sound"), (2, b"cut \xc3")], "doc_id long, text binary")
+    docs = texts.selectExpr("doc_id", "cast(text AS string)", "'extra' AS same")
+    checked = bpe.encode(docs, vocabulary, round_trip_col="same").select("doc_id", "same")
+    assert_rows(checked, [(0, True), (1, True), (2, False)])
+
+
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
     lists = [None, [-1], [64, 10**6], [64, None], [], [64]]
     decoded = bpe.decode(spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>"), vocabulary)

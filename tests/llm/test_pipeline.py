@@ -36,7 +36,9 @@ def test_junk_copies_and_near_copies_go_and_the_rest_is_mixed_and_encoded(spark,
     good, distinct, unlike, mixed = (Counter(row.doc_id for row in rows.collect()) for rows in stored)
     assert good == Counter(CLEAN | {200, 201, 202})
     assert (good - distinct, distinct - unlike) == (Counter([1]), Counter([202]))
-    assert set(mixed) < set(unlike) and all(mixed[key] == 2 for key in unlike if key % 3 < 2)
+    # Three sources of about one size share 4.5 sizes: the first is full at 2, the others get about 5/3 and 5/6.
+    assert [{mixed[key] for key in unlike if key % 3 == source} for source in range(3)] == [{2}, {1, 2}, {0, 1}]
+    assert set(mixed) < set(unlike)
     assert Counter(row.doc_id for row in encoded) == mixed
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
