@@ -56,17 +56,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``round_trips`` says whether the ids decode to the text. Columns of those names are replaced.
     """
-    vocabulary = standard_vocabulary()
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
-    rows = docs.select(F.struct("*").dropFields("text").alias("row"), digest, "text")
-    decoded = bpe.decode(bpe.encode(rows, vocabulary), vocabulary)
-    row = (
-        F.col("row")
-        .withField("token_ids", F.col("token_ids"))
-        .withField("n_tokens", F.size("token_ids").cast("long"))
-        .withField("round_trips", F.sha2("decoded", 256) == F.col("digest"))
-    )
-    return decoded.select(row.alias("row")).select("row.*")
+    encoded = bpe.encode(docs, standard_vocabulary(), round_trip_col="round_trips")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
