@@ -64,13 +64,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table and return a scan of it.
 
-    The copy outlives any executor, and gives later joins its real size.
+    The copy outlives any executor, and gives later joins its real size. The new folder that holds
+    it is removed when the application ends.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "rows"))
+    path = scratch_folder(rows.sparkSession, "rows")
+    stored = _store(rows, path)
+    system, location = Files(rows.sparkSession).locate(path)
+    system.deleteOnExit(location)
+    return stored
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that does not exist yet, and return a scan of them."""
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -80,7 +84,7 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block. The new folder that holds the copy is removed afterwards."""
     path = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield store(rows, path)
+        yield _store(rows, path)
     finally:
         system, location = Files(rows.sparkSession).locate(path)
         system.delete(location, True)
