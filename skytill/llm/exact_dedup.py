@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytill.llm.frames import MAX_PIECES, PIECE_ROWS, identified, join_groups, without_ids
 from skytill.llm.texts import lower_ascii
-from skytill.session import materialize
+from skytill.session import materialize, scratch_table
 
 MERSENNE_61 = 2**61 - 1
 
@@ -104,7 +104,7 @@ def exact_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         groups = prints.groupBy(*keys).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         groups = materialize(groups.where("group_size > 1"))
         grouped = materialize(join_groups(prints, groups, keys, "left", size="group_size", spread_by=["id"]))
-        strangers = materialize(_strangers(texts, grouped.where("group_size > 1"), method))
+        strangers = _strangers(texts, grouped.where("group_size > 1"), method)
         if strangers.isEmpty():
             break
         moved = prints.join(strangers.withColumn("step", F.lit(1)), "id", "left").fillna({"step": 0})
@@ -128,10 +128,11 @@ def _strangers(texts: DataFrame, members: DataFrame, method: Fingerprinter) -> D
     into pieces, each with its own copy of the kept text.
     """
     pieces = F.least(F.ceil(F.col("group_size") / PIECE_ROWS), F.lit(MAX_PIECES))
-    located = texts.join(members.select("id", "keep_id", pieces.alias("pieces")), "id")
-    theirs = method.chunks(located.where("id != keep_id")).withColumn("piece", F.pmod(F.xxhash64("id"), "pieces"))
+    own_piece = F.pmod(F.xxhash64("id"), "pieces")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-    kept = method.chunks(located.where("id = keep_id"))
-    kept = kept.select("keep_id", "index", F.col("chunk").alias("kept"), every_piece)
-    side_by_side = theirs.join(kept.hint("merge"), ["keep_id", "index", "piece"])
-    return side_by_side.where(method.differ(F.col("chunk"), F.col("kept"))).select("id").distinct()
+    with scratch_table(texts.join(members.select("id", "keep_id", pieces.alias("pieces")), "id")) as located:
+        theirs = method.chunks(located.where("id != keep_id")).withColumn("piece", own_piece)
+        kept = method.chunks(located.where("id = keep_id"))
+        kept = kept.select("keep_id", "index", F.col("chunk").alias("kept"), every_piece)
+        side_by_side = theirs.join(kept.hint("merge"), ["keep_id", "index", "piece"])
+        return materialize(side_by_side.where(method.differ(F.col("chunk"), F.col("kept"))).select("id").distinct())
