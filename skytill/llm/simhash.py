@@ -23,7 +23,8 @@ from skytill.session import materialize, scratch_table
 
 _SEED = 42
 _PORTION_BYTES = 1 << 20
-_FINGERPRINTS_PER_TASK = 4096
+# For how many fingerprints a task makes the keys, and of how many it compares the keys in one step.
+_KEYED_AT_ONCE, _COMPARED_AT_ONCE = 1 << 14, 1 << 12
 _BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -106,9 +107,10 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], *, shingle_words: in
 
 def _links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Pairs that connect the same distinct fingerprints as all close pairs would, but are far fewer."""
-    spark = fingerprints.sparkSession
-    tasks = part_count(spark, fingerprints.count(), _FINGERPRINTS_PER_TASK)
-    keyed = fingerprints.mapInArrow(_key_batches, "key long, fingerprint long")
+    spark, count = fingerprints.sparkSession, fingerprints.count()
+    # Each fingerprint becomes many rows, so a task gets far fewer than a file split would give it.
+    shared_out = fingerprints.repartition(part_count(spark, count, _KEYED_AT_ONCE), "fingerprint")
+    keyed = shared_out.mapInArrow(_key_batches, "key long, fingerprint long")
     crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
     sized = join_lookup(keyed, materialize(crowded), ["key"], "left", spread_by=["fingerprint"]).fillna({"tiles": 1})
 
@@ -116,7 +118,8 @@ def _links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFr
     tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
     met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     cell = F.xxhash64("key", F.least(tile, "other"), F.greatest(tile, "other"))
-    cells = met.select(cell.alias("cell"), "fingerprint").groupBy(F.pmod("cell", F.lit(tasks)))
+    steps = part_count(spark, count, _COMPARED_AT_ONCE)
+    cells = met.select(cell.alias("cell"), "fingerprint").groupBy(F.pmod("cell", F.lit(steps)))
     return per_group(cells, _verified_links, "member long, root long", max_distance=max_distance).distinct()
 
 
