@@ -34,10 +34,16 @@ def lower_ascii(text: Column) -> Column:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into even slices whose sizes add up to at most ``limit``, plus one row's."""
+    """Cut rows into even slices whose sizes add up to at most ``limit``, plus one row's.
+
+    Afterwards the memory that the work on them has freed is handed back, since the worker lives on for other tasks.
+    """
     offsets = offsets_of(sizes + 1)
     count = offsets[-1] // limit + 1
-    return (extent for _, extent in runs(offsets[:-1] * count // max(offsets[-1], 1)))
+    for _, extent in runs(offsets[:-1] * count // max(offsets[-1], 1)):
+        yield extent
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
