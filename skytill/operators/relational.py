@@ -25,6 +25,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from. Joins add to it, whereas they multiply Spark's estimate."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
 def decoded_bytes(rows: DataFrame) -> int:
     """The size of the rows in memory, by counting: a word for each value, and its text if it has no fixed width."""
     fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytill.operators.relational import estimated_bytes
+from skytill.operators.relational import source_bytes
 from skytill.sources.files import Files
 
 _SMALL_TABLE_BYTES = 10 << 20
@@ -41,7 +41,7 @@ class FileFormat:
             return rows.write.format(self.name).options(**self.options)
         # Rebalancing gives each day few files and splits a large day among tasks. On a small
         # table it would leave a single task to create the files of all days, one by one.
-        if estimated_bytes(rows) <= _SMALL_TABLE_BYTES:
+        if source_bytes(rows) <= _SMALL_TABLE_BYTES:
             by_day = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
         else:
             by_day = rows.hint("rebalance", day_column)
