@@ -88,9 +88,8 @@ def reload_tables(options: Options) -> None:
 
 def list_unused(options: Options) -> None:
     """Print the folders of replaced or failed writes. They can go once no job that began earlier is running."""
-    for table in options.warehouse.tables():
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in options.warehouse.unused_folders():
+        print(folder)
 
 
 def correct_weather(options: Options) -> None:

@@ -20,7 +20,7 @@ from skytill.operators.relational import union_all
 from skytill.plans.journal import resumable_run
 from skytill.session import scratch_table, side_by_side
 from skytill.sources.drop_folder import weather_file_records
-from skytill.sources.formats import DayFolders
+from skytill.sources.exports import DayFolders
 from skytill.sources.http import BulkTransport, FetchPolicy, Transport, fetch
 from skytill.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def response_table(landing: Warehouse, name: str) -> DayFolders:
     """One of the ``RESPONSE_TABLES``, laid out so that ``RawInputs`` can read the landing folder."""
     extra = schemas.schema(url=schemas.TEXT, attempt=schemas.INT, error=schemas.TEXT, run_date=schemas.DATE)
     columns = {column.name: column for column in schemas.schema(RESPONSE_TABLES[name], extra)}
-    return DayFolders(landing.spark, f"{landing.root}/{name}.parquet", T.StructType(list(columns.values())), "run_date")
+    return DayFolders(landing.spark, landing.root, f"{name}.parquet", T.StructType(list(columns.values())), "run_date")
 
 
 def fetch_payloads(

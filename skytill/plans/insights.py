@@ -14,6 +14,7 @@ from skytill.plans.journal import Journal, resumable_run
 from skytill.session import materialize, side_by_side
 from skytill.sources import reports
 from skytill.sources.documents import FINAL_REPORT, PRODUCT_DOCUMENT, REGION_DOCUMENT, SIZE_DOCUMENT
+from skytill.sources.exports import replacing
 from skytill.sources.warehouse import Warehouse
 
 REPORT_TEXT_FOLDER = "final_report/text"
@@ -88,7 +89,8 @@ def write_report_text(warehouse: Warehouse, lists: Lists, report_date: dt.date)
     """Replace the final report's text form, and return its numbered lines without the blank ones."""
     lines = final_report.report_lines(lists, report_date)
     spaced = F.concat(F.repeat(F.lit("\n"), "blank_lines"), "line")
-    lines.orderBy("line_no").select(spaced).write.mode("overwrite").text(f"{warehouse.root}/{REPORT_TEXT_FOLDER}")
+    with replacing(warehouse.spark, warehouse.root, REPORT_TEXT_FOLDER) as path:
+        lines.orderBy("line_no").select(spaced).write.text(path)
     return lines.select("line_no", "line")
 
 

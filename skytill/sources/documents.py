@@ -17,6 +17,7 @@ from skytill import schemas
 from skytill.operators.final_report import TITLE, Lists
 from skytill.operators.ordering import number_rows
 from skytill.operators.relational import union_all
+from skytill.sources.exports import replacing
 
 # Entries are indented, which tells their lines from those around the lists.
 _INDENT = "  "
@@ -49,7 +50,8 @@ class Document:
             line = F.concat(F.lit(_INDENT), entry, comma).alias("line")
             parts.append(lists[name].select(F.lit(part).alias("part"), "position", line))
         lines = union_all(parts).orderBy("part", F.asc_nulls_first("position")).select("line")
-        lines.write.mode("overwrite").text(f"{root}/{self.folder}")
+        with replacing(spark, root, self.folder) as path:
+            lines.write.text(path)
 
     def read(self, spark: SparkSession, root: str) -> Lists:
         """The stored lists, each entry with its gapless ``position`` from 1."""

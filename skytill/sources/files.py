@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Looks at folders and keeps marker files. It never deletes anything."""
+    """Looks at folders, moves them and keeps marker files. It never deletes anything."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
@@ -74,6 +74,13 @@ class Files:
             raise OSError(f"Could not create {path}")
         return True
 
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder to an unused path on the same file system."""
+        system, location = self.locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"Could not move {source} to {target}")
+
     def locate(self, path: str):
         """Hadoop's file system and path objects for ``path``."""
         location = self._path(path)

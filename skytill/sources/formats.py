@@ -1,9 +1,8 @@
-"""File formats, and plain folders with a subfolder per day for other programs to read."""
+"""The file formats that tables and exports are kept in."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill.operators.relational import source_bytes
-from skytill.sources.files import Files
 
 _SMALL_TABLE_BYTES = 10 << 20
 
@@ -61,25 +59,3 @@ HEADED_CSV = FileFormat(
         "ignoreTrailingWhiteSpace": "false",
     },
 )
-
-
-@dataclass(frozen=True)
-class DayFolders:
-    """Files at fixed paths, ``<path>/<day column>=<day>``. A stopped write has to be repeated."""
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    day_column: str
-    file_format: FileFormat = PARQUET
-
-    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """All rows, or those of the given days."""
-        stored = [name for name in Files(self.spark).names(self.path) if name.startswith(f"{self.day_column}=")]
-        wanted = stored if days is None else {f"{self.day_column}={day}" for day in days}.intersection(stored)
-        return self.file_format.read(self.spark, self.schema, self.path, sorted(wanted))
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the files of each day that has ``rows``."""
-        writer = self.file_format.writer(rows.select(*self.schema.names), self.day_column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)

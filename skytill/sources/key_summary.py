@@ -35,7 +35,8 @@ class KeySummary:
             if not files.exists(f"{self._folder}/{write}/_READY"):
                 rows = self.table.read_segments([segment for segment in segments if write_of(segment) == write])
                 entries = rows.select(self._stem, "segment").distinct()
-                entries.write.parquet(f"{self._folder}/{write}", mode="overwrite")
+                # What a stopped attempt has left only repeats some entries.
+                entries.write.parquet(f"{self._folder}/{write}", mode="append")
                 files.mark(f"{self._folder}/{write}/_READY")
 
     def rows_near(self, arrived: DataFrame) -> DataFrame:

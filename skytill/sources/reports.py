@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytill.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema
+from skytill.sources.exports import replacing
 from skytill.sources.formats import HEADED_CSV
 
 
@@ -37,7 +38,8 @@ class CsvReport:
     def write(self, rows: DataFrame, root: str) -> None:
         """Replace the report below ``root``."""
         ordered = rows.select(*self.columns.names).orderBy(*[F.asc_nulls_last(key) for key in self.keys.names])
-        ordered.toDF(*self.headers).write.options(**HEADED_CSV.options).csv(f"{root}/{self.folder}", mode="overwrite")
+        with replacing(rows.sparkSession, root, self.folder) as path:
+            ordered.toDF(*self.headers).write.options(**HEADED_CSV.options).csv(path)
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored report under its column names."""

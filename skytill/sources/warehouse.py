@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytill import schemas
 from skytill.session import scratch_folder
-from skytill.sources.formats import HEADED_CSV, JSON_LINES, DayFolders
+from skytill.sources.exports import DayFolders, replaced_folders, replacing
+from skytill.sources.formats import HEADED_CSV, JSON_LINES
 from skytill.sources.inputs import MissingTablesError
 from skytill.sources.tables import Table
 
@@ -100,8 +101,7 @@ class Warehouse:
     @cached_property
     def daily_weather_files(self) -> DayFolders:
         """The combined weather CSV of each day."""
-        path = f"{self.root}/weather/daily"
-        return DayFolders(self.spark, path, schemas.DAILY_WEATHER_FILES, "file_date", HEADED_CSV)
+        return DayFolders(self.spark, self.root, "weather/daily", schemas.DAILY_WEATHER_FILES, "file_date", HEADED_CSV)
 
     @cached_property
     def weather_attempts(self) -> Table:
@@ -128,9 +128,15 @@ class Warehouse:
         parts = [getattr(self, name) for name, member in vars(Warehouse).items() if isinstance(member, cached_property)]
         return [part for part in parts if isinstance(part, Table)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that replaced, failed and running writes have made, and that no table or export now holds."""
+        of_tables = [folder for table in self.tables() for folder in table.unused_folders()]
+        return of_tables + replaced_folders(self.spark, self.root)
+
     def quarantine(self, name: str, rows: DataFrame, delivery: str = "latest") -> None:
         """Set refused rows aside, replacing those of an earlier run over the same delivery."""
-        rows.write.parquet(f"{self.root}/quarantine/{name}/{delivery}", mode="overwrite")
+        with replacing(self.spark, self.root, f"quarantine/{name}/{delivery}") as path:
+            rows.write.parquet(path)
 
     def quarantined(self, name: str) -> DataFrame:
         """The rows set aside under ``name``, from all deliveries."""

@@ -12,6 +12,8 @@ from skytill.operators.relational import union_all
 from skytill.plans import load
 from skytill.plans.reload import reload_table
 from skytill.plans.sales_data import SalesData
+from skytill.sources import reports
+from skytill.sources.exports import DayFolders
 from skytill.sources.formats import HEADED_CSV, JSON_LINES, PARQUET
 from skytill.sources.inputs import MissingTablesError, RawInputs
 from skytill.sources.tables import Table
@@ -76,6 +78,45 @@ def test_a_failed_change_leaves_the_old_rows_and_a_retry_shows_nothing_of_it(spa
     assert sorted([*unused, *table_files(table)]) == data_files(table.path)
 
 
+def test_a_failed_export_leaves_the_old_files_and_a_good_one_sets_them_aside(spark, warehouse):
+    report, root = reports.SALES_BY_REGION_WEATHER, warehouse.root
+    old, new = (frame(spark, report.columns, [(region, True, 2.0, 1.0)]) for region in ("North", "South"))
+    exports = [
+        (lambda rows: report.write(rows, root), lambda: report.read(spark, root)),
+        (lambda rows: warehouse.quarantine("sales", rows), lambda: warehouse.quarantined("sales")),
+    ]
+    for write, read in exports:
+        write(old)
+        with pytest.raises(Exception, match="made-up fault"):
+            write(unwritable(new))
+        assert read().collect() == old.collect()
+        write(new)
+        assert read().collect() == new.collect()
+    assert [bool(data_files(folder)) for folder in warehouse.unused_folders() if folder.endswith("-old")] == [True] * 2
+
+
+def test_day_folders_change_only_in_the_days_of_a_finished_write(spark, tmp_path):
+    days = DayFolders(spark, str(tmp_path), "daily/values", LAYOUT, "date", HEADED_CSV)
+    days.replace_days(frame(spark, LAYOUT, []))
+    assert Path(days.path).is_dir() and days.read().isEmpty()
+    days.replace_days(frame(spark, LAYOUT, ROWS))
+    doubled = days.read([day(1)]).withColumn("value", F.col("value") * 2)
+    with pytest.raises(Exception, match="made-up fault"):
+        days.replace_days(unwritable(doubled))
+    assert_rows(days.read(), ROWS)
+    days.replace_days(doubled)
+    assert_rows(days.read(), [(day(1), "a", 2.0), *ROWS[1:]])
+
+
+def test_the_days_of_a_small_joined_table_are_written_by_several_tasks(spark, tmp_path):
+    days = spark.range(2000).selectExpr("id", "DATE '2024-01-01' + int(id % 30) AS date")
+    joined = days.join(spark.range(2000).selectExpr("id", "string(id) AS name", "double(id) AS value"), "id")
+    table = Table(spark, f"{tmp_path}/table", LAYOUT, "date")
+    table.replace(joined)
+    tasks = {file.name.split("-")[1] for file in table_files(table)}
+    assert len(table_files(table)) == 30 and len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_an_upsert_changes_only_the_days_of_its_rows(spark, table):
     table.upsert(frame(spark, LAYOUT, [(day(2), "b", 7.0), (day(4), "c", 8.0)]), ["date", "name"])
     assert_rows(table.read(), [*ROWS[:2], (day(2), "b", 7.0), ROWS[3], (day(4), "c", 8.0)])
