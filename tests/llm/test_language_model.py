@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from skytill.llm.elias_fano import SEQUENCE, EliasFano, encode_ascending
 from skytill.llm.language_model import NgramModel, train_and_score
 from skytill.llm.ngram_trie import PROBABILITIES, Trie, quantise, write_trie
+from skytill.llm.parcels import Route
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lowered, prose, words_of
 
@@ -100,6 +102,17 @@ def test_scores_of_hot_long_and_odd_texts(spark, order, shard_tokens, block_byte
     assert sum(plain.probability(history, word) for word in [*plain.words, "unseen"]) == pytest.approx(1, abs=0.02)
 
 
+def test_more_shards_than_a_task_writes_to_are_reached_through_relays(spark, monkeypatch):
+    for module in ("ngram_tasks", "word_tables"):
+        monkeypatch.setattr(f"skytill.llm.{module}.Route", partial(Route, fan_out=3))
+    rng = random.Random(0)
+    rows = [(key, prose(rng, rng.randrange(40), 300)) for key in range(150)]
+    model, scores = train_and_score(documents(spark, rows), F.col("doc_id") % 3 != 0, shard_tokens=100, block_bytes=800)
+    assert model.shape.shards > 9 and model.shape.word_parts > 3
+    plain = PlainModel([text for key, text in rows if key % 3], 3)
+    assert_rows(scores, [(key, *plain.score(text)) for key, text in rows])
+
+
 def test_a_stored_model_scores_other_texts_and_prefers_their_word_order(spark, tmp_path):
     known, folder = ["the cat sat on the mat"] * 5, str(tmp_path / "a model")
     train_and_score(documents(spark, enumerate(known)), F.lit(True), folder=folder, shard_tokens=2)

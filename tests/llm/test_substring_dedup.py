@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
+from skytill.llm.parcels import Route
 from skytill.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_odd_ids, words_of
 
@@ -50,6 +52,16 @@ def test_random_hot_long_and_odd_texts(spark, size, first_length, shard_bytes):
     assert {key: (words_of(text), *counts) for key, (text, *counts) in found.items()} == brute_force(texts, size)
 
 
+def test_more_shards_than_a_task_writes_to_are_reached_through_relays(spark, monkeypatch):
+    monkeypatch.setattr("skytill.llm.substring_dedup.Route", partial(Route, fan_out=3))
+    rng = random.Random(0)
+    passages = [prose(rng, rng.randrange(8, 30)) for _ in range(40)]
+    texts = {key: f"{prose(rng, 10)} {rng.choice(passages)}" for key in range(100)}
+    cut = remove_repeated_passages(documents(spark, texts.items()), shard_bytes=1000)
+    found = by_id(cut, "text", "n_words", "n_removed")
+    assert {key: (words_of(text), *counts) for key, (text, *counts) in found.items()} == brute_force(texts, 13)
+
+
 def test_the_texts_are_shuffled_once(spark, small_inputs):
     cut = remove_repeated_passages(spark.read.parquet(f"{small_inputs}/documents.parquet"))
     cut.collect()
