@@ -24,34 +24,56 @@ from skytill.functions.parsing import (
 )
 from skytill.operators.checks import any_of
 from skytill.operators.dimensions import DEFAULT_SENSITIVITIES, PRODUCT_NAMES
+from skytill.operators.relational import join_lookup
+from skytill.session import materialize
 from skytill.sources.csv_files import BYTE_ORDER_MARK, INVOICES_CSV, PRODUCTS_CSV, CsvLayout, with_types
 from skytill.sources.files import Files
 from skytill.sources.formats import no_rows
 
 # The records of a larger file are shared out among tasks before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
+# A CSV file that is larger still is not even read by one task.
+WHOLE_FILE_BYTES = 32 << 20
 
 _ORIGIN = ("file_path", "landed_at")
+_URI = "_metadata.file_path"
 # A CSV field, quoted or not. Possessive quantifiers keep matching linear on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# A line that closes every quoted field which it opens.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_LINE = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
 _WEATHER_RECORD = "date: variant, city: variant, region: variant, {}".format(
     ", ".join(f"{measure}: double" for measure in schemas.MEASURES)
 )
 
 
-def read_drop_folder(spark: SparkSession, root: str, subfolder: str) -> DataFrame:
-    """The files below ``root/subfolder``, with paths relative to ``root``; none if it is missing."""
-    files = Files(spark)
-    if not files.exists(f"{root}/{subfolder}"):
+def read_drop_folder(spark: SparkSession, root: str, subfolder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The files below ``root/subfolder``, with paths relative to ``root``; none if it is missing.
+
+    A CSV file of over ``whole_bytes`` is read by several tasks and gives a row for each record,
+    headed like the file. Only one with a line break inside quotes still has to be read whole.
+    """
+    files, folder = Files(spark), f"{root}/{subfolder}"
+    if not files.exists(folder):
         return no_rows(spark, schemas.LANDED_FILES)
     root_prefix = rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(root)}}}/"
-    return spark.read.load(f"{root}/{subfolder}", format="binaryFile", recursiveFileLookup=True).select(
+    origin = [
         F.regexp_replace("path", root_prefix, "").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    ]
+    text = F.col("content").cast("string").alias("file_text")
+    landed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    # Spark applies a condition on _metadata alone before it opens a file.
+    is_long = F.col("_metadata.file_name").endswith(".csv") & (F.col("_metadata.file_size") > whole_bytes)
+    if landed.where(is_long).isEmpty():
+        return landed.select(*origin, text)
+
+    records, unsplit = _headed_records(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_long))
+    origins = materialize(landed.where(is_long).select(*origin, F.col(_URI).alias("uri")))
+    whole = landed.where(~is_long | F.col(_URI).isin(unsplit)).select(*origin, text)
+    return whole.union(join_lookup(records, origins, ["uri"], spread_by=["place"]).select(*whole.columns))
 
 
 def invoice_records(files: DataFrame) -> DataFrame:
@@ -92,6 +114,17 @@ def weather_file_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _headed_records(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each record of the files that have one to a line, below its header; and the URIs of the other files."""
+    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("index"))
+    lines = materialize(lines.where(~line.isin("", "\r")).select(line, F.col(_URI).alias("uri"), place.alias("place")))
+    traits = F.min(F.struct("place", line)).alias("header"), F.every(line.rlike(_CLOSED_LINE)).alias("splits")
+    files = materialize(lines.groupBy("uri").agg(*traits))
+    records = join_lookup(lines, files.where("splits"), ["uri"], spread_by=["place"]).where("place != header.place")
+    unsplit = files.where("NOT splits").agg(F.collect_list("uri")).first()[0]
+    return records.withColumn("file_text", F.concat_ws("\n", "header.value", line)), unsplit
+
+
 def _csv_records(
     files: DataFrame, subfolder: str, layout: CsvLayout, typed: Mapping[str, Column], defaults: Mapping[str, str]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from skytill import schemas
 from skytill.plans import collect, load, updates
 from skytill.queries import loading
 from skytill.queries import updates as update_queries
+from skytill.session import setting
 from skytill.sources.drop_folder import LARGE_FILE_BYTES, invoice_records, product_records, read_drop_folder
 from skytill.sources.inputs import RawInputs
 from tests.builders import at, day, frame
@@ -132,6 +133,27 @@ def test_real_folders(spark, warehouse, tmp_path):
     assert warehouse.unreadable_weather_files.read().count() == 4
 
 
+def test_a_long_export_is_read_in_parts_and_gives_the_same_records(spark, tmp_path):
+    # The stray quotes and the second header are made up for the test.
+    ids = ["A", "A", '"B,1"', '"say ""C"""', 'D 5" nail', '""', '"E"x', "F\rG"]
+    records = "".join(f"{name},{at(1)},1,2,3,4.5,6\r\n" for name in ids)
+    texts = {
+        "long é 100%.csv": f"\ufeff\r\n{INVOICE_HEADER}{records * 100}\n{INVOICE_HEADER}H",
+        "runs on é.csv": f'{INVOICE_HEADER}{records * 5}"I\nJ",{at(1)},1,2,3,4.5,6',
+        "short.csv": INVOICE_HEADER + records,
+    }
+    (tmp_path / "invoices").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "invoices" / name).write_bytes(text.encode())
+    whole = invoice_records(read_drop_folder(spark, str(tmp_path), "invoices")).collect()
+    assert len(whole) == 106 * len(ids) + 3
+    with (
+        setting(spark, "spark.sql.sources.binaryFile.maxLength", "10000"),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "8000"),
+    ):
+        assert_rows(invoice_records(read_drop_folder(spark, str(tmp_path), "invoices", whole_bytes=1000)), whole)
+
+
 def test_late_invoices_never_change_a_stored_row(spark, tiny_chain, warehouse):
     inputs = RawInputs(spark, tiny_chain)
     load.load_dimensions(warehouse, inputs)
