@@ -119,9 +119,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together; wait for all, then raise the first failure."""
-    inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
+        # Job properties carry a query's settings to its tasks, so each action needs a copy of its own.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
