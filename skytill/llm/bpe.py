@@ -22,6 +22,20 @@ from skytill.llm.texts import as_bytes, byte_lengths, list_lengths, portions
 # How the common 50k vocabularies split a text into words, which are then encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16. The regex module knows them; to tiktoken they are unassigned.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "\uffff"
+
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -41,9 +55,10 @@ def encode(
     once over all of those. Nothing is shuffled, and the vocabulary is all that tasks share. With a
     ``round_trip_col`` the task also decodes the ids, and says there whether that gives the text.
 
-    There are no special tokens. Null and empty texts have no ids, and bytes that are not UTF-8 count
-    as U+FFFD. Every row is encoded, however often it repeats, and no rows give none. Other columns
-    stay, unless they have the name of a new one.
+    There are no special tokens, and the ``pattern`` goes by the letters and numbers of Unicode 16.
+    Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
+    encoded, however often it repeats, and no rows give none. Other columns stay, unless they have
+    the name of a new one.
     """
     added = {ids_col: T.ArrayType(T.IntegerType())} | ({round_trip_col: T.BooleanType()} if round_trip_col else {})
     docs = docs.drop(*added.keys() - {text_col})
@@ -98,7 +113,15 @@ def _distinct_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array,
     """The distinct words, the number of each word of each text among them, and where in those each text ends."""
     numbering = defaultdict(itertools.count().__next__)
     numbers, text_ends = array.array("i"), [0]
-    for text in as_bytes(texts):
-        numbers.extend(map(numbering.__getitem__, splitter.findall(text.decode(errors="replace"), concurrent=False)))
+    have_newer = pc.match_substring_regex(texts.cast(pa.string(), safe=False), _NEWER_CHARACTERS).to_pylist()
+    for text, has_newer in zip(as_bytes(texts), have_newer):
+        numbers.extend(map(numbering.__getitem__, _split(text.decode(errors="replace"), splitter, has_newer)))
         text_ends.append(len(numbers))
     return pa.array(list(numbering), pa.binary()), np.frombuffer(numbers, np.intc), text_ends
+
+
+def _split(text: str, splitter: regex.Pattern, has_newer: bool) -> list[str]:
+    if not has_newer:
+        return splitter.findall(text, concurrent=False)
+    masked = regex.sub(_NEWER_CHARACTERS, _UNASSIGNED, text)
+    return [text[word.start() : word.end()] for word in splitter.finditer(masked)]

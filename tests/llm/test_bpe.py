@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -42,6 +43,11 @@ def test_contractions_white_space_scripts_and_long_runs(vocabulary):
     assert_encodes_as_the_library([*texts, "a" * 20_001, "the" * 5000, "=" * 999, " " * 500], vocabulary)
 
 
+def test_every_letter_and_number_splits_as_in_the_library(vocabulary):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    assert_encodes_as_the_library([f"{character}'s" for character in characters], vocabulary)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_whose_merges_make_pairs_of_lower_rank(seed):
     rng = random.Random(seed)
