@@ -23,18 +23,28 @@ PARCELS = "sender long, receiver long, parcel binary"
 # The most parcels that one task makes. With more, they would be too small to be worth packing.
 MAX_FAN_OUT = 1024
 
-# What precedes a packed array (its length, minimum and bytes per value) and each compressed part of it (its size).
-_ARRAY_HEADER, _PLANE_HEADER = "<qqB", "<I"
+# What precedes a packed array: its length, its base, whether it holds steps, and the bytes per value.
+_ARRAY_HEADER = "<qq?B"
+# What precedes each compressed part of it: its size.
+_PLANE_HEADER = "<I"
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer arrays. Each is stored above its minimum, one byte position after another."""
+    """Compress integer arrays, one byte position after another.
+
+    An array in ``sort_order`` is stored as the steps between its values, and any other above its minimum.
+    """
     parts = []
     for column in columns:
-        least = int(column.min()) if len(column) else 0
-        excess = (column.astype("<i8", copy=False) - least).view("<u8")
+        values = column.astype("<i8", copy=False)
+        unsigned = values.view("<u8")
+        in_steps = bool((unsigned[:-1] <= unsigned[1:]).all())
+        base = int(values[0] if in_steps else values.min()) if len(values) else 0
+        excess = (values - base).view("<u8")
+        if in_steps:
+            np.subtract(unsigned[1:], unsigned[:-1], out=excess[1:])
         width = (int(excess.max(initial=0)).bit_length() + 7) // 8
-        parts.append(struct.pack(_ARRAY_HEADER, len(column), least, width))
+        parts.append(struct.pack(_ARRAY_HEADER, len(values), base, in_steps, width))
         for plane in excess.view(np.uint8).reshape(-1, 8).T[:width]:
             compressed = pa.compress(plane.tobytes(), "zstd", asbytes=True)
             parts += [struct.pack(_PLANE_HEADER, len(compressed)), compressed]
@@ -49,12 +59,14 @@ def unpack(parcel: pa.BinaryScalar) -> list[np.ndarray]:
         return struct.unpack(layout, stream.read(struct.calcsize(layout)))
 
     while stream.tell() < stream.size():
-        count, least, width = header(_ARRAY_HEADER)
+        count, base, in_steps, width = header(_ARRAY_HEADER)
         column = np.zeros(count, "<i8")
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             compressed = stream.read_buffer(*header(_PLANE_HEADER))
             plane[:] = np.frombuffer(pa.decompress(compressed, count, "zstd"), np.uint8)
-        column += least
+        if in_steps and width:
+            np.cumsum(column, out=column)
+        column += base
         columns.append(column)
     return columns
 

@@ -8,7 +8,7 @@ hash is built from those of its halves, as in Karp, Miller and Rosenberg (STOC 1
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from skytill.llm.texts import number_words, places_in, split_words
 
 _RESULT = "id long, text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+# Short names number so many for each byte of a shard, so about one window in a hundred shares its name by chance.
+_SHORT_NAMES_PER_BYTE = 16
 
 
 def remove_repeated_passages(
@@ -56,14 +58,14 @@ def remove_repeated_passages(
     route = Route(senders=count, receivers=count)
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count))).groupBy("shard")
 
-    level = _Level(route, min(first_length, window_words), window_words)
+    level = _Level(route, min(first_length, window_words), window_words, _SHORT_NAMES_PER_BYTE * shard_bytes)
     candidates = per_group(shards, level.propose_all, PARCELS)
     while True:
         judged = per_group(route.deliver(candidates).groupBy("receiver"), level.judge, PARCELS)
         survivors = route.back.deliver(judged).groupBy("receiver")
         if level.is_last:
             break
-        level = _Level(route, min(2 * level.length, window_words), window_words)
+        level = replace(level, length=min(2 * level.length, window_words))
         candidates = per_cogroup(shards, survivors, level.propose_extensions, PARCELS)
 
     result = per_cogroup(shards, survivors, level.cut, _RESULT).withColumn("text", F.col("text").cast("string"))
@@ -99,6 +101,7 @@ class _Level:
     route: Route
     length: int
     window_words: int
+    short_names: int
 
     @property
     def is_last(self) -> bool:
@@ -113,7 +116,7 @@ class _Level:
         """Send the windows whose two halves survived the level before."""
         if not answers.num_rows:
             return no_parcels()
-        half = _Level(self.route, 1 << (self.length - 1).bit_length() - 1, self.window_words)
+        half = replace(self, length=1 << (self.length - 1).bit_length() - 1)
         windows = _Windows(docs)
         survived = half._find(windows, receive(answers, 2)[1]) >= 0
         both = survived & np.roll(survived, half.length - self.length)
@@ -156,9 +159,9 @@ class _Level:
         )
 
     def _names(self, windows: _Windows) -> np.ndarray:
-        """Before the last level half a hash will do, since a false match only keeps a candidate alive."""
+        """Before the last level a short name will do, since a false match only keeps a candidate alive."""
         windows.grow(self.length)
-        return windows.hashes if self.is_last else windows.hashes & 0xFFFFFFFF
+        return windows.hashes if self.is_last else windows.hashes % self.short_names
 
     def _find(self, windows: _Windows, names: np.ndarray) -> np.ndarray:
         """Where each window stands among ``names``; -1 if it is absent or runs past its document's end."""

@@ -35,6 +35,19 @@ def test_packed_arrays_come_back(columns):
     assert [column.tolist() for column in unpack(packed)] == columns
 
 
+@QUICKLY
+@given(st.lists(LONGS))
+def test_sorted_arrays_come_back_whether_signed_or_unsigned(values):
+    columns = [sorted(values), sorted(values, key=lambda value: value % 2**64)]
+    packed = pa.scalar(pack(*(np.array(column, np.int64) for column in columns)))
+    assert [column.tolist() for column in unpack(packed)] == columns
+
+
+def test_sorted_hashes_pack_into_little_more_than_their_entropy():
+    hashes = np.sort(np.random.default_rng(0).integers(1 << 26, size=1 << 12))
+    assert 8 * len(pack(hashes)) / len(hashes) < 26 - 12 + 2.5
+
+
 @QUICKLY
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
 def test_portions_cover_all_rows_and_stay_small(sizes, limit):
