@@ -8,6 +8,7 @@ import numpy as np
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_CACHED_VALUES = 1 << 14
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -39,39 +40,49 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     return zip(values[starts].tolist(), map(slice, starts, [*starts[1:], len(values)]))
 
 
+def cached_slices(count: int) -> Iterator[slice]:
+    """Slices of ``count`` values, so short that many steps over one need not go to main memory."""
+    return (slice(start, start + _CACHED_VALUES) for start in range(0, count, _CACHED_VALUES))
+
+
 def mix(left: np.ndarray, right: np.ndarray | np.int64) -> np.ndarray:
     """A 64-bit hash of each ordered pair of 64-bit integers."""
-    mixed = left.view(np.uint64) * _GOLDEN
-    mixed ^= mixed >> 32
-    mixed += right.view(np.uint64)
-    mixed *= _SCRAMBLE
-    mixed ^= mixed >> 29
-    return mixed.view(np.int64)
+    hashes, right = np.empty(len(left), np.uint64), np.broadcast_to(right.view(np.uint64), left.shape)
+    for some in cached_slices(len(left)):
+        mixed = np.multiply(left[some].view(np.uint64), _GOLDEN, out=hashes[some])
+        mixed ^= mixed >> 32
+        mixed += right[some]
+        mixed *= _SCRAMBLE
+        mixed ^= mixed >> 29
+    return hashes.view(np.int64)
+
+
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of the division that NumPy vectorises."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
+def longs_at(buffer: bytes | pa.Buffer, starts: np.ndarray) -> np.ndarray:
+    """The eight bytes from each start, as a little-endian integer."""
+    return np.ndarray(len(buffer) - 7, "V8", buffer, strides=1)[starts].view("<i8")
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
-    """The stable order of rows by integer columns, compared as unsigned.
-
-    Plain sorts of keys that carry the row's place in their low bits are several times faster than ``np.lexsort``.
-    """
-    place_bits = len(columns[0]).bit_length()
-    places = np.arange(len(columns[0]), dtype=np.uint64)
-    order = places.view(np.int64)
-    for digit in _digits(columns, 64 - place_bits):
-        keys = digit[order] << place_bits | places
-        keys.sort()
-        keys &= (1 << place_bits) - 1
-        order = order[keys.view(np.int64)]
-    return order
+    """The stable order of rows by integer columns, compared as unsigned."""
+    return _order_by(list(_digits(columns)))
 
 
 def group_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row of each group of equal rows, in ``sort_order``, and the group of every row."""
-    order = sort_order(*columns)
-    first = np.logical_or.reduce([changes(column[order]) for column in columns])
-    groups = np.empty(len(order), np.int64)
-    groups[order] = np.cumsum(first) - 1
-    return order[first], groups
+    digits = list(_digits(columns))
+    order = _order_by(digits)
+    first = np.logical_or.reduce([changes(digit[order]) for digit in digits])
+    numbers, groups = first.astype(np.int64), np.empty(len(order), np.int64)
+    numbers[:1] = 0
+    groups[order] = np.cumsum(numbers, out=numbers)
+    return order[np.flatnonzero(first)], groups
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -80,19 +91,35 @@ def sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return sums.astype(np.float64 if values.dtype.kind == "f" else np.int64)
 
 
-def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
-    """The bits of the rows, least significant first, ``width`` at a time."""
-    digit, used = 0, 0
+def _digits(columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """The bits of the rows, least significant first, as many at a time as leave room for a row's place."""
+    count = len(columns[0])
+    width, digit, used = 64 - count.bit_length(), np.zeros(count, np.uint64), 0
     for column in reversed(columns):
-        bits = column.astype(np.uint64)
+        bits = column.astype(np.int64, copy=False).view(np.uint64)
         left = int(bits.max(initial=0)).bit_length()
-        while left:
-            taken = min(left, width - used)
-            digit |= (bits & (1 << taken) - 1) << used
-            bits >>= taken
-            left, used = left - taken, used + taken
-            if used == width:
-                yield digit
-                digit, used = 0, 0
-    if used:
-        yield digit
+        while used + left > width:
+            taken = width - used
+            yield digit | (bits & (1 << taken) - 1) << used
+            digit, used, bits, left = np.zeros(count, np.uint64), 0, bits >> taken, left - taken
+        digit |= bits << used
+        used += left
+    yield digit
+
+
+def _order_by(digits: Sequence[np.ndarray]) -> np.ndarray:
+    """Plain sorts of keys that carry the row's place in their low bits are several times faster than ``np.lexsort``."""
+    places = np.arange(len(digits[0]), dtype=np.uint64)
+    place_bits = len(places).bit_length()
+
+    def order_of(digit: np.ndarray) -> np.ndarray:
+        keys = digit << place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        return keys.view(np.int64)
+
+    order = order_of(digits[0])
+    for digit in digits[1:]:
+        order = order[order_of(digit[order])]
+    return order

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
+from skytill.llm.arrays import longs_at, offsets_of
+
 SEQUENCE = pa.struct({"low_bits": pa.int8(), "lows": pa.binary(), "highs": pa.binary()})
 
 
@@ -25,12 +29,10 @@ class EliasFano:
 
     def __init__(self, sequence: pa.StructScalar):
         self._low_bits = sequence["low_bits"].as_py()
-        lows = sequence["lows"].as_buffer()
-        self._long_at_byte = np.ndarray(len(lows) - 7, "<i8", lows, strides=1)
+        self._packed_lows = sequence["lows"].as_buffer()
         unary = np.unpackbits(np.frombuffer(sequence["highs"].as_buffer(), np.uint8)).view(bool)
-        ones, zeros = np.flatnonzero(unary), np.flatnonzero(~unary)
-        self._highs = ones - np.arange(len(ones))
-        self._bucket_starts = np.concatenate([[0], zeros - np.arange(len(zeros)), [len(ones)]])
+        self._highs = np.flatnonzero(unary)
+        self._highs -= np.arange(len(self._highs))
 
     def __len__(self) -> int:
         return len(self._highs)
@@ -41,18 +43,21 @@ class EliasFano:
     def successors(self, values: np.ndarray) -> np.ndarray:
         """For each value, the place of the first element that is not smaller; the length if there is none."""
         buckets = np.minimum(values >> self._low_bits, len(self._bucket_starts) - 2)
-        places, ends = self._bucket_starts[buckets], self._bucket_starts[buckets + 1]
-        searching = np.flatnonzero(places < ends)
-        starts, ends, lows = places[searching], ends[searching], values[searching] & (1 << self._low_bits) - 1
-        while len(searching):
-            middles = starts + ends >> 1
-            too_small = self._lows(middles) < lows
-            starts, ends = np.where(too_small, middles + 1, starts), np.where(too_small, ends, middles)
-            places[searching] = starts
-            still = np.flatnonzero(starts < ends)
-            searching, starts, ends, lows = searching[still], starts[still], ends[still], lows[still]
+        places = self._bucket_starts[buckets]
+        sizes, lows = self._bucket_starts[buckets + 1] - places, values & (1 << self._low_bits) - 1
+        searching = np.arange(len(values))
+        while len(still := np.flatnonzero(sizes > 0)):
+            searching, sizes, lows = searching[still], sizes[still], lows[still]
+            starts, halves = places[searching], sizes >> 1
+            places[searching] = starts + (self._lows(starts + halves) < lows) * (sizes - halves)
+            sizes = halves
         return places
 
+    @cached_property
+    def _bucket_starts(self) -> np.ndarray:
+        """Where the elements of each high part start. A last, empty bucket stands for all greater ones."""
+        return offsets_of(np.append(np.bincount(self._highs), 0))
+
     def _lows(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._low_bits
-        return self._long_at_byte[bits >> 3] >> (bits & 7) & (1 << self._low_bits) - 1
+        return longs_at(self._packed_lows, bits >> 3) >> (bits & 7) & (1 << self._low_bits) - 1

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytill.llm.arrays import group_rows, mix, owners_of, sum_by
+from skytill.llm.arrays import group_rows, mix, owners_of, remainders, sum_by
 from skytill.llm.ngram_trie import NO_WORD, PROBABILITIES, Trie, write_trie
 from skytill.llm.parcels import Route, no_parcels, pack, receive, receiver_of, unpack
 from skytill.llm.texts import byte_lengths, number_words, portions, split_words
@@ -136,18 +136,19 @@ class NgramTasks:
             }
         )
 
-    def _ngrams(self, tokens: np.ndarray, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def _ngrams(self, tokens: np.ndarray, ids: np.ndarray) -> tuple[Iterator[np.ndarray], np.ndarray, np.ndarray]:
         """The shard and words of the distinct n-grams, where each first occurs, and which one each token has.
 
         A token's n-gram starts one token before it. The end of a text also serves as the start of the next.
         """
-        grams, inside = [ids[np.roll(tokens, 1)], ids[tokens]], np.ones(len(tokens), bool)
+        words, goes_on = ids[tokens], tokens != _END
+        grams, inside = [np.roll(words, 1), words], np.ones(len(tokens), bool)
         for ahead in range(1, self.shape.order - 1):
-            inside &= np.roll(tokens, 1 - ahead) != _END
-            grams.append(np.where(inside, np.roll(grams[1], -ahead), NO_WORD))
-        columns = [mix(grams[0], grams[1]) % self.shape.shards, *grams]
+            inside &= np.roll(goes_on, 1 - ahead)
+            grams.append(np.where(inside, np.roll(words, -ahead), NO_WORD))
+        columns = [remainders(mix(grams[0], grams[1]), self.shape.shards), *grams]
         firsts, groups = group_rows(*columns)
-        return [column[firsts] for column in columns], firsts, groups
+        return (column[firsts] for column in columns), firsts, groups
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

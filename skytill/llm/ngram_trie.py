@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from skytill.llm.arrays import changes, offsets_of, sort_order, sum_by
+from skytill.llm.arrays import cached_slices, changes, offsets_of, sort_order, sum_by
 from skytill.llm.elias_fano import SEQUENCE, EliasFano, encode_ascending
 
 # The word id that stands for an unknown word, and fills an n-gram beyond the end of its text.
@@ -104,10 +104,13 @@ class Trie:
 def _children(level: pa.StructScalar, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The node of each word below its context, or -1. The level's values start with an extra 0."""
     pointers, values = EliasFano(level["pointers"]), EliasFano(level["words"])
-    starts, ends = pointers[contexts], pointers[contexts + 1]
-    wanted = values[starts] + words
-    places = np.minimum(values.successors(wanted), ends)
-    return np.where((places > starts) & (values[places] == wanted), places - 1, -1)
+    nodes = np.empty(len(words), np.int64)
+    for some in cached_slices(len(words)):
+        starts, ends = pointers[contexts[some]], pointers[contexts[some] + 1]
+        wanted = values[starts] + words[some]
+        places = np.minimum(values.successors(wanted), ends)
+        nodes[some] = places * ((places > starts) & (values[places] == wanted)) - 1
+    return nodes
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -34,7 +34,7 @@ def pack(*columns: np.ndarray) -> bytes:
 
     An array in ``sort_order`` is stored as the steps between its values, and any other above its minimum.
     """
-    parts = []
+    parts, codec = [], pa.Codec("zstd")
     for column in columns:
         values = column.astype("<i8", copy=False)
         unsigned = values.view("<u8")
@@ -46,14 +46,14 @@ def pack(*columns: np.ndarray) -> bytes:
         width = (int(excess.max(initial=0)).bit_length() + 7) // 8
         parts.append(struct.pack(_ARRAY_HEADER, len(values), base, in_steps, width))
         for plane in excess.view(np.uint8).reshape(-1, 8).T[:width]:
-            compressed = pa.compress(plane.tobytes(), "zstd", asbytes=True)
+            compressed = codec.compress(plane.copy(), asbytes=True)
             parts += [struct.pack(_PLANE_HEADER, len(compressed)), compressed]
     return b"".join(parts)
 
 
 def unpack(parcel: pa.BinaryScalar) -> list[np.ndarray]:
     """The arrays that ``pack`` was given, as 64-bit integers."""
-    stream, columns = pa.BufferReader(parcel.as_buffer()), []
+    stream, columns, codec = pa.BufferReader(parcel.as_buffer()), [], pa.Codec("zstd")
 
     def header(layout: str) -> tuple[int, ...]:
         return struct.unpack(layout, stream.read(struct.calcsize(layout)))
@@ -63,7 +63,7 @@ def unpack(parcel: pa.BinaryScalar) -> list[np.ndarray]:
         column = np.zeros(count, "<i8")
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
             compressed = stream.read_buffer(*header(_PLANE_HEADER))
-            plane[:] = np.frombuffer(pa.decompress(compressed, count, "zstd"), np.uint8)
+            plane[:] = np.frombuffer(codec.decompress(compressed, count, asbytes=True), np.uint8)
         if in_steps and width:
             np.cumsum(column, out=column)
         column += base

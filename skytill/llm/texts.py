@@ -12,11 +12,14 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytill.llm.arrays import offsets_of, runs
+from skytill.llm.arrays import cached_slices, longs_at, mix, offsets_of, runs
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Words up to this length are hashed side by side, eight bytes at a time, and longer ones singly.
+_SHORT_WORD_BYTES = 32
+
 
 def count_words(text: Column) -> Column:
     """The number of words in a text; 0 for null."""
@@ -71,10 +74,33 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def number_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number among the distinct ones, and a 64-bit hash of each distinct word."""
     numbered = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(numbered.dictionary)), np.uint64)
-    return numbered.indices.to_numpy(), hashes.view(np.int64)
+    return numbered.indices.to_numpy(), hash_words(numbered.dictionary)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    hashes = np.empty(len(words), np.int64)
+    for some in cached_slices(len(words)):
+        hashes[some] = _hash_some(words[some].cast(pa.binary()))
+    return hashes
 
 
 def places_in(values: np.ndarray | pa.Array, table: np.ndarray | pa.Array) -> np.ndarray:
     """Where each value stands in ``table``; -1 if it is absent."""
     return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy()
+
+
+def _hash_some(words: pa.BinaryArray) -> np.ndarray:
+    _, offsets, content = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+    padded = content[offsets[0] : offsets[-1]].to_pybytes() + bytes(8)
+    starts, lengths = offsets[:-1] - offsets[0], np.diff(offsets)
+    hashes = lengths.copy()
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        bits_beyond_end = 8 * np.maximum(done + 8 - lengths[longer], 0)
+        own_bytes = longs_at(padded, starts[longer] + done) << bits_beyond_end >> bits_beyond_end
+        hashes[longer] = mix(hashes[longer], own_bytes)
+    longer = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words.take(longer))), np.uint64).view(np.int64)
+    return hashes

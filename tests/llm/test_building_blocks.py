@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skytill.llm.arrays import group_rows, sort_order
+from skytill.llm.arrays import group_rows, remainders, sort_order
 from skytill.llm.frames import identified, join_groups, per_group
 from skytill.llm.parcels import PARCELS, Route, pack, receive, receiver_of, unpack
-from skytill.llm.texts import portions, split_words
+from skytill.llm.texts import hash_words, portions, split_words
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 
 LONGS = st.one_of(st.integers(-(2**63), 2**63 - 1), st.integers(0, 3))
@@ -43,6 +43,21 @@ def test_sorted_arrays_come_back_whether_signed_or_unsigned(values):
     assert [column.tolist() for column in unpack(packed)] == columns
 
 
+def test_a_word_has_one_hash_wherever_it_stands_and_shares_it_with_no_other():
+    words = ["a" * length + last for length in range(70) for last in ("a", "b", "\0", "\0\0", "é", "ba")]
+    words += map(str, range(100_000))
+    hashes = hash_words(pa.array(words))
+    assert len(set(hashes)) == len(words)
+    assert hash_words(pa.array(words[::-1])[3:]).tolist() == hashes[::-1][3:].tolist()
+    assert len(hash_words(pa.array([], pa.string()))) == 0
+
+
+@QUICKLY
+@given(st.lists(LONGS), st.integers(1, 2**40))
+def test_remainders_are_those_of_python(values, divisor):
+    assert remainders(np.array(values, np.int64), divisor).tolist() == [value % divisor for value in values]
+
+
 def test_sorted_hashes_pack_into_little_more_than_their_entropy():
     hashes = np.sort(np.random.default_rng(0).integers(1 << 26, size=1 << 12))
     assert 8 * len(pack(hashes)) / len(hashes) < 26 - 12 + 2.5
