@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import array
-import itertools
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -109,15 +106,15 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, splitter: regex.Patter
     return pa.ListArray.from_arrays(offsets_of(lengths[numbers])[text_ends].astype(np.int32), in_text_order)
 
 
-def _distinct_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarray, list[int]]:
+def _distinct_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the number of each word of each text among them, and where in those each text ends."""
-    numbering = defaultdict(itertools.count().__next__)
-    numbers, text_ends = array.array("i"), [0]
     have_newer = pc.match_substring_regex(texts.cast(pa.string(), safe=False), _NEWER_CHARACTERS).to_pylist()
-    for text, has_newer in zip(as_bytes(texts), have_newer):
-        numbers.extend(map(numbering.__getitem__, _split(text.decode(errors="replace"), splitter, has_newer)))
-        text_ends.append(len(numbers))
-    return pa.array(list(numbering), pa.binary()), np.frombuffer(numbers, np.intc), text_ends
+    words = [
+        pa.array(_split(text.decode(errors="replace"), splitter, has_newer), pa.binary())
+        for text, has_newer in zip(as_bytes(texts), have_newer)
+    ]
+    numbered = pa.chunked_array(words, pa.binary()).combine_chunks().dictionary_encode()
+    return numbered.dictionary, numbered.indices.to_numpy(), offsets_of(np.fromiter(map(len, words), np.int64))
 
 
 def _split(text: str, splitter: regex.Pattern, has_newer: bool) -> list[str]:

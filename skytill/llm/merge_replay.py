@@ -34,6 +34,7 @@ class Vocabulary:
         ]
         pairs, merged = zip(*sorted([*merges, (_NONE << 32 | _NONE, _NONE)]))
         self._pairs, self._merged = np.array(pairs), np.array(merged, np.int32)
+        self.byte_pair_ranks = self.merged(self.byte_ranks[:, None], self.byte_ranks)
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -77,9 +78,12 @@ class _Replay:
         self.token = np.full(len(cells), _NONE, np.int32)
         self.token[starts[~spelt]] = whole[~spelt]
         spelling = np.frombuffer(b"".join(as_bytes(words.filter(spelt))), np.uint8)
-        self.token[ranges(starts[spelt], lengths[spelt])] = vocabulary.byte_ranks[spelling]
+        byte_cells = ranges(starts[spelt], lengths[spelt])
+        self.token[byte_cells] = vocabulary.byte_ranks[spelling]
         self.previous, self.next = cells - 1, cells + 1
-        self.rank = vocabulary.merged(self.token, np.roll(self.token, -1))
+        self.rank = np.full(len(cells), _NONE, np.int32)
+        self.rank[byte_cells] = vocabulary.byte_pair_ranks[spelling, np.roll(spelling, -1)]
+        self.rank[starts + lengths - 1] = _NONE
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
         self._enter(cells)
