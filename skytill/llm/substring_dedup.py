@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytill.llm.arrays import group_rows, mix, offsets_of, owners_of, sum_by
+from skytill.llm.arrays import group_rows, mix, offsets_of, owners_of, remainders, sum_by
 from skytill.llm.frames import identified, part_count, per_cogroup, per_group
 from skytill.llm.parcels import PARCELS, Route, no_parcels, receive, receiver_of
-from skytill.llm.texts import number_words, places_in, split_words
+from skytill.llm.texts import hash_words, places_in, split_words
 
 _RESULT = "id long, text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -80,18 +80,22 @@ class _Windows:
         self.shard = docs["shard"][0].as_py()
         self.ids, self.texts = docs["id"].to_numpy(), docs["text"].combine_chunks()
         words, self.counts = split_words(self.texts)
-        numbers, hashes = number_words(words)
         self.owners = owners_of(self.counts)
-        self.room = offsets_of(self.counts)[1:][self.owners] - np.arange(len(words))
-        self.length, self.hashes = 1, hashes[numbers]
-        self.addresses = self.hashes
+        self.room = np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(words))
+        self.length, self.hashes = 1, hash_words(words)
+        self._halves = self.hashes, self.hashes
 
     def grow(self, length: int) -> None:
-        """Move on to windows of ``length``. ``addresses`` is a second hash, which decides where a window is judged."""
+        """Move on to windows of ``length``."""
         while self.length < length:
             step = min(self.length, length - self.length)
-            left, right = self.hashes, np.roll(self.hashes, -step)
-            self.length, self.hashes, self.addresses = self.length + step, mix(left, right), left ^ right >> 1
+            self._halves = self.hashes, np.roll(self.hashes, -step)
+            self.length, self.hashes = self.length + step, mix(*self._halves)
+
+    def addresses(self, starts: np.ndarray) -> np.ndarray:
+        """A second hash of some windows, which decides where they are judged."""
+        left, right = self._halves
+        return left[starts] ^ right[starts] >> 1
 
 
 @dataclass(frozen=True)
@@ -161,19 +165,21 @@ class _Level:
     def _names(self, windows: _Windows) -> np.ndarray:
         """Before the last level a short name will do, since a false match only keeps a candidate alive."""
         windows.grow(self.length)
-        return windows.hashes if self.is_last else windows.hashes % self.short_names
+        return windows.hashes if self.is_last else remainders(windows.hashes, self.short_names)
 
     def _find(self, windows: _Windows, names: np.ndarray) -> np.ndarray:
         """Where each window stands among ``names``; -1 if it is absent or runs past its document's end."""
         return np.where(windows.room >= self.length, places_in(self._names(windows), names), -1)
 
     def _propose(self, windows: _Windows, chosen: np.ndarray) -> pa.Table:
-        names = self._names(windows)[chosen]
-        judges, owners = windows.addresses[chosen] % self.route.receivers, windows.owners[chosen]
+        starts = np.flatnonzero(chosen)
+        names, owners = self._names(windows)[starts], windows.owners[starts]
+        judges = remainders(windows.addresses(starts), self.route.receivers)
         firsts, groups = group_rows(judges, names)
-        is_shared = sum_by(groups, owners != owners[firsts][groups], len(firsts)) > 0
+        first_owners, is_shared = owners[firsts], np.zeros(len(firsts), bool)
+        is_shared[groups[owners != first_owners[groups]]] = True
         # Only the last level needs to know which document came first.
-        first_ids = windows.ids[owners[firsts]] if self.is_last else np.zeros_like(firsts)
+        first_ids = windows.ids[first_owners] if self.is_last else np.zeros_like(firsts)
         return self.route.post(windows.shard, judges[firsts], names[firsts], is_shared, first_ids)
 
 
