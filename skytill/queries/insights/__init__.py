@@ -103,12 +103,12 @@ def size_conclusion(spark: SparkSession, folder: str) -> DataFrame:
 def final_report_text(spark: SparkSession, folder: str, report_date: dt.date = REPORT_DATE) -> DataFrame:
     """The numbered lines of the final report, which is also written as a text file."""
     data = SalesData(spark, folder)
-    sales = materialize(data.transactions.select("date", "store_id", "product_id", "quantity", "total_amount"))
+    sales = materialize(data.unnamed_fact)
     sensitive = data.products.where(_highly_sensitive(*schemas.SENSITIVITIES))
     store_days, product_days = side_by_side(
         spark,
-        lambda: materialize(fact.store_days(sales, data.stores, data.weather)),
-        lambda: materialize(fact.product_days(fact.sales_fact(sales, data.stores, sensitive, data.weather), sensitive)),
+        lambda: materialize(fact.store_days_from_fact(sales)),
+        lambda: materialize(fact.product_days(sales, sensitive)),
     )
     by_region, by_product, by_size = side_by_side(
         spark,
