@@ -71,10 +71,9 @@ def join_lookup(
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(copies)).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    if estimated_bytes(copied) <= _broadcast_limit(table):
-        # The table was measured as too large, but Spark would go by its estimate.
-        copied = copied.hint("merge")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    # Left to itself Spark may broadcast all the copies: its estimate does not count them, and
+    # shrinks with every column that later steps leave unread.
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def source_partition() -> Column:

@@ -33,6 +33,16 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_large_table_is_not_broadcast_when_few_of_its_columns_are_read(spark):
+    texts = {f"text_{n}": F.sha2((F.col("key") * n).cast("string"), 256) for n in range(1, 9)}
+    table = materialize(spark.range(2000, numPartitions=1).toDF("key").withColumns(texts))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "500k"):
+        assert not fits_broadcast(table)
+        joined = join_lookup(spark.range(10**6).toDF("key"), table, ["key"], spread_by=["key"]).select("key")
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 2000
+
+
 @pytest.mark.parametrize("most_orphans", [0, 100], ids=["many orphans", "few orphans"])
 def test_unknown_ids_are_found_in_large_tables(spark, cluster_sized, most_orphans):
     rows = frame(spark, "a long, b long", [(1, 1), (1, 2), (2, 2), (None, 3)])
