@@ -12,6 +12,8 @@ from skytill.functions.days import among_days, day_array, days_of
 from skytill.functions.money import exact_sum, sum_or_zero
 from skytill.functions.weather import is_rainy
 from skytill.operators.relational import FEW_COPIES, fits_broadcast, join_lookup
+from skytill.operators.sampling import Sample
+from skytill.operators.tiles import TILE, Tiles, tiles_for
 
 STORE_COLUMNS = ["location", "region", "store_size"]
 WEATHER_COLUMNS = [*schemas.MEASURES, "is_rainy"]
@@ -54,7 +56,7 @@ def with_store_and_weather(
     Rows with ``detail`` far outnumber the store-days, so they are shuffled once at most: stores that
     are too many to broadcast first get their weather, and both then come in one join.
     """
-    traits = stores.select("store_id", "location", "region", F.col("size").alias("store_size"))
+    traits = _store_traits(stores)
     if not detail or fits_broadcast(traits):
         return with_weather(join_lookup(sales, traits, ["store_id"], spread_by=["date"]), weather, detail)
 
@@ -66,15 +68,47 @@ def with_store_and_weather(
     return join_lookup(dated, sites, ["_day", "store_id"], spread_by=["date", *detail], copies=FEW_COPIES).drop("_day")
 
 
-def unnamed_fact(transactions: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
-    """The fact rows without product name and category. Sales are added up before anything is joined."""
+def _store_traits(stores: DataFrame) -> DataFrame:
+    return stores.select("store_id", "location", "region", F.col("size").alias("store_size"))
+
+
+def _tiled_sales(tiles: Tiles, transactions: DataFrame) -> DataFrame:
+    return daily_sales(tiles.deal(transactions), "product_id", TILE)
+
+
+def _with_tiled_weather(tiles: Tiles, sales: DataFrame, weather: DataFrame) -> DataFrame:
+    return tiles.join(sales, weather_by_location(weather), ["location", "date"], "left")
+
+
+def _with_tiled_store_and_weather(tiles: Tiles, sales: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
+    return _with_tiled_weather(tiles, tiles.join(sales, _store_traits(stores), ["store_id"]), weather)
+
+
+def unnamed_fact(
+    transactions: DataFrame, stores: DataFrame, weather: DataFrame, sample: Sample | None = None
+) -> DataFrame:
+    """The fact rows without product name and category. Sales are added up before anything is joined.
+
+    A ``sample`` of the sales lets all of that be done in tiles, with one shuffle.
+    """
+    if tiles := tiles_for(sample, stores, weather):
+        return _with_tiled_store_and_weather(tiles, _tiled_sales(tiles, transactions), stores, weather).drop(TILE)
     return with_store_and_weather(daily_sales(transactions, "product_id"), stores, weather, ["product_id"])
 
 
-def sales_fact(transactions: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per date, store and product, with the store's traits, the product's and the weather."""
-    located = unnamed_fact(transactions, stores, weather)
+def sales_fact(
+    transactions: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame, sample: Sample | None = None
+) -> DataFrame:
+    """One row per date, store and product, with the store's traits, the product's and the weather.
+
+    A ``sample`` of the sales lets the rows be built in tiles, with one shuffle. They then keep
+    their ``TILE`` column, by which a table knows that it can store them as they lie.
+    """
     names = products.select("product_id", "product_name", "category")
+    if tiles := tiles_for(sample, stores, names, weather):
+        named = tiles.join(_tiled_sales(tiles, transactions), names, ["product_id"])
+        return _with_tiled_store_and_weather(tiles, named, stores, weather).select(*schemas.SALES_FACT.names, TILE)
+    located = unnamed_fact(transactions, stores, weather)
     return join_lookup(located, names, ["product_id"], spread_by=["date", "store_id"]).select(*schemas.SALES_FACT.names)
 
 
@@ -98,17 +132,20 @@ def category_days(transactions: DataFrame, stores: DataFrame, products: DataFram
     return with_store_and_weather(daily_sales(sales, "category"), stores, weather, ["category"])
 
 
-def product_totals(sales: DataFrame) -> DataFrame:
-    """Units and sales per product, date and weather met, from fact rows or any finer ones."""
-    return sales.groupBy("product_id", *_WEATHER_MET).agg(
+def product_totals(sales: DataFrame, *detail: str) -> DataFrame:
+    """Units and sales per product, date, weather met and ``detail``, from fact rows or any finer ones."""
+    return sales.groupBy("product_id", *_WEATHER_MET, *detail).agg(
         sum_or_zero("quantity").alias("total_quantity"), exact_sum("total_sales").alias("total_sales")
     )
 
 
-def product_days(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``product_totals`` with each product's name, category and sensitivities."""
+def product_days(sales: DataFrame, products: DataFrame, sample: Sample | None = None) -> DataFrame:
+    """The ``product_totals`` with each product's name, category and sensitivities; in tiles, given a ``sample``."""
     labels = products.select("product_id", "product_name", "category", *schemas.SENSITIVITIES)
-    labelled = join_lookup(product_totals(sales), labels, ["product_id"], spread_by=_WEATHER_MET)
+    if tiles := tiles_for(sample, labels):
+        labelled = tiles.join(product_totals(tiles.deal(sales), TILE), labels, ["product_id"])
+    else:
+        labelled = join_lookup(product_totals(sales), labels, ["product_id"], spread_by=_WEATHER_MET)
     return labelled.select(*schemas.PRODUCT_DAYS.names)
 
 
@@ -144,12 +181,16 @@ def outdated_city_days(fact: DataFrame, weather: DataFrame) -> DataFrame:
     """The dates and locations whose fact rows disagree with the weather table."""
     reading = F.struct(*WEATHER_COLUMNS)
     stored = fact.select("date", "location", *WEATHER_COLUMNS).distinct()
+    current = weather_by_location(weather)
     compared = stored.select("date", "location", reading.alias("stored")).join(
-        weather_by_location(weather), ["date", "location"], "left"
+        current if fits_broadcast(current) else current.hint("merge"), ["date", "location"], "left"
     )
     return compared.where(F.col("stored") != reading).select("date", "location")
 
 
-def with_current_weather(fact: DataFrame, weather: DataFrame) -> DataFrame:
-    """Fact rows with their weather looked up anew; keys and sales stay."""
-    return with_weather(fact.drop(*WEATHER_COLUMNS), weather, ["product_id"]).select(*schemas.SALES_FACT.names)
+def with_current_weather(fact: DataFrame, weather: DataFrame, sample: Sample | None = None) -> DataFrame:
+    """Fact rows with their weather looked up anew; keys and sales stay. ``sample`` is as for ``sales_fact``."""
+    sales = fact.drop(*WEATHER_COLUMNS)
+    if tiles := tiles_for(sample, weather):
+        return _with_tiled_weather(tiles, tiles.deal(sales), weather).select(*schemas.SALES_FACT.names, TILE)
+    return with_weather(sales, weather, ["product_id"]).select(*schemas.SALES_FACT.names)

@@ -84,23 +84,26 @@ def source_partition() -> Column:
     return F.spark_partition_id()
 
 
-def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+def hash_first(keys: Sequence[str], together: Sequence[str] = ()) -> list[ColumnOrName]:
     """The same grouping as ``keys``, but cheaper to sort by.
 
     Spark sorts on an eight-byte prefix of the first key and compares whole rows on a tie. A
-    hash rarely ties, whereas dates and the beginnings of invoice ids nearly always do.
+    hash rarely ties, whereas dates and the beginnings of invoice ids nearly always do. Rows that
+    agree in ``together``, the first few of the keys, end up next to each other.
     """
-    return [F.hash(*keys), *keys]
+    return [F.hash(*(together or keys)), *keys]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row in ``order_by`` for each key.
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], together: Sequence[str] = ()
+) -> DataFrame:
+    """The first row in ``order_by`` for each key. ``together`` is as for ``hash_first``.
 
     Spark plans this as a group limit on both sides of the shuffle: each task sends only its own
     first row of a key, so a hot key arrives as one row per task. Unlike an aggregate over a
     struct of the row, it also lets Spark prune the columns that nobody reads.
     """
-    in_order = Window.partitionBy(*hash_first(keys)).orderBy(*order_by)
+    in_order = Window.partitionBy(*hash_first(keys, together)).orderBy(*order_by)
     return rows.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from skytill.operators.checks import Rules, any_of, first_reason, passing, too_l
 from skytill.operators.ordering import number_rows
 from skytill.operators.references import ReferenceCheck
 from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup, source_partition
+from skytill.operators.sampling import Sample, sample_if_large
 from skytill.session import materialize
 
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -35,27 +36,25 @@ class LineCheck:
     @property
     def accepted(self) -> DataFrame:
         """The lines that pass, typed and named as transactions are."""
-        sound = passing(self._timed, self._field_rules)
-        return passing(self._references.mark(sound), self._reference_rules).select(
-            F.col("invoice_id").alias("transaction_id"),
-            F.col("_time").alias("sold_at"),
-            "store_id",
-            "product_id",
-            F.col("quantity").cast("long"),
-            F.col("line_total").cast("double").alias("total_amount"),
-            "customer_id",
-        )
+        return self._accept(self.lines)
+
+    @cached_property
+    def sample(self) -> Sample | None:
+        """A stored sample of the accepted lines with their ``date``, if there are many."""
+        if drawn := sample_if_large(self.lines):
+            return replace(drawn, rows=materialize(self._accept(drawn.rows).withColumn("date", F.to_date("sold_at"))))
+        return None
 
     @property
     def transactions(self) -> DataFrame:
         """The accepted lines as one row per invoice and product."""
-        return to_transactions(self.accepted)
+        return to_transactions(self.accepted, self.sample)
 
     @property
     def judged(self) -> DataFrame:
         """Every line unchanged, with the ``reason`` for refusing it or null."""
         reason = first_reason({**self._field_rules, **self._reference_rules})
-        return self._references.mark(self._timed).select(*self.lines.columns, reason.alias("reason"))
+        return self._references.mark(_timed(self.lines)).select(*self.lines.columns, reason.alias("reason"))
 
     @property
     def refused(self) -> DataFrame:
@@ -66,9 +65,17 @@ class LineCheck:
     def _references(self) -> ReferenceCheck:
         return ReferenceCheck(self.lines, {"product_id": self.products, "store_id": self.stores})
 
-    @property
-    def _timed(self) -> DataFrame:
-        return self.lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
+    def _accept(self, lines: DataFrame) -> DataFrame:
+        sound = passing(_timed(lines), self._field_rules)
+        return passing(self._references.mark(sound), self._reference_rules).select(
+            F.col("invoice_id").alias("transaction_id"),
+            F.col("_time").alias("sold_at"),
+            "store_id",
+            "product_id",
+            F.col("quantity").cast("long"),
+            F.col("line_total").cast("double").alias("total_amount"),
+            "customer_id",
+        )
 
     @property
     def _field_rules(self) -> Rules:
@@ -87,6 +94,10 @@ class LineCheck:
         return {f"unknown_{name}": ReferenceCheck.is_unknown(f"{name}_id") for name in ("store", "product")}
 
 
+def _timed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
+
+
 def merge_lines(accepted: DataFrame) -> DataFrame:
     """Add up the accepted lines that agree in invoice, product, time, store and customer."""
     return accepted.groupBy(*TRANSACTION_KEY, *PRECEDENCE).agg(
@@ -96,14 +107,31 @@ def merge_lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def to_transactions(accepted: DataFrame) -> DataFrame:
+def to_transactions(accepted: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Merge accepted lines and keep the first sale of each invoice and product.
 
     Both steps reduce rows before they shuffle, so neither a line repeated without end nor an
     invoice id that everyone shares can overload a task. Transactions may be fed back in together
     with new lines, which gives the same result as loading all lines at once.
+
+    With a ``sample`` of the lines, only the invoices that it shows to be hot take those two shuffles.
+    All others are shuffled once, whole, which also lets their lines compress far better.
     """
-    first = first_per_key(merge_lines(accepted), TRANSACTION_KEY, PRECEDENCE)
+    if sample is None:
+        return _first_sales(accepted)
+    hot = sample.hot_values("transaction_id")
+    if not hot:
+        return _first_sales_by_invoice(accepted)
+    is_hot = F.col("transaction_id").isin(hot)
+    return _first_sales_by_invoice(accepted.where(~is_hot)).unionByName(_first_sales(accepted.where(is_hot)))
+
+
+def _first_sales_by_invoice(accepted: DataFrame) -> DataFrame:
+    return _first_sales(accepted.repartition("transaction_id"), "transaction_id")
+
+
+def _first_sales(accepted: DataFrame, *together: str) -> DataFrame:
+    first = first_per_key(merge_lines(accepted), TRANSACTION_KEY, PRECEDENCE, together)
     return first.withColumn("date", F.to_date("sold_at")).select(*schemas.TIMED_TRANSACTIONS.names)
 
 

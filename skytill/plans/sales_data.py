@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from skytill import schemas
 from skytill.operators import collection, fact
 from skytill.operators.dimensions import check_products, check_stores
+from skytill.operators.tiles import TILE
 from skytill.operators.transactions import LineCheck
 from skytill.operators.weather import check_weather
 from skytill.sources.inputs import RawInputs
@@ -70,12 +71,17 @@ class SalesData:
     @cached_property
     def fact(self) -> DataFrame:
         """One row per date, store and product."""
-        return fact.sales_fact(self.transactions, self.stores, self.products, self.weather)
+        return self.fact_to_store.drop(TILE)
+
+    @cached_property
+    def fact_to_store(self) -> DataFrame:
+        """The fact rows with their tile, if they have one, which saves a table from shuffling them again."""
+        return fact.sales_fact(self.transactions, self.stores, self.products, self.weather, self.lines.sample)
 
     @cached_property
     def unnamed_fact(self) -> DataFrame:
         """The fact rows without the join that names their products."""
-        return fact.unnamed_fact(self.transactions, self.stores, self.weather)
+        return fact.unnamed_fact(self.transactions, self.stores, self.weather, self.lines.sample)
 
     @cached_property
     def store_days(self) -> DataFrame:
@@ -95,4 +101,4 @@ class SalesData:
     @cached_property
     def product_days(self) -> DataFrame:
         """One row per product, date and weather met."""
-        return fact.product_days(self.unnamed_fact, self.products)
+        return fact.product_days(self.unnamed_fact, self.products, self.lines.sample)

@@ -33,10 +33,12 @@ class FileFormat:
         reader = spark.read.format(self.name).options(basePath=root, **self.options).schema(schema)
         return reader.load([f"{root}/{folder}" for folder in folders]).select(*schema.names)
 
-    def writer(self, rows: DataFrame, day_column: str | None) -> DataFrameWriter:
-        """A writer of the rows, into one subfolder per day if asked."""
+    def writer(self, rows: DataFrame, day_column: str | None, arranged: bool = False) -> DataFrameWriter:
+        """A writer of the rows, into one subfolder per day if asked. ``arranged`` rows already lie by day."""
         if not day_column:
             return rows.write.format(self.name).options(**self.options)
+        if arranged:
+            return self.writer(rows, None).partitionBy(day_column)
         # Rebalancing gives each day few files and splits a large day among tasks. On a small
         # table it would leave a single task to create the files of all days, one by one.
         if source_bytes(rows) <= _SMALL_TABLE_BYTES:

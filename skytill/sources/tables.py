@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from skytill import schemas
 from skytill.functions.days import days_of
 from skytill.operators.relational import overlay
+from skytill.operators.tiles import TILE
 from skytill.sources.files import Files
 from skytill.sources.formats import PARQUET, FileFormat
 from skytill.sources.inputs import MissingTablesError
@@ -138,7 +139,8 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         self._files.mark(self._started)
         write = f"write={uuid.uuid4().hex}"
-        self.file_format.writer(rows.select(*self.schema.names), self.day_column).save(f"{self._data}/{write}")
+        writer = self.file_format.writer(rows.select(*self.schema.names), self.day_column, TILE in rows.columns)
+        writer.save(f"{self._data}/{write}")
         if not self.day_column:
             return [write]
         return [f"{write}/{name}" for name in self._files.names(f"{self._data}/{write}") if "=" in name]
