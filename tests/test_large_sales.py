@@ -87,3 +87,8 @@ def test_a_hot_invoice_is_still_reduced_before_it_is_shuffled(spark, tmp_path, m
     assert data.lines.sample.hot_values("transaction_id") == ["HOT"]
     assert re.search("WindowGroupLimit.* 1, Partial", plan_of(data.transactions))
     assert_matches_sql(data.transactions.drop("sold_at"), folder, "load_transactions")
+
+
+def test_transactions_take_one_shuffle(spark, busy_chain):
+    assert shuffles(SalesData(spark, busy_chain).transactions) == ["transaction_id"]
+    assert_matches_sql(catalog()["load_transactions"](spark, busy_chain), busy_chain, "load_transactions")
