@@ -33,7 +33,9 @@ def run_insights_report(spark: SparkSession, folder: str, report_date: dt.date =
     """The entries of the final report, after running the three analyses on the stored fact table."""
     data, warehouse = SalesData(spark, folder), Warehouse.scratch(spark)
     side_by_side(
-        spark, lambda: warehouse.sales_fact.replace(data.fact), lambda: warehouse.products.replace(data.products)
+        spark,
+        lambda: warehouse.sales_fact.replace(data.fact_to_store),
+        lambda: warehouse.products.replace(data.products),
     )
     insights.run_insights(warehouse, report_date)
     return report_entries(FINAL_REPORT.read(spark, warehouse.root))

@@ -92,3 +92,9 @@ def test_a_hot_invoice_is_still_reduced_before_it_is_shuffled(spark, tmp_path, m
 def test_transactions_take_one_shuffle(spark, busy_chain):
     assert shuffles(SalesData(spark, busy_chain).transactions) == ["transaction_id"]
     assert_matches_sql(catalog()["load_transactions"](spark, busy_chain), busy_chain, "load_transactions")
+
+
+def test_product_days_are_added_up_and_labelled_after_one_more_shuffle(spark, busy_chain):
+    days = SalesData(spark, busy_chain).product_days
+    assert shuffles(days) == ["transaction_id", "_tile", "_tile"]
+    assert_matches_sql(days, busy_chain, "product_weather_days")
