@@ -12,6 +12,7 @@ from skytill.operators import fact
 from skytill.operators.dimensions import split_catalog_updates
 from skytill.operators.products import with_derived_sensitivity
 from skytill.operators.relational import changed_rows
+from skytill.operators.sampling import sample_if_large
 from skytill.operators.transactions import TRANSACTION_KEY
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans.load import check_lines
@@ -43,7 +44,8 @@ def refresh_fact(warehouse: Warehouse, days: Collection[dt.date] | None = None)
     warehouse.require("sales_fact", "weather")
     outdated = days_of(fact.outdated_city_days(table.read(days), weather.read(days)))
     if outdated:
-        table.replace_days(fact.with_current_weather(table.read(outdated), weather.read(outdated)))
+        rows = table.read(outdated)
+        table.replace_days(fact.with_current_weather(rows, weather.read(outdated), sample_if_large(rows)))
     return outdated
 
 

@@ -27,7 +27,9 @@ def refresh_fact_after_corrections(spark: SparkSession, folder: str) -> DataFram
     """The fact table after corrected weather, of which only the affected dates were rewritten."""
     data, warehouse = SalesData(spark, folder), Warehouse.scratch(spark)
     side_by_side(
-        spark, lambda: warehouse.sales_fact.replace(data.fact), lambda: _store_and_correct_weather(data, warehouse)
+        spark,
+        lambda: warehouse.sales_fact.replace(data.fact_to_store),
+        lambda: _store_and_correct_weather(data, warehouse),
     )
     updates.refresh_fact(warehouse, days_of(data.inputs.weather_responses, "request_date"))
     return warehouse.sales_fact.read()

@@ -103,3 +103,9 @@ def test_product_days_are_added_up_and_labelled_after_one_more_shuffle(spark, bu
 def test_the_daily_load_stores_the_fact_as_it_lies(spark, busy_chain, fact_writes):
     assert_matches_sql(catalog()["run_load_and_report"](spark, busy_chain), busy_chain, "run_load_and_report")
     assert fact_writes == [True]
+
+
+def test_a_refresh_stores_its_days_as_they_lie(spark, busy_chain, fact_writes):
+    name = "refresh_fact_after_corrections"
+    assert_matches_sql(catalog()[name](spark, busy_chain), busy_chain, name)
+    assert fact_writes == [True, True]
