@@ -108,7 +108,7 @@ def final_report_text(spark: SparkSession, folder: str, report_date: dt.date = R
     store_days, product_days = side_by_side(
         spark,
         lambda: materialize(fact.store_days_from_fact(sales)),
-        lambda: materialize(fact.product_days(sales, sensitive)),
+        lambda: materialize(fact.product_days(sales, sensitive, data.lines.sample)),
     )
     by_region, by_product, by_size = side_by_side(
         spark,
