@@ -47,7 +47,7 @@ def nearest_donors(
             .where(geo.box_gap_km(here, "box") <= F.col("bound"))
             .select("date", "city", "place", "cell", _crowded(F.col("size"), direct_comparisons, side))
         )
-        candidates.append(_meet(promising.where("not crowded"), _as_other(members, keep="cell"), "cell"))
+        candidates.append(_nearest_in_cells(promising.where("not crowded"), members))
         searching = promising.where("crowded").select("date", "city", "place", F.col("cell").alias("parent"))
         if searching.isEmpty():
             break
@@ -116,6 +116,18 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_in_cells(searches: DataFrame, members: DataFrame) -> DataFrame:
+    """Each seeker and cell with the nearest of the cell's members, and any within the margin of it.
+
+    The pairs grow with the square of the density. They are formed twice and never held: once to
+    find the least gap, and once to keep those that have it.
+    """
+    others = _as_other(members, keep="cell")
+    gap = geo.box_gap_km(geo.point_box("place"), geo.point_box("other_place"))
+    least = _meet(searches, others, "cell").groupBy(*searches.columns).agg(F.min(gap).alias("least_gap"))
+    return _meet(least, others, "cell").where(gap <= F.col("least_gap") + _MARGIN_KM)
+
+
 def _crowded(comparisons: Column, limit: int, side_km: float) -> Column:
     """Cells as small as the margin cannot be told apart any further, and are searched directly."""
     return ((comparisons > limit) & F.lit(side_km > _MARGIN_KM)).alias("crowded")

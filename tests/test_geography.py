@@ -11,7 +11,8 @@ from collections import defaultdict
 import pytest
 
 from skytill import schemas
-from skytill.operators import coverage, spells
+from skytill.operators import coverage, proximity, spells
+from skytill.operators.relational import first_per_key
 from skytill.queries import coverage as coverage_queries
 from skytill.queries import effects as effect_queries
 from skytill.sources.inputs import RawInputs
@@ -83,6 +84,20 @@ def test_nearest_city_when_cells_must_be_divided(spark, awkward_map):
     assert_rows(filled, fill_by_hand(*awkward_map))
 
 
+def test_only_the_nearest_donors_of_a_dense_cell_are_ranked(spark, monkeypatch):
+    draw, ranked = random.Random(7), []
+    sites = {f"City {number}": (10 + draw.random() / 1000, 20 + draw.random() / 1000) for number in range(100)}
+    weather = [(day(1), city, None, draw.random(), None, 0.0, 0.0) for city in list(sites)[:50]]
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(proximity, "first_per_key", counting)
+    assert_rows(coverage.fill_from_nearest_city(*tables(spark, sites, weather)), fill_by_hand(sites, weather))
+    assert max(ranked) == 50
+
+
 def test_rain_systems_when_cells_must_be_divided(spark, awkward_map):
     sales = {(row[0], row[1]): 1.25 for row in awkward_map[1][::2]}
     systems = spells.rain_systems(*tables(spark, *awkward_map), direct_comparisons=4)
