@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytill.functions.days import days_of
 from skytill.operators import fact
-from skytill.operators.relational import union_all
-from skytill.operators.transactions import TRANSACTION_KEY, to_transactions
+from skytill.operators.relational import FEW_COPIES, join_lookup, union_all
+from skytill.operators.transactions import TRANSACTION_KEY, LineCheck, to_transactions
 from skytill.plans.load import check_lines
 from skytill.session import cached, scratch_table, side_by_side
 from skytill.sources.key_summary import KeySummary
@@ -37,10 +38,10 @@ def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
     table = warehouse.transactions
     summary = KeySummary(table, "transaction_id")
 
-    def fold_in(accepted: DataFrame) -> None:
+    def fold_in(check: LineCheck) -> None:
         with (
-            scratch_table(to_transactions(accepted)) as arrived,
-            scratch_table(summary.rows_near(arrived).join(arrived, TRANSACTION_KEY, "left_semi")) as rivals,
+            scratch_table(check.transactions) as arrived,
+            _rivals(summary.rows_near(arrived), arrived, large=check.sample is not None) as rivals,
         ):
             stale = {*rivals.agg(F.collect_set("segment")).first()[0], *_crowded_segments(table, arrived)}
             bystanders = union_all([table.read_segments(stale), arrived]).join(rivals, TRANSACTION_KEY, "left_anti")
@@ -51,6 +52,24 @@ def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
     return _apply_once(warehouse, table, lines, tag, fold_in)
 
 
+@contextmanager
+def _rivals(stored: DataFrame, arrived: DataFrame, large: bool) -> Iterator[DataFrame]:
+    """The stored rows whose key has arrived again, as a scratch table.
+
+    A ``large`` batch first compares invoice ids alone, so that only the rows of shared invoices are shuffled.
+    """
+    with ExitStack() as scratch:
+        if large:
+            invoice = ["transaction_id"]
+            old, new = (rows.select(*invoice).distinct() for rows in (stored, arrived))
+            shared = scratch.enter_context(scratch_table(old.join(new.hint("merge"), invoice, "left_semi")))
+            stored, arrived = (
+                join_lookup(rows, shared, invoice, "left_semi", spread_by=["product_id"], copies=FEW_COPIES)
+                for rows in (stored, arrived)
+            )
+        yield scratch.enter_context(scratch_table(stored.join(arrived, TRANSACTION_KEY, "left_semi")))
+
+
 def _crowded_segments(table: Table, arrived: DataFrame) -> list[str]:
     counts = Counter(map(day_of, table.segments()))
     crowded = {day for day, count in counts.items() if count >= MOST_SEGMENTS_PER_DAY}
@@ -61,8 +80,8 @@ def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
     """Add a batch of invoice lines to the hourly takings, and return the days rewritten."""
     table = warehouse.store_hours
 
-    def fold_in(accepted: DataFrame) -> None:
-        with cached(fact.hourly_sales(accepted)) as arrived:
+    def fold_in(check: LineCheck) -> None:
+        with cached(fact.hourly_sales(check.accepted)) as arrived:
             days = days_of(arrived)
             totals = fact.add_up_hours(table.rows_so_far(days).drop("is_rainy").unionByName(arrived))
             stores, weather = warehouse.stores.read(), warehouse.weather.read(days)
@@ -72,12 +91,12 @@ def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
 
 
 def _apply_once(
-    warehouse: Warehouse, table: Table, lines: DataFrame, tag: str, fold_in: Callable[[DataFrame], None]
+    warehouse: Warehouse, table: Table, lines: DataFrame, tag: str, fold_in: Callable[[LineCheck], None]
 ) -> list[dt.date]:
     if table.version().tag != tag:
         check = check_lines(warehouse, lines)
         warehouse.quarantine(f"lines_for_{table.name}", check.refused, tag)
-        fold_in(check.accepted)
+        fold_in(check)
     return table.version().changed_days
 
 

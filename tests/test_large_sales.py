@@ -109,3 +109,10 @@ def test_a_refresh_stores_its_days_as_they_lie(spark, busy_chain, fact_writes):
     name = "refresh_fact_after_corrections"
     assert_matches_sql(catalog()[name](spark, busy_chain), busy_chain, name)
     assert fact_writes == [True, True]
+
+
+def test_each_batch_of_a_stream_is_shuffled_by_invoice(spark, busy_chain, monkeypatch):
+    looks, hot_values = [], sampling.Sample.hot_values
+    monkeypatch.setattr(sampling.Sample, "hot_values", lambda self, name: looks.append(name) or hot_values(self, name))
+    assert_matches_sql(catalog()["stream_load_transactions"](spark, busy_chain), busy_chain, "stream_load_transactions")
+    assert looks == ["transaction_id"] * 3
