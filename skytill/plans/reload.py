@@ -29,6 +29,7 @@ def reload_table(
     """Replace one of the ``CORE_TABLES``, or raise and leave it as it was.
 
     The new rows pass ``through`` the caller's step as they are written; it may check them and fail.
+    Those of a large fact table also have their tile, which is not stored.
     """
     rows = fact_of_stored_tables(warehouse) if name == "sales_fact" else _CURRENT_ROWS[name](data)
     getattr(warehouse, name).replace(through(rows) if through else rows)

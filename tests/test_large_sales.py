@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from skytill.operators import sampling
 from skytill.operators.tiles import tiles_for
+from skytill.plans.reload import reload_all
 from skytill.plans.sales_data import SalesData
 from skytill.queries import catalog
 from skytill.session import setting
 from skytill.sources.formats import FileFormat
 from tests.builders import TINY_CHAIN, at, line, write_inputs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.test_query_plans import above_invoice_lines, plan_of
 
 LINES = TINY_CHAIN["invoice_lines"] + [
@@ -116,3 +117,11 @@ def test_each_batch_of_a_stream_is_shuffled_by_invoice(spark, busy_chain, monkey
     monkeypatch.setattr(sampling.Sample, "hot_values", lambda self, name: looks.append(name) or hot_values(self, name))
     assert_matches_sql(catalog()["stream_load_transactions"](spark, busy_chain), busy_chain, "stream_load_transactions")
     assert looks == ["transaction_id"] * 3
+
+
+def test_a_reload_stores_the_fact_as_it_lies(spark, busy_chain, warehouse, fact_writes):
+    reload_all(SalesData(spark, busy_chain), warehouse)
+    sales = ["date", "store_id", "product_id", "quantity", "total_sales"]
+    expected = run_sql(busy_chain, "build_sales_fact").select(", ".join(sales))
+    assert_rows(warehouse.sales_fact.read().select(*sales), expected.fetchall())
+    assert fact_writes == [True]
