@@ -125,3 +125,8 @@ def test_a_reload_stores_the_fact_as_it_lies(spark, busy_chain, warehouse, fact_
     expected = run_sql(busy_chain, "build_sales_fact").select(", ".join(sales))
     assert_rows(warehouse.sales_fact.read().select(*sales), expected.fetchall())
     assert fact_writes == [True]
+
+
+def test_the_nightly_job_stores_the_fact_as_it_lies(spark, busy_chain, fact_writes):
+    assert_matches_sql(catalog()["run_nightly_flows"](spark, busy_chain), busy_chain, "run_nightly_flows")
+    assert fact_writes == [True]
