@@ -28,7 +28,8 @@ class ReferenceCheck:
         if self._large:
             used = rows.select(F.posexplode(F.array(*self._large)).alias("table", "id")).dropna().distinct()
             known = union_all(ids[key].select(F.lit(n), key).toDF("table", "id") for n, key in enumerate(self._large))
-            self._orphans = materialize(used.join(known, ["table", "id"], "left_anti"))
+            # Spark's estimate of a single column is so low that it would broadcast these ids after all.
+            self._orphans = materialize(used.join(known.hint("merge"), ["table", "id"], "left_anti"))
             self._few_orphans = self._orphans.count() <= most_orphans
 
     def mark(self, rows: DataFrame) -> DataFrame:
