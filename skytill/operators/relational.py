@@ -62,13 +62,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    A table within the broadcast limit is left for Spark to broadcast. A larger one is joined
+    A table within the broadcast limit is broadcast, and the rows never are. A larger one is joined
     with a salt taken from ``spread_by``, which divides each key among ``copies`` tasks. The salt
     also gives the join shuffles of its own, and only those can adaptive execution split further.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table):
-        return rows.join(table, list(on), how)
+        return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(copies)).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     # Left to itself Spark may broadcast all the copies: its estimate does not count them, and

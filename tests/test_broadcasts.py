@@ -29,3 +29,10 @@ def test_known_ids_beyond_the_limit_are_not_broadcast_to_find_orphans(spark, mon
         check = references.ReferenceCheck(rows, {"key": known})
     assert check.mark(rows).where(check.is_unknown("key")).count() == 3
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_a_lookup_never_broadcasts_the_rows_however_well_they_compress(spark):
+    rows = materialize(spark.range(10**6, numPartitions=1).select(F.lit(7).cast("long").alias("key")))
+    joined = join_lookup(rows, materialize(spark.range(20_000).toDF("key")), ["key"], spread_by=["key"])
+    assert "BuildRight" in plan_of(joined) and "BuildLeft" not in plan_of(joined)
+    assert joined.count() == 10**6
