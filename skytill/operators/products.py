@@ -148,7 +148,8 @@ def with_derived_sensitivity(
         return F.when(notable, HIGH_SENSITIVITY).otherwise(DEFAULT_SENSITIVITY)
 
     unlabelled = products.drop(*schemas.SENSITIVITIES)
-    return unlabelled.join(compared, "product_id", "left").select(
+    # Both sides have a row per product, so a broadcast would save little and grow with the catalogue.
+    return unlabelled.join(compared.hint("merge"), "product_id", "left").select(
         *unlabelled.columns,
         change("rainy", "dry").alias("rain_change_pct"),
         change("best", "worst").alias("temperature_change_pct"),

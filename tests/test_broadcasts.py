@@ -36,3 +36,8 @@ def test_a_lookup_never_broadcasts_the_rows_however_well_they_compress(spark):
     joined = join_lookup(rows, materialize(spark.range(20_000).toDF("key")), ["key"], spread_by=["key"])
     assert "BuildRight" in plan_of(joined) and "BuildLeft" not in plan_of(joined)
     assert joined.count() == 10**6
+
+
+def test_the_means_of_all_products_are_not_broadcast(spark, tiny_chain):
+    data = SalesData(spark, tiny_chain)
+    assert "Broadcast" not in plan_of(with_derived_sensitivity(data.products, materialize(data.product_days)))
