@@ -40,14 +40,15 @@ def idle_days(store_days: DataFrame, stores: DataFrame, weather: DataFrame, peri
     sound = periods.where(F.col("opened_on") <= F.coalesce("closed_on", "opened_on"))
     # A store's distinct periods are pairs of calendar days.
     register = sound.groupBy("store_id").agg(F.collect_set(F.struct("opened_on", "closed_on")).alias("periods"))
-    sites = stores.select("store_id", "location").join(register, "store_id", "left")
+    # Periods and store-days compress so well that Spark would broadcast millions of them.
+    sites = stores.select("store_id", "location").join(register.hint("merge"), "store_id", "left")
     city_days = weather.select("date", F.col("city").alias("location"), is_rainy().alias("is_rainy"))
     date = F.col("date")
     is_open = F.exists("periods", lambda period: date.between(period.opened_on, F.coalesce(period.closed_on, date)))
     return (
         join_lookup(sites, city_days, ["location"], spread_by=["store_id"], copies=FEW_COPIES)
         .select("store_id", "date", "is_rainy", F.coalesce(is_open, F.lit(True)).alias("is_open"))
-        .join(store_days.select("store_id", "date", "daily_sales"), ["store_id", "date"], "left")
+        .join(store_days.select("store_id", "date", "daily_sales").hint("merge"), ["store_id", "date"], "left")
         .where("is_open OR daily_sales IS NOT NULL")
         .groupBy("store_id", "is_rainy")
         .agg(

@@ -41,3 +41,10 @@ def test_a_lookup_never_broadcasts_the_rows_however_well_they_compress(spark):
 def test_the_means_of_all_products_are_not_broadcast(spark, tiny_chain):
     data = SalesData(spark, tiny_chain)
     assert "Broadcast" not in plan_of(with_derived_sensitivity(data.products, materialize(data.product_days)))
+
+
+def test_idle_days_broadcast_neither_store_days_nor_periods(spark, tiny_chain):
+    data = SalesData(spark, tiny_chain)
+    days = materialize(data.store_days.select(*schemas.STORE_DAYS.names))
+    plan = plan_of(idle_days(days, data.stores, materialize(data.weather), data.inputs.store_periods))
+    assert "BroadcastHashJoin [store_id" not in plan and plan.count("SortMergeJoin [store_id") == 2
