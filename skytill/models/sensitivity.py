@@ -31,8 +31,9 @@ def rainfall_sensitivity_scores(products: DataFrame, fact: DataFrame) -> DataFra
     sales = fact.groupBy("product_id").agg(
         F.count_if("is_rainy").alias("rainy"), F.count_if(~F.col("is_rainy")).alias("dry")
     )
+    # Both sides have a row per product, so a broadcast would save little and grow with the catalogue.
     described = materialize(
-        products.join(sales, "product_id", "left").select(
+        products.join(sales.hint("merge"), "product_id", "left").select(
             "product_id",
             split.alias("split"),
             is_high.alias("is_high"),

@@ -48,3 +48,9 @@ def test_idle_days_broadcast_neither_store_days_nor_periods(spark, tiny_chain):
     days = materialize(data.store_days.select(*schemas.STORE_DAYS.names))
     plan = plan_of(idle_days(days, data.stores, materialize(data.weather), data.inputs.store_periods))
     assert "BroadcastHashJoin [store_id" not in plan and plan.count("SortMergeJoin [store_id") == 2
+
+
+def test_the_rain_counts_of_all_products_are_not_broadcast(spark, tiny_chain, monkeypatch):
+    data, plans = SalesData(spark, tiny_chain), stored_plans(monkeypatch, sensitivity)
+    assert sensitivity.rainfall_sensitivity_scores(data.products, materialize(data.unnamed_fact)).count() == 3
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
