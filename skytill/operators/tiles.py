@@ -6,6 +6,7 @@ large to broadcast is sent to the tiles that need it, so sales never move once i
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ from skytill.operators.sampling import ROWS_PER_TASK, Sample
 TILE = "_tile"
 
 _PRODUCT_GROUPS = (1, 2, 4, 8, 16, 32, 64)
+# Days this far apart are counted and dealt as one.
+_DAY_CYCLE = 1024
 # The fullest tile may hold so many times an even share of the sales.
 _MOST_IMBALANCE = 2
 # Copies of lookup tables that outweigh the sales by more than this cost more than a shuffle for each join.
@@ -65,8 +68,7 @@ def tiles_for(sample: Sample | None, *lookups: DataFrame) -> Tiles | None:
     # At most one row per calendar day and product group.
     counts = sample.rows.groupBy(F.unix_date("date"), _product_group(_PRODUCT_GROUPS[-1])).count().collect()
     sampled = sum(count for *_, count in counts)
-    cores = sample.rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(2 * cores, math.ceil(sampled / sample.share / ROWS_PER_TASK))
+    wanted = _tiles_wanted(sample, sampled)
     sizes = [source_bytes(table) for table in lookups]
 
     def is_even(tiles: Tiles) -> bool:
@@ -83,6 +85,25 @@ def tiles_for(sample: Sample | None, *lookups: DataFrame) -> Tiles | None:
     return min(filter(is_even, cheap), key=copied_bytes, default=None)
 
 
+def deal_by_day(rows: DataFrame, sample: Sample, spread: Column) -> DataFrame:
+    """Send rows to even tiles of consecutive days. Those that agree in ``date`` and the hash ``spread`` stay together.
+
+    The days are laid end to end, each as long as its share of the sample, and that line is cut
+    into equal parts. So a quiet day lies in one tile and a busy one in as many as it needs.
+    """
+    day = F.pmod(F.unix_date("date"), F.lit(_DAY_CYCLE))
+    counts = dict(sample.rows.groupBy(day).count().collect())
+    bounds = list(itertools.accumulate((counts.get(number, 0) for number in range(_DAY_CYCLE)), initial=0))
+    starts, tiles = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})"), _tiles_wanted(sample, bounds[-1])
+    place = starts[day] + F.pmod(spread, F.greatest(starts[day + 1] - starts[day], F.lit(1)))
+    return rows.withColumn(TILE, (place * tiles / (bounds[-1] + 1)).cast("int")).repartitionById(tiles, TILE)
+
+
+def _tiles_wanted(sample: Sample, sampled: int) -> int:
+    cores = sample.rows.sparkSession.sparkContext.defaultParallelism
+    return max(2 * cores, math.ceil(sampled / sample.share / ROWS_PER_TASK))
+
+
 def _product_group(groups: int) -> Column:
     return F.pmod(F.hash(F.col("product_id").cast("long")), F.lit(groups))
 

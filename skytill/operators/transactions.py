@@ -17,6 +17,8 @@ from skytill.operators.ordering import number_rows
 from skytill.operators.references import ReferenceCheck
 from skytill.operators.relational import FEW_COPIES, first_per_key, join_lookup, source_partition
 from skytill.operators.sampling import Sample, sample_if_large
+from skytill.operators.sieve import Sieve
+from skytill.operators.tiles import TILE, deal_by_day
 from skytill.session import materialize
 
 TRANSACTION_KEY = ["transaction_id", "product_id"]
@@ -50,6 +52,24 @@ class LineCheck:
         """The accepted lines as one row per invoice and product."""
         return to_transactions(self.accepted, self.sample)
 
+    @property
+    def transactions_to_store(self) -> DataFrame:
+        """The ``transactions``; if there are many, in tiles of days, which saves a table from shuffling them again.
+
+        Lines of one day meet their rivals in their tile. Only invoices that span several days, and
+        hot ones, are reduced to their first sales beforehand.
+        """
+        if self.sample is None:
+            return self.transactions
+        hot = self.sample.hot_values("transaction_id")
+        apart = Sieve(_invoices_beyond_a_tile(self.lines, hot), "invoice_id")
+        sales = self._accept(apart.far(self.lines)).withColumn("date", F.to_date("sold_at"))
+        sales = sales.unionByName(to_transactions(self._accept(apart.near(self.lines))))
+        spread = F.xxhash64("transaction_id", F.when(F.col("transaction_id").isin(hot), F.col("product_id")))
+        merged = merge_lines(deal_by_day(sales, self.sample, spread), "date", TILE)
+        first = first_per_key(merged, ["date", TILE, *TRANSACTION_KEY], PRECEDENCE, ["date"])
+        return first.select(*schemas.TIMED_TRANSACTIONS.names, TILE)
+
     @property
     def judged(self) -> DataFrame:
         """Every line unchanged, with the ``reason`` for refusing it or null."""
@@ -98,9 +118,16 @@ def _timed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_time", once(strict_time(F.col("sold_at").cast("string"))))
 
 
-def merge_lines(accepted: DataFrame) -> DataFrame:
-    """Add up the accepted lines that agree in invoice, product, time, store and customer."""
-    return accepted.groupBy(*TRANSACTION_KEY, *PRECEDENCE).agg(
+def _invoices_beyond_a_tile(lines: DataFrame, hot: list[str]) -> DataFrame:
+    # Refused lines count too, which spares checking them and can only add invoices.
+    day = F.substring(F.col("sold_at").cast("string"), 1, len("yyyy-MM-dd")).try_cast("date")
+    invoices = lines.groupBy("invoice_id").agg((F.min(day) != F.max(day)).alias("spans_days"))
+    return invoices.where(F.col("spans_days") | F.col("invoice_id").isin(hot))
+
+
+def merge_lines(accepted: DataFrame, *detail: str) -> DataFrame:
+    """Add up the accepted lines that agree in invoice, product, time, store, customer and ``detail``."""
+    return accepted.groupBy(*TRANSACTION_KEY, *PRECEDENCE, *detail).agg(
         F.count("*").alias("line_count"),
         sum_or_zero("quantity").alias("quantity"),
         exact_sum("total_amount").alias("total_amount"),

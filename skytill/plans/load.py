@@ -82,7 +82,7 @@ def load_transactions(warehouse: Warehouse, lines: DataFrame) -> None:
     check = check_lines(warehouse, lines)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.transactions.replace(check.transactions),
+        lambda: warehouse.transactions.replace(check.transactions_to_store),
         lambda: warehouse.quarantine("invoice_lines", check.refused),
     )
 

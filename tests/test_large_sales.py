@@ -8,14 +8,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skytill import schemas
 from skytill.operators import sampling
-from skytill.operators.tiles import tiles_for
+from skytill.operators.tiles import deal_by_day, tiles_for
+from skytill.plans.load import load_dimensions
 from skytill.plans.reload import reload_all
 from skytill.plans.sales_data import SalesData
 from skytill.queries import catalog
 from skytill.session import setting
 from skytill.sources.formats import FileFormat
-from tests.builders import TINY_CHAIN, at, line, write_inputs
+from skytill.streaming.sales import add_transactions
+from tests.builders import TINY_CHAIN, at, frame, line, write_inputs
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.test_query_plans import above_invoice_lines, plan_of
 
@@ -55,6 +58,19 @@ def fact_writes(monkeypatch) -> list[bool]:
     return writes
 
 
+def transaction_writes(monkeypatch) -> list[bool]:
+    """For each write of transactions from now on, whether it went without a shuffle of its own."""
+    writes, writer = [], FileFormat.writer
+
+    def noting(self, rows, day_column, arranged=False):
+        if day_column and "transaction_id" in rows.columns:
+            writes.append(arranged)
+        return writer(self, rows, day_column, arranged)
+
+    monkeypatch.setattr(FileFormat, "writer", noting)
+    return writes
+
+
 def shuffles(rows) -> list[str]:
     """The keys of each shuffle that invoice lines pass on their way to the rows."""
     steps = above_invoice_lines(plan_of(rows))
@@ -130,3 +146,20 @@ def test_a_reload_stores_the_fact_as_it_lies(spark, busy_chain, warehouse, fact_
 def test_the_nightly_job_stores_the_fact_as_it_lies(spark, busy_chain, fact_writes):
     assert_matches_sql(catalog()["run_nightly_flows"](spark, busy_chain), busy_chain, "run_nightly_flows")
     assert fact_writes == [True]
+
+
+def test_many_lines_are_stored_as_transactions_after_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_PER_TASK", 1000)
+    lines = LINES[:2000] + [line("HOT", at(1), product=n % 2 + 10, customer=n % 3) for n in range(2000)]
+    folder = write_inputs(tmp_path, **{**TINY_CHAIN, "invoice_lines": lines})
+    writes = transaction_writes(monkeypatch)
+    assert_matches_sql(catalog()["load_transactions"](spark, folder), folder, "load_transactions")
+    assert writes == [True]
+
+
+def test_a_busy_day_is_dealt_to_as_many_tiles_as_it_needs(spark):
+    date = F.date_add(F.lit(at(1).date()), F.greatest(F.col("id") % 40 - 36, F.lit(0)).cast("int"))
+    sales = spark.range(8000).withColumn("date", date)
+    dealt = deal_by_day(sales, sampling.sample_if_large(sales), F.xxhash64("id"))
+    per_task = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) < 8000 / 3
