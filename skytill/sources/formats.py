@@ -49,6 +49,8 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# For the tables that are as long as the sales. Version 2 stores ordered ids and times as differences.
+DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd", "parquet.writer.version": "v2"})
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 HEADED_CSV = FileFormat(
     "csv",

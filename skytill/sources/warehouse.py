@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytill import schemas
 from skytill.session import scratch_folder
 from skytill.sources.exports import DayFolders, replaced_folders, replacing
-from skytill.sources.formats import HEADED_CSV, JSON_LINES
+from skytill.sources.formats import DENSE_PARQUET, HEADED_CSV, JSON_LINES
 from skytill.sources.inputs import MissingTablesError
 from skytill.sources.tables import Table
 
@@ -41,7 +41,7 @@ class Warehouse:
     @cached_property
     def transactions(self) -> Table:
         """One row per invoice and product. ``sold_at`` is kept so that later lines can contest it."""
-        return Table(self.spark, f"{self.root}/tables/transactions", schemas.TIMED_TRANSACTIONS, "date")
+        return Table(self.spark, f"{self.root}/tables/transactions", schemas.TIMED_TRANSACTIONS, "date", DENSE_PARQUET)
 
     @cached_property
     def weather(self) -> Table:
@@ -51,7 +51,7 @@ class Warehouse:
     @cached_property
     def sales_fact(self) -> Table:
         """Sales per date, store and product with that day's weather."""
-        return Table(self.spark, f"{self.root}/tables/sales_fact", schemas.SALES_FACT, "date")
+        return Table(self.spark, f"{self.root}/tables/sales_fact", schemas.SALES_FACT, "date", DENSE_PARQUET)
 
     @cached_property
     def fact_by_store(self) -> Table:
@@ -61,7 +61,7 @@ class Warehouse:
     @cached_property
     def fact_by_product(self) -> Table:
         """The fact table rolled up to product-days, as of the last insights run."""
-        return Table(self.spark, f"{self.root}/insights/fact_by_product", schemas.PRODUCT_DAYS)
+        return Table(self.spark, f"{self.root}/insights/fact_by_product", schemas.PRODUCT_DAYS, None, DENSE_PARQUET)
 
     @cached_property
     def store_days(self) -> Table:
