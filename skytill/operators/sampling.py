@@ -30,7 +30,11 @@ class Sample:
         return [value for value, _ in hot.collect()]
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a table is large enough for a saved shuffle to be worth some more steps."""
+    return source_bytes(rows) > LARGE_TABLE_BYTES
+
+
 def sample_if_large(rows: DataFrame) -> Sample | None:
     """A sample of a large table, and nothing for a small one."""
-    size = source_bytes(rows)
-    return Sample(rows.sample(SAMPLED_SHARE, seed=0), SAMPLED_SHARE, size) if size > LARGE_TABLE_BYTES else None
+    return Sample(rows.sample(SAMPLED_SHARE, seed=0), SAMPLED_SHARE, source_bytes(rows)) if is_large(rows) else None

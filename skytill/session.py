@@ -74,17 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, **parquet_options: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block. The new folder that holds the copy is removed afterwards."""
     path = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield _store(rows, path)
+        yield _store(rows, path, **parquet_options)
     finally:
         system, location = Files(rows.sparkSession).locate(path)
         system.delete(location, True)

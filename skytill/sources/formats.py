@@ -19,6 +19,15 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
 
 
+def gather_days(rows: DataFrame, day_column: str) -> DataFrame:
+    """Shuffle rows so that each of their days is in few tasks."""
+    # Rebalancing gives each day few files and splits a large day among tasks. On a small
+    # table it would leave a single task to create the files of all days, one by one.
+    if source_bytes(rows) <= _SMALL_TABLE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
+    return rows.hint("rebalance", day_column)
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark data source with the options under which values survive a write and a read."""
@@ -37,15 +46,7 @@ class FileFormat:
         """A writer of the rows, into one subfolder per day if asked. ``arranged`` rows already lie by day."""
         if not day_column:
             return rows.write.format(self.name).options(**self.options)
-        if arranged:
-            return self.writer(rows, None).partitionBy(day_column)
-        # Rebalancing gives each day few files and splits a large day among tasks. On a small
-        # table it would leave a single task to create the files of all days, one by one.
-        if source_bytes(rows) <= _SMALL_TABLE_BYTES:
-            by_day = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
-        else:
-            by_day = rows.hint("rebalance", day_column)
-        return self.writer(by_day, None).partitionBy(day_column)
+        return self.writer(rows if arranged else gather_days(rows, day_column), None).partitionBy(day_column)
 
 
 PARQUET = FileFormat("parquet")

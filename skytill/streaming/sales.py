@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from skytill.functions.days import days_of
 from skytill.operators import fact
-from skytill.operators.relational import FEW_COPIES, join_lookup, union_all
+from skytill.operators.relational import source_bytes, union_all
+from skytill.operators.sampling import is_large
+from skytill.operators.sieve import Sieve
+from skytill.operators.tiles import TILE
 from skytill.operators.transactions import TRANSACTION_KEY, LineCheck, to_transactions
 from skytill.plans.load import check_lines
 from skytill.session import cached, scratch_table, side_by_side
+from skytill.sources.formats import DENSE_PARQUET, gather_days
 from skytill.sources.key_summary import KeySummary
 from skytill.sources.tables import Table, day_of
 from skytill.sources.warehouse import Warehouse
@@ -27,6 +31,8 @@ from skytill.streaming.weather import reload_days
 
 # A batch that adds to a day with so many segments joins them into one.
 MOST_SEGMENTS_PER_DAY = 16
+# Files of this size are not worth joining.
+_FULL_FILE_BYTES = 4 << 20
 
 
 def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[dt.date]:
@@ -39,35 +45,61 @@ def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
     summary = KeySummary(table, "transaction_id")
 
     def fold_in(check: LineCheck) -> None:
+        large = check.sample is not None
         with (
-            scratch_table(check.transactions) as arrived,
-            _rivals(summary.rows_near(arrived), arrived, large=check.sample is not None) as rivals,
+            scratch_table(check.transactions_to_store.drop(TILE), **DENSE_PARQUET.options) as arrived,
+            _rivals(summary.rows_near(arrived), arrived, large) as rivals,
         ):
             stale = {*rivals.agg(F.collect_set("segment")).first()[0], *_crowded_segments(table, arrived)}
-            bystanders = union_all([table.read_segments(stale), arrived]).join(rivals, TRANSACTION_KEY, "left_anti")
-            contenders = union_all([rivals, arrived.join(rivals, TRANSACTION_KEY, "left_semi")])
-            table.append(union_all([bystanders, to_transactions(contenders)]), instead_of=stale, tag=tag)
+            stored = table.read_segments(stale)
+            by_day, loose = [], []
+            (by_day if is_large(stored) and not _is_scattered(stored, stale) else loose).append(stored)
+            (by_day if large else loose).append(arrived)
+            rows = _settled_in_place(by_day, loose, rivals) if by_day else _settled(stored, arrived, rivals)
+            table.append(rows, instead_of=stale, tag=tag)
         summary.update()
 
     return _apply_once(warehouse, table, lines, tag, fold_in)
 
 
+def _settled(stored: DataFrame, arrived: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The stored and arrived transactions, with one left of those that share the key of a rival."""
+    bystanders = union_all([stored, arrived]).join(rivals, TRANSACTION_KEY, "left_anti")
+    contenders = union_all([rivals, arrived.join(rivals, TRANSACTION_KEY, "left_semi")])
+    return union_all([bystanders, to_transactions(contenders)])
+
+
+def _settled_in_place(by_day: list[DataFrame], loose: list[DataFrame], rivals: DataFrame) -> DataFrame:
+    """Like ``_settled``, but rows that already lie ``by_day`` move only if their invoice may be a rival's."""
+    contested = Sieve(rivals, "transaction_id")
+    moved = union_all([*map(contested.far, loose), to_transactions(contested.near(union_all([*by_day, *loose])))])
+    # The mere presence of a tile tells the table to store the rows as they lie.
+    return union_all([*map(contested.far, by_day), gather_days(moved, "date")]).withColumn(TILE, F.lit(0))
+
+
+def _is_scattered(stored: DataFrame, segments: set[str]) -> bool:
+    """Whether some segments have so many small files that these should be joined."""
+    days = len(set(map(day_of, segments)))
+    return len(stored.inputFiles()) >= MOST_SEGMENTS_PER_DAY * days + source_bytes(stored) // _FULL_FILE_BYTES
+
+
 @contextmanager
 def _rivals(stored: DataFrame, arrived: DataFrame, large: bool) -> Iterator[DataFrame]:
     """The stored rows whose key has arrived again, as a scratch table.
 
-    A ``large`` batch first compares invoice ids alone, so that only the rows of shared invoices are shuffled.
+    Of large tables only the rows of shared invoices are shuffled. A ``large`` batch has too many
+    ids to sieve by, so it first compares them with the stored ones.
     """
     with ExitStack() as scratch:
+        shared = arrived
         if large:
             invoice = ["transaction_id"]
             old, new = (rows.select(*invoice).distinct() for rows in (stored, arrived))
             shared = scratch.enter_context(scratch_table(old.join(new.hint("merge"), invoice, "left_semi")))
-            stored, arrived = (
-                join_lookup(rows, shared, invoice, "left_semi", spread_by=["product_id"], copies=FEW_COPIES)
-                for rows in (stored, arrived)
-            )
-        yield scratch.enter_context(scratch_table(stored.join(arrived, TRANSACTION_KEY, "left_semi")))
+            arrived = Sieve(shared, "transaction_id").near(arrived)
+        if is_large(stored):
+            stored = Sieve(shared, "transaction_id").near(stored)
+        yield scratch.enter_context(scratch_table(stored.join(arrived.hint("merge"), TRANSACTION_KEY, "left_semi")))
 
 
 def _crowded_segments(table: Table, arrived: DataFrame) -> list[str]:

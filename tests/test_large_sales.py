@@ -163,3 +163,14 @@ def test_a_busy_day_is_dealt_to_as_many_tiles_as_it_needs(spark):
     dealt = deal_by_day(sales, sampling.sample_if_large(sales), F.xxhash64("id"))
     per_task = [count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8000 and max(per_task) < 8000 / 3
+
+
+def test_a_large_batch_rewrites_its_days_as_they_lie(spark, tmp_path, warehouse, monkeypatch):
+    batches = [LINES[:400], [*LINES[200:600], line("I2", at(-5), 2)]]
+    folder = write_inputs(tmp_path / "inputs", **{**TINY_CHAIN, "invoice_lines": batches[0] + batches[1]})
+    load_dimensions(warehouse, SalesData(spark, folder).inputs)
+    writes = transaction_writes(monkeypatch)
+    for tag, lines in zip("ab", batches):
+        add_transactions(warehouse, frame(spark, schemas.INVOICE_LINES, lines), tag)
+    assert_matches_sql(warehouse.transactions.read().drop("sold_at"), folder, "load_transactions")
+    assert writes == [True, True]
