@@ -6,13 +6,15 @@ import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytill.functions.days import days_of
 from skytill.operators import fact
 from skytill.operators.dimensions import split_catalog_updates
 from skytill.operators.products import with_derived_sensitivity
-from skytill.operators.relational import changed_rows
+from skytill.operators.relational import changed_rows, union_all
 from skytill.operators.sampling import sample_if_large
+from skytill.operators.sieve import Sieve
 from skytill.operators.transactions import TRANSACTION_KEY
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans.load import check_lines
@@ -54,8 +56,8 @@ def merge_late_invoices(warehouse: Warehouse, files: DataFrame, delivery: str =
     table = warehouse.transactions
     check = check_lines(warehouse, materialize(invoice_records(files)))
     late = materialize(check.transactions)
-    stored = KeySummary(table, "transaction_id").rows_near(late)
-    added = materialize(late.join(stored, TRANSACTION_KEY, "left_anti").select(*late.columns))
+    stored = Sieve(late, "transaction_id").near(KeySummary(table, "transaction_id").rows_near(late))
+    added = materialize(late.join(stored.hint("merge"), TRANSACTION_KEY, "left_anti").select(*late.columns))
     side_by_side(
         warehouse.spark,
         lambda: table.append(added),
@@ -64,6 +66,14 @@ def merge_late_invoices(warehouse: Warehouse, files: DataFrame, delivery: str =
     return added
 
 
+def with_origin(transactions: DataFrame, added: DataFrame) -> DataFrame:
+    """Mark the ``added`` transactions as ``late`` and all others as ``stored``. Only late invoices are shuffled."""
+    late = Sieve(added, "transaction_id")
+    origins = added.select(*TRANSACTION_KEY, F.lit("late").alias("origin"))
+    marked = late.near(transactions).join(origins.hint("merge"), TRANSACTION_KEY, "left")
+    return union_all([late.far(transactions), marked]).fillna({"origin": "stored"})
+
+
 def update_catalog(warehouse: Warehouse, files: DataFrame, delivery: str = "latest") -> DataFrame:
     """Apply catalogue files to the products table and return the products inserted or updated."""
     table = warehouse.products

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytill import schemas
 from skytill.functions.days import days_of
 from skytill.operators.relational import with_actions
-from skytill.operators.transactions import TRANSACTION_KEY
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans import updates
 from skytill.plans.sales_data import SalesData
@@ -40,14 +38,12 @@ def merge_late_invoices(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = SalesData(spark, folder), Warehouse.scratch(spark)
     side_by_side(
         spark,
-        lambda: warehouse.transactions.replace(data.transactions),
+        lambda: warehouse.transactions.replace(data.lines.transactions_to_store),
         lambda: warehouse.stores.replace(data.stores),
         lambda: warehouse.products.replace(data.products),
     )
     added = updates.merge_late_invoices(warehouse, data.inputs.landed_files("invoices"))
-    origins = added.select(*TRANSACTION_KEY, F.lit("late").alias("origin"))
-    merged = warehouse.transactions.read().join(origins, TRANSACTION_KEY, "left").fillna({"origin": "stored"})
-    return merged.select(*schemas.TRANSACTIONS.names, "origin")
+    return updates.with_origin(warehouse.transactions.read(), added).select(*schemas.TRANSACTIONS.names, "origin")
 
 
 def upsert_product_catalog(spark: SparkSession, folder: str) -> DataFrame:

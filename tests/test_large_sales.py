@@ -174,3 +174,16 @@ def test_a_large_batch_rewrites_its_days_as_they_lie(spark, tmp_path, warehouse,
         add_transactions(warehouse, frame(spark, schemas.INVOICE_LINES, lines), tag)
     assert_matches_sql(warehouse.transactions.read().drop("sold_at"), folder, "load_transactions")
     assert writes == [True, True]
+
+
+def test_late_invoices_are_merged_without_shuffling_the_stored_ones(spark, tmp_path, monkeypatch):
+    header = "Invoice ID,Date,Store ID,Product ID,Quantity,Line Total,Customer ID\n"
+    late = header + "".join(f"{invoice},{at(1)},1,10,1,5.00,100\n" for invoice in ("I1", "LATE"))
+    folder = write_inputs(tmp_path, **TINY_CHAIN, landed_files=[("invoices/late.csv", at(3), late)])
+    writes = transaction_writes(monkeypatch)
+    merged = catalog()["merge_late_invoices"](spark, folder)
+    assert_rows(merged.where("origin = 'late'").select("transaction_id", "total_amount"), [("LATE", 5.0)])
+    assert_matches_sql(merged.where("origin = 'stored'").drop("origin"), folder, "load_transactions")
+    assert writes == [True, False]
+    plan = plan_of(merged)
+    assert plan.index("FileScan") < plan.index("SortMergeJoin")
