@@ -35,7 +35,8 @@ class ReferenceCheck:
     def mark(self, rows: DataFrame) -> DataFrame:
         """Some or all of the rows, with the columns that ``is_unknown`` reads."""
         for key, known in self._small.items():
-            marked = rows.join(known.withColumn("_listed", F.lit(True)), key, "left")
+            # A filter on the mark makes this an inner join, in which Spark could broadcast the rows instead.
+            marked = rows.join(F.broadcast(known.withColumn("_listed", F.lit(True))), key, "left")
             rows = marked.withColumn(f"_unknown_{key}", F.isnull("_listed")).drop("_listed")
         for table, key in enumerate(self._large):
             orphans = self._orphans.where(F.col("table") == table).select("id", F.lit(True)).toDF(key, "_listed")
