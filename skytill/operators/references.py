@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from skytill.operators.relational import fits_broadcast, join_lookup, source_partition, union_all
 from skytill.session import materialize
 
-# So many unknown ids, a few tens of megabytes, are still broadcast.
+# So many ids, a few tens of megabytes, are still broadcast.
 MOST_BROADCAST_ORPHANS = 1_000_000
 
 
@@ -18,7 +19,8 @@ class ReferenceCheck:
     """Tells which ids in some columns of ``rows`` are missing from the table that each column refers to.
 
     A small table is broadcast. For a large one it is the other way round: the distinct ids in
-    ``rows`` are looked up in it, once, and the few orphans among them are broadcast.
+    ``rows`` are looked up in it, once, and the few orphans among them are broadcast. Where most
+    are orphans, as against a part of the catalogue, the listed ones are broadcast instead.
     """
 
     def __init__(self, rows: DataFrame, tables: Mapping[str, DataFrame], most_orphans: int = MOST_BROADCAST_ORPHANS):
@@ -28,9 +30,13 @@ class ReferenceCheck:
         if self._large:
             used = rows.select(F.posexplode(F.array(*self._large)).alias("table", "id")).dropna().distinct()
             known = union_all(ids[key].select(F.lit(n), key).toDF("table", "id") for n, key in enumerate(self._large))
+            known = known.distinct().withColumn("listed", F.lit(True))
             # Spark's estimate of a single column is so low that it would broadcast these ids after all.
-            self._orphans = materialize(used.join(known.hint("merge"), ["table", "id"], "left_anti"))
-            self._few_orphans = self._orphans.count() <= most_orphans
+            self._used = materialize(used.join(known.hint("merge"), ["table", "id"], "left").fillna({"listed": False}))
+            counts = self._used.groupBy("table", "listed").count().collect()
+            self._counts = Counter({(table, listed): count for table, listed, count in counts})
+            fewer = [min(self._counts[table, True], self._counts[table, False]) for table in range(len(self._large))]
+            self._few_ids = sum(fewer) <= most_orphans
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Some or all of the rows, with the columns that ``is_unknown`` reads."""
@@ -39,12 +45,15 @@ class ReferenceCheck:
             marked = rows.join(F.broadcast(known.withColumn("_listed", F.lit(True))), key, "left")
             rows = marked.withColumn(f"_unknown_{key}", F.isnull("_listed")).drop("_listed")
         for table, key in enumerate(self._large):
-            orphans = self._orphans.where(F.col("table") == table).select("id", F.lit(True)).toDF(key, "_listed")
-            if self._few_orphans:
-                marked = rows.join(F.broadcast(orphans), key, "left")
+            by_listed = self._counts[table, True] < self._counts[table, False]
+            fewer = self._used.where((F.col("table") == table) & (F.col("listed") == by_listed))
+            ids = fewer.select("id", F.lit(True)).toDF(key, "_found")
+            if self._few_ids:
+                marked = rows.join(F.broadcast(ids), key, "left")
             else:
-                marked = join_lookup(rows, orphans, [key], "left", spread_by=[source_partition()])
-            rows = marked.withColumn(f"_unknown_{key}", F.isnotnull("_listed") | F.isnull(key)).drop("_listed")
+                marked = join_lookup(rows, ids, [key], "left", spread_by=[source_partition()])
+            unknown = F.isnull("_found") if by_listed else F.isnotnull("_found") | F.isnull(key)
+            rows = marked.withColumn(f"_unknown_{key}", unknown).drop("_found")
         return rows
 
     @staticmethod

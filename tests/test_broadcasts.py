@@ -54,3 +54,14 @@ def test_the_rain_counts_of_all_products_are_not_broadcast(spark, tiny_chain, mo
     data, plans = SalesData(spark, tiny_chain), stored_plans(monkeypatch, sensitivity)
     assert sensitivity.rainfall_sensitivity_scores(data.products, materialize(data.unnamed_fact)).count() == 3
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_the_listed_ids_are_broadcast_when_most_ids_are_orphans(spark, cluster_sized, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda ids: sizes.append(ids.count()) or broadcast(ids))
+    rows = spark.range(1001).select(F.nullif("id", F.lit(1000)).alias("key"))
+    check = references.ReferenceCheck(rows, {"key": spark.range(20).select((F.col("id") % 10).alias("key"))})
+    marked = check.mark(rows)
+    assert sorted(row.key for row in marked.where(~check.is_unknown("key")).collect()) == list(range(10))
+    assert marked.where(check.is_unknown("key")).count() == 991
+    assert sizes == [10]
