@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytill.functions.money import cents
 from skytill.operators.relational import fits_broadcast, source_bytes
 from skytill.operators.sampling import ROWS_PER_TASK, Sample
 
 # Rows with this column lie in tiles, so each of their days is in few tasks.
 TILE = "_tile"
 
+_AMOUNTS = ("total_amount", "total_sales")
 _PRODUCT_GROUPS = (1, 2, 4, 8, 16, 32, 64)
 # Days this far apart are counted and dealt as one.
 _DAY_CYCLE = 1024
@@ -43,7 +45,7 @@ class Tiles:
         product = _product_group(self.product_groups) if "product_id" in rows.columns else _each(self.product_groups)
         grouped = rows.withColumn("_days", day).withColumn("_products", product)
         placed = grouped.withColumn(TILE, F.col("_days") * self.product_groups + F.col("_products"))
-        return placed.drop("_days", "_products").repartitionById(self.day_groups * self.product_groups, TILE)
+        return _send(placed.drop("_days", "_products"), self.day_groups * self.product_groups)
 
     def join(self, dealt: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join a lookup table to rows that lie in these tiles, without moving them."""
@@ -96,7 +98,14 @@ def deal_by_day(rows: DataFrame, sample: Sample, spread: Column) -> DataFrame:
     bounds = list(itertools.accumulate((counts.get(number, 0) for number in range(_DAY_CYCLE)), initial=0))
     starts, tiles = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})"), _tiles_wanted(sample, bounds[-1])
     place = starts[day] + F.pmod(spread, F.greatest(starts[day + 1] - starts[day], F.lit(1)))
-    return rows.withColumn(TILE, (place * tiles / (bounds[-1] + 1)).cast("int")).repartitionById(tiles, TILE)
+    return _send(rows.withColumn(TILE, (place * tiles / (bounds[-1] + 1)).cast("int")), tiles)
+
+
+def _send(placed: DataFrame, tiles: int) -> DataFrame:
+    # Amounts travel as cents, whose bytes are mostly zero and compress far better than those of a double.
+    amounts = [name for name in _AMOUNTS if name in placed.columns]
+    sent = placed.withColumns({name: cents(name) for name in amounts}).repartitionById(tiles, TILE)
+    return sent.withColumns({name: F.col(name) / 100 for name in amounts})
 
 
 def _tiles_wanted(sample: Sample, sampled: int) -> int:

@@ -105,8 +105,8 @@ def write_final_report(warehouse: Warehouse, report_date: dt.date) -> None:
     )
 
 
-def run_insight_stages(journal: Journal, warehouse: Warehouse, report_date: dt.date) -> None:
-    """Two passes over the fact table, the three analyses, and the report once all have succeeded."""
+def run_roll_up_stages(journal: Journal, warehouse: Warehouse) -> None:
+    """The two passes over the fact table, which store its store-days and product-days."""
     warehouse.require("sales_fact", "products")
     sales_fact, catalogue = warehouse.sales_fact.read(), warehouse.products.read()
     sample = sample_if_large(sales_fact)
@@ -114,6 +114,10 @@ def run_insight_stages(journal: Journal, warehouse: Warehouse, report_date: dt.d
         fact_by_store=lambda: warehouse.fact_by_store.replace(fact.store_days_from_fact(sales_fact)),
         fact_by_product=lambda: warehouse.fact_by_product.replace(fact.product_days(sales_fact, catalogue, sample)),
     )
+
+
+def run_insight_stages(journal: Journal, warehouse: Warehouse, report_date: dt.date) -> None:
+    """The three analyses of the stored roll-ups, and the report once all have succeeded."""
     journal.run(
         analyse_regions=lambda: analyse_regions(warehouse),
         analyse_products=lambda: analyse_products(warehouse),
@@ -125,4 +129,5 @@ def run_insight_stages(journal: Journal, warehouse: Warehouse, report_date: dt.d
 def run_insights(warehouse: Warehouse, report_date: dt.date) -> None:
     """Run the insights flow, resuming a stopped run for the same date."""
     with resumable_run(warehouse, f"insights-{report_date}") as journal:
+        run_roll_up_stages(journal, warehouse)
         run_insight_stages(journal, warehouse, report_date)

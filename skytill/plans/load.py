@@ -135,10 +135,10 @@ def export_report(warehouse: Warehouse, fact: DataFrame, name: str) -> None:
     report.write(compute(fact), warehouse.root)
 
 
-def run_load_stages(
+def run_table_stages(
     journal: Journal, inputs: RawInputs, warehouse: Warehouse, weather_stage: Callable[[], None]
 ) -> None:
-    """The stages of the daily load, each started once everything that it reads is stored."""
+    """The stages that load the five tables, each started once everything that it reads is stored."""
     journal.run(
         load_stores=lambda: load_stores(warehouse, inputs.raw_stores),
         load_products=lambda: load_products(warehouse, inputs.raw_products),
@@ -148,14 +148,19 @@ def run_load_stages(
         load_weather=weather_stage,
     )
     journal.run(build_fact=lambda: build_fact(warehouse))
-    fact = warehouse.sales_fact.read()
-    journal.run(**{name: partial(export_report, warehouse, fact, name) for name in SALES_REPORTS})
+
+
+def run_report_stages(journal: Journal, warehouse: Warehouse, **rolled_up: DataFrame) -> None:
+    """Export the ``SALES_REPORTS``, each from the roll-up given under its name or else from the fact table."""
+    sales = {**dict.fromkeys(SALES_REPORTS, warehouse.sales_fact.read()), **rolled_up}
+    journal.run(**{name: partial(export_report, warehouse, rows, name) for name, rows in sales.items()})
 
 
 def run_load(inputs: RawInputs, warehouse: Warehouse, run_name: str = "load") -> None:
     """Run the daily load, resuming a stopped run of the same name."""
     with resumable_run(warehouse, run_name) as journal:
-        run_load_stages(journal, inputs, warehouse, lambda: load_weather(warehouse, inputs.weather_records))
+        run_table_stages(journal, inputs, warehouse, lambda: load_weather(warehouse, inputs.weather_records))
+        run_report_stages(journal, warehouse)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

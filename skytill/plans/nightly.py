@@ -7,9 +7,9 @@ from collections.abc import Collection
 
 from skytill.functions.days import among_days
 from skytill.plans.collect import DailyService, collect_weather, fetch_daily_weather, span_name
-from skytill.plans.insights import run_insight_stages
+from skytill.plans.insights import run_insight_stages, run_roll_up_stages
 from skytill.plans.journal import resumable_run
-from skytill.plans.load import load_weather, run_load_stages
+from skytill.plans.load import load_weather, run_report_stages, run_table_stages
 from skytill.sources.inputs import RawInputs
 from skytill.sources.warehouse import Warehouse
 
@@ -41,5 +41,15 @@ def run_nightly(
     with resumable_run(warehouse, f"nightly-{run_date}-{span_name(days)}") as journal:
         if service:
             journal.run(fetch_weather=lambda: fetch_daily_weather(warehouse, inputs.locations, days, service))
-        run_load_stages(journal, inputs, warehouse, update_weather)
+        run_table_stages(journal, inputs, warehouse, update_weather)
+        run_roll_up_stages(journal, warehouse)
+        # With a large catalogue few fact rows of one task share a product, so a report straight from
+        # the fact table would shuffle most of them once more, each with its product's name.
+        by_product, by_store = warehouse.fact_by_product.read(), warehouse.fact_by_store.read()
+        run_report_stages(
+            journal,
+            warehouse,
+            report_product_sales_by_temperature=by_product.withColumnRenamed("total_quantity", "quantity"),
+            report_store_sales_by_size_weather=by_store.withColumnRenamed("daily_sales", "total_sales"),
+        )
         run_insight_stages(journal, warehouse, run_date)

@@ -83,7 +83,8 @@ def recorded(responses: DataFrame, keys: Sequence[str]) -> BulkTransport:
 
     def send(requests: DataFrame, attempt: int) -> DataFrame:
         nth = responses.withColumn("place", place).where(F.col("place") == attempt).dropna(subset="http_status")
-        return requests.join(nth.select(*keys, "http_status", "body"), list(keys), "left")
+        # Bodies compress so well that Spark, going by their files, would broadcast them all.
+        return requests.join(nth.select(*keys, "http_status", "body").hint("merge"), list(keys), "left")
 
     return send
 
