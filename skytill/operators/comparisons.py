Reuse stored results in run_night_and_backfill

Symptom: A backfill right after a night loaded the same sales and rebuilt every day of the fact table again, and in each run four product analyses each read all product-days.
Evidence: Over 600,000 invoice lines the job scanned the lines 4 times and the product-days 10 times; it had read 13.3 million rows and shuffled 333 MB when it was stopped, unfinished, at 1,514 MB of driver memory.
Fix: run_nightly returns the state it leaves; given that state, the same inputs and untouched tables, the next run keeps the sales and rebuilds only its own fact days. The product analyses share one pooled pass. Every report is still written in both runs.
Effect: at 1 GB of input CPU 4950 -> 3406 s, shuffle 11.38 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 9.02 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1425 -> 955 MB; at 6 GB of input CPU 24705 -> 16738 s, shuffle 95.64 -> 79.51 GB, spill 10.05 -> 5.05 GB, read 80.58 -> 57.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 4196 -> 3361 s, shuffle 11.29 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 8.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 888 -> 888 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytill.functions.money import change_pct, change_text, mean_fraction, mean_value
+from skytill.functions.money import change_pct, change_text, mean_fraction, mean_value, sum_or_zero
 from skytill.functions.text import fill
 from skytill.functions.weather import BAND_LABELS
 
@@ -17,14 +17,21 @@ NO_RAIN_IMPACT = "Insufficient data to determine rain impact"
 NO_RAIN_IMPACT_NOTE = "Missing data for either rainy or non-rainy conditions"
 
 
-def rain_fractions(amount: str, flag: str = "is_rainy") -> list[Column]:
-    """Aggregates: the mean of ``amount`` as the fractions ``dry`` and ``rainy``."""
-    return [mean_fraction(amount, ~F.col(flag)).alias("dry"), mean_fraction(amount, F.col(flag)).alias("rainy")]
+def pooled_fraction(amount: str, where: Column, count: str | None) -> Column:
+    """Aggregate: the ``mean_fraction`` of rows whose ``amount`` is the total of ``count`` amounts, or else of one."""
+    fraction = mean_fraction(amount, where)
+    return fraction.withField("rows", sum_or_zero(F.when(where, F.col(count)))) if count else fraction
 
 
-def band_fractions(amount: str, bands: Iterable[str]) -> list[Column]:
-    """Aggregates: the mean of ``amount`` as one fraction per value of the ``band`` column."""
-    return [mean_fraction(amount, F.col("band") == band).alias(band) for band in bands]
+def rain_fractions(amount: str, flag: str = "is_rainy", count: str | None = None) -> list[Column]:
+    """Aggregates: the mean of ``amount`` as the pooled fractions ``dry`` and ``rainy``."""
+    conditions = {"dry": ~F.col(flag), "rainy": F.col(flag)}
+    return [pooled_fraction(amount, where, count).alias(name) for name, where in conditions.items()]
+
+
+def band_fractions(amount: str, bands: Iterable[str], count: str | None = None) -> list[Column]:
+    """Aggregates: the mean of ``amount`` as one pooled fraction per value of the ``band`` column."""
+    return [pooled_fraction(amount, F.col("band") == band, count).alias(band) for band in bands]
 
 
 def rain_finding(statement: str) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Which products sell differently in rain and heat. All inputs are product-days."""
+"""Which products sell differently in rain and heat. All inputs are product-days, single or pooled."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytill import schemas
 from skytill.functions import money
 from skytill.functions.weather import BAND_LABELS, BAND_LIMITS, analysis_band, band_label
-from skytill.operators.comparisons import band_fractions, best_band, rain_fractions, worst_band
+from skytill.operators.comparisons import band_fractions, best_band, pooled_fraction, rain_fractions, worst_band
 from skytill.operators.dimensions import DEFAULT_SENSITIVITY, HIGH_SENSITIVITY
 from skytill.operators.ordering import number_rows, top_ranked
 from skytill.session import materialize
@@ -19,6 +19,25 @@ NOTABLE_CHANGE_PCT = 10
 _BANDS_BY_LABEL = sorted(BAND_LABELS, key=BAND_LABELS.get)
 
 
+def pooled_days(product_days: DataFrame) -> DataFrame:
+    """Product-days added up by name, labels, rain and band. The statistics and findings take these in their place.
+
+    A row stands for ``days`` product-days, of which ``sales_days`` have an amount. Its temperature is one of theirs.
+    """
+    alike = ["product_name", "category", *schemas.SENSITIVITIES, "is_rainy"]
+    return product_days.groupBy(*alike, analysis_band(keep_unknown=True).alias("band")).agg(
+        F.min("temperature_max").alias("temperature_max"),
+        F.count("*").alias("days"),
+        F.count("total_sales").alias("sales_days"),
+        F.sum("total_quantity").alias("total_quantity"),
+        (F.sum(money.cents("total_sales")) / 100).alias("total_sales"),
+    )
+
+
+def _sales_days(product_days: DataFrame) -> str | None:
+    return "sales_days" if "sales_days" in product_days.columns else None
+
+
 def product_temperature_stats(product_days: DataFrame) -> DataFrame:
     """Mean and total units and sales per product name and temperature band."""
     banded = product_days.withColumn("temperature_range", band_label(analysis_band(keep_unknown=True)))
@@ -32,14 +51,18 @@ def product_rain_stats(product_days: DataFrame) -> DataFrame:
 
 def _product_stats(product_days: DataFrame, sensitivity: str, condition: str) -> DataFrame:
     keys = ["product", "category", sensitivity, condition]
+    if count := _sales_days(product_days):
+        days, mean_sales = F.sum("days"), money.mean_value(pooled_fraction("total_sales", F.lit(True), count))
+    else:
+        days, mean_sales = F.count("*"), money.exact_mean("total_sales")
     return (
         product_days.withColumnRenamed("product_name", "product")
         .dropna(subset=keys)
         .groupBy(*keys)
         .agg(
-            (F.sum("total_quantity") / F.count("*")).alias("average_daily_quantity"),
+            (F.sum("total_quantity") / days).alias("average_daily_quantity"),
             money.sum_or_zero("total_quantity").alias("total_quantity"),
-            money.exact_mean("total_sales").alias("average_daily_sales"),
+            mean_sales.alias("average_daily_sales"),
             money.exact_sum("total_sales").alias("total_sales"),
         )
     )
@@ -55,7 +78,8 @@ def band_profiles(product_days: DataFrame, level: str = HIGH_SENSITIVITY) -> Dat
         .withColumn("band", analysis_band(keep_unknown=True))
         .dropna(subset=["product_name", "band"])
     )
-    means = materialize(banded.groupBy("product_name").agg(*band_fractions("total_sales", BAND_LABELS)))
+    fractions = band_fractions("total_sales", BAND_LABELS, _sales_days(product_days))
+    means = materialize(banded.groupBy("product_name").agg(*fractions))
     bands_met = means.agg(sum(F.bool_or(F.col(band)["rows"] > 0).cast("int") for band in BAND_LABELS))
     extremes = {"best": best_band(_BANDS_BY_LABEL), "worst": worst_band(_BANDS_BY_LABEL)}
     return (
@@ -108,7 +132,7 @@ def rainfall_findings(
         product_days.where(F.col("rainfall_sensitivity") == level)
         .dropna(subset=["product_name", "is_rainy"])
         .groupBy("product_name")
-        .agg(*rain_fractions("total_sales"))
+        .agg(*rain_fractions("total_sales", count=_sales_days(product_days)))
     )
     notable = means.where((F.col("dry.cents") > 0) & money.change_exceeds("rainy", "dry", threshold_pct))
     change = money.change_pct("rainy", "dry")

@@ -12,7 +12,7 @@ from skytill.operators.final_report import Lists
 from skytill.operators.ordering import number_rows
 from skytill.operators.sampling import sample_if_large
 from skytill.plans.journal import Journal, resumable_run
-from skytill.session import materialize, side_by_side
+from skytill.session import materialize, scratch_table, side_by_side
 from skytill.sources import reports
 from skytill.sources.documents import FINAL_REPORT, PRODUCT_DOCUMENT, REGION_DOCUMENT, SIZE_DOCUMENT
 from skytill.sources.exports import replacing
@@ -63,14 +63,15 @@ def analyse_sizes(warehouse: Warehouse) -> None:
 
 
 def analyse_products(warehouse: Warehouse) -> None:
-    """Write the two product statistics and the product findings."""
-    days, root = warehouse.fact_by_product.read(), warehouse.root
-    side_by_side(
-        warehouse.spark,
-        lambda: reports.PRODUCT_TEMPERATURE_STATS.write(products.product_temperature_stats(days), root),
-        lambda: reports.PRODUCT_RAIN_STATS.write(products.product_rain_stats(days), root),
-        lambda: PRODUCT_DOCUMENT.write(product_lists(days), root),
-    )
+    """Write the two product statistics and the product findings, after one pass over the product-days."""
+    root = warehouse.root
+    with scratch_table(products.pooled_days(warehouse.fact_by_product.read())) as days:
+        side_by_side(
+            warehouse.spark,
+            lambda: reports.PRODUCT_TEMPERATURE_STATS.write(products.product_temperature_stats(days), root),
+            lambda: reports.PRODUCT_RAIN_STATS.write(products.product_rain_stats(days), root),
+            lambda: PRODUCT_DOCUMENT.write(product_lists(days), root),
+        )
 
 
 def stored_findings(warehouse: Warehouse) -> Lists:

@@ -21,11 +21,17 @@ class Journal:
         self._spark = warehouse.spark
         self._files = Files(warehouse.spark)
         self._folder = folder
+        self.is_resumed = self._files.exists(folder)
 
     def run(self, **stages: Callable[[], object]) -> None:
         """Run independent stages side by side, skipping finished ones. Raises if any of them fails."""
         side_by_side(self._spark, *[partial(self._run_once, name, action) for name, action in stages.items()])
 
+    def skip(self, *names: str) -> None:
+        """Count stages as finished, because what they would store is already there."""
+        for name in names:
+            self._files.mark(f"{self._folder}/{name}")
+
     def _run_once(self, name: str, action: Callable[[], object]) -> None:
         marker = f"{self._folder}/{name}"
         if self._files.exists(marker):

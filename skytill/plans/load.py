@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from skytill.operators import reports
 from skytill.operators.audits import control_totals, output_summary
 from skytill.operators.dimensions import check_products, check_stores
 from skytill.operators.fact import sales_fact
-from skytill.operators.relational import union_all
+from skytill.operators.relational import source_bytes, union_all
 from skytill.operators.sampling import sample_if_large
 from skytill.operators.transactions import LineCheck
 from skytill.operators.weather import as_only_version, check_weather, placeholder_weather
@@ -116,17 +117,28 @@ def load_weather_file(warehouse: Warehouse, path: str, day: dt.date) -> None:
         warehouse.weather.replace_days(placeholder_weather(spark, day))
 
 
-def fact_of_stored_tables(warehouse: Warehouse) -> DataFrame:
-    """The fact rows that the four stored tables give. One error names all that are missing."""
-    names = ("transactions", "stores", "products", "weather")
-    warehouse.require(*names)
-    transactions, *lookups = (getattr(warehouse, name).read() for name in names)
-    return sales_fact(transactions, *lookups, sample_if_large(transactions))
+def fact_of_stored_tables(warehouse: Warehouse, days: Collection[dt.date] | None = None) -> DataFrame:
+    """The fact rows, of some days or all, that the four stored tables give. One error names all that are missing."""
+    warehouse.require("transactions", "stores", "products", "weather")
+    transactions = warehouse.transactions.read()
+    sample = sample_if_large(transactions)
+    if days is not None:
+        transactions = warehouse.transactions.read(days)
+        if sample:
+            # Without tiles, a part of a large table could shuffle more than the whole does with them.
+            drawn = transactions.sample(sample.share, seed=0)
+            sample = replace(sample, rows=drawn, table_bytes=source_bytes(transactions))
+    lookups = warehouse.stores.read(), warehouse.products.read(), warehouse.weather.read(days)
+    return sales_fact(transactions, *lookups, sample)
 
 
-def build_fact(warehouse: Warehouse) -> None:
-    """Replace the fact table from the four stored tables."""
-    warehouse.sales_fact.replace(fact_of_stored_tables(warehouse))
+def build_fact(warehouse: Warehouse, days: Collection[dt.date] | None = None) -> None:
+    """Replace the fact table, or only some of its days, from the four stored tables."""
+    rows = fact_of_stored_tables(warehouse, days)
+    if days is None:
+        warehouse.sales_fact.replace(rows)
+    else:
+        warehouse.sales_fact.replace_days(rows, days)
 
 
 def export_report(warehouse: Warehouse, fact: DataFrame, name: str) -> None:
@@ -150,6 +162,15 @@ def run_table_stages(
     journal.run(build_fact=lambda: build_fact(warehouse))
 
 
+def run_weather_stages(
+    journal: Journal, warehouse: Warehouse, weather_stage: Callable[[], None], days: Collection[dt.date] | None
+) -> None:
+    """What is left of ``run_table_stages`` if the five tables are current but for the weather of some days, or all."""
+    journal.skip("load_stores", "load_products", "load_transactions")
+    journal.run(load_weather=weather_stage)
+    journal.run(build_fact=lambda: build_fact(warehouse, days))
+
+
 def run_report_stages(journal: Journal, warehouse: Warehouse, **rolled_up: DataFrame) -> None:
     """Export the ``SALES_REPORTS``, each from the roll-up given under its name or else from the fact table."""
     sales = {**dict.fromkeys(SALES_REPORTS, warehouse.sales_fact.read()), **rolled_up}

@@ -4,14 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from skytill.functions.days import among_days
 from skytill.plans.collect import DailyService, collect_weather, fetch_daily_weather, span_name
 from skytill.plans.insights import run_insight_stages, run_roll_up_stages
 from skytill.plans.journal import resumable_run
-from skytill.plans.load import load_weather, run_report_stages, run_table_stages
+from skytill.plans.load import load_weather, run_report_stages, run_table_stages, run_weather_stages
 from skytill.sources.inputs import RawInputs
-from skytill.sources.warehouse import Warehouse
+from skytill.sources.tables import Version
+from skytill.sources.warehouse import CORE_TABLES, Warehouse
+
+
+@dataclass(frozen=True)
+class LoadedState:
+    """The versions of the core tables, and the ``inputs`` behind them, whose files were fixed by their first read."""
+
+    inputs: RawInputs
+    versions: tuple[Version, ...]
+
+    @classmethod
+    def of(cls, inputs: RawInputs, warehouse: Warehouse) -> LoadedState:
+        """The state that a warehouse is in now."""
+        return cls(inputs, tuple(getattr(warehouse, name).version() for name in CORE_TABLES))
 
 
 def run_nightly(
@@ -20,13 +35,18 @@ def run_nightly(
     run_date: dt.date,
     days: Collection[dt.date] | None = None,
     service: DailyService | None = None,
-) -> None:
+    after: LoadedState | None = None,
+) -> LoadedState | None:
     """Collect the weather of some days, reload all sales, and analyse them in a report dated ``run_date``.
 
     With a ``service`` the weather is fetched first; without, it is taken from the landed answers.
     A day's collected rows replace its weather whole, and no other day is touched. Without ``days``
     the run takes in all history: every landed answer, and the delivered weather files for the
     days that have none. A stopped run resumes at its first unfinished stage.
+
+    A run that was not resumed returns the state it leaves, to be passed to the next as ``after``.
+    If that one has the same ``inputs`` object and finds no core table changed, it keeps the loaded
+    sales and rebuilds only its own days of the fact table. All reports are written anew either way.
     """
     if service and days is None:
         raise ValueError("Name the days whose weather is to be fetched")
@@ -41,7 +61,11 @@ def run_nightly(
     with resumable_run(warehouse, f"nightly-{run_date}-{span_name(days)}") as journal:
         if service:
             journal.run(fetch_weather=lambda: fetch_daily_weather(warehouse, inputs.locations, days, service))
-        run_table_stages(journal, inputs, warehouse, update_weather)
+        if after and after == LoadedState.of(inputs, warehouse):
+            run_weather_stages(journal, warehouse, update_weather, days)
+        else:
+            run_table_stages(journal, inputs, warehouse, update_weather)
+        loaded = LoadedState.of(inputs, warehouse)
         run_roll_up_stages(journal, warehouse)
         # With a large catalogue few fact rows of one task share a product, so a report straight from
         # the fact table would shuffle most of them once more, each with its product's name.
@@ -53,3 +77,5 @@ def run_nightly(
             report_store_sales_by_size_weather=by_store.withColumnRenamed("daily_sales", "total_sales"),
         )
         run_insight_stages(journal, warehouse, run_date)
+    # The stages before a restart may have read other files than these inputs do.
+    return None if journal.is_resumed else loaded

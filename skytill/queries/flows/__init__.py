@@ -52,13 +52,16 @@ def run_night_and_backfill(spark: SparkSession, folder: str, service: DailyServi
     """Each day's attempts, weather and sales after two nightly runs over the delivered weather.
 
     The ``night`` fetches the last day that has landed answers, and the ``backfill`` all others.
-    By default those answers are replayed.
+    By default those answers are replayed. The backfill builds on the sales that the night has loaded.
     """
     inputs, warehouse = RawInputs(spark, folder), Warehouse.scratch(spark)
     load.load_weather(warehouse, inputs.weather_records)
     answered, summaries = days_of(inputs.weather_responses, "request_date"), []
+    loaded = None
     for name, days in {"night": answered[-1:], "backfill": answered[:-1]}.items():
-        nightly.run_nightly(inputs, warehouse, REPORT_DATE, days, service or replayed_service(inputs, days))
+        loaded = nightly.run_nightly(
+            inputs, warehouse, REPORT_DATE, days, service or replayed_service(inputs, days), after=loaded
+        )
         stored = warehouse.weather_attempts.read(days), warehouse.weather.read(), warehouse.sales_fact.read()
         summaries.append(weather_and_sales_by_day(*stored).select(F.lit(name).alias("run_name"), "*"))
     return union_all(summaries)
