@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from skytill.operators.dimensions import split_catalog_updates
-from skytill.operators.relational import overlay
+from skytill.operators.relational import overlay, union_all
+from skytill.operators.sieve import Sieve
 from skytill.operators.transactions import TRANSACTION_KEY, LineCheck
 from skytill.operators.weather import WEATHER_KEY
 from skytill.plans.load import fact_of_stored_tables
 from skytill.plans.sales_data import SalesData
-from skytill.session import materialize
+from skytill.session import materialize, scratch_table
 from skytill.sources.drop_folder import invoice_records, product_records
 from skytill.sources.warehouse import CORE_TABLES, Warehouse
 
+# Stored copies of the checked tables of some ``SalesData``, before any update, by name.
+Loaded = Mapping[str, DataFrame]
+
 
 def reload_all(data: SalesData, warehouse: Warehouse) -> None:
     """Reload the core tables in order. A failure keeps that table and all later ones as they were."""
@@ -24,31 +28,58 @@ def reload_all(data: SalesData, warehouse: Warehouse) -> None:
 
 
 def reload_table(
-    data: SalesData, warehouse: Warehouse, name: str, through: Callable[[DataFrame], DataFrame] | None = None
+    data: SalesData,
+    warehouse: Warehouse,
+    name: str,
+    through: Callable[[DataFrame], DataFrame] | None = None,
+    rows: DataFrame | None = None,
 ) -> None:
     """Replace one of the ``CORE_TABLES``, or raise and leave it as it was.
 
     The new rows pass ``through`` the caller's step as they are written; it may check them and fail.
-    Those of a large fact table also have their tile, which is not stored.
+    Those of a large fact table also have their tile, which is not stored. A caller that may try
+    again can prepare the ``current_rows`` once and give them to each attempt as ``rows``.
     """
-    rows = fact_of_stored_tables(warehouse) if name == "sales_fact" else _CURRENT_ROWS[name](data)
+    rows = current_rows(data, warehouse, name) if rows is None else rows
     getattr(warehouse, name).replace(through(rows) if through else rows)
 
 
-def _products(data: SalesData) -> DataFrame:
+def current_rows(data: SalesData, warehouse: Warehouse, name: str, loaded: Loaded | None = None) -> DataFrame:
+    """The rows that one of the ``CORE_TABLES`` is reloaded with; for the fact, by the tables as they are now.
+
+    Updates are parsed and merged here, so writing the rows again does not repeat that. Tables of
+    ``data`` that are among ``loaded`` are read from there rather than checked again.
+    """
+    return fact_of_stored_tables(warehouse) if name == "sales_fact" else _CURRENT_ROWS[name](data, loaded or {})
+
+
+def _checked(data: SalesData, loaded: Loaded, name: str) -> DataFrame:
+    return loaded[name] if name in loaded else getattr(data, name)
+
+
+def _products(data: SalesData, loaded: Loaded) -> DataFrame:
     updates, _ = split_catalog_updates(materialize(product_records(data.inputs.landed_files("products"))))
-    return overlay(data.products, updates, ["product_id"])
+    return _merged(_checked(data, loaded, "products"), updates, ["product_id"])
 
 
-def _transactions(data: SalesData) -> DataFrame:
+def _transactions(data: SalesData, loaded: Loaded) -> DataFrame:
     lines = materialize(invoice_records(data.inputs.landed_files("invoices")))
-    late = LineCheck(lines, data.stores, data.products).transactions
-    return overlay(late, materialize(data.transactions), TRANSACTION_KEY)
+    check = LineCheck(lines, _checked(data, loaded, "stores"), _checked(data, loaded, "products"))
+    late = materialize(check.transactions)
+    earlier = loaded["transactions"] if "transactions" in loaded else materialize(data.transactions)
+    contested = Sieve(late, "transaction_id")
+    return union_all([contested.far(earlier), _merged(late, contested.near(earlier), TRANSACTION_KEY)])
+
+
+def _merged(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # An overlay reads its source twice, and would broadcast one that is small only when compressed.
+    with scratch_table(source) as stored:
+        return materialize(overlay(target, stored.hint("merge"), keys))
 
 
-_CURRENT_ROWS: dict[str, Callable[[SalesData], DataFrame]] = {
-    "stores": lambda data: data.stores,
+_CURRENT_ROWS: dict[str, Callable[[SalesData, Loaded], DataFrame]] = {
+    "stores": lambda data, loaded: _checked(data, loaded, "stores"),
     "products": _products,
     "transactions": _transactions,
-    "weather": lambda data: overlay(data.weather, materialize(data.refetched_weather), WEATHER_KEY),
+    "weather": lambda data, loaded: _merged(_checked(data, loaded, "weather"), data.refetched_weather, WEATHER_KEY),
 }
