@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +35,45 @@ class KeySummary:
         for write in set(map(write_of, segments)):
             if not files.exists(f"{self._folder}/{write}/_READY"):
                 rows = self.table.read_segments([segment for segment in segments if write_of(segment) == write])
-                entries = rows.select(self._stem, "segment").distinct()
-                # What a stopped attempt has left only repeats some entries.
-                entries.write.parquet(f"{self._folder}/{write}", mode="append")
-                files.mark(f"{self._folder}/{write}/_READY")
+                self._save(write, rows.select(self._stem, "segment"))
+
+    def outline(self, rows: DataFrame) -> DataFrame:
+        """Each ``stem`` and ``day`` among some rows that are bound for the table."""
+        return rows.select(self._stem, F.col(self.table.day_column).alias("day")).distinct()
+
+    def carry_over(self, outline: DataFrame, replaced: Collection[str]) -> None:
+        """Summarise the latest write without reading it.
+
+        Each of its rows must have the id and day of an outlined row, or of one in the ``replaced``
+        segments. The entries of rows that it left out only cause a needless look at a segment.
+        """
+        for write in {write_of(segment) for segment in self.table.version().changed if segment not in replaced}:
+            earlier = self._entries(replaced).where(F.col("segment").isin(*replaced))
+            stems = earlier.select("stem", F.substring_index("segment", "=", -1).cast("date").alias("day"))
+            segment = F.concat(F.lit(f"{write}/{self.table.day_column}="), F.col("day").cast("string"))
+            self._save(write, stems.unionByName(outline).select("stem", segment.alias("segment")))
 
     def rows_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored rows, with their ``segment``, of the segments that may share an id with ``arrived``."""
+        """The stored rows, with their ``segment``, of the segments that may share an id with ``arrived``.
+
+        The ``outline`` of the arrived rows can stand in for them.
+        """
         self.update()
         segments = set(self.table.segments())
         if segments:
-            entries = PARQUET.read(self.table.spark, _SUMMARY, self._folder, sorted(set(map(write_of, segments))))
-            shared = entries.join(arrived.select(self._stem).distinct(), "stem", "left_semi")
+            stems = arrived.select(self._stem if self.column in arrived.columns else "stem").distinct()
+            shared = self._entries(segments).join(stems, "stem", "left_semi")
             segments.intersection_update(shared.agg(F.collect_set("segment")).first()[0])
         return self.table.read_segments(segments)
 
+    def _entries(self, segments: Collection[str]) -> DataFrame:
+        return PARQUET.read(self.table.spark, _SUMMARY, self._folder, sorted(set(map(write_of, segments))))
+
+    def _save(self, write: str, entries: DataFrame) -> None:
+        # What a stopped attempt has left only repeats some entries.
+        entries.distinct().write.parquet(f"{self._folder}/{write}", mode="append")
+        Files(self.table.spark).mark(f"{self._folder}/{write}/_READY")
+
     @property
     def _folder(self) -> str:
         return f"{self.table.path}/_stems/{self.column}"

@@ -48,16 +48,24 @@ def add_transactions(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[d
         large = check.sample is not None
         with (
             scratch_table(check.transactions_to_store.drop(TILE), **DENSE_PARQUET.options) as arrived,
-            _rivals(summary.rows_near(arrived), arrived, large) as rivals,
+            scratch_table(summary.outline(arrived)) as outline,
+            _rivals(summary.rows_near(outline), arrived, large) as (rivals, searched),
         ):
-            stale = {*rivals.agg(F.collect_set("segment")).first()[0], *_crowded_segments(table, arrived)}
+            contested = rivals.agg(F.collect_set("segment")).first()[0]
+            stale = {*contested, *_crowded_segments(table, outline)}
             stored = table.read_segments(stale)
             by_day, loose = [], []
             (by_day if is_large(stored) and not _is_scattered(stored, stale) else loose).append(stored)
             (by_day if large else loose).append(arrived)
-            rows = _settled_in_place(by_day, loose, rivals) if by_day else _settled(stored, arrived, rivals)
+            if by_day:
+                rewritten = searched.where(F.isnull("segment") | F.col("segment").isin(contested))
+                # A segment that is merely crowded may not have been searched.
+                candidates = union_all([rewritten, table.read_segments(stale.difference(contested))])
+                rows = _settled_in_place(by_day, loose, rivals, candidates)
+            else:
+                rows = _settled(stored, arrived, rivals)
             table.append(rows, instead_of=stale, tag=tag)
-        summary.update()
+            summary.carry_over(outline, stale)
 
     return _apply_once(warehouse, table, lines, tag, fold_in)
 
@@ -69,10 +77,16 @@ def _settled(stored: DataFrame, arrived: DataFrame, rivals: DataFrame) -> DataFr
     return union_all([bystanders, to_transactions(contenders)])
 
 
-def _settled_in_place(by_day: list[DataFrame], loose: list[DataFrame], rivals: DataFrame) -> DataFrame:
-    """Like ``_settled``, but rows that already lie ``by_day`` move only if their invoice may be a rival's."""
+def _settled_in_place(
+    by_day: list[DataFrame], loose: list[DataFrame], rivals: DataFrame, candidates: DataFrame
+) -> DataFrame:
+    """Like ``_settled``, but rows that already lie ``by_day`` move only if their invoice may be a rival's.
+
+    Such rows are taken from the ``candidates``: all the rows, or what a sieve of at least the
+    rivals' invoices has left of them. A sieve of fewer ids never lets another row through.
+    """
     contested = Sieve(rivals, "transaction_id")
-    moved = union_all([*map(contested.far, loose), to_transactions(contested.near(union_all([*by_day, *loose])))])
+    moved = union_all([*map(contested.far, loose), to_transactions(contested.near(candidates))])
     # The mere presence of a tile tells the table to store the rows as they lie.
     return union_all([*map(contested.far, by_day), gather_days(moved, "date")]).withColumn(TILE, F.lit(0))
 
@@ -84,28 +98,33 @@ def _is_scattered(stored: DataFrame, segments: set[str]) -> bool:
 
 
 @contextmanager
-def _rivals(stored: DataFrame, arrived: DataFrame, large: bool) -> Iterator[DataFrame]:
-    """The stored rows whose key has arrived again, as a scratch table.
+def _rivals(stored: DataFrame, arrived: DataFrame, large: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The stored rows whose key has arrived again, as a scratch table, and the rows that were searched for them.
 
-    Of large tables only the rows of shared invoices are shuffled. A ``large`` batch has too many
-    ids to sieve by, so it first compares them with the stored ones.
+    Of large tables only the rows of shared invoices are searched, in a copy that later steps can
+    read too. A ``large`` batch has too many ids to sieve by, so it first compares them with the
+    stored ones. Among the searched rows, those that arrived have no ``segment``.
     """
     with ExitStack() as scratch:
-        shared = arrived
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(scratch_table(rows, **DENSE_PARQUET.options))
+
         if large:
             invoice = ["transaction_id"]
             old, new = (rows.select(*invoice).distinct() for rows in (stored, arrived))
-            shared = scratch.enter_context(scratch_table(old.join(new.hint("merge"), invoice, "left_semi")))
-            arrived = Sieve(shared, "transaction_id").near(arrived)
-        if is_large(stored):
-            stored = Sieve(shared, "transaction_id").near(stored)
-        yield scratch.enter_context(scratch_table(stored.join(arrived.hint("merge"), TRANSACTION_KEY, "left_semi")))
+            shared, both = kept(old.join(new.hint("merge"), invoice, "left_semi")), union_all([stored, arrived])
+            near = both.limit(0) if shared.isEmpty() else kept(Sieve(shared, "transaction_id").near(both))
+            stored, arrived = near.where("segment IS NOT NULL"), near.where("segment IS NULL")
+        elif is_large(stored):
+            stored = kept(Sieve(arrived, "transaction_id").near(stored))
+        yield kept(stored.join(arrived.hint("merge"), TRANSACTION_KEY, "left_semi")), union_all([stored, arrived])
 
 
-def _crowded_segments(table: Table, arrived: DataFrame) -> list[str]:
+def _crowded_segments(table: Table, outline: DataFrame) -> list[str]:
     counts = Counter(map(day_of, table.segments()))
     crowded = {day for day, count in counts.items() if count >= MOST_SEGMENTS_PER_DAY}
-    return table.segments(crowded.intersection(days_of(arrived))) if crowded else []
+    return table.segments(crowded.intersection(days_of(outline, "day"))) if crowded else []
 
 
 def add_hourly_sales(warehouse: Warehouse, lines: DataFrame, tag: str) -> list[dt.date]:
@@ -143,10 +162,13 @@ def update_store_days(warehouse: Warehouse, batch: DataFrame, tag: str) -> list[
     def part(name: str) -> DataFrame:
         return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
+    def reload_weather() -> list[dt.date]:
+        # Spark pushes no filter into a batch, so each pass over its weather would read all its lines too.
+        with scratch_table(part("record")) as records:
+            return reload_days(warehouse, records, tag)
+
     sales_days, weather_days = side_by_side(
-        warehouse.spark,
-        lambda: add_transactions(warehouse, part("line"), tag),
-        lambda: reload_days(warehouse, part("record"), tag),
+        warehouse.spark, lambda: add_transactions(warehouse, part("line"), tag), reload_weather
     )
     days = sorted({*sales_days, *weather_days})
     rows = fact.store_days(warehouse.transactions.read(days), warehouse.stores.read(), warehouse.weather.read(days))
